@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,9 @@ log = logging.getLogger(__name__)
 
 
 def open_day(lake: Lake) -> date:
-    """The latest day that has a folder in any source: the one still being filled."""
-    return max((day for source in SOURCES for day in lake.day_folders(source).values() if day), default=date.min)
+    """The day still being filled: the latest that has a folder in any source, or today in an empty lake."""
+    days = (day for source in SOURCES for day in lake.day_folders(source).values() if day)
+    return max(days, default=datetime.now(UTC).date())
 
 
 def compact(lake: Lake, before: date) -> list[str]:

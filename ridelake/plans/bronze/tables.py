@@ -16,7 +16,7 @@ from ridelake.registry import job
 from ridelake.sources.catalog import define_view, ensure_namespace
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import DayTable, Layout
-from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT, SOURCES
+from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT, SOURCES, UNSTAMPED_FIELD
 from ridelake.sources.lake import FOLDER_COLUMNS, Lake
 from ridelake.sources.workspace import new_name, new_workspace
 
@@ -64,10 +64,14 @@ class BronzeTable:
         )
 
     def _parse_query(self, lines: str) -> str:
-        """The one-element explode keeps filters above the parse; below it they would repeat it."""
+        """The one-element explode keeps filters above the parse; below it they would repeat it.
+
+        Nobody vouches for the id of a record that was landed unstamped, so a bad one there is just null.
+        """
         return f"""
             SELECT *, CASE
                 WHEN fields IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
+                WHEN startswith(line, '{{"{UNSTAMPED_FIELD}":') THEN NULL
                 WHEN fields.{self.id_field} IS NOT NULL AND {self._value(self.id_field)} IS NULL THEN 'bad_id'
             END AS problem
             FROM {lines} LATERAL VIEW explode(array({json_sql.parse_object("line", self.shape)})) AS fields"""

@@ -22,7 +22,7 @@ from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.ingest.responses import IS_ANSWERED, IS_ARRAY, IS_OBJECT, IS_VALID_SNAPSHOT, IS_WELL_FORMED
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
-from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT, SOURCES
+from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT, SOURCES, UNSTAMPED_FIELD
 from ridelake.sources.lake import FOLDER_COLUMNS, Change, Lake
 from ridelake.sources.workspace import new_workspace
 
@@ -33,8 +33,8 @@ _LIST_FILE = "parks_list.json"
 _SNAPSHOT_FILE = "park_%s.json"
 _FOLDER_FORMATS = {"year": "%d", "month": "%02d", "day": "%02d", "hour": "%02d", "minute": "%02d"}
 
-_LEADING_PARK = literal(r'^\[?\{"(?:park_id|_requested_park)":(-?\d+)[,}]')
-_TAG = literal(r'(?s)^(?:(\{)"_requested_park":-?\d+,?|\[\{"_requested_park":-?\d+\},(.*)\]\z)')
+_LEADING_PARK = literal(rf'^\[?\{{"(?:park_id|{UNSTAMPED_FIELD})":(-?\d+)[,}}]')
+_TAG = literal(rf'(?s)^(?:(\{{)"{UNSTAMPED_FIELD}":-?\d+,?|\[\{{"{UNSTAMPED_FIELD}":-?\d+\}},(.*)\]\z)')
 
 
 def _file_name(park_id: str) -> str:
@@ -75,7 +75,7 @@ def to_lines(slots: DataFrame) -> DataFrame:
         slots.withColumns(
             {
                 "stamp": F.concat(F.lit('"park_id":'), requested),
-                "tag": F.concat(F.lit('"_requested_park":'), requested),
+                "tag": F.concat(F.lit(f'"{UNSTAMPED_FIELD}":'), requested),
                 **folder_values,
             }
         )

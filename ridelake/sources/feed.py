@@ -17,3 +17,6 @@ LAND: Shape = {"id": None, "name": None, "rides": RIDE}
 SNAPSHOT: Shape = {"park_id": None, "lands": LAND, "rides": RIDE}
 PARK: Shape = dict.fromkeys(("id", "name", "continent", "country", "latitude", "longitude", "timezone"))
 GROUP: Shape = {"id": None, "name": None, "parks": PARK}
+
+# Landing puts this field first in the records that it does not stamp with a park id.
+UNSTAMPED_FIELD = "_requested_park"

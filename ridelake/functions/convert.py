@@ -9,10 +9,12 @@ from __future__ import annotations
 from ridelake.functions.sql_text import literal
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE_INSTANT = rf"{_DATE}T\d\d:\d\d{_SECONDS}(?:{_OFFSET})"
-_ANY_INSTANT = rf"({_DATE})(?:[T ](\d\d:\d\d)({_SECONDS})?({_OFFSET})?)?"
+_SECONDS = r"(?::\d\d(?:\.\d++)?)"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_COMPLETE_INSTANT = rf"{_DATE}T\d\d:\d\d{_SECONDS}{_OFFSET}"
+_ANY_INSTANT = rf"{_DATE}(?:[T ]\d\d:\d\d{_SECONDS}?{_OFFSET}?)?"
+# Where an instant may stop short, and what completes it there: the time of day, the seconds, the offset.
+_OMISSIONS = {r"^.{10}\z": "T00:00", r"^.{16}(?!:)": ":00", r"^.{19}[.\d]*\z": "Z"}
 
 
 def _spelt(text: str, pattern: str) -> str:
@@ -33,19 +35,17 @@ def decimal(text: str) -> str:
 
 def boolean(text: str) -> str:
     """A boolean from ``true`` or ``false`` in any case."""
-    return f"CASE WHEN {_spelt(text, '(?i)true')} THEN true WHEN {_spelt(text, '(?i)false')} THEN false END"
+    return f"IF({_spelt(text, '(?i)true|false')}, try_cast({text} AS BOOLEAN), NULL)"
 
 
 def instant(text: str) -> str:
     """An instant from an ISO-8601 date or time; without an offset it is UTC, whatever the session's zone."""
-    date, clock, seconds, offset = (
-        f"coalesce(nullif(regexp_extract({text}, {literal(_ANY_INSTANT)}, {group}), ''), '{default}')"
-        for group, default in enumerate(("", "00:00", ":00", "Z"), start=1)
-    )
+    completed = text
+    for start, rest in _OMISSIONS.items():
+        completed = f"regexp_replace({completed}, {literal(start)}, '$0{rest}')"
     return (
         f"try_cast(CASE WHEN {_spelt(text, _COMPLETE_INSTANT)} THEN {text}"
-        f" WHEN {_spelt(text, _ANY_INSTANT)} THEN concat({date}, 'T', {clock}, {seconds}, {offset})"
-        " END AS TIMESTAMP_LTZ)"
+        f" WHEN {_spelt(text, _ANY_INSTANT)} THEN {completed} END AS TIMESTAMP_LTZ)"
     )
 
 

@@ -1,59 +1,51 @@
 """SQL expressions that read loosely shaped JSON without guessing.
 
-``from_json`` with string fields is Spark's fast way to read JSON whose types cannot be trusted, but it
-forgets things that matter here: the string ``"[2]"`` and the array ``[2]`` come out alike, ``12.50``
-becomes ``12.5``, text after the first value is ignored, and one stray element voids a whole array.
+``from_json`` with string fields is Spark's way to read JSON whose types cannot be trusted, but it forgets things
+that matter here: the string ``"[2]"`` and the array ``[2]`` come out alike, ``12.50`` becomes ``12.5``, and text
+after the first value is ignored.
 
 The ``parse_*`` functions therefore give *nodes*, strings that still show what kind of value they hold:
 
-===================  ============================================================================
-``{...}``, ``[...]`` an object or an array
-``true``, ``12.50``  a boolean or a number, as written
-``~[2]``             a string that would pass for one of the above, or that begins with ``~`` itself
-anything else        a string
-NULL                 a missing value or JSON null
-===================  ============================================================================
+====================  =============================================
+``{...}``, ``[...]``  an object or an array
+``true``, ``12``      a boolean or a whole number
+``~#12.50``           any other number, as written
+``~=[2]``             a string that would pass for one of the above
+anything else         a string
+NULL                  a missing value or JSON null
+====================  =============================================
 
 Read nodes with ``scalar``, ``members``, ``elements`` and ``json_text``; never store them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from ridelake.functions.sql_text import bind, literal
 
-# The fields of an object. A field that holds an array of objects maps to their shape, others to None.
-Shape = Mapping[str, "Shape | None"]
-
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_VALUE = r"(?:true|false|null|-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
 # The numbers that the parser would spell in its own way.
 _RESPELT_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)|-0)"
+# How a string begins that could pass for something else. No closing quote is ever followed by this.
+_LOOKALIKE = rf'[\[{{~]|\\u00[2-7]|{_BARE_VALUE}"'
+_QUOTE = r'"(?<!\\")'
 
-# Only an opening quote can be followed by these characters, so no tokenising is needed.
-_LOOKALIKE_STRING = rf'"(?<!\\")(?=[\[{{~]|\\u00[2-7]|{_BARE_VALUE}")'
-_NEXT_RESPELT_NUMBER = (
+_NEEDS_MARKS = literal(rf'"(?:{_LOOKALIKE}|\s*+:\s*+(?:-0|-?\d++[.eE]))')
+_LOOKALIKE_OPENING = literal(f"{_QUOTE}(?={_LOOKALIKE})")
+_NEXT_RESPELT_NUMBER = literal(
     rf'\G((?:{_STRING}|[^"\d-]++|(?!{_RESPELT_NUMBER})[\d-]++)*+)({_RESPELT_NUMBER})(?!\s*:)'
 )
-_NEEDS_MARKS = rf'"(?:[\[{{~]|\\u00[2-7]|{_BARE_VALUE}"|\s*+:\s*+(?:-0|-?\d++[.eE]))'
-_MARKS = rf'"(?<!\\")({_RESPELT_NUMBER})"|(")(?<!\\")~'
+_MARK = literal(f'{_QUOTE}~#([^"]++)"|({_QUOTE})~=')
 
 _STRICT_SYNTAX = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'misfit')"
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 )
 
 
-def _marked(text: str) -> str:
-    """``text`` with lookalike strings marked and fractions quoted; most documents need neither."""
-    strings = f"regexp_replace({text}, {literal(_LOOKALIKE_STRING)}, '\"~')"
-    numbers = f"regexp_replace({strings}, {literal(_NEXT_RESPELT_NUMBER)}, '$1\"$2\"')"
-    return f"IF({text} RLIKE {literal(_NEEDS_MARKS)}, {numbers}, {text})"
-
-
-def _whole(text: str, data_type: str, result: str = "parsed.found[0]") -> str:
-    """``result`` if ``text`` is exactly one JSON value that fits ``data_type``, else NULL.
+def exactly(text: str, data_type: str, result: str = "parsed.found[0]") -> str:
+    """``text`` read as ``data_type``; NULL unless it is exactly one JSON value, all of which fits that type.
 
     The text is read inside an envelope, whose last field the parser reaches only if nothing is left over.
     """
@@ -63,56 +55,47 @@ def _whole(text: str, data_type: str, result: str = "parsed.found[0]") -> str:
     return bind("parsed", f"from_json({envelope}, {schema}, {_STRICT_SYNTAX})", f"IF({fits}, {result}, NULL)")
 
 
-def _struct_type(shape: Shape) -> str:
-    fields = (
-        f"{name}: ARRAY<{_struct_type(inner)}>" if inner else f"{name}: STRING"
-        for name, inner in shape.items()
-    )
-    return f"STRUCT<{', '.join(fields)}>"
+def is_well_formed(text: str) -> str:
+    """Whether ``text`` is exactly one well-formed JSON value; never NULL. Objects are checked without copying them."""
+    as_object, as_anything = (exactly(text, data_type, "true") for data_type in ("STRUCT<unused: STRING>", "STRING"))
+    return f"(IF(startswith({text}, '{{'), {as_object}, {as_anything}) IS NOT NULL)"
 
 
-def _shaped_one_by_one(nodes: str, shape: Shape) -> str:
-    fields = ", ".join(
-        f"'{name}', " + (_shaped_one_by_one(elements(f"item.{name}"), inner) if inner else f"item.{name}")
-        for name, inner in shape.items()
-    )
-    return f"transform(transform({nodes}, node -> {members('node', shape)}), item -> named_struct({fields}))"
+def certain_string(parsed: str) -> str:
+    """What ``from_json`` put in a string field, or NULL if that may have been anything but a JSON string."""
+    doubtful = literal(rf'^(?:[\[{{]|(?:{_BARE_VALUE}|"-?Infinity")\z)')
+    return f"IF({parsed} RLIKE {doubtful}, NULL, {parsed})"
 
 
-def is_well_formed(text: str) -> str:
-    """Whether ``text`` is exactly one well-formed JSON value; never NULL."""
-    return f"({_whole(text, 'STRING', 'true')} IS NOT NULL)"
+def _marked(text: str) -> str:
+    """``text`` with its lookalike strings and fractions marked; most documents have neither."""
+    strings = f"""regexp_replace({text}, {_LOOKALIKE_OPENING}, '"~=')"""
+    numbers = f"""regexp_replace({strings}, {_NEXT_RESPELT_NUMBER}, '$1"~#$2"')"""
+    return f"IF({text} RLIKE {_NEEDS_MARKS}, {numbers}, {text})"
+
+
+def _nodes_called(names: Iterable[str]) -> str:
+    return f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}>"
 
 
 def parse_object(text: str, names: Iterable[str]) -> str:
     """A struct of the nodes called ``names``; NULL unless ``text`` is one JSON object."""
-    return _whole(_marked(text), _struct_type(dict.fromkeys(names)))
+    return exactly(_marked(text), _nodes_called(names))
 
 
 def parse_entries(text: str) -> str:
     """The ``(key, value)`` nodes of every field, in order; NULL unless ``text`` is one JSON object."""
-    return f"map_entries({_whole(_marked(text), 'MAP<STRING, STRING>')})"
+    return f"map_entries({exactly(_marked(text), 'MAP<STRING, STRING>')})"
 
 
 def parse_array(text: str) -> str:
     """The nodes of the elements; NULL unless ``text`` is one JSON array."""
-    return _whole(_marked(text), "ARRAY<STRING>")
-
-
-def parse_objects(text: str, shape: Shape) -> str:
-    """One struct of nodes per element, with NULLs for a non-object; NULL unless ``text`` is one JSON array.
-
-    A regular document is parsed once. Only one that departs from ``shape`` is taken apart level by level.
-    """
-    regular = _whole("document", f"ARRAY<{_struct_type(shape)}>")
-    irregular = _shaped_one_by_one(_whole("document", "ARRAY<STRING>"), shape)
-    return bind("document", _marked(text), f"coalesce({regular}, {irregular})")
+    return exactly(_marked(text), "ARRAY<STRING>")
 
 
 def members(node: str, names: Iterable[str]) -> str:
     """A struct of an object's nodes called ``names``; NULL for any other node."""
-    schema = literal(_struct_type(dict.fromkeys(names)))
-    return f"IF(startswith({node}, '{{'), from_json({node}, {schema}), NULL)"
+    return f"IF(startswith({node}, '{{'), from_json({node}, {literal(_nodes_called(names))}), NULL)"
 
 
 def field_names(node: str) -> str:
@@ -137,22 +120,17 @@ def _is_container(node: str) -> str:
 
 def scalar(node: str) -> str:
     """A string's content, or a number or boolean as written; NULL for objects and arrays."""
-    return (
-        f"CASE WHEN startswith({node}, '~') THEN substr({node}, 2)"
-        f" WHEN NOT {_is_container(node)} THEN {node} END"
-    )
+    return f"CASE WHEN startswith({node}, '~') THEN substr({node}, 3) WHEN NOT {_is_container(node)} THEN {node} END"
 
 
-def is_string(node: str) -> str:
-    """Whether the node is a JSON string."""
-    bare_value = literal(rf"^{_BARE_VALUE}\z")
-    return f"(NOT ({_is_container(node)} OR {node} RLIKE {bare_value}))"
+def string(node: str) -> str:
+    """A string's content; NULL for any other node."""
+    no_string = literal(rf"^(?:~#|{_BARE_VALUE}\z)")
+    return f"IF({node} RLIKE {no_string}, NULL, {scalar(node)})"
 
 
 def json_text(node: str) -> str:
     """The node as JSON on one line."""
-    quoted = f"regexp_extract(to_json(array({scalar(node)})), '(?s).(.*).', 1)"
-    return (
-        f"CASE WHEN {_is_container(node)} THEN regexp_replace({node}, {literal(_MARKS)}, '$1$2')"
-        f" WHEN {is_string(node)} THEN {quoted} ELSE {node} END"
-    )
+    unmarked = f"IF(contains({node}, '~'), regexp_replace({node}, {_MARK}, '$1$2'), {node})"
+    quoted = f"""regexp_substr(to_json(array({string(node)})), '(?s)".*"')"""
+    return f"IF({_is_container(node)}, {unmarked}, coalesce({quoted}, {scalar(node)}))"

@@ -1,22 +1,18 @@
-"""The conversions as SQL functions, for the transform scripts and for anyone's own SQL."""
+"""The feed's parsers and conversions as SQL functions, for the transform scripts and for anyone's own SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from ridelake.functions import convert, json_sql, waits
+from ridelake.functions import convert, waits
+from ridelake.functions.records import parse_records
 from ridelake.sources.feed import LAND, PARK, RIDE
 
 # Signature and body of each function. Spark inlines the bodies, so calls cost nothing at run time.
 _FUNCTIONS = {
-    "json_lands(text STRING)": json_sql.parse_objects("text", LAND),
-    "json_rides(text STRING)": json_sql.parse_objects("text", RIDE),
-    "json_parks(text STRING)": json_sql.parse_objects("text", PARK),
-    "json_scalar(field STRING)": json_sql.scalar("field"),
-    "as_integer(text STRING)": convert.integer("text"),
-    "as_decimal(text STRING)": convert.decimal("text"),
-    "as_boolean(text STRING)": convert.boolean("text"),
-    "as_instant(text STRING)": convert.instant("text"),
+    "json_lands(text STRING)": parse_records("text", LAND),
+    "json_rides(text STRING)": parse_records("text", RIDE),
+    "json_parks(text STRING)": parse_records("text", PARK),
     "folder_time(year STRING, month STRING, day STRING, hour STRING, minute STRING)": convert.folder_time(),
     "wait_category(minutes BIGINT)": waits.category_sql("minutes"),
 }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import convert, json_sql
+from ridelake.functions.records import Shape, arrays_of, scalars_of
 from ridelake.functions.sql_text import identifier, query_over
 from ridelake.plans.bronze.uploads import live_files, live_files_of, store_files
 from ridelake.registry import job
@@ -29,13 +30,13 @@ class BronzeTable:
     """How one source's lines become rows. ``counts`` names the column for the length of each array field."""
 
     source: str
-    shape: json_sql.Shape
+    shape: Shape
     id_field: str
     counts: Mapping[str, str]
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Add to each ``line`` its ``fields`` as nodes and its ``problem``, which is null for a good line."""
-        return query_over(lines, self._parse_query)
+    def check(self, lines: DataFrame) -> DataFrame:
+        """Add to each ``line`` its ``problem``, which is null for a good line."""
+        return query_over(lines, self._check_query)
 
     def rows(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """One row per good line. With ``strict``, a query fails when it meets a bad one."""
@@ -47,40 +48,40 @@ class BronzeTable:
 
     def bad_lines(self, lines: DataFrame) -> DataFrame:
         """The lines that give no row, with where they lie and why."""
-        return self.parse(lines).where("problem IS NOT NULL").select(*BAD_LINE_COLUMNS)
+        return self.check(lines).where("problem IS NOT NULL").select(*BAD_LINE_COLUMNS)
 
     def rows_query(self, lines: str, strict: bool = False) -> str:
         """``rows`` as SQL over the relation ``lines``."""
+        place = f"concat_ws('/', source, {', '.join(FOLDER_COLUMNS)}, file_name)"
+        refusal = f"raise_error(concat('bad bronze line in ', {place}, ': ', problem))" if strict else "false"
         columns = (
-            *(f"{self._value(name)} AS {name}" for name in self.shape),
+            *(f"{kind.from_node(f'fields.{name}')} AS {name}" for name, kind in scalars_of(self.shape).items()),
+            *(f"{json_sql.json_text(f'fields.{name}')} AS {name}" for name in arrays_of(self.shape)),
             *FOLDER_COLUMNS,
             *(f"{json_sql.length(f'fields.{name}')} AS {column}" for name, column in self.counts.items()),
         )
-        place = f"concat_ws('/', source, {', '.join(FOLDER_COLUMNS)}, file_name)"
-        refusal = f"raise_error(concat('bad bronze line in ', {place}, ': ', problem))" if strict else "false"
-        return (
-            f"SELECT {', '.join(columns)} FROM ({self._parse_query(lines)})"
-            f" WHERE IF(problem IS NULL, true, {refusal})"
-        )
-
-    def _parse_query(self, lines: str) -> str:
+        return f"""
+            SELECT {", ".join(columns)}
+            FROM (
+                SELECT *, {json_sql.parse_object("line", self.shape)} AS fields
+                FROM ({self._check_query(lines)})
+                WHERE IF(problem IS NULL, true, {refusal})
+            )"""
+
+    def _check_query(self, lines: str) -> str:
         """The one-element explode keeps filters above the parse; below it they would repeat it.
 
         Nobody vouches for the id of a record that was landed unstamped, so a bad one there is just null.
         """
+        head = json_sql.exactly("line", f"STRUCT<{self.id_field}: STRING>")
+        given_id = f"head.{self.id_field}"
         return f"""
-            SELECT *, CASE
-                WHEN fields IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
+            SELECT * EXCEPT (head), CASE
+                WHEN head IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
                 WHEN startswith(line, '{{"{UNSTAMPED_FIELD}":') THEN NULL
-                WHEN fields.{self.id_field} IS NOT NULL AND {self._value(self.id_field)} IS NULL THEN 'bad_id'
+                WHEN {given_id} IS NOT NULL AND {convert.integer(given_id)} IS NULL THEN 'bad_id'
             END AS problem
-            FROM {lines} LATERAL VIEW explode(array({json_sql.parse_object("line", self.shape)})) AS fields"""
-
-    def _value(self, name: str) -> str:
-        node = f"fields.{name}"
-        if self.shape[name]:
-            return json_sql.json_text(node)
-        return convert.integer(json_sql.scalar(node)) if name == self.id_field else json_sql.scalar(node)
+            FROM {lines} LATERAL VIEW explode(array({head})) AS head"""
 
 
 BRONZE_QUEUE = BronzeTable(QUEUE_SOURCE, SNAPSHOT, "park_id", {"lands": "land_count", "rides": "root_ride_count"})

@@ -15,8 +15,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions import convert, json_sql
+from ridelake.functions import json_sql
 from ridelake.functions.clock import MINUTE, period_start, wall_clock
+from ridelake.functions.records import INTEGER
 from ridelake.functions.sql_text import literal
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.ingest.responses import IS_ANSWERED, IS_ARRAY, IS_OBJECT, IS_VALID_SNAPSHOT, IS_WELL_FORMED
@@ -33,7 +34,7 @@ _LIST_FILE = "parks_list.json"
 _SNAPSHOT_FILE = "park_%s.json"
 _FOLDER_FORMATS = {"year": "%d", "month": "%02d", "day": "%02d", "hour": "%02d", "minute": "%02d"}
 
-_LEADING_PARK = literal(rf'^\[?\{{"(?:park_id|{UNSTAMPED_FIELD})":(-?\d+)[,}}]')
+_LEADING_PARK = literal(rf'^\[?\{{"(?:park_id|{UNSTAMPED_FIELD})":(-?\d+)\s*[,}}]')
 _TAG = literal(rf'(?s)^(?:(\{{)"{UNSTAMPED_FIELD}":-?\d+,?|\[\{{"{UNSTAMPED_FIELD}":-?\d+\}},(.*)\]\z)')
 
 
@@ -50,22 +51,39 @@ def latest_per_slot(responses: DataFrame) -> DataFrame:
     return greatest_per_key(landing, SLOT, ["fetched_at", "response_id", "park_id", "body"])
 
 
+def _with_first_field(field: str, record: str) -> str:
+    """SQL for the JSON object ``record`` with the text ``field`` put in front, unless that is null."""
+    is_empty = f"{record} RLIKE " + literal(r"^\s*\{\s*\}")
+    rest = f"substr({record}, instr({record}, '{{') + 1)"
+    return f"coalesce(concat('{{', {field}, IF({is_empty}, '', ','), {rest}), {record})"
+
+
+def _object_line() -> str:
+    """SQL for an object body with its ``stamp``. Only one that may bring a park id of its own is taken apart."""
+    key, value = json_sql.json_text("field.key"), json_sql.json_text("field.value")
+    other_fields = f"""transform(
+        filter({json_sql.parse_entries("body")}, field -> {json_sql.scalar("field.key")} <> 'park_id'),
+        field -> concat({key}, ':', coalesce({value}, 'null')))"""
+    # In well-formed JSON a line break can only stand between tokens.
+    on_one_line = rf"replace(replace({_with_first_field('stamp', 'body')}, '\n'), '\r')"
+    return rf"""IF(
+        stamp IS NOT NULL AND (contains(body, '"park_id"') OR body RLIKE '\\\\u00[5-7]'),
+        concat('{{', concat_ws(',', stamp, {other_fields}), '}}'),
+        {on_one_line})"""
+
+
+def _element_lines() -> str:
+    """SQL for the elements of an array body with their ``tag``; one that is no object is wrapped in an array."""
+    records = f"transform({json_sql.parse_array('body')}, node -> coalesce({json_sql.json_text('node')}, 'null'))"
+    return f"""transform({records}, record -> CASE
+        WHEN tag IS NULL THEN record
+        WHEN startswith(record, '{{') THEN {_with_first_field("tag", "record")}
+        ELSE concat('[{{', tag, '}},', record, ']') END)"""
+
+
 def to_lines(slots: DataFrame) -> DataFrame:
     """The lines to store for ``slots``, with their folder values. An empty list gives one blank line."""
-    kept_fields = f"""transform(
-        filter({json_sql.parse_entries("body")}, field -> field.key <> 'park_id' OR stamp IS NULL),
-        field -> concat(
-            {json_sql.json_text("field.key")}, ':', coalesce({json_sql.json_text("field.value")}, 'null')))"""
-    records = f"transform({json_sql.parse_array('body')}, element -> {json_sql.json_text('element')})"
-    tagged = """CASE
-        WHEN tag IS NULL THEN coalesce(record, 'null')
-        WHEN record = '{}' THEN concat('{', tag, '}')
-        WHEN startswith(record, '{') THEN concat('{', tag, ',', substr(record, 2))
-        ELSE concat('[{', tag, '},', coalesce(record, 'null'), ']') END"""
-    lines = f"""IF({IS_OBJECT},
-        array(concat('{{', concat_ws(',', stamp, {kept_fields}), '}}')),
-        transform({records}, record -> {tagged}))"""
-
+    lines = f"IF({IS_OBJECT}, array({_object_line()}), {_element_lines()})"
     requested = F.when(F.col("source") == QUEUE_SOURCE, F.col("park_id"))
     folder_values = {
         column: F.format_string(pattern, F.date_part(F.lit(column), wall_clock("folder_time")))
@@ -149,7 +167,7 @@ def land_parks_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each minute's last park list in a new lake, one group per line, and read it back."""
     return _land_and_read(spark, data_dir, PARKS_SOURCE, list(GROUP)).selectExpr(
         *FOLDER_COLUMNS,
-        f"{convert.integer(json_sql.scalar('fields.id'))} AS company_id",
+        f"{INTEGER.from_node('fields.id')} AS company_id",
         f"{json_sql.scalar('fields.name')} AS company_name",
         f"{json_sql.length('fields.parks')} AS park_count",
         "record",
@@ -162,7 +180,7 @@ def land_queue_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _land_and_read(spark, data_dir, QUEUE_SOURCE, list(SNAPSHOT)).selectExpr(
         *FOLDER_COLUMNS,
         "file_name",
-        f"{convert.integer(json_sql.scalar('fields.park_id'))} AS park_id",
+        f"{INTEGER.from_node('fields.park_id')} AS park_id",
         f"{json_sql.length('fields.lands')} AS land_count",
         f"{json_sql.length('fields.rides')} AS root_ride_count",
         "record",

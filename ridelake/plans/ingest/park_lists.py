@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
-from ridelake.functions import convert, json_sql
+from ridelake.functions import json_sql
+from ridelake.functions.records import INTEGER, QUOTED_TEXT, parse_records
 from ridelake.functions.sql_text import bind
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.ingest.responses import IS_ANSWERED
@@ -17,10 +18,6 @@ from ridelake.sources.feed import GROUP, PARKS_SOURCE
 UNNAMED_GROUP = "Unknown Group"
 
 
-def _integer(node: str) -> str:
-    return convert.integer(json_sql.scalar(node))
-
-
 def _parks_of_group(group: str) -> str:
     """SQL for the parks that one group lists; a group without a ``parks`` key is a park itself."""
     standalone = f"fields.parks IS NULL AND NOT array_contains({json_sql.field_names(group)}, 'parks')"
@@ -28,7 +25,7 @@ def _parks_of_group(group: str) -> str:
     parks = f"""transform(
         IF(standalone, array(fields.id), coalesce({member_ids}, array())),
         id -> named_struct(
-            'park_id', {_integer("id")},
+            'park_id', {INTEGER.from_node("id")},
             'group_name', coalesce({json_sql.scalar("fields.name")}, '{UNNAMED_GROUP}'),
             'standalone', standalone))"""
     return bind("fields", json_sql.members(group, GROUP), bind("standalone", standalone, parks))
@@ -64,15 +61,14 @@ def one_row_per_park(lists: DataFrame) -> DataFrame:
 
 def name_directory(responses: DataFrame) -> DataFrame:
     """Every ``park_name`` ever listed inside a group, with the ``park_id`` that it had last."""
-    groups = json_sql.parse_objects("body", {"parks": {"id": None, "name": None}})
+    groups = parse_records("body", {"parks": {"id": INTEGER, "name": QUOTED_TEXT}})
     entries = (
         list_responses(responses)
         .where(IS_ANSWERED)
         .selectExpr("fetched_at", "response_id", f"posexplode({groups}) AS (group_no, company)")
         .selectExpr("*", "posexplode(company.parks) AS (park_no, park)")
-        .where(json_sql.is_string("park.name"))
-        .selectExpr("*", f"{json_sql.scalar('park.name')} AS park_name", f"{_integer('park.id')} AS park_id")
-        .where("park_id IS NOT NULL")
+        .selectExpr("*", "park.name AS park_name", "park.id AS park_id")
+        .where("park_name IS NOT NULL AND park_id IS NOT NULL")
     )
     order = ["fetched_at", "response_id", "group_no", "park_no", "park_id"]
     return greatest_per_key(entries, ["park_name"], order).select("park_name", "park_id")

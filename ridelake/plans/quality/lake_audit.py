@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import json_sql
+from ridelake.functions.records import Shape, arrays_of
 from ridelake.functions.sql_text import bind, literal
 from ridelake.plans.bronze.snapshots import folder_time
 from ridelake.plans.bronze.tables import BRONZE_PARKS, BRONZE_QUEUE
@@ -29,22 +30,21 @@ def bad_records(uploads: DataFrame) -> DataFrame:
     found = files.select("path", F.expr("0L AS line_no"), file_problem.alias("problem"))
     for table in (BRONZE_QUEUE, BRONZE_PARKS):
         lines = numbered_lines(files.where((F.col("source") == table.source) & file_problem.isNull()))
-        found = found.unionByName(table.parse(lines).select(*found.columns))
+        found = found.unionByName(table.check(lines).select(*found.columns))
     return found.where("problem IS NOT NULL")
 
 
-def _unknown_fields(level: str, shape: json_sql.Shape, names: str, fields: str) -> str:
+def _unknown_fields(level: str, shape: Shape, names: str, fields: str) -> str:
     """SQL for the unknown ``(level, field_name)`` of an object and of the objects in its known arrays."""
     known = ", ".join(map(literal, shape))
     own = f"transform(array_except({names}, array({known})), name -> struct('{level}' AS level, name AS field_name))"
     nested = []
-    for name, inner in shape.items():
-        if inner:
-            item = f"{_LEVELS[name]}_node"
-            arrays = [field for field in inner if inner[field]]
-            each = _unknown_fields(_LEVELS[name], inner, json_sql.field_names(item), json_sql.members(item, arrays))
-            items = json_sql.elements(f"{level}_fields.{name}")
-            nested.append(f"coalesce(flatten(array_compact(transform({items}, {item} -> {each}))), array())")
+    for name, inner in arrays_of(shape).items():
+        item = f"{_LEVELS[name]}_node"
+        inner_arrays = json_sql.members(item, arrays_of(inner))
+        each = _unknown_fields(_LEVELS[name], inner, json_sql.field_names(item), inner_arrays)
+        items = json_sql.elements(f"{level}_fields.{name}")
+        nested.append(f"coalesce(flatten(array_compact(transform({items}, {item} -> {each}))), array())")
     return bind(f"{level}_fields", fields, f"concat({own}, {', '.join(nested)})") if nested else own
 
 
@@ -52,11 +52,11 @@ def unknown_fields(uploads: DataFrame) -> DataFrame:
     """Per level and field that no table declares: how many objects have it, and when it was uploaded."""
     files = live_files(uploads)
     queue, parks = (
-        table.parse(numbered_lines(files.where(F.col("source") == table.source)))
+        table.check(numbered_lines(files.where(F.col("source") == table.source)))
         .where("problem IS NULL")
         .selectExpr(
             "uploaded_at",
-            f"inline({_unknown_fields(_LEVELS[table.source], table.shape, 'json_object_keys(line)', 'fields')})",
+            f"inline({_unknown_fields(_LEVELS[table.source], table.shape, 'json_object_keys(line)', json_sql.parse_object('line', arrays_of(table.shape)))})",
         )
         for table in (BRONZE_QUEUE, BRONZE_PARKS)
     )

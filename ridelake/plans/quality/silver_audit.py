@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions import json_sql
 from ridelake.functions.clock import utc_day
 from ridelake.functions.geo import is_on_globe
+from ridelake.functions.records import INTEGER, parse_records
 from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, with_real_folder_time
 from ridelake.plans.silver.merge import ROW_KEY
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM, Transform
@@ -20,8 +20,9 @@ def bad_values(bronze: DataFrame, transform: Transform) -> DataFrame:
     """Each raw value that sends rows to the quarantine, with its column and the number of those rows."""
     return (
         transform.apply(bronze)
-        .select("raw_values", F.explode("bad_columns").alias("column_name"))
-        .groupBy("column_name", F.expr("raw_values[column_name] AS raw_value"))
+        .select(F.explode("raw_values").alias("column_name", "raw_value"))
+        .where("raw_value IS NOT NULL")
+        .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("row_count"))
     )
 
@@ -45,10 +46,10 @@ def reconcile(bronze: DataFrame, readings: DataFrame) -> DataFrame:
     bronze = with_real_folder_time(bronze)
     start, end = bronze.agg(F.min("timestamp")).scalar(), readings.agg(F.max("timestamp")).scalar()
 
-    any_ride = {"name": None}
-    lands = json_sql.parse_objects("lands", {"rides": any_ride})
+    any_ride = {"id": INTEGER}
+    lands = parse_records("lands", {"rides": any_ride})
     in_lands = f"aggregate({lands}, 0L, (total, land) -> total + zeroifnull(array_size(land.rides)))"
-    loose = f"array_size({json_sql.parse_objects('rides', any_ride)})"
+    loose = f"array_size({parse_records('rides', any_ride)})"
     landed = bronze.where(F.col("timestamp") <= end).selectExpr(
         *SNAPSHOT_KEY, "1 AS bronze_rows", f"zeroifnull({in_lands}) + zeroifnull({loose}) AS bronze_rides"
     )

@@ -42,7 +42,7 @@ def publish(rows: DataFrame, table: DayTable, strict: bool = False) -> Written:
     if strict and written.quarantined:
         held_back = [folder for folder in written.folders if folder.part == QUARANTINE]
         example = table.scan(held_back, QUARANTINE_FIELDS).first()
-        values = {column: example.raw_values[column] for column in example.bad_columns}
+        values = {column: value for column, value in example.raw_values.items() if value is not None}
         raise DataQualityError(f"{written.quarantined} rows do not convert, such as {values}")
     table.commit(written.folders, earlier)
     log.info("%s: loaded %d rows, quarantined %d", table.path, written.rows, written.quarantined)

@@ -9,43 +9,23 @@ WITH parsed AS (
     FROM $source
 ),
 
--- For a plain explode of a column, Spark would parse the JSON twice more to test it for emptiness.
+-- Without the coalesce, Spark would parse the JSON twice more just to test it for emptiness.
 unnested AS (
     SELECT
         parsed.*,
-        json_scalar(park.id) AS raw_park_id,
-        json_scalar(park.name) AS park_name,
-        json_scalar(park.continent) AS continent,
-        json_scalar(park.country) AS country,
-        json_scalar(park.latitude) AS raw_latitude,
-        json_scalar(park.longitude) AS raw_longitude,
-        json_scalar(park.timezone) AS timezone
+        park.id AS park_id,
+        park.name AS park_name,
+        park.continent,
+        park.country,
+        park.latitude,
+        park.longitude,
+        park.timezone,
+        IF(loaded_at IS NULL, concat_ws('/', year, month, day, hour, minute), NULL) AS bad_loaded_at,
+        IF(park.id IS NULL, park.raw_id, NULL) AS bad_park_id,
+        IF(park.latitude IS NULL, park.raw_latitude, NULL) AS bad_latitude,
+        IF(park.longitude IS NULL, park.raw_longitude, NULL) AS bad_longitude
     FROM parsed
-    LATERAL VIEW OUTER posexplode(members) AS member_no, park
-    WHERE member_no IS NOT NULL
-),
-
-converted AS (
-    SELECT
-        *,
-        as_integer(raw_park_id) AS park_id,
-        as_decimal(raw_latitude) AS latitude,
-        as_decimal(raw_longitude) AS longitude
-    FROM unnested
-),
-
--- A value is bad if it was there and its conversion is not.
-checked AS (
-    SELECT
-        *,
-        concat_ws(
-            ',',
-            IF(loaded_at IS NULL, 'loaded_at', NULL),
-            IF(park_id IS NULL AND raw_park_id IS NOT NULL, 'park_id', NULL),
-            IF(latitude IS NULL AND raw_latitude IS NOT NULL, 'latitude', NULL),
-            IF(longitude IS NULL AND raw_longitude IS NOT NULL, 'longitude', NULL)
-        ) AS failures
-    FROM converted
+    LATERAL VIEW explode(coalesce(members, array())) AS park
 )
 
 SELECT
@@ -53,14 +33,10 @@ SELECT
     latitude IS NOT NULL AND longitude IS NOT NULL AS has_coordinates,
     timezone IS NOT NULL AS has_timezone,
     now() AS processed_at,
-    IF(failures = '', NULL, split(failures, ',')) AS bad_columns,
-    IF(failures = '', NULL, map(
-        'loaded_at', concat_ws('/', year, month, day, hour, minute),
-        'park_id', raw_park_id,
-        'latitude', raw_latitude,
-        'longitude', raw_longitude
-    )) AS raw_values
-FROM checked;
+    CASE WHEN coalesce(bad_loaded_at, bad_park_id, bad_latitude, bad_longitude) IS NOT NULL
+        THEN map('loaded_at', bad_loaded_at, 'park_id', bad_park_id, 'latitude', bad_latitude, 'longitude', bad_longitude)
+    END AS raw_values
+FROM unnested;
 
 -- Runs once the rows above are stored.
 CREATE OR REPLACE VIEW $destination AS

@@ -8,64 +8,42 @@ WITH parsed AS (
     FROM $source
 ),
 
--- Rides outside any land form a land of their own, so that a single pass unnests both kinds.
+-- A null land stands for the rides outside any land, so that a single pass unnests both kinds.
 unnested AS (
     SELECT
         parsed.*,
-        json_scalar(land.id) AS raw_land_id,
-        json_scalar(land.name) AS land_name,
-        json_scalar(ride.id) AS raw_ride_id,
-        json_scalar(ride.name) AS ride_name,
-        json_scalar(ride.is_open) AS raw_is_open,
-        json_scalar(ride.wait_time) AS raw_wait_time,
-        json_scalar(ride.last_updated) AS raw_last_updated
+        land.id AS land_id,
+        IF(land IS NULL, 'General', land.name) AS land_name,
+        ride.id AS ride_id,
+        ride.name AS ride_name,
+        ride.is_open,
+        ride.wait_time,
+        ride.last_updated,
+        IF(timestamp IS NULL, concat_ws('/', year, month, day, hour, minute), NULL) AS bad_timestamp,
+        IF(land.id IS NULL, land.raw_id, NULL) AS bad_land_id,
+        IF(ride.id IS NULL, ride.raw_id, NULL) AS bad_ride_id,
+        IF(ride.is_open IS NULL, ride.raw_is_open, NULL) AS bad_is_open,
+        IF(ride.wait_time IS NULL, ride.raw_wait_time, NULL) AS bad_wait_time,
+        IF(ride.last_updated IS NULL, ride.raw_last_updated, NULL) AS bad_last_updated
     FROM parsed
-    LATERAL VIEW explode(
-        array(named_struct('id', NULL, 'name', 'General', 'rides', loose_rides)) || coalesce(named_lands, array())
-    ) AS land
-    LATERAL VIEW explode(land.rides) AS ride
-),
-
-converted AS (
-    SELECT
-        *,
-        as_integer(raw_land_id) AS land_id,
-        as_integer(raw_ride_id) AS ride_id,
-        as_boolean(raw_is_open) AS is_open,
-        as_integer(raw_wait_time) AS wait_time,
-        as_instant(raw_last_updated) AS last_updated
-    FROM unnested
-),
-
--- A value is bad if it was there and its conversion is not.
-checked AS (
-    SELECT
-        *,
-        concat_ws(
-            ',',
-            IF(timestamp IS NULL, 'timestamp', NULL),
-            IF(land_id IS NULL AND raw_land_id IS NOT NULL, 'land_id', NULL),
-            IF(ride_id IS NULL AND raw_ride_id IS NOT NULL, 'ride_id', NULL),
-            IF(is_open IS NULL AND raw_is_open IS NOT NULL, 'is_open', NULL),
-            IF(wait_time IS NULL AND raw_wait_time IS NOT NULL, 'wait_time', NULL),
-            IF(last_updated IS NULL AND raw_last_updated IS NOT NULL, 'last_updated', NULL)
-        ) AS failures
-    FROM converted
+    LATERAL VIEW explode(array(NULL) || coalesce(named_lands, array())) AS land
+    LATERAL VIEW explode(IF(land IS NULL, loose_rides, land.rides)) AS ride
 )
 
 SELECT
     *,
     wait_category(wait_time) AS wait_time_category,
-    IF(failures = '', NULL, split(failures, ',')) AS bad_columns,
-    IF(failures = '', NULL, map(
-        'timestamp', concat_ws('/', year, month, day, hour, minute),
-        'land_id', raw_land_id,
-        'ride_id', raw_ride_id,
-        'is_open', raw_is_open,
-        'wait_time', raw_wait_time,
-        'last_updated', raw_last_updated
-    )) AS raw_values
-FROM checked;
+    CASE WHEN coalesce(bad_timestamp, bad_land_id, bad_ride_id, bad_is_open, bad_wait_time, bad_last_updated) IS NOT NULL
+        THEN map(
+            'timestamp', bad_timestamp,
+            'land_id', bad_land_id,
+            'ride_id', bad_ride_id,
+            'is_open', bad_is_open,
+            'wait_time', bad_wait_time,
+            'last_updated', bad_last_updated
+        )
+    END AS raw_values
+FROM unnested;
 
 -- Runs once the rows above are stored.
 CREATE OR REPLACE VIEW $destination AS

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame
 from ridelake.functions.sql_functions import register_sql_functions
 from ridelake.functions.sql_text import query_over
 from ridelake.plans.silver.tables import PARKS_LAYOUT, QUEUE_LAYOUT
-from ridelake.sources.day_table import QUARANTINE_COLUMNS, Layout
+from ridelake.sources.day_table import RAW_VALUES, Layout
 
 
 @dataclass(frozen=True)
 class Transform:
     """A SQL script and the layout of the table that it fills.
 
-    The script's first statement selects the table's rows from ``$source``; a row that sets ``bad_columns`` and
-    ``raw_values`` is quarantined. Further statements run once the rows are stored, and may use the table's name
-    ``$destination`` and its files ``$stored``. A semicolon at the end of a line ends a statement.
+    The script's first statement selects the table's rows from ``$source``; a row that sets ``raw_values`` is
+    quarantined. Further statements run once the rows are stored, and may use the table's name ``$destination``
+    and its files ``$stored``. A semicolon at the end of a line ends a statement.
     """
 
     script: str
@@ -38,11 +38,11 @@ class Transform:
     def apply(self, bronze: DataFrame, *passed_along: str) -> DataFrame:
         """Good and bad rows for ``bronze``, with its columns ``passed_along``. It needs no shuffle."""
         register_sql_functions(bronze.sparkSession)
-        return query_over(bronze, self.query).select(*self.layout.columns, *passed_along, *QUARANTINE_COLUMNS)
+        return query_over(bronze, self.query).select(*self.layout.columns, *passed_along, RAW_VALUES)
 
     def good_rows(self, bronze: DataFrame, *passed_along: str) -> DataFrame:
         """The rows that the table would hold for ``bronze``."""
-        return self.apply(bronze, *passed_along).where("bad_columns IS NULL").drop(*QUARANTINE_COLUMNS)
+        return self.apply(bronze, *passed_along).where(f"{RAW_VALUES} IS NULL").drop(RAW_VALUES)
 
     def _statements(self) -> list[Template]:
         return [Template(text) for text in re.split(r";[ \t]*$", self.script, flags=re.M) if text.strip()]

@@ -30,14 +30,15 @@ from pyspark.sql.types import DateType, StructType
 from ridelake.errors import CommitConflict
 from ridelake.functions.clock import from_micros, in_utc, utc_day
 from ridelake.functions.sql_text import identifier, literal
+from ridelake.session import WRITE_SETTINGS, configured
 from ridelake.sources.storage import Folder
 
 ROWS = "rows"
 QUARANTINE = "quarantine"
 
-# A row goes to the quarantine if it names bad columns; raw_values then holds its values as they came.
-QUARANTINE_COLUMNS = ("bad_columns", "raw_values")
-QUARANTINE_FIELDS = "bad_columns ARRAY<STRING>, raw_values MAP<STRING, STRING>"
+# A row with this map goes to the quarantine. It holds the raw text for each column that failed, and null for others.
+RAW_VALUES = "raw_values"
+QUARANTINE_FIELDS = f"{RAW_VALUES} MAP<STRING, STRING>"
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -144,7 +145,7 @@ class DayTable:
         return self.read(days).where((time >= start) & (time < end))
 
     def quarantine(self) -> DataFrame:
-        """The rows that were held back, with their bad columns and raw values."""
+        """The rows that were held back, with the raw values that are to blame."""
         return self.scan(self.folders(part=QUARANTINE), QUARANTINE_FIELDS)
 
     def relation(self) -> str:
@@ -187,18 +188,19 @@ class DayTable:
         Rows are counted after that shuffle, in the final stage, where a repeated task counts once.
         """
         name = f"write=w{uuid4().hex}"
-        verdict = QUARANTINE_COLUMNS if "bad_columns" in rows.columns else ()
-        is_bad = F.col("bad_columns").isNotNull() if verdict else F.lit(False)
+        verdict = [RAW_VALUES] if RAW_VALUES in rows.columns else []
+        is_bad = F.col(RAW_VALUES).isNotNull() if verdict else F.lit(False)
         counts = Observation()
-        (
-            rows.select(*self.layout.columns, *extra_columns, *verdict)
-            .withColumns({"part": F.when(is_bad, QUARANTINE).otherwise(ROWS), "dt": self._day()})
+        placed = (
+            rows.select(*self.layout.columns, *extra_columns, *verdict, self._day().alias("dt"))
             .hint("rebalance", "dt")
             .observe(counts, F.count_if(~is_bad).alias("rows"), F.count_if(is_bad).alias("quarantined"))
-            .sortWithinPartitions("part", "dt", *self.layout.cluster_by)
-            .write.partitionBy("part", "dt")
-            .parquet(self._home.path(name))
+            .withColumn("part", F.when(is_bad, QUARANTINE).otherwise(ROWS))
         )
+        if self.layout.cluster_by:
+            placed = placed.sortWithinPartitions("part", "dt", *self.layout.cluster_by)
+        with configured(placed.sparkSession, WRITE_SETTINGS):
+            placed.write.partitionBy("part", "dt").parquet(self._home.path(name))
         folders = [DayFolder.called(found) for found in self._home.glob(f"{name}/part=*/dt=*")]
         return Written(folders, **counts.get) if folders else Written([])
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ridelake.functions.clock import MINUTE
-from ridelake.functions.json_sql import Shape
+from ridelake.functions.records import BOOLEAN, DECIMAL, INSTANT, INTEGER, TEXT, Shape
 
 QUEUE_SOURCE = "queue_times"
 PARKS_SOURCE = "parks_metadata"
@@ -12,11 +12,19 @@ SOURCES = (QUEUE_SOURCE, PARKS_SOURCE)
 POLL_INTERVAL = 5 * MINUTE
 
 # The known fields of each object; all others are ignored.
-RIDE: Shape = dict.fromkeys(("id", "name", "is_open", "wait_time", "last_updated"))
-LAND: Shape = {"id": None, "name": None, "rides": RIDE}
-SNAPSHOT: Shape = {"park_id": None, "lands": LAND, "rides": RIDE}
-PARK: Shape = dict.fromkeys(("id", "name", "continent", "country", "latitude", "longitude", "timezone"))
-GROUP: Shape = {"id": None, "name": None, "parks": PARK}
+RIDE: Shape = {"id": INTEGER, "name": TEXT, "is_open": BOOLEAN, "wait_time": INTEGER, "last_updated": INSTANT}
+LAND: Shape = {"id": INTEGER, "name": TEXT, "rides": RIDE}
+SNAPSHOT: Shape = {"park_id": INTEGER, "lands": LAND, "rides": RIDE}
+PARK: Shape = {
+    "id": INTEGER,
+    "name": TEXT,
+    "continent": TEXT,
+    "country": TEXT,
+    "latitude": DECIMAL,
+    "longitude": DECIMAL,
+    "timezone": TEXT,
+}
+GROUP: Shape = {"id": INTEGER, "name": TEXT, "parks": PARK}
 
 # Landing puts this field first in the records that it does not stamp with a park id.
 UNSTAMPED_FIELD = "_requested_park"

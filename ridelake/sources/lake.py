@@ -7,10 +7,10 @@ Three kinds of file lie below ``layer=bronze/source=<source>/year=/month=/day=/`
 ``hour=/minute=/part-*.txt``
     the lines of many uploads, written by Spark;
 ``part-*.txt.gz``
-    a compacted day, where each line follows the path of the file it came from and a tab.
+    a compacted day, where each line follows its *origin*, the file it came from, and a tab.
 
 Folder values are cut from the file's path as text. Spark's partition discovery would turn ``04`` into 4, and
-would refuse the whole lake because of one stray file.
+would refuse the whole lake because of one stray file. Filters on ``year``, ``month`` and ``day`` still skip files.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ FOLDER_COLUMNS = ("year", "month", "day", "hour", "minute")
 MINUTE_FOLDER = "/".join(f"{column}=([^/]+)" for column in FOLDER_COLUMNS)
 IS_NOT_BLANK = r"line RLIKE '\\S'"
 
-_DAY_COLUMNS = FOLDER_COLUMNS[:3]
-_DAY_FOLDER = "/".join(f"{column}=([^/]+)" for column in _DAY_COLUMNS)
-_DATA_FILE = rf"^{MINUTE_FOLDER}/(?:[^/]+\.json|part-[^/]+\.txt)\z"
+_DAY_COLUMNS, _TIME_COLUMNS = FOLDER_COLUMNS[:3], FOLDER_COLUMNS[3:]
+_BELOW_DAY_FOLDER = literal("^year=[^/]+/month=[^/]+/day=[^/]+/(.+)")
+_PACKED_FILE = literal(r"^part-[^/]+\.txt\.gz\z")
+_DATA_FILE = literal(r"^hour=[^/]+/minute=[^/]+/(?:[^/]+\.json|part-[^/]+\.txt)\z")
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 _STAGING = "_staging"
@@ -87,8 +88,7 @@ class Lake:
 
     def write_packed(self, entries: DataFrame) -> None:
         """Add ``entries`` to their day folders as compacted files."""
-        place = f"regexp_replace(path, {literal(f'^{_DAY_FOLDER}/')}, '')"
-        self._write(entries, ("source", *_DAY_COLUMNS), f"concat({place}, '\\t', line)", "gzip")
+        self._write(entries, ("source", *_DAY_COLUMNS), r"concat(origin, '\t', line)", "gzip")
 
     def _write(self, rows: DataFrame, folders: tuple[str, ...], text: str, compression: str) -> None:
         writer = rows.selectExpr(*folders, f"{text} AS value").hint("rebalance", *folders).write
@@ -155,10 +155,14 @@ def _named_day(folder: str) -> date | None:
 
 def _unescaped(value: str) -> str:
     """A folder value without its two layers of escapes: that of the file's URI and that of its name."""
-    plain = value
-    for _ in range(2):
-        plain = f"try_url_decode(replace({plain}, '+', '%2B'))"
-    return f"IF(contains(path, '%'), coalesce({plain}, {value}), {value})"
+    return f"url_decode(regexp_replace(replace({value}, '+', '%2B'), '%25(?=[0-7][0-9A-F])', '%'))"
+
+
+def _folder_values(path: str, columns: Iterable[str]) -> str:
+    return ", ".join(
+        _unescaped(f"substr(split_part({path}, '/', {depth}), {len(f'{column}=') + 1})") + f" AS {column}"
+        for depth, column in enumerate(columns, start=1)
+    )
 
 
 def _entries(source: str, text: DataFrame) -> DataFrame:
@@ -166,25 +170,22 @@ def _entries(source: str, text: DataFrame) -> DataFrame:
 
 
 def _entries_query(source: str, text: str) -> str:
-    folder_values = ", ".join(
-        _unescaped(f"substr(split_part(path, '/', {depth}), {len(column) + 2})") + f" AS {column}"
-        for depth, column in enumerate(FOLDER_COLUMNS, start=1)
-    )
+    """The one-element array keeps Spark from copying the expression for ``origin`` into every use of it."""
     return rf"""
-        SELECT {literal(source)} AS source, {folder_values}, substring_index(path, '/', -1) AS file_name,
-               line, path, NOT path RLIKE {literal(_DATA_FILE)} AS stray, packed,
+        SELECT {literal(source)} AS source, {_folder_values("file", _DAY_COLUMNS)},
+               {_folder_values("origin", _TIME_COLUMNS)}, substring_index(origin, '/', -1) AS file_name,
+               line, origin, NOT origin RLIKE {_DATA_FILE} AS stray, packed,
                concat({literal(_folder_of(source))}, '/', file) AS stored_file
         FROM (
-            SELECT file, packed,
-                   IF(packed, concat(substring_index(file, '/', 3), '/', substring_index(value, '\t', 1)), file)
-                       AS path,
-                   IF(packed, substr(value, instr(value, '\t') + 1), value) AS line
-            FROM (
-                SELECT value, substring_index(file_path, {literal(f"/{_folder_of(source)}/")}, -1) AS file,
-                       endswith(file, '.txt.gz') AND startswith(split_part(file, '/', 4), 'part-') AS packed
-                FROM {text}
-            )
-        )"""
+            SELECT value, substring_index(file_path, {literal(f"/{_folder_of(source)}/")}, -1) AS file,
+                   regexp_extract(file, {_BELOW_DAY_FOLDER}) AS name
+            FROM {text}
+        )
+        LATERAL VIEW inline(array(IF(
+            name RLIKE {_PACKED_FILE},
+            (true AS packed, substring_index(value, '\t', 1) AS origin, substr(value, instr(value, '\t') + 1) AS line),
+            (false AS packed, name AS origin, value AS line)
+        ))) entry"""
 
 
 def _lines_query(entries: str) -> str:

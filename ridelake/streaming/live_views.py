@@ -55,9 +55,9 @@ def keep_current_parks(bronze: DataFrame, table: DayTable, checkpoint: str) -> N
 
 def _upsert_parks(batch: DataFrame, table: DayTable, progress: Progress) -> None:
     rows, earlier = PARKS_TRANSFORM.apply(batch), table.folders(part=ROWS)
-    good = rows.where("bad_columns IS NULL AND park_id IS NOT NULL")
+    good = rows.where("raw_values IS NULL AND park_id IS NOT NULL")
     current = _latest_with_stored(good, table, ["park_id"], _PARK_PRECEDENCE)
-    written = table.write(current.unionByName(rows.where("bad_columns IS NOT NULL"), allowMissingColumns=True))
+    written = table.write(current.unionByName(rows.where("raw_values IS NOT NULL"), allowMissingColumns=True))
     table.commit(written.folders, earlier, progress)
 
 

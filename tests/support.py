@@ -121,9 +121,8 @@ def _is_close(one, other):
     return one == other
 
 
-def assert_same_rows(rows, expected):
-    """The DataFrame has the columns, types and rows of the Arrow table, in any order of rows."""
-    actual = rows.toArrow()
+def assert_same_rows(actual, expected):
+    """Two Arrow tables have the same columns, types and rows, in any order of rows."""
 
     def columns(table):
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]

@@ -1,5 +1,7 @@
 """Every job gives what its DuckDB statement gives: on realistic data, on awkward data and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ridelake.registry import all_jobs
@@ -9,13 +11,28 @@ from tests.support import assert_same_rows, run_sql
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Both results for each selected case. One small job cannot keep the cores busy, so several run at once."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compute(data, name):
+        actual = JOBS[name](spark, folders[data]).drop(*UNSTATED_COLUMNS).toArrow()
+        return actual, run_sql(STATEMENTS[name], folders[data])
+
+    selected = (item for item in request.session.items if item.function is test_job_matches_its_statement)
+    cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_job_matches_its_statement(spark, request, data, name):
-    data_dir = request.getfixturevalue(f"{data}_dir")
-    expected = run_sql(STATEMENTS[name], data_dir)
+def test_job_matches_its_statement(results, data, name):
+    actual, expected = results[data, name].result()
     assert data == "empty" or expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir).drop(*UNSTATED_COLUMNS), expected)
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECOND = 1_000_000
@@ -72,5 +72,15 @@ def wall_clock(time: Column | str, zone: Column | str | None = None) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
+def latest_time(rows: DataFrame, time: str) -> datetime | None:
+    """The greatest value of a time column, or None without rows."""
+    return from_micros(rows.agg(F.unix_micros(F.max(time))).first()[0])
+
+
+def distinct_days(rows: DataFrame, time: Column | str) -> set[date | None]:
+    """The UTC dates that occur in a time column; there are few however many the rows are."""
+    return {row[0] for row in rows.select(utc_day(time)).distinct().collect()}
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -27,7 +27,7 @@ def open_day(lake: Lake) -> date:
     return max(days, default=datetime.now(UTC).date())
 
 
-def compact(lake: Lake, before: date) -> list[str]:
+def compact_lake(lake: Lake, before: date) -> list[str]:
     """Compact the day folders before ``before`` that have loose files, and return their names.
 
     Every non-blank line keeps the path that it had, malformed and stray ones too, so the bronze tables read the
@@ -74,7 +74,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, new_workspace(spark, "lake"))
     store_files(with_real_folder_time(live_files(uploads)), lake)
     still_open = open_day(lake)
-    compact(lake, before=still_open)
+    compact_lake(lake, before=still_open)
 
     uploaded = (
         with_real_folder_time(with_place(uploads.select("path").distinct()))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import convert
+from ridelake.functions.clock import in_utc, utc_day
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
@@ -18,6 +21,18 @@ def folder_time() -> Column:
     return F.expr(convert.folder_time())
 
 
+def folder_day() -> Column:
+    """The date that a row's day folder names. A filter on it lets Spark skip the files of other days."""
+    return utc_day(F.expr(convert.folder_time(hour="'0'", minute="'0'")))
+
+
+def folders_after(bronze: DataFrame, time: datetime | None) -> DataFrame:
+    """The rows whose folder time is later than ``time``, or all without one. Earlier days are not opened."""
+    if time is None:
+        return bronze
+    return bronze.where((folder_day() >= in_utc(time).date()) & (folder_time() > in_utc(time)))
+
+
 def with_real_folder_time(rows: DataFrame) -> DataFrame:
     """The rows whose folder values name a minute, with that minute as ``timestamp``."""
     return rows.withColumn("timestamp", folder_time()).where("timestamp IS NOT NULL")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import HOUR, from_micros, period_start, to_micros, utc_day
+from ridelake.functions.clock import HOUR, from_micros, latest_time, period_start, to_micros, utc_day
 from ridelake.functions.waits import CATEGORIES, RIDE_KEY, having, is_long, is_posted, posted_waits
-from ridelake.plans.bronze.snapshots import with_real_folder_time
-from ridelake.plans.silver.incremental import after, latest_time
+from ridelake.plans.bronze.snapshots import folders_after, with_real_folder_time
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset, read_documents
@@ -65,15 +64,15 @@ def hourly_ride_totals(readings: DataFrame) -> DataFrame:
 
 def build_hourly_waits(readings: DataFrame, table: DayTable) -> None:
     """Fill the hourly table from ``readings``; their latest time becomes its watermark."""
-    watermark = latest_time(readings)
+    watermark = latest_time(readings, "timestamp")
     progress = Progress(_HOURLY_JOB, to_micros(watermark)) if watermark else None
     table.replace(hourly_ride_totals(readings), progress=progress)
 
 
 def update_hourly_waits(bronze: DataFrame, table: DayTable) -> None:
     """Add the snapshots beyond the table's watermark, which moves in the same commit. No old reading is read."""
-    new = after(bronze, from_micros(table.position(_HOURLY_JOB)))
-    if watermark := latest_time(with_real_folder_time(new)):
+    new = folders_after(bronze, from_micros(table.position(_HOURLY_JOB)))
+    if watermark := latest_time(with_real_folder_time(new), "timestamp"):
         totals = hourly_ride_totals(QUEUE_TRANSFORM.good_rows(new))
         table.merge(totals, _add_totals, Progress(_HOURLY_JOB, to_micros(watermark)))
 

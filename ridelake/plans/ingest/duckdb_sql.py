@@ -27,6 +27,15 @@ SELECT source, date_trunc('hour', fetched_at) AS hour_start, count(*) AS respons
     landed / responses AS landed_share
 FROM {JUDGED} GROUP BY 1, 2"""
 
+FAILURE_STREAKS = f"""
+SELECT park_id, last_landed, min(fetched_at) AS failing_since, count(*) AS fetches,
+    count(*) FILTER (outcome = 'empty') AS empty, count(*) FILTER (outcome = 'skipped') AS skipped,
+    count(*) FILTER (outcome = 'failed') AS failed
+FROM (
+    SELECT *, max(fetched_at) FILTER (outcome = 'landed') OVER (PARTITION BY park_id) AS last_landed
+    FROM {JUDGED} WHERE source = 'queue_times' AND park_id IS NOT NULL)
+WHERE fetched_at > coalesce(last_landed, '-infinity') GROUP BY 1, 2"""
+
 LISTS = f"(FROM {JUDGED} WHERE source = 'parks_metadata')"
 _RUN_LISTS = f"(FROM {latest(LISTS, 'run_id', 'response_id')} WHERE kind = 'ARRAY' AND record_count > 0)"
 

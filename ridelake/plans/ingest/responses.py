@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ridelake.functions import json_sql
 from ridelake.functions.clock import HOUR, period_start
 from ridelake.functions.sql_text import literal
+from ridelake.operators.keyed import join_on
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import QUEUE_SOURCE
+from ridelake.sources.workspace import checkpoint
 
 OUTCOMES = ("landed", "empty", "skipped", "failed")
 
@@ -59,6 +61,23 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def failure_streaks(responses: DataFrame) -> DataFrame:
+    """The parks whose latest fetches brought nothing: how many in a row, since when, and for which reason."""
+    asked = responses.where((F.col("source") == QUEUE_SOURCE) & F.col("park_id").isNotNull())
+    fetches = checkpoint(classify(asked).select("park_id", "fetched_at", "outcome"))
+    successes = fetches.where("outcome = 'landed'").groupBy("park_id").agg(F.max("fetched_at").alias("last_landed"))
+    return (
+        join_on(fetches.where("outcome <> 'landed'"), successes, ["park_id"], "left")
+        .where("last_landed IS NULL OR fetched_at > last_landed")
+        .groupBy("park_id", "last_landed")
+        .agg(
+            F.min("fetched_at").alias("failing_since"),
+            F.count("*").alias("fetches"),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES if name != "landed"),
+        )
+    )
+
+
 @job
 def response_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every fetch whether it brought records, and how many."""
@@ -70,3 +89,9 @@ def response_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show hour by hour how well fetching went, so that outages and throttling stand out."""
     return hourly_health(read_dataset(spark, data_dir, "api_responses"))
+
+
+@job
+def failing_parks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the parks that have stopped delivering, so that a dead feed is told from a passing fault."""
+    return failure_streaks(read_dataset(spark, data_dir, "api_responses"))

@@ -8,17 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.clock import distinct_days
 from ridelake.operators.keyed import join_on
 from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.ingest.landing import land
 from ridelake.plans.ingest.park_lists import list_responses, one_row_per_park, run_lists
 from ridelake.plans.ingest.responses import IS_VALID_SNAPSHOT
-from ridelake.plans.silver.refresh import StepReport, refresh_all
+from ridelake.plans.silver.refresh import StepReport, refresh_all, refresh_days
 from ridelake.plans.warehouse import Warehouse
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import QUEUE_SOURCE
 from ridelake.sources.lake import Lake
+from ridelake.sources.replay import wave_ends, wave_number
 from ridelake.sources.workspace import checkpoint, new_workspace
 
 log = logging.getLogger(__name__)
@@ -34,16 +36,20 @@ class IngestReport(NamedTuple):
     steps: list[StepReport]
 
 
+def _run_starts(responses: DataFrame) -> DataFrame:
+    return responses.groupBy("run_id").agg(F.min("fetched_at").alias("started_at"))
+
+
 def summarise_runs(responses: DataFrame) -> DataFrame:
     """Per run: when it started, how many parks it listed and got a snapshot for, and whether it may publish."""
-    starts = responses.groupBy("run_id").agg(F.min("fetched_at").alias("started_at"))
     outcome = (
         F.when(F.col("valid_snapshots") > 0, "transform")
         .when(F.col("sample_ids").isNotNull(), "no_valid_snapshot")
         .otherwise("no_list")
     )
     return (
-        starts.join(_deliveries(run_lists(responses), responses), "run_id", "left")
+        _run_starts(responses)
+        .join(_deliveries(run_lists(responses), responses), "run_id", "left")
         .withColumn("outcome", outcome)
         .fillna({"parks_found": 0, "sample_ids": "", "valid_snapshots": 0})
         .select("run_id", "started_at", "parks_found", "sample_ids", "valid_snapshots", "outcome")
@@ -76,15 +82,21 @@ def land_runs(responses: DataFrame, lake: Lake) -> IngestReport:
     return IngestReport(parks_found, valid_snapshots, [])
 
 
-def ingest(responses: DataFrame, lake: Lake, warehouse: Warehouse, strict: bool = False) -> IngestReport:
-    """Land ``responses`` and rebuild both silver tables from the lake.
+def ingest(
+    responses: DataFrame, lake: Lake, warehouse: Warehouse, strict: bool = False, incremental: bool = False
+) -> IngestReport:
+    """Land whole runs' ``responses`` and rebuild both silver tables from the lake.
 
+    With ``incremental``, only the days of these responses are rebuilt, so the cost does not grow with history.
     Without a single valid snapshot the tables are left as they are. A failing rebuild fails the run.
     """
     report = land_runs(responses, lake)
     if not report.valid_snapshots:
         log.warning("nothing new to publish; the silver tables stay as they are")
         return report
+    if incremental:
+        days = distinct_days(responses, "fetched_at")
+        return report._replace(steps=refresh_days(lake, warehouse, days, strict))
     set_up_bronze(lake, warehouse.raw_namespace, warehouse.raw_queue, warehouse.raw_parks, strict)
     return report._replace(steps=refresh_all(lake.spark, warehouse, strict))
 
@@ -101,3 +113,16 @@ def ingest_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_one_run(spark)
     ingest(read_dataset(spark, data_dir, "api_responses"), Lake(spark, new_workspace(spark, "lake")), warehouse)
     return warehouse.queue_table(spark).read()
+
+
+@job
+def ingest_run_incremental(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Ingest the runs batch by batch, rebuilding only each batch's days, and return the queue table."""
+    responses = read_dataset(spark, data_dir, "api_responses")
+    lake, warehouse = Lake(spark, new_workspace(spark, "lake")), Warehouse.for_one_run(spark)
+    runs = checkpoint(_run_starts(responses))
+    batch = wave_number("started_at", wave_ends(runs, "started_at", batches))
+    for number in range(batches):
+        due = join_on(responses, runs.where(batch == number), ["run_id"], "left_semi")
+        ingest(due, lake, warehouse, incremental=True)
+    return warehouse.queue_table(spark).read()

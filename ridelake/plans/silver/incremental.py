@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import from_micros, in_utc, to_micros, utc_day
-from ridelake.plans.bronze.snapshots import folder_time, with_real_folder_time
+from ridelake.functions.clock import from_micros, in_utc, latest_time, to_micros, utc_day
+from ridelake.plans.bronze.snapshots import folder_day, folders_after, with_real_folder_time
 from ridelake.plans.silver.tables import parks_table_from_history, queue_table_from_history
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM, Transform
 from ridelake.registry import job
@@ -30,11 +30,6 @@ class LoadReport(NamedTuple):
     rows_quarantined: int
 
 
-def after(bronze: DataFrame, watermark: datetime | None) -> DataFrame:
-    """The rows in folders after ``watermark``. The test needs folder values only, so it prunes partitions."""
-    return bronze.where(folder_time() > watermark) if watermark else bronze
-
-
 def load_after_watermark(bronze: DataFrame, transform: Transform, table: DayTable) -> LoadReport:
     """Append what bronze holds beyond the table's latest time. No stored row is rewritten.
 
@@ -42,7 +37,7 @@ def load_after_watermark(bronze: DataFrame, transform: Transform, table: DayTabl
     are therefore replaced rather than added to.
     """
     watermark = table.watermark()
-    rows = transform.apply(after(bronze, watermark))
+    rows = transform.apply(folders_after(bronze, watermark))
     revisited = table.folders(DayRange(watermark.date()) if watermark else None, QUARANTINE)
     if watermark and revisited:
         settled = F.col(table.layout.partition_by) <= watermark
@@ -70,19 +65,14 @@ def load_new_uploads(bronze: DataFrame, transform: Transform, table: DayTable, u
 
 def backfill(bronze: DataFrame, transform: Transform, table: DayTable, first_day: date, last_day: date) -> Written:
     """Rebuild the UTC days from ``first_day`` to ``last_day`` from bronze; a day without bronze rows empties."""
-    wanted = bronze.where(utc_day(folder_time()).between(first_day, last_day))
+    wanted = bronze.where(folder_day().between(first_day, last_day))
     return table.replace(transform.apply(wanted), DayRange(first_day, last_day))
 
 
-def latest_time(rows: DataFrame, column: str = "timestamp") -> datetime | None:
-    """The greatest value of a time column."""
-    return from_micros(rows.agg(F.unix_micros(F.max(column))).first()[0])
-
-
 def backlog(bronze: DataFrame, watermark: datetime | None) -> DataFrame:
     """Per UTC day, the bronze rows that a load from ``watermark`` would take. No JSON is read."""
     return (
-        with_real_folder_time(after(bronze, watermark))
+        with_real_folder_time(folders_after(bronze, watermark))
         .groupBy(utc_day("timestamp").alias("day"))
         .agg(
             F.lit(watermark).cast("timestamp").alias("watermark"),
@@ -124,5 +114,5 @@ def silver_queue_day_backfill(
 @job
 def watermark_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the next incremental load has to do."""
-    watermark = latest_time(read_dataset(spark, data_dir, "ride_history"))
+    watermark = latest_time(read_dataset(spark, data_dir, "ride_history"), "timestamp")
     return backlog(read_dataset(spark, data_dir, "bronze_queue"), watermark)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
+from ridelake.functions.clock import distinct_days
 from ridelake.operators.keyed import greatest_per_key, join_on
-from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, folder_time
+from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, folder_time, folders_after
 from ridelake.plans.silver.tables import queue_table_from_history
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
 from ridelake.registry import job
@@ -39,7 +40,7 @@ def replace_snapshots(bronze: DataFrame, table: DayTable) -> Written:
     """Let every snapshot that ``bronze`` names consist of just these bronze rows, even if they have no rides."""
     bronze = bronze.where(folder_time().isNotNull())
     named = bronze.select(folder_time().alias("timestamp"), "park_id")
-    days = table.days_of(named)
+    days = distinct_days(named, "timestamp")
     stored = table.scan(table.folders(days), QUARANTINE_FIELDS)
     others = join_on(stored, named.distinct(), SNAPSHOT_KEY, "left_anti")
     return table.replace(others.unionByName(QUEUE_TRANSFORM.apply(bronze)), days)
@@ -48,7 +49,8 @@ def replace_snapshots(bronze: DataFrame, table: DayTable) -> Written:
 def merge_with_lookback(bronze: DataFrame, table: DayTable, lookback: timedelta = DEFAULT_LOOKBACK) -> Written:
     """Load the snapshots from ``lookback`` before the watermark on, which catches those that came late."""
     watermark = table.watermark()
-    return replace_snapshots(bronze.where(folder_time() >= watermark - lookback) if watermark else bronze, table)
+    settled = watermark - lookback - timedelta.resolution if watermark else None
+    return replace_snapshots(folders_after(bronze, settled), table)
 
 
 def upsert_rows(bronze: DataFrame, table: DayTable, strict: bool = False) -> UpsertReport:

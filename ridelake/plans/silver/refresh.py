@@ -1,8 +1,10 @@
-"""Full refreshes: rebuild a silver table from all of bronze, so that a parsing fix reaches all history."""
+"""Refreshes: rebuild a silver table from bronze, so that a parsing fix reaches its history too."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Container
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
 from ridelake.functions.sql_functions import register_sql_functions
-from ridelake.functions.sql_text import identifier
 from ridelake.plans.silver.tables import new_parks_table, new_queue_table
-from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM, Transform
-from ridelake.plans.warehouse import Warehouse
+from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM
+from ridelake.plans.warehouse import Step, Warehouse
 from ridelake.registry import job
 from ridelake.sources.catalog import define_view, ensure_namespace
 from ridelake.sources.datasets import documents_query, read_documents
 from ridelake.sources.day_table import QUARANTINE, QUARANTINE_FIELDS, DayTable, Written
+from ridelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +34,12 @@ class StepReport(NamedTuple):
     day_count: int
 
 
-def publish(rows: DataFrame, table: DayTable, strict: bool = False) -> Written:
-    """Make a transform's ``rows`` the whole of ``table`` at once.
+def publish(rows: DataFrame, table: DayTable, strict: bool = False, days: Container[date] | None = None) -> Written:
+    """Make a transform's ``rows`` the whole of ``table``, or of some of its ``days``, at once.
 
     With ``strict``, a single bad row is an error and the table stays as it was.
     """
-    earlier = table.folders()
+    earlier = table.folders(days)
     written = table.write(rows)
     if strict and written.quarantined:
         held_back = [folder for folder in written.folders if folder.part == QUARANTINE]
@@ -49,29 +51,32 @@ def publish(rows: DataFrame, table: DayTable, strict: bool = False) -> Written:
     return written
 
 
-def run_script(
-    transform: Transform, source: str, table: DayTable, destination: str, strict: bool = False
-) -> Written:
-    """Run a transform's script from the table named ``source`` into ``table``, named ``destination``."""
-    register_sql_functions(table.spark)
-    written = publish(table.spark.sql(transform.query(source)), table, strict)
-    for statement in transform.follow_up(destination, table.relation()):
-        table.spark.sql(statement)
-    return written
-
-
 def refresh_all(spark: SparkSession, warehouse: Warehouse, strict: bool = False) -> list[StepReport]:
-    """Rebuild the queue table and then the parks table. An error ends the run at the step that raised it."""
-    ensure_namespace(spark, warehouse.silver_namespace, warehouse.folder)
-    reports = []
-    for transform, raw_name, table, name in (
-        (QUEUE_TRANSFORM, warehouse.raw_queue, warehouse.queue_table(spark), warehouse.silver_queue),
-        (PARKS_TRANSFORM, warehouse.raw_parks, warehouse.parks_table(spark), warehouse.silver_parks),
-    ):
-        source = identifier(warehouse.raw_namespace, raw_name)
-        written = run_script(transform, source, table, identifier(warehouse.silver_namespace, name), strict)
-        reports.append(StepReport(source, name, written.rows, written.quarantined, len(written.days)))
-    return reports
+    """Rebuild the queue table and then the parks table from the bronze tables that the catalog names.
+
+    An error ends the run at the step that raised it.
+    """
+    register_sql_functions(spark)
+    return [
+        _publish_step(spark.sql(step.transform.query(step.source)), warehouse, step, strict)
+        for step in warehouse.steps(spark)
+    ]
+
+
+def refresh_days(lake: Lake, warehouse: Warehouse, days: Container[date], strict: bool = False) -> list[StepReport]:
+    """Like ``refresh_all``, but for some UTC days only. Other days are neither listed nor read nor written."""
+    return [
+        _publish_step(step.transform.apply(step.bronze.read(lake, days, strict)), warehouse, step, strict, days)
+        for step in warehouse.steps(lake.spark)
+    ]
+
+
+def _publish_step(
+    rows: DataFrame, warehouse: Warehouse, step: Step, strict: bool, days: Container[date] | None = None
+) -> StepReport:
+    written = publish(rows, step.table, strict, days)
+    warehouse.expose(step)
+    return StepReport(step.source, step.name, written.rows, written.quarantined, len(written.days))
 
 
 @job

@@ -3,15 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from ridelake.plans.silver.tables import PARKS_LAYOUT, QUEUE_LAYOUT
+from ridelake.functions.sql_text import identifier
+from ridelake.plans.bronze.tables import BRONZE_PARKS, BRONZE_QUEUE, BronzeTable
+from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM, Transform
+from ridelake.sources.catalog import ensure_namespace
 from ridelake.sources.day_table import DayTable
 from ridelake.sources.feed import PARKS_SOURCE, QUEUE_SOURCE
 from ridelake.sources.workspace import new_name, new_workspace
 
 
+class Step(NamedTuple):
+    """The way from the bronze table called ``source`` to the silver table called ``name``."""
+
+    source: str
+    bronze: BronzeTable
+    transform: Transform
+    table: DayTable
+    name: str
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The folder for the silver tables' files, and the catalog names of both layers."""
@@ -30,7 +44,22 @@ class Warehouse:
         return cls(new_workspace(spark, "warehouse"), new_name("raw"), new_name("silver"))
 
     def queue_table(self, spark: SparkSession) -> DayTable:
-        return DayTable(spark, f"{self.folder}/{self.silver_queue}", QUEUE_LAYOUT)
+        return DayTable(spark, f"{self.folder}/{self.silver_queue}", QUEUE_TRANSFORM.layout)
 
     def parks_table(self, spark: SparkSession) -> DayTable:
-        return DayTable(spark, f"{self.folder}/{self.silver_parks}", PARKS_LAYOUT)
+        return DayTable(spark, f"{self.folder}/{self.silver_parks}", PARKS_TRANSFORM.layout)
+
+    def steps(self, spark: SparkSession) -> tuple[Step, Step]:
+        """The queue table's step and that of the parks table, in the order in which they run."""
+        raw_queue, raw_parks = (identifier(self.raw_namespace, name) for name in (self.raw_queue, self.raw_parks))
+        return (
+            Step(raw_queue, BRONZE_QUEUE, QUEUE_TRANSFORM, self.queue_table(spark), self.silver_queue),
+            Step(raw_parks, BRONZE_PARKS, PARKS_TRANSFORM, self.parks_table(spark), self.silver_parks),
+        )
+
+    def expose(self, step: Step) -> None:
+        """Point the silver table's catalog name at the files that it consists of now."""
+        spark = step.table.spark
+        ensure_namespace(spark, self.silver_namespace, self.folder)
+        for statement in step.transform.follow_up(identifier(self.silver_namespace, step.name), step.table.relation()):
+            spark.sql(statement)

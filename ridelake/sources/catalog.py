@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from ridelake.functions.sql_text import identifier, literal
-from ridelake.sources.day_table import DayTable
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
@@ -20,9 +19,3 @@ def ensure_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
 def define_view(spark: SparkSession, namespace: str, name: str, query: str) -> None:
     """Create or replace a view; no file is copied or changed."""
     spark.sql(f"CREATE OR REPLACE VIEW {identifier(namespace, name)} AS {query}")
-
-
-def expose(table: DayTable, namespace: str, name: str) -> None:
-    """Point a name at what ``table`` holds now. Filters on its extra column ``dt`` skip whole days."""
-    columns = ", ".join(map(identifier, (*table.layout.columns, "dt")))
-    define_view(table.spark, namespace, name, f"SELECT {columns} FROM {table.relation()}")

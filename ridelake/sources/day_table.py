@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from ridelake.errors import CommitConflict
-from ridelake.functions.clock import from_micros, in_utc, utc_day
+from ridelake.functions.clock import in_utc, latest_time, utc_day
 from ridelake.functions.sql_text import identifier, literal
 from ridelake.session import WRITE_SETTINGS, configured
 from ridelake.sources.storage import Folder
@@ -158,14 +158,7 @@ class DayTable:
     def watermark(self) -> datetime | None:
         """The latest time in the table, found by reading its last day alone."""
         days = [folder.day for folder in self.folders(part=ROWS) if folder.day]
-        if not days:
-            return None
-        latest = F.unix_micros(F.max(self.layout.partition_by))
-        return from_micros(self.read({max(days)}).agg(latest).first()[0])
-
-    def days_of(self, rows: DataFrame) -> set[date | None]:
-        """The days that ``rows`` belong to."""
-        return {row[0] for row in rows.select(self._day()).distinct().collect()}
+        return latest_time(self.read({max(days)}), self.layout.partition_by) if days else None
 
     def position(self, job: str) -> int | None:
         """The progress that ``job`` last committed."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import MINUTE, elapsed, period_number, shifted, utc_day
+from ridelake.functions.clock import MINUTE, distinct_days, elapsed, period_number, shifted, utc_day
 from ridelake.functions.waits import RIDE_KEY, is_long, posted_waits
 from ridelake.operators.keyed import join_on
 from ridelake.operators.timeline import merge_intervals
@@ -84,7 +84,7 @@ def _record_deliveries(batch: DataFrame, deliveries: DayTable, progress: Progres
 
 def _settle_expectations(deliveries: DayTable, batch: DataFrame, missing: DayTable, progress: Progress) -> None:
     could_be_listed = F.explode(F.array("fetched_at", shifted("fetched_at", -POLL_INTERVAL))).alias("listed_at")
-    days: set[date] = missing.days_of(batch.select(could_be_listed))
+    days = distinct_days(batch.select(could_be_listed), "listed_at")
     lists = list_responses(batch).drop("park_id").dropDuplicates(["response_id"])
     expected = (
         one_row_per_park(with_listed_parks(lists))

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import MINUTE, period_start
+from ridelake.functions.clock import distinct_days
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.bronze.snapshots import folder_time
 from ridelake.plans.ingest.landing import SLOT, latest_per_slot, read_landed, store_slots
@@ -39,7 +39,7 @@ def slot_holders(ledger_rows: DataFrame) -> DataFrame:
 
 def _land_batch(lake: Lake, batch: DataFrame, ledger: DayTable, progress: Progress) -> None:
     """The lake is written before the ledger; if the job stops in between, landing again does no harm."""
-    days = ledger.days_of(batch.select(period_start("fetched_at", MINUTE).alias("folder_time")))
+    days = distinct_days(batch, "fetched_at")
     rank = F.struct("fetched_at", "response_id")
     holders = slot_holders(ledger.read(days)).select(*SLOT, rank.alias("holder"))
     contenders = join_on(latest_per_slot(batch), holders, SLOT, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import waits
-from ridelake.functions.clock import MINUTE, period_start
+from ridelake.functions.clock import MINUTE, distinct_days, period_start
 from ridelake.functions.waits import RIDE_KEY, having, posted_waits
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.gold.parks import ATTRIBUTES, latest_values
@@ -77,7 +77,7 @@ def keep_distinct_updates(readings: DataFrame, table: DayTable, checkpoint: str)
 
 
 def _append_unseen(batch: DataFrame, table: DayTable, progress: Progress) -> None:
-    seen = table.read(table.days_of(batch)).select(*_UPDATE, F.lit(True).alias("seen"))
+    seen = table.read(distinct_days(batch, "last_updated")).select(*_UPDATE, F.lit(True).alias("seen"))
     sightings = batch.select(*_UPDATE, F.lit(False).alias("seen")).unionByName(seen)
     unseen = sightings.groupBy(*_UPDATE).agg(F.max("seen").alias("seen")).where("NOT seen")
     table.append(unseen.withColumn("wait_time_category", waits.category()), progress)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.clock import distinct_days
 from ridelake.operators.keyed import join_on
 from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, folder_time, with_real_folder_time
 from ridelake.plans.bronze.tables import BAD_LINES_LAYOUT, BRONZE_QUEUE
@@ -60,7 +61,7 @@ def _latest_uploads(rows: DataFrame, name: str) -> DataFrame:
 
 def _merge_batch(uploads: DayTable, batch: DataFrame, table: DayTable, progress: Progress) -> None:
     dated = with_real_folder_time(batch)
-    known = _latest_uploads(uploads.read(uploads.days_of(dated)), "known")
+    known = _latest_uploads(uploads.read(distinct_days(dated, "timestamp")), "known")
     with cached(_latest_uploads(dated, "offered").join(known, list(SNAPSHOT_KEY), "left")) as snapshots:
         latest = snapshots.select(*SNAPSHOT_KEY, F.greatest("offered", "known").alias("latest"))
         counting = (
@@ -69,7 +70,7 @@ def _merge_batch(uploads: DayTable, batch: DataFrame, table: DayTable, progress:
             .select(*batch.columns)
         )
         outdated = snapshots.where("offered > known").select(*SNAPSHOT_KEY)
-        rewritten = table.folders(table.days_of(outdated))
+        rewritten = table.folders(distinct_days(outdated, "timestamp"))
         others = join_on(table.scan(rewritten, QUARANTINE_FIELDS), outdated, SNAPSHOT_KEY, "left_anti")
         written = table.write(QUEUE_TRANSFORM.apply(counting).unionByName(others))
     table.commit(written.folders, rewritten, progress)

@@ -13,10 +13,12 @@ STATEMENTS = {
     "land_queue_snapshots": ingest_sql.LANDED_SNAPSHOTS,
     "response_classify": ingest_sql.OUTCOMES,
     "fetch_health_hourly": ingest_sql.HOURLY_HEALTH,
+    "failing_parks": ingest_sql.FAILURE_STREAKS,
     "park_ids_to_fetch": ingest_sql.PARK_IDS,
     "park_name_lookup": ingest_sql.RESOLVED_NAMES,
     "ingest_run_summary": ingest_sql.RUN_SUMMARY,
     "ingest_run_end_to_end": ingest_sql.QUEUE_FROM_RESPONSES,
+    "ingest_run_incremental": ingest_sql.QUEUE_FROM_RESPONSES,
     "bronze_queue_table": bronze_sql.SNAPSHOT_LINES,
     "bronze_parks_table": bronze_sql.GROUP_LINES,
     "bronze_layer_setup": bronze_sql.ROWS_PER_DAY,
@@ -33,6 +35,7 @@ STATEMENTS = {
     "silver_time_range_read": silver_sql.QUEUE_TIME_RANGE,
     "silver_refresh_restart": silver_sql.TOTALS_AROUND_RESTART,
     "incremental_load_restart": silver_sql.QUEUE_TABLE,
+    "silver_queue_compaction": silver_sql.QUEUE_TABLE,
     "watermark_backlog": silver_sql.BACKLOG,
     "bronze_bad_records": quality_sql.BAD_RECORDS,
     "unknown_field_report": quality_sql.UNKNOWN_FIELDS,

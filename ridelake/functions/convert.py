@@ -35,7 +35,7 @@ def decimal(text: str) -> str:
 
 def boolean(text: str) -> str:
     """A boolean from ``true`` or ``false`` in any case."""
-    return f"IF({_spelt(text, '(?i)true|false')}, try_cast({text} AS BOOLEAN), NULL)"
+    return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
 def instant(text: str) -> str:

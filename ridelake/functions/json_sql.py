@@ -20,16 +20,16 @@ Read nodes with ``scalar``, ``members``, ``elements`` and ``json_text``; never s
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from ridelake.functions.sql_text import bind, literal
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_BARE_VALUE = r"(?:true|false|null|-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
-# The numbers that the parser would spell in its own way.
+# The bare values that the parser hands on as they are written, and the numbers that it would spell in its own way.
+_KEPT_VALUE = r"(?:true|false|-?\d++)"
 _RESPELT_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)|-0)"
 # How a string begins that could pass for something else. No closing quote is ever followed by this.
-_LOOKALIKE = rf'[\[{{~]|\\u00[2-7]|{_BARE_VALUE}"'
+_LOOKALIKE = rf'[\[{{~]|\\u00[2-7]|{_KEPT_VALUE}"'
 _QUOTE = r'"(?<!\\")'
 
 _NEEDS_MARKS = literal(rf'"(?:{_LOOKALIKE}|\s*+:\s*+(?:-0|-?\d++[.eE]))')
@@ -37,6 +37,8 @@ _LOOKALIKE_OPENING = literal(f"{_QUOTE}(?={_LOOKALIKE})")
 _NEXT_RESPELT_NUMBER = literal(
     rf'\G((?:{_STRING}|[^"\d-]++|(?!{_RESPELT_NUMBER})[\d-]++)*+)({_RESPELT_NUMBER})(?!\s*:)'
 )
+# What the parser gives for a container or a respelt number, and for the strings that look the same.
+_REWRITTEN = rf'[\[{{]|(?:{_RESPELT_NUMBER}|"-?Infinity")\z'
 _MARK = literal(f'{_QUOTE}~#([^"]++)"|({_QUOTE})~=')
 
 _STRICT_SYNTAX = (
@@ -63,8 +65,9 @@ def is_well_formed(text: str) -> str:
 
 def certain_string(parsed: str) -> str:
     """What ``from_json`` put in a string field, or NULL if that may have been anything but a JSON string."""
-    doubtful = literal(rf'^(?:[\[{{]|(?:{_BARE_VALUE}|"-?Infinity")\z)')
-    return f"IF({parsed} RLIKE {doubtful}, NULL, {parsed})"
+    doubtful = literal(rf"^(?:{_REWRITTEN}|{_KEPT_VALUE}\z)")
+    is_capitalised = f"{parsed} >= 'A' AND {parsed} < '['"
+    return f"IF(({is_capitalised}) OR NOT {parsed} RLIKE {doubtful}, {parsed}, NULL)"
 
 
 def _marked(text: str) -> str:
@@ -83,6 +86,21 @@ def parse_object(text: str, names: Iterable[str]) -> str:
     return exactly(_marked(text), _nodes_called(names))
 
 
+def parse_top_level(text: str, scalars: Collection[str], arrays: Collection[str]) -> str:
+    """A faster ``parse_object`` for reading ``scalars`` with ``scalar`` and handing ``arrays`` on whole.
+
+    Looking for values to mark costs more than parsing, so it is left to the objects that give cause for doubt. Numbers
+    inside the arrays keep their value but not always their spelling.
+    """
+    found = "parsed.found[0]"
+    doubts = [f"{found}.{name} RLIKE {literal(f'^(?:{_REWRITTEN})')}" for name in scalars]
+    doubts += [f"NOT startswith({found}.{name}, '[')" for name in arrays]
+    doubts += [f"contains({text}, {literal(sign)})" for sign in ('"[', r"\u005", "~")]
+    names = [*scalars, *arrays]
+    unmarked = exactly(text, _nodes_called(names), f"IF({' OR '.join(doubts)}, NULL, {found})")
+    return f"coalesce({unmarked}, {parse_object(text, names)})"
+
+
 def parse_entries(text: str) -> str:
     """The ``(key, value)`` nodes of every field, in order; NULL unless ``text`` is one JSON object."""
     return f"map_entries({exactly(_marked(text), 'MAP<STRING, STRING>')})"
@@ -125,7 +143,7 @@ def scalar(node: str) -> str:
 
 def string(node: str) -> str:
     """A string's content; NULL for any other node."""
-    no_string = literal(rf"^(?:~#|{_BARE_VALUE}\z)")
+    no_string = literal(rf"^(?:~#|{_KEPT_VALUE}\z)")
     return f"IF({node} RLIKE {no_string}, NULL, {scalar(node)})"
 
 

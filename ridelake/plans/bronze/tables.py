@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Mapping
+from collections.abc import Collection, Container, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions import convert, json_sql
-from ridelake.functions.records import Shape, arrays_of, scalars_of
+from ridelake.functions import json_sql
+from ridelake.functions.records import INTEGER, Shape, arrays_of, scalars_of
 from ridelake.functions.sql_text import identifier, query_over
 from ridelake.plans.bronze.uploads import live_files, live_files_of, store_files
 from ridelake.registry import job
@@ -36,7 +36,7 @@ class BronzeTable:
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Add to each ``line`` its ``problem``, which is null for a good line."""
-        return query_over(lines, self._check_query)
+        return query_over(lines, self._parse_query).drop("fields")
 
     def rows(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """One row per good line. With ``strict``, a query fails when it meets a bad one."""
@@ -62,26 +62,23 @@ class BronzeTable:
         )
         return f"""
             SELECT {", ".join(columns)}
-            FROM (
-                SELECT *, {json_sql.parse_object("line", self.shape)} AS fields
-                FROM ({self._check_query(lines)})
-                WHERE IF(problem IS NULL, true, {refusal})
-            )"""
+            FROM ({self._parse_query(lines, arrays_of(self.shape))})
+            WHERE IF(problem IS NULL, true, {refusal})"""
 
-    def _check_query(self, lines: str) -> str:
-        """The one-element explode keeps filters above the parse; below it they would repeat it.
+    def _parse_query(self, lines: str, arrays: Collection[str] = ()) -> str:
+        """Add the nodes ``fields`` and the ``problem``. The one-element explode keeps filters from parsing again.
 
         Nobody vouches for the id of a record that was landed unstamped, so a bad one there is just null.
         """
-        head = json_sql.exactly("line", f"STRUCT<{self.id_field}: STRING>")
-        given_id = f"head.{self.id_field}"
+        fields = json_sql.parse_top_level("line", scalars_of(self.shape), arrays)
+        given_id = f"fields.{self.id_field}"
         return f"""
-            SELECT * EXCEPT (head), CASE
-                WHEN head IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
+            SELECT *, CASE
+                WHEN fields IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
                 WHEN startswith(line, '{{"{UNSTAMPED_FIELD}":') THEN NULL
-                WHEN {given_id} IS NOT NULL AND {convert.integer(given_id)} IS NULL THEN 'bad_id'
+                WHEN {given_id} IS NOT NULL AND {INTEGER.from_node(given_id)} IS NULL THEN 'bad_id'
             END AS problem
-            FROM {lines} LATERAL VIEW explode(array({head})) AS head"""
+            FROM {lines} LATERAL VIEW explode(array({fields})) AS fields"""
 
 
 BRONZE_QUEUE = BronzeTable(QUEUE_SOURCE, SNAPSHOT, "park_id", {"lands": "land_count", "rides": "root_ride_count"})

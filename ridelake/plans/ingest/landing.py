@@ -9,7 +9,6 @@ a minute's slots share a few large ones and each line tells which slot it is in.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import json_sql
 from ridelake.functions.clock import MINUTE, period_start, wall_clock
-from ridelake.functions.records import INTEGER
+from ridelake.functions.records import INTEGER, Shape, arrays_of, scalars_of
 from ridelake.functions.sql_text import literal
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.ingest.responses import IS_ANSWERED, IS_ARRAY, IS_OBJECT, IS_VALID_SNAPSHOT, IS_WELL_FORMED
@@ -156,16 +155,17 @@ def _displace_earlier_lines(lake: Lake, change: Change, source: str) -> None:
     change.replaced += names
 
 
-def _land_and_read(spark: SparkSession, data_dir: str, source: str, fields: Sequence[str]) -> DataFrame:
+def _land_and_read(spark: SparkSession, data_dir: str, source: str, shape: Shape) -> DataFrame:
     lake = Lake(spark, new_workspace(spark, "lake"))
     land(read_dataset(spark, data_dir, "api_responses").where(F.col("source") == source), lake)
-    return read_landed(lake, source).withColumn("fields", F.expr(json_sql.parse_object("record", fields)))
+    fields = json_sql.parse_top_level("record", scalars_of(shape), arrays_of(shape))
+    return read_landed(lake, source).withColumn("fields", F.expr(fields))
 
 
 @job
 def land_parks_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each minute's last park list in a new lake, one group per line, and read it back."""
-    return _land_and_read(spark, data_dir, PARKS_SOURCE, list(GROUP)).selectExpr(
+    return _land_and_read(spark, data_dir, PARKS_SOURCE, GROUP).selectExpr(
         *FOLDER_COLUMNS,
         f"{INTEGER.from_node('fields.id')} AS company_id",
         f"{json_sql.scalar('fields.name')} AS company_name",
@@ -177,7 +177,7 @@ def land_parks_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def land_queue_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each park's last snapshot of a minute in a new lake, stamped with its id, and read it back."""
-    return _land_and_read(spark, data_dir, QUEUE_SOURCE, list(SNAPSHOT)).selectExpr(
+    return _land_and_read(spark, data_dir, QUEUE_SOURCE, SNAPSHOT).selectExpr(
         *FOLDER_COLUMNS,
         "file_name",
         f"{INTEGER.from_node('fields.park_id')} AS park_id",

@@ -21,9 +21,10 @@ UNNAMED_GROUP = "Unknown Group"
 def _parks_of_group(group: str) -> str:
     """SQL for the parks that one group lists; a group without a ``parks`` key is a park itself."""
     standalone = f"fields.parks IS NULL AND NOT array_contains({json_sql.field_names(group)}, 'parks')"
-    member_ids = f"transform({json_sql.elements('fields.parks')}, park -> {json_sql.members('park', ['id'])}.id)"
+    one_by_one = f"transform({json_sql.elements('fields.parks')}, park -> {json_sql.members('park', ['id'])})"
+    members = f"coalesce({json_sql.exactly('fields.parks', 'ARRAY<STRUCT<id: STRING>>')}, {one_by_one}, array())"
     parks = f"""transform(
-        IF(standalone, array(fields.id), coalesce({member_ids}, array())),
+        IF(standalone, array(fields.id), {members}.id),
         id -> named_struct(
             'park_id', {INTEGER.from_node("id")},
             'group_name', coalesce({json_sql.scalar("fields.name")}, '{UNNAMED_GROUP}'),

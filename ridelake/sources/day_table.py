@@ -41,6 +41,8 @@ RAW_VALUES = "raw_values"
 QUARANTINE_FIELDS = f"{RAW_VALUES} MAP<STRING, STRING>"
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Enough that the days of one write rarely share a bucket. Spark then joins small buckets and splits large ones.
+_DAY_BUCKETS = 200
 
 
 @dataclass(frozen=True)
@@ -186,7 +188,7 @@ class DayTable:
         counts = Observation()
         placed = (
             rows.select(*self.layout.columns, *extra_columns, *verdict, self._day().alias("dt"))
-            .hint("rebalance", "dt")
+            .hint("rebalance", _DAY_BUCKETS, "dt")
             .observe(counts, F.count_if(~is_bad).alias("rows"), F.count_if(is_bad).alias("quarantined"))
             .withColumn("part", F.when(is_bad, QUARANTINE).otherwise(ROWS))
         )

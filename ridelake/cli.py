@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from ridelake.plans.bronze.compaction import compact_lake, open_day
 from ridelake.plans.bronze.tables import BAD_LINES_LAYOUT, set_up_bronze
+from ridelake.plans.ingest.collector import poll
 from ridelake.plans.ingest.run import ingest
 from ridelake.plans.silver.merge import DEFAULT_LOOKBACK
 from ridelake.plans.silver.refresh import refresh_all, refresh_days
@@ -19,12 +20,14 @@ from ridelake.plans.silver.upkeep import catch_up, compact_table
 from ridelake.plans.warehouse import Warehouse
 from ridelake.registry import all_jobs
 from ridelake.session import build_session
+from ridelake.sources.client import FeedClient
 from ridelake.sources.datasets import SCHEMAS
 from ridelake.sources.day_table import DayRange, DayTable
 from ridelake.sources.lake import Lake
 from ridelake.streaming.silver import follow_lake
 
 _NAMES = {field.name: field.default for field in fields(Warehouse) if field.name != "folder"}
+_ALL_FILES = {"recursiveFileLookup": True}
 
 
 def _session(options: Namespace) -> SparkSession:
@@ -46,7 +49,13 @@ def _setup(options: Namespace) -> None:
 
 def _ingest(options: Namespace) -> None:
     """Land fetched responses and publish both silver tables."""
-    responses = _session(options).read.schema(SCHEMAS["api_responses"]).parquet(options.responses)
+    responses = _session(options).read.schema(SCHEMAS["api_responses"]).parquet(options.responses, **_ALL_FILES)
+    ingest(responses, _lake(options), _warehouse(options), options.strict, options.incremental)
+
+
+def _poll(options: Namespace) -> None:
+    """Fetch the feed once, land what it gave and publish both silver tables."""
+    responses = poll(_session(options), FeedClient(options.feed, connections=options.connections), options.responses)
     ingest(responses, _lake(options), _warehouse(options), options.strict, options.incremental)
 
 
@@ -105,12 +114,13 @@ def _minutes(text: str) -> timedelta:
 
 
 def _parser() -> ArgumentParser:
-    lake, warehouse, strict = (ArgumentParser(add_help=False) for _ in range(3))
+    lake, warehouse, strict, incremental = (ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="the folder that holds layer=bronze")
     for name, default in _NAMES.items():
         lake.add_argument(f"--{name.replace('_', '-')}", default=default, metavar="NAME", help=f"default: {default}")
     warehouse.add_argument("--warehouse", required=True, help="the folder that holds the silver tables")
     strict.add_argument("--strict", action="store_true", help="fail on bad data instead of setting it aside")
+    incremental.add_argument("--incremental", action="store_true", help="rebuild only the days of the responses")
 
     parser = ArgumentParser(prog="ridelake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
@@ -122,9 +132,12 @@ def _parser() -> ArgumentParser:
         return own
 
     command("setup", _setup, lake, strict)
-    own = command("ingest", _ingest, lake, warehouse, strict)
+    own = command("poll", _poll, lake, warehouse, strict, incremental)
+    own.add_argument("feed", help="the feed's base URL")
+    own.add_argument("responses", help="the folder that keeps every response")
+    own.add_argument("--connections", type=int, default=FeedClient.connections, help="requests at the same time")
+    own = command("ingest", _ingest, lake, warehouse, strict, incremental)
     own.add_argument("responses", help="Parquet with the columns of api_responses, holding whole runs")
-    own.add_argument("--incremental", action="store_true", help="rebuild only the days of the responses")
     command("refresh", _refresh, lake, warehouse, strict)
     own = command("backfill", _backfill, lake, warehouse, strict)
     own.add_argument("first_day", type=date.fromisoformat)

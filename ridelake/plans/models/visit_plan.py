@@ -7,8 +7,6 @@ also bounds the work of one task.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,9 +16,12 @@ from ridelake.functions.waits import RIDE_KEY, posted_waits
 from ridelake.operators.keyed import join_on
 from ridelake.plans.gold.local_time import weekly_pattern, with_zone_or_utc
 from ridelake.registry import job
+from ridelake.session import ship_with_tasks
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.workspace import checkpoint
 
+ship_with_tasks(__name__)
+
 RIDES_PER_TOUR = 16
 # Riding, and walking on to the next queue.
 MINUTES_BETWEEN_QUEUES = 10
@@ -44,11 +45,12 @@ def _daily_curves(pattern: DataFrame) -> DataFrame:
     """
     ride, park = Window.partitionBy(*RIDE_KEY), Window.partitionBy("park_id")
     minutes = F.col("readings") * F.col("mean_wait")
+    factor = (F.sum(minutes) + 1) / F.expr("sum(readings * level) + 1")
     open_before = F.coalesce(F.lag("local_hour").over(park.orderBy("local_hour")), F.max("local_hour").over(park) - 24)
     return (
         pattern.withColumn("level", F.sum(minutes).over(ride) / F.sum("readings").over(ride))
         .groupBy("park_id", "local_hour")
-        .agg(F.sum("readings").alias("seen"), ((F.sum(minutes) + 1) / F.expr("sum(readings * level) + 1")).alias("factor"))
+        .agg(F.sum("readings").alias("seen"), factor.alias("factor"))
         .withColumn("is_open", F.col("seen") >= F.max("seen").over(park) * _OPEN_SHARE)
         .where("is_open")
         .withColumn("pause", F.col("local_hour") - open_before)
@@ -81,7 +83,8 @@ def expected_waits(readings: DataFrame, parks: DataFrame) -> DataFrame:
         f"(zeroifnull(seen[hour].readings * seen[hour].mean_wait) + {_PRIOR_READINGS} * level * factor)"
         f" / (zeroifnull(seen[hour].readings) + {_PRIOR_READINGS})"
     )
-    return ride_days.selectExpr(*RIDE_KEY, "weekday", "opens_at", f"transform(curve, (factor, hour) -> {blend}) AS waits")
+    waits = F.expr(f"transform(curve, (factor, hour) -> {blend})")
+    return ride_days.select(*RIDE_KEY, "weekday", "opens_at", waits.alias("waits"))
 
 
 def _queueing(waits: np.ndarray, orders: np.ndarray, opens_at: int) -> np.ndarray:
@@ -94,7 +97,6 @@ def _queueing(waits: np.ndarray, orders: np.ndarray, opens_at: int) -> np.ndarra
     return queued
 
 
-@cache
 def _rearrangements(size: int) -> np.ndarray:
     """Every way to move one stop or swap two, with leaving them alone first."""
     found = set()
@@ -108,10 +110,10 @@ def _rearrangements(size: int) -> np.ndarray:
 
 def best_order(waits: np.ndarray, opens_at: int) -> np.ndarray:
     """An order that no single move or swap improves, searched from the given order and from headliners first."""
-    results = []
+    rearrangements, results = _rearrangements(len(waits)), []
     for order in (np.arange(len(waits)), np.argsort(-waits.mean(axis=1), kind="stable")):
         while True:
-            candidates = order[_rearrangements(len(waits))]
+            candidates = order[rearrangements]
             totals = _queueing(waits, candidates, opens_at).sum(axis=1)
             if np.isclose(totals.min(), totals[0]):
                 break

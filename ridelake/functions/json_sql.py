@@ -32,13 +32,14 @@ _RESPELT_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d
 _LOOKALIKE = rf'[\[{{~]|\\u00[2-7]|{_KEPT_VALUE}"'
 _QUOTE = r'"(?<!\\")'
 
-_NEEDS_MARKS = literal(rf'"(?:{_LOOKALIKE}|\s*+:\s*+(?:-0|-?\d++[.eE]))')
+_RESPELT_START = r"\s*+(?:-0|-?\d++[.eE])"
+_NEEDS_MARKS = literal(rf'[",\[](?:(?<=")(?:{_LOOKALIKE}|\s*+:{_RESPELT_START})|(?<!"){_RESPELT_START})')
 _LOOKALIKE_OPENING = literal(f"{_QUOTE}(?={_LOOKALIKE})")
 _NEXT_RESPELT_NUMBER = literal(
     rf'\G((?:{_STRING}|[^"\d-]++|(?!{_RESPELT_NUMBER})[\d-]++)*+)({_RESPELT_NUMBER})(?!\s*:)'
 )
 # What the parser gives for a container or a respelt number, and for the strings that look the same.
-_REWRITTEN = rf'[\[{{]|(?:{_RESPELT_NUMBER}|"-?Infinity")\z'
+_REWRITTEN = rf'[\[{{]|(?:{_RESPELT_NUMBER}|0|"-?Infinity")\z'
 _MARK = literal(f'{_QUOTE}~#([^"]++)"|({_QUOTE})~=')
 
 _STRICT_SYNTAX = (

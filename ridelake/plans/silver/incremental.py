@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import from_micros, in_utc, latest_time, to_micros, utc_day
-from ridelake.plans.bronze.snapshots import folder_day, folders_after, with_real_folder_time
+from ridelake.plans.bronze.snapshots import folder_day, folder_time, folders_after, with_real_folder_time
 from ridelake.plans.silver.tables import parks_table_from_history, queue_table_from_history
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM, Transform
 from ridelake.registry import job
@@ -37,13 +37,12 @@ def load_after_watermark(bronze: DataFrame, transform: Transform, table: DayTabl
     are therefore replaced rather than added to.
     """
     watermark = table.watermark()
-    rows = transform.apply(folders_after(bronze, watermark))
-    revisited = table.folders(DayRange(watermark.date()) if watermark else None, QUARANTINE)
+    written = table.write(transform.apply(folders_after(bronze, watermark)))
+    revisited, settled = table.folders(DayRange(watermark.date()) if watermark else None, QUARANTINE), []
     if watermark and revisited:
-        settled = F.col(table.layout.partition_by) <= watermark
-        rows = rows.unionByName(table.scan(revisited, QUARANTINE_FIELDS).where(settled))
-    written = table.write(rows)
-    table.commit(written.folders, revisited)
+        is_settled = F.col(table.layout.partition_by) <= watermark
+        settled = table.write(table.scan(revisited, QUARANTINE_FIELDS).where(is_settled)).folders
+    table.commit(written.folders + settled, revisited)
     log.info("%s: added %d rows after %s, quarantined %d", table.path, written.rows, watermark, written.quarantined)
     return LoadReport(watermark, written.rows, written.quarantined)
 
@@ -65,7 +64,7 @@ def load_new_uploads(bronze: DataFrame, transform: Transform, table: DayTable, u
 
 def backfill(bronze: DataFrame, transform: Transform, table: DayTable, first_day: date, last_day: date) -> Written:
     """Rebuild the UTC days from ``first_day`` to ``last_day`` from bronze; a day without bronze rows empties."""
-    wanted = bronze.where(folder_day().between(first_day, last_day))
+    wanted = bronze.where(folder_day().between(first_day, last_day) & folder_time().isNotNull())
     return table.replace(transform.apply(wanted), DayRange(first_day, last_day))
 
 

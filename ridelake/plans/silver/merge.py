@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
-from ridelake.functions.clock import distinct_days
+from ridelake.functions.clock import distinct_days, from_micros, to_micros
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, folder_time, folders_after
 from ridelake.plans.silver.tables import queue_table_from_history
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
 from ridelake.registry import job
 from ridelake.sources.datasets import read_documents
-from ridelake.sources.day_table import QUARANTINE_FIELDS, ROWS, DayTable, Written
+from ridelake.sources.day_table import QUARANTINE_FIELDS, ROWS, DayTable, Progress, Written
 
 log = logging.getLogger(__name__)
 
 ROW_KEY = (*SNAPSHOT_KEY, "land_id", "ride_id")
 DEFAULT_LOOKBACK = timedelta(minutes=60)
 
+_LOOKBACK_JOB = "lookback"
 # Of several source rows with one key, the greatest in these columns wins.
 _PRECEDENCE = ("uploaded_at", "last_updated", "wait_time", "is_open", "ride_name", "land_name")
 
@@ -36,21 +37,26 @@ class UpsertReport(NamedTuple):
     rows: DataFrame
 
 
-def replace_snapshots(bronze: DataFrame, table: DayTable) -> Written:
+def replace_snapshots(bronze: DataFrame, table: DayTable, progress: Progress | None = None) -> Written:
     """Let every snapshot that ``bronze`` names consist of just these bronze rows, even if they have no rides."""
     bronze = bronze.where(folder_time().isNotNull())
     named = bronze.select(folder_time().alias("timestamp"), "park_id")
     days = distinct_days(named, "timestamp")
     stored = table.scan(table.folders(days), QUARANTINE_FIELDS)
     others = join_on(stored, named.distinct(), SNAPSHOT_KEY, "left_anti")
-    return table.replace(others.unionByName(QUEUE_TRANSFORM.apply(bronze)), days)
+    return table.replace(others.unionByName(QUEUE_TRANSFORM.apply(bronze)), days, progress)
 
 
 def merge_with_lookback(bronze: DataFrame, table: DayTable, lookback: timedelta = DEFAULT_LOOKBACK) -> Written:
-    """Load the snapshots from ``lookback`` before the watermark on, which catches those that came late."""
-    watermark = table.watermark()
-    settled = watermark - lookback - timedelta.resolution if watermark else None
-    return replace_snapshots(folders_after(bronze, settled), table)
+    """Load the snapshots from ``lookback`` before the watermark on, which catches those that came late.
+
+    A merge may empty the table's latest snapshot. The watermark is remembered, so that it does not then move back.
+    """
+    watermark = max(filter(None, (table.watermark(), from_micros(table.position(_LOOKBACK_JOB)))), default=None)
+    if watermark is None:
+        return replace_snapshots(bronze, table)
+    recent = folders_after(bronze, watermark - lookback - timedelta.resolution)
+    return replace_snapshots(recent, table, Progress(_LOOKBACK_JOB, to_micros(watermark)))
 
 
 def upsert_rows(bronze: DataFrame, table: DayTable, strict: bool = False) -> UpsertReport:

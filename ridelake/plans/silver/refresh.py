@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
 from ridelake.functions.sql_functions import register_sql_functions
+from ridelake.plans.bronze.snapshots import folder_time
 from ridelake.plans.silver.tables import new_parks_table, new_queue_table
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM
 from ridelake.plans.warehouse import Step, Warehouse
@@ -64,11 +65,15 @@ def refresh_all(spark: SparkSession, warehouse: Warehouse, strict: bool = False)
 
 
 def refresh_days(lake: Lake, warehouse: Warehouse, days: Container[date], strict: bool = False) -> list[StepReport]:
-    """Like ``refresh_all``, but for some UTC days only. Other days are neither listed nor read nor written."""
-    return [
-        _publish_step(step.transform.apply(step.bronze.read(lake, days, strict)), warehouse, step, strict, days)
-        for step in warehouse.steps(lake.spark)
-    ]
+    """Like ``refresh_all``, but for some UTC days only. Other days are neither listed nor read nor written.
+
+    A folder that names no real minute lies on no day, so only a full refresh quarantines its rows.
+    """
+
+    def rows(step: Step) -> DataFrame:
+        return step.transform.apply(step.bronze.read(lake, days, strict).where(folder_time().isNotNull()))
+
+    return [_publish_step(rows(step), warehouse, step, strict, days) for step in warehouse.steps(lake.spark)]
 
 
 def _publish_step(

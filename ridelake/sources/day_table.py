@@ -204,7 +204,7 @@ class DayTable:
     ) -> None:
         """Put the folders ``added`` in the place of ``replaced`` and record ``progress``, all in one step."""
         head = self._head()
-        if not set(replaced) <= set(head.folders) or (progress and self.has_reached(progress)):
+        if not set(replaced) <= set(head.folders):
             raise CommitConflict(f"{self.path} has changed since this job read it")
         content = {
             "folders": sorted(folder.name for folder in {*head.folders, *added} - set(replaced)),
@@ -216,8 +216,9 @@ class DayTable:
             raise CommitConflict(f"another job has just committed to {self.path}") from taken
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Written:
-        """Add ``rows``; no stored file is read or rewritten."""
+        """Add ``rows``, unless ``progress`` shows that they are there already. No stored file is read or rewritten."""
         written = self.write(rows)
+        self._refuse_repeat(progress)
         self.commit(written.folders, progress=progress)
         return written
 
@@ -247,9 +248,14 @@ class DayTable:
             overlap = {folder for folder in added if folder.part == ROWS and folder.day in days}
             combined = self.write(combine(self.scan(stored), self.scan(overlap)))
             added = [folder for folder in added if folder not in overlap] + combined.folders
+        self._refuse_repeat(progress)
         self.commit(added, stored, progress)
         return added
 
+    def _refuse_repeat(self, progress: Progress | None) -> None:
+        if progress and self.has_reached(progress):
+            raise CommitConflict(f"{self.path} already holds the rows up to {progress}")
+
     def _day(self) -> Column:
         column = self.layout.partition_by
         if column is None:

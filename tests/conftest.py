@@ -5,7 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from ridelake.plans.silver.tables import QUEUE_LAYOUT
+from ridelake.plans.warehouse import Warehouse
 from ridelake.session import build_session
+from ridelake.sources.day_table import DayTable
+from ridelake.sources.lake import Lake
 from tests import awkward_data
 from tests.support import write_datasets
 
@@ -42,3 +46,23 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def lake_root(tmp_path):
+    return tmp_path / "lake"
+
+
+@pytest.fixture
+def lake(spark, lake_root):
+    return Lake(spark, str(lake_root))
+
+
+@pytest.fixture
+def queue_table(spark, tmp_path):
+    return DayTable(spark, str(tmp_path / "queue"), QUEUE_LAYOUT)
+
+
+@pytest.fixture
+def warehouse(spark):
+    return Warehouse.for_one_run(spark)

@@ -2,8 +2,9 @@
 
 import json
 import math
-from contextlib import suppress
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -62,6 +63,23 @@ def reading(time, ride_id=1, wait=5, **fields):
     return {"timestamp": time, "park_id": 1, "ride_id": ride_id, "is_open": True, "wait_time": wait} | fields
 
 
+def upload(lake_root, time, name, *lines, source="queue_times"):
+    """Put a file in the lake as a collector of one file per fetch would."""
+    folder = Path(lake_root, "layer=bronze", f"source={source}", *map("=".join, folder_of(time).items()))
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines))
+    return folder / name
+
+
+def write_feed(folder, groups, snapshots):
+    """Lay out a park list and each park's snapshot as files, and return their base URL."""
+    documents = {"parks.json": groups} | {f"parks/{park}/queue_times.json": body for park, body in snapshots.items()}
+    for name, document in documents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(json.dumps(document))
+    return folder.as_uri()
+
+
 def _arrow(dataset, rows):
     fields = (field.split() for field in SCHEMAS[dataset].split(","))
     return pa.Table.from_pylist(list(rows), pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields]))
@@ -131,3 +149,23 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(_comparable(actual), _comparable(expected), strict=False):
         assert got == wanted or all(map(_is_close, got, wanted)), f"\n{got}\nshould be\n{wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def plan_of(rows):
+    """The physical plan as text; after an action it shows what adaptive execution made of it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark, chosen):
+    """Override session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in chosen}
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -57,4 +57,5 @@ def greatest_first(*columns: str) -> str:
 
 def latest(rows: str, keys: str, *order: str) -> str:
     """The one row per key that is greatest in ``order``."""
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {greatest_first(*order)}) = 1)"
+    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {greatest_first(*order)})"
+    return f"(SELECT * FROM {rows} QUALIFY {place} = 1)"

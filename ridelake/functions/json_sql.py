@@ -20,7 +20,7 @@ Read nodes with ``scalar``, ``members``, ``elements`` and ``json_text``; never s
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from ridelake.functions.sql_text import bind, literal
 
@@ -41,34 +41,48 @@ _NEXT_RESPELT_NUMBER = literal(
 # What the parser gives for a container or a respelt number, and for the strings that look the same.
 _REWRITTEN = rf'[\[{{]|(?:{_RESPELT_NUMBER}|0|"-?Infinity")\z'
 _MARK = literal(f'{_QUOTE}~#([^"]++)"|({_QUOTE})~=')
+# A string that starts like an array shows one of these, depending on whether its bracket is escaped.
+_ARRAY_LOOKALIKE_SIGNS = ('"[', r"\u005")
 
 _STRICT_SYNTAX = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 )
 
 
-def exactly(text: str, data_type: str, result: str = "parsed.found[0]") -> str:
-    """``text`` read as ``data_type``; NULL unless it is exactly one JSON value, all of which fits that type.
-
-    The text is read inside an envelope, whose last field the parser reaches only if nothing is left over.
-    """
+def _if_one_value(text: str, sql_type: str, result: Callable[[str], str]) -> str:
+    """The text is read inside an envelope, whose last field the parser reaches only if nothing is left over."""
     envelope = f"""concat('{{"found":[', {text}, '],"read_to_end":true}}')"""
-    schema = literal(f"found ARRAY<{data_type}>, read_to_end BOOLEAN, misfit STRING")
+    schema = literal(f"found ARRAY<{sql_type}>, read_to_end BOOLEAN, misfit STRING")
     fits = "parsed.read_to_end AND parsed.misfit IS NULL AND array_size(parsed.found) = 1"
-    return bind("parsed", f"from_json({envelope}, {schema}, {_STRICT_SYNTAX})", f"IF({fits}, {result}, NULL)")
+    parsed = f"from_json({envelope}, {schema}, {_STRICT_SYNTAX})"
+    return bind("parsed", parsed, f"IF({fits}, {result('parsed.found[0]')}, NULL)")
+
+
+def exactly(text: str, sql_type: str, unless: Callable[[str], str] = lambda value: "false") -> str:
+    """``text`` as ``sql_type``; NULL if it is not exactly one JSON value of that type, or if it meets ``unless``."""
+    return _if_one_value(text, sql_type, lambda value: f"IF({unless(value)}, NULL, {value})")
+
+
+def struct_of_strings(names: Iterable[str]) -> str:
+    """The SQL type with one string field for each of ``names``."""
+    return f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}>"
 
 
 def is_well_formed(text: str) -> str:
     """Whether ``text`` is exactly one well-formed JSON value; never NULL. Objects are checked without copying them."""
-    as_object, as_anything = (exactly(text, data_type, "true") for data_type in ("STRUCT<unused: STRING>", "STRING"))
+    sql_types = (struct_of_strings(["unused"]), "STRING")
+    as_object, as_anything = (_if_one_value(text, sql_type, lambda value: "true") for sql_type in sql_types)
     return f"(IF(startswith({text}, '{{'), {as_object}, {as_anything}) IS NOT NULL)"
 
 
-def certain_string(parsed: str) -> str:
-    """What ``from_json`` put in a string field, or NULL if that may have been anything but a JSON string."""
+def may_be_no_string(parsed: str) -> str:
+    """Whether what ``from_json`` put in a string field may have been anything but a JSON string.
+
+    Most names and times are cleared by their first or last letter, which is much cheaper than the pattern.
+    """
     doubtful = literal(rf"^(?:{_REWRITTEN}|{_KEPT_VALUE}\z)")
     is_capitalised = f"{parsed} >= 'A' AND {parsed} < '['"
-    return f"IF(({is_capitalised}) OR NOT {parsed} RLIKE {doubtful}, {parsed}, NULL)"
+    return f"(NOT ({is_capitalised} OR endswith({parsed}, 'Z')) AND {parsed} RLIKE {doubtful})"
 
 
 def _marked(text: str) -> str:
@@ -78,13 +92,9 @@ def _marked(text: str) -> str:
     return f"IF({text} RLIKE {_NEEDS_MARKS}, {numbers}, {text})"
 
 
-def _nodes_called(names: Iterable[str]) -> str:
-    return f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}>"
-
-
 def parse_object(text: str, names: Iterable[str]) -> str:
     """A struct of the nodes called ``names``; NULL unless ``text`` is one JSON object."""
-    return exactly(_marked(text), _nodes_called(names))
+    return exactly(_marked(text), struct_of_strings(names))
 
 
 def parse_top_level(text: str, scalars: Collection[str], arrays: Collection[str]) -> str:
@@ -93,13 +103,16 @@ def parse_top_level(text: str, scalars: Collection[str], arrays: Collection[str]
     Looking for values to mark costs more than parsing, so it is left to the objects that give cause for doubt. Numbers
     inside the arrays keep their value but not always their spelling.
     """
-    found = "parsed.found[0]"
-    doubts = [f"{found}.{name} RLIKE {literal(f'^(?:{_REWRITTEN})')}" for name in scalars]
-    doubts += [f"NOT startswith({found}.{name}, '[')" for name in arrays]
-    doubts += [f"contains({text}, {literal(sign)})" for sign in ('"[', r"\u005", "~")]
     names = [*scalars, *arrays]
-    unmarked = exactly(text, _nodes_called(names), f"IF({' OR '.join(doubts)}, NULL, {found})")
-    return f"coalesce({unmarked}, {parse_object(text, names)})"
+
+    def is_doubtful(fields: str) -> str:
+        signs = [f"{fields}.{name} RLIKE {literal(f'^(?:{_REWRITTEN})')}" for name in scalars]
+        signs += [f"NOT startswith({fields}.{name}, '[')" for name in arrays]
+        signs += [f"contains({fields}.{name}, '~')" for name in names]
+        signs += [f"contains({text}, {literal(sign)})" for sign in _ARRAY_LOOKALIKE_SIGNS if arrays]
+        return " OR ".join(signs)
+
+    return f"coalesce({exactly(text, struct_of_strings(names), unless=is_doubtful)}, {parse_object(text, names)})"
 
 
 def parse_entries(text: str) -> str:
@@ -114,7 +127,7 @@ def parse_array(text: str) -> str:
 
 def members(node: str, names: Iterable[str]) -> str:
     """A struct of an object's nodes called ``names``; NULL for any other node."""
-    return f"IF(startswith({node}, '{{'), from_json({node}, {literal(_nodes_called(names))}), NULL)"
+    return f"IF(startswith({node}, '{{'), from_json({node}, {literal(struct_of_strings(names))}), NULL)"
 
 
 def field_names(node: str) -> str:

@@ -1,8 +1,8 @@
 """SQL that reads a JSON array of objects as typed records, by a declared shape.
 
-Nearly all documents are regular, and Spark's parser types them in a single pass. One with a surprise in it, such as a
-quoted number or a stray element, is taken apart value by value instead. That is several times slower, and gives the
-same records wherever both ways work.
+Nearly all documents are regular, and what Spark's parser makes of them in a single pass is used as it is. One with a
+surprise in it, such as a quoted number or a stray element, is taken apart value by value instead. That is several
+times slower, and gives the same records wherever both ways work.
 """
 
 from __future__ import annotations
@@ -11,29 +11,26 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from ridelake.functions import convert, json_sql
-from ridelake.functions.sql_text import bind
+
+# The field of a record that holds, under their names, the texts of the values that did not convert.
+REJECTED = "_rejected"
 
 
 @dataclass(frozen=True)
 class Kind:
-    """How to read a scalar field: from what the parser gives as ``parsed_as``, or else from its node."""
+    """How to read a scalar field from its node, and when the parser's own ``sql_type`` value will not do instead."""
 
-    parsed_as: str
-    from_parsed: Callable[[str], str]
+    sql_type: str
     from_node: Callable[[str], str]
+    is_doubtful: Callable[[str], str] = lambda parsed: "false"
 
 
-def _of_scalar(conversion: Callable[[str], str]) -> Callable[[str], str]:
-    return lambda node: conversion(json_sql.scalar(node))
-
-
-INTEGER = Kind("BIGINT", str, _of_scalar(convert.integer))
-BOOLEAN = Kind("BOOLEAN", str, _of_scalar(convert.boolean))
-DECIMAL = Kind("STRING", convert.decimal, _of_scalar(convert.decimal))
-INSTANT = Kind("STRING", convert.instant, _of_scalar(convert.instant))
-# Any scalar as it is written, and nothing but a JSON string.
-TEXT = Kind("STRING", json_sql.certain_string, json_sql.scalar)
-QUOTED_TEXT = Kind("STRING", json_sql.certain_string, json_sql.string)
+INTEGER = Kind("BIGINT", lambda node: convert.integer(json_sql.scalar(node)))
+BOOLEAN = Kind("BOOLEAN", lambda node: convert.boolean(json_sql.scalar(node)))
+# Any scalar as it is written; nothing but a JSON string; and any scalar, though a number may be spelt another way.
+TEXT = Kind("STRING", json_sql.scalar, json_sql.may_be_no_string)
+QUOTED_TEXT = Kind("STRING", json_sql.string, json_sql.may_be_no_string)
+NUMBER_TEXT = Kind("STRING", json_sql.scalar, lambda parsed: f"NOT ({parsed} >= '+' AND {parsed} < ':')")
 
 # The fields of an object. One that holds an array of objects maps to their shape.
 Shape = Mapping[str, "Kind | Shape"]
@@ -50,43 +47,31 @@ def arrays_of(shape: Shape) -> dict[str, Shape]:
 
 
 def parse_records(text: str, shape: Shape) -> str:
-    """One struct per element, with NULLs for a non-object; NULL unless ``text`` is one JSON array.
-
-    A value that does not convert is NULL, and its text is in the struct's field ``raw_<name>``.
-    """
-    quick = _from_parsed(json_sql.exactly(text, _parser_type(shape)), shape)
-    regular = bind("quick", quick, f"IF({_has_surprise('quick', shape)}, NULL, quick)")
+    """One record per element, whose fields are NULL for a non-object; NULL unless ``text`` is one JSON array."""
+    regular = json_sql.exactly(text, _array_type(shape), unless=lambda records: _has_surprise(records, shape))
     return f"coalesce({regular}, {_from_nodes(json_sql.parse_array(text), shape)})"
 
 
-def _parser_type(shape: Shape) -> str:
-    fields = [f"{name}: {kind.parsed_as}" for name, kind in scalars_of(shape).items()]
-    fields += [f"{name}: {_parser_type(inner)}" for name, inner in arrays_of(shape).items()]
-    return f"ARRAY<STRUCT<{', '.join(fields)}>>"
+def _array_type(shape: Shape) -> str:
+    fields = {name: kind.sql_type for name, kind in scalars_of(shape).items()}
+    fields |= {name: _array_type(inner) for name, inner in arrays_of(shape).items()}
+    fields[REJECTED] = json_sql.struct_of_strings(scalars_of(shape))
+    return f"ARRAY<STRUCT<{', '.join(map(': '.join, fields.items()))}>>"
 
 
-def _from_parsed(items: str, shape: Shape) -> str:
-    fields = {name: _from_parsed(f"item.{name}", inner) for name, inner in arrays_of(shape).items()}
-    for name, kind in scalars_of(shape).items():
-        fields[name] = kind.from_parsed(f"item.{name}")
-        fields[f"raw_{name}"] = f"item.{name}" if kind.parsed_as == "STRING" else "string(NULL)"
-    return _each_item(items, fields)
+def _has_surprise(records: str, shape: Shape) -> str:
+    signs = [kind.is_doubtful(f"item.{name}") for name, kind in scalars_of(shape).items()]
+    signs += [_has_surprise(f"item.{name}", inner) for name, inner in arrays_of(shape).items()]
+    return f"exists({records}, item -> {' OR '.join(signs)} OR item.{REJECTED} IS NOT NULL)"
 
 
 def _from_nodes(nodes: str, shape: Shape) -> str:
-    fields = {name: _from_nodes(json_sql.elements(f"item.{name}"), inner) for name, inner in arrays_of(shape).items()}
-    for name, kind in scalars_of(shape).items():
-        fields[name] = kind.from_node(f"item.{name}")
-        fields[f"raw_{name}"] = json_sql.scalar(f"item.{name}")
-    return _each_item(f"transform({nodes}, node -> {json_sql.members('node', shape)})", fields)
-
-
-def _each_item(items: str, fields: Mapping[str, str]) -> str:
-    named = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    return f"transform({items}, item -> named_struct({named}))"
+    values = {name: kind.from_node(f"item.{name}") for name, kind in scalars_of(shape).items()}
+    rejected = {name: f"IF({value} IS NULL, {json_sql.scalar(f'item.{name}')}, NULL)" for name, value in values.items()}
+    values |= {name: _from_nodes(json_sql.elements(f"item.{name}"), inner) for name, inner in arrays_of(shape).items()}
+    objects = f"transform({nodes}, node -> {json_sql.members('node', shape)})"
+    return f"transform({objects}, item -> {_struct(values | {REJECTED: _struct(rejected)})})"
 
 
-def _has_surprise(records: str, shape: Shape) -> str:
-    signs = [f"(item.{name} IS NULL AND item.raw_{name} IS NOT NULL)" for name in scalars_of(shape)]
-    signs += [_has_surprise(f"item.{name}", inner) for name, inner in arrays_of(shape).items()]
-    return f"exists({records}, item -> {' OR '.join(signs)})"
+def _struct(fields: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

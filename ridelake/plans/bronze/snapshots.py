@@ -41,8 +41,8 @@ def with_real_folder_time(rows: DataFrame) -> DataFrame:
 def latest_uploads(bronze: DataFrame) -> DataFrame:
     """The rows of each snapshot's last upload, with the number of ``replaced_rows`` that it displaced.
 
-    Rows without a park id all stay. Only snapshots that were uploaded more than once enter the lookup, so it is
-    usually small enough for Spark to join it without shuffling any JSON.
+    Rows without a park id all stay. Only snapshots that were uploaded more than once enter the lookup, which keeps it
+    small, and building it reads no JSON.
     """
     rows = with_real_folder_time(bronze)
     uploads = rows.where("park_id IS NOT NULL").groupBy(*SNAPSHOT_KEY, "uploaded_at").count()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import json_sql
 from ridelake.functions.records import INTEGER, Shape, arrays_of, scalars_of
-from ridelake.functions.sql_text import identifier, query_over
+from ridelake.functions.sql_text import bind, identifier, query_over
 from ridelake.plans.bronze.uploads import live_files, live_files_of, store_files
 from ridelake.registry import job
 from ridelake.sources.catalog import define_view, ensure_namespace
@@ -34,9 +34,9 @@ class BronzeTable:
     id_field: str
     counts: Mapping[str, str]
 
-    def check(self, lines: DataFrame) -> DataFrame:
-        """Add to each ``line`` its ``problem``, which is null for a good line."""
-        return query_over(lines, self._parse_query).drop("fields")
+    def problem(self) -> str:
+        """SQL for what is wrong with a ``line``; null for a good one."""
+        return bind("fields", self._fields(), self._verdict())
 
     def rows(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """One row per good line. With ``strict``, a query fails when it meets a bad one."""
@@ -48,10 +48,11 @@ class BronzeTable:
 
     def bad_lines(self, lines: DataFrame) -> DataFrame:
         """The lines that give no row, with where they lie and why."""
-        return self.check(lines).where("problem IS NOT NULL").select(*BAD_LINE_COLUMNS)
+        judged = lines.withColumn("problem", F.expr(self.problem()))
+        return judged.where("problem IS NOT NULL").select(*BAD_LINE_COLUMNS)
 
     def rows_query(self, lines: str, strict: bool = False) -> str:
-        """``rows`` as SQL over the relation ``lines``."""
+        """``rows`` as SQL over the relation ``lines``. The one-element explode keeps the filter from parsing again."""
         place = f"concat_ws('/', source, {', '.join(FOLDER_COLUMNS)}, file_name)"
         refusal = f"raise_error(concat('bad bronze line in ', {place}, ': ', problem))" if strict else "false"
         columns = (
@@ -62,23 +63,22 @@ class BronzeTable:
         )
         return f"""
             SELECT {", ".join(columns)}
-            FROM ({self._parse_query(lines, arrays_of(self.shape))})
+            FROM (
+                SELECT *, {self._verdict()} AS problem
+                FROM {lines} LATERAL VIEW explode(array({self._fields(arrays_of(self.shape))})) AS fields
+            )
             WHERE IF(problem IS NULL, true, {refusal})"""
 
-    def _parse_query(self, lines: str, arrays: Collection[str] = ()) -> str:
-        """Add the nodes ``fields`` and the ``problem``. The one-element explode keeps filters from parsing again.
+    def _fields(self, arrays: Collection[str] = ()) -> str:
+        return json_sql.parse_top_level("line", scalars_of(self.shape), arrays)
 
-        Nobody vouches for the id of a record that was landed unstamped, so a bad one there is just null.
-        """
-        fields = json_sql.parse_top_level("line", scalars_of(self.shape), arrays)
+    def _verdict(self) -> str:
+        """Nobody vouches for the id of a record that was landed unstamped, so a bad one there is just null."""
         given_id = f"fields.{self.id_field}"
-        return f"""
-            SELECT *, CASE
-                WHEN fields IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
-                WHEN startswith(line, '{{"{UNSTAMPED_FIELD}":') THEN NULL
-                WHEN {given_id} IS NOT NULL AND {INTEGER.from_node(given_id)} IS NULL THEN 'bad_id'
-            END AS problem
-            FROM {lines} LATERAL VIEW explode(array({fields})) AS fields"""
+        return f"""CASE
+            WHEN fields IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
+            WHEN startswith(line, '{{"{UNSTAMPED_FIELD}":') THEN NULL
+            WHEN {given_id} IS NOT NULL AND {INTEGER.from_node(given_id)} IS NULL THEN 'bad_id' END"""
 
 
 BRONZE_QUEUE = BronzeTable(QUEUE_SOURCE, SNAPSHOT, "park_id", {"lands": "land_count", "rides": "root_ride_count"})

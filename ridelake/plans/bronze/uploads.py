@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.sql_text import literal
 from ridelake.operators.keyed import greatest_per_key
 from ridelake.sources.feed import SOURCES
-from ridelake.sources.lake import FOLDER_COLUMNS, IS_NOT_BLANK, LAYER, MINUTE_FOLDER, Lake
+from ridelake.sources.lake import FOLDER_COLUMNS, LAYER, MINUTE_FOLDER, Lake
 
 _DATA_PATH = literal(rf"^{LAYER}/source=({'|'.join(SOURCES)})/{MINUTE_FOLDER}/[^/]+\.json\z")
 
@@ -32,12 +32,6 @@ def live_files_of(uploads: DataFrame, source: str) -> DataFrame:
     return live_files(uploads).where(F.col("source") == source)
 
 
-def numbered_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per non-blank ``line``, with its ``line_no`` among all lines."""
-    lines = files.select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
-    return lines.drop("content").where(IS_NOT_BLANK).withColumn("line_no", F.expr("line_no + 1L"))
-
-
 def store_files(files: DataFrame, lake: Lake) -> None:
     """Add the lines of data files to their minute folders in ``lake``."""
     with lake.change() as change:

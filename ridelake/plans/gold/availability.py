@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import MINUTE, SECOND, elapsed, utc_day, whole
 from ridelake.functions.waits import RIDE_KEY, having, is_posted
+from ridelake.operators.id_sets import BLOCK, id_masks, set_size
 from ridelake.operators.timeline import merge_intervals, with_nearby
+from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import POLL_INTERVAL
@@ -74,25 +78,30 @@ def daily_uptime(readings: DataFrame) -> DataFrame:
     )
 
 
+def _with_earlier(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return with_nearby(rows, keys, "timestamp", lambda window: {"earlier": _linked(window, -1, column)}, before=LINK)
+
+
 def mass_closures(readings: DataFrame) -> DataFrame:
     """The snapshots in which at least three, and at least half, of the rides that were just open are closed."""
-    states = with_nearby(
-        ride_states(readings), RIDE_KEY, "timestamp", lambda ride: {"earlier": _linked(ride, -1, "is_open")}, before=LINK
+    sets = {"open": F.col("is_open"), "shut": ~F.col("is_open")}
+    blocks = id_masks(having(readings, *RIDE_KEY, "is_open"), SNAPSHOT_KEY, "ride_id", sets)
+    # Only the blocks that were seen most recently can have been in the park's previous snapshot.
+    by_last_seen = (
+        _with_earlier(blocks, ["park_id", BLOCK], "open")
+        .groupBy(*SNAPSHOT_KEY, F.col("earlier.timestamp").alias("last_seen"))
+        .agg(set_size("open").alias("open"), set_size(F.expr("earlier.open & shut & ~open")).alias("closed"))
     )
-    # Rides that have just closed, by when they were last seen open. Only the latest such time can be that of the
-    # park's previous snapshot; the rides of earlier times were absent from it.
-    by_last_open = states.groupBy(
-        "park_id", "timestamp", F.expr("IF(earlier.is_open AND NOT is_open, earlier.timestamp, NULL) AS open_at")
-    ).agg(F.count("*").alias("rides"), F.count_if("is_open").alias("open_rides"))
-    snapshots = by_last_open.groupBy("park_id", "timestamp").agg(
-        F.sum("open_rides").alias("open_now"), F.max("open_at").alias("open_at"), F.max_by("rides", "open_at").alias("newly_closed")
+    snapshots = by_last_seen.groupBy(*SNAPSHOT_KEY).agg(
+        F.max("last_seen").alias("previous_time"),
+        F.max_by("closed", "last_seen").alias("newly_closed"),
+        F.sum("open").alias("open_now"),
     )
     return (
-        with_nearby(snapshots, ["park_id"], "timestamp", lambda park: {"earlier": _linked(park, -1, "open_now")}, before=LINK)
-        .where("open_at = earlier.timestamp")
-        .selectExpr(
-            "park_id", "timestamp", "open_at AS previous_time", "earlier.open_now AS open_before", "newly_closed", "open_now"
-        )
+        _with_earlier(snapshots, ["park_id"], "open_now")
+        .where("previous_time = earlier.timestamp")
+        .withColumn("open_before", F.col("earlier.open_now"))
+        .select("park_id", "timestamp", "previous_time", "open_before", "newly_closed", "open_now")
         .where(f"newly_closed >= {MIN_RIDES_CLOSING} AND 2 * newly_closed >= open_before")
     )
 

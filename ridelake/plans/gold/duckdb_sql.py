@@ -226,7 +226,8 @@ FROM (
     FROM (SELECT park_id, ride_id, timestamp, max(wait_time) AS wait_time FROM {RIDE_WAITS} GROUP BY ALL)
     WINDOW past AS (PARTITION BY park_id, ride_id ORDER BY timestamp
         RANGE BETWEEN INTERVAL 60 MINUTES PRECEDING AND CURRENT ROW EXCLUDE CURRENT ROW))
-WHERE baseline_readings >= 3 AND wait_time::HUGEINT * baseline_readings >= greatest(2 * total, total + 30 * baseline_readings)"""
+WHERE baseline_readings >= 3
+    AND wait_time::HUGEINT * baseline_readings >= greatest(2 * total, total + 30 * baseline_readings)"""
 
 LAND_CORRELATIONS = f"""
 WITH hours AS (

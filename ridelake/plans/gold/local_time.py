@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clock import wall_clock
 from ridelake.functions.waits import RIDE_KEY, having, posted_waits
+from ridelake.operators.id_sets import id_masks, set_size
 from ridelake.operators.keyed import join_on
+from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY
 from ridelake.plans.gold.parks import park_zones
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
@@ -36,12 +38,9 @@ def hourly_profile(readings: DataFrame, parks: DataFrame) -> DataFrame:
 
 def observed_opening_hours(readings: DataFrame, parks: DataFrame) -> DataFrame:
     """Per park and local day, the first and last time that a ride was seen open, and the most open at once."""
-    snapshots = (
-        having(readings, *RIDE_KEY)
-        .where("is_open")
-        .groupBy("park_id", "timestamp")
-        .agg(F.count_distinct("ride_id").alias("open_rides"))
-    )
+    open_rides = having(readings, *RIDE_KEY).where("is_open")
+    blocks = id_masks(open_rides, SNAPSHOT_KEY, "ride_id", {"open": F.col("is_open")})
+    snapshots = blocks.groupBy(*SNAPSHOT_KEY).agg(set_size("open").alias("open_rides"))
     first, last = F.min("timestamp"), F.max("timestamp")
     return (
         with_zone_or_utc(snapshots, parks)

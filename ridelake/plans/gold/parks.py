@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import HOUR, shifted
 from ridelake.functions.sql_text import literal
 from ridelake.functions.waits import having, is_posted
+from ridelake.operators.id_sets import id_masks, set_size
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.operators.timeline import join_as_of, with_previous_time, with_running
 from ridelake.registry import job
@@ -110,9 +111,11 @@ def waits_for_requests(requests: DataFrame, parks: DataFrame, readings: DataFram
     """For each request, the named park's last snapshot up to then: its open rides and longest wait."""
     names = greatest_per_key(having(parks, "park_name", "park_id"), ["park_name"], ["loaded_at", "park_id"])
     resolved = join_on(requests, names.drop("loaded_at"), ["park_name"], "left")
-    snapshots = readings.groupBy("park_id", F.col("timestamp").alias("snapshot_time")).agg(
-        F.count_distinct(F.when(F.col("is_open"), F.col("ride_id"))).alias("open_rides"),
-        F.max(F.when(is_posted(), F.col("wait_time"))).alias("max_wait"),
+    longest = F.max(F.when(is_posted(), F.col("wait_time"))).alias("longest")
+    snapshots = (
+        id_masks(readings, ["park_id", "timestamp"], "ride_id", {"open": F.col("is_open")}, longest)
+        .groupBy("park_id", F.col("timestamp").alias("snapshot_time"))
+        .agg(set_size("open").alias("open_rides"), F.max("longest").alias("max_wait"))
     )
     # Requests do not fall on whole minutes, so a popular park needs narrower slices than readings do.
     answered = join_as_of(resolved, snapshots, ["park_id"], "requested_at", "snapshot_time", width=HOUR)

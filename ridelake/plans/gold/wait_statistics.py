@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clock import utc_day, week_start, whole
 from ridelake.functions.waits import RIDE_KEY, is_long, posted_waits
-from ridelake.operators.keyed import first_per_key, join_on
+from ridelake.operators.keyed import first_per_key
 from ridelake.plans.gold.parks import latest_values
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset

@@ -63,7 +63,9 @@ def predict_closures(readings: DataFrame, split: datetime = DEFAULT_SPLIT) -> Da
             "is_training": shifted("timestamp", HORIZON) < split,
         }
     )
-    situations = cases.groupBy(*_SITUATION).agg(F.count("*").alias("cases"), F.count_if("closes_soon").alias("closures"))
+    situations = cases.groupBy(*_SITUATION).agg(
+        F.count("*").alias("cases"), F.count_if("closes_soon").alias("closures")
+    )
     predicted = join_on(cases.where(F.col("timestamp") >= split), _with_risk(checkpoint(situations)), _SITUATION)
     return predicted.select(*RIDE_KEY, "timestamp", "closes_soon", "risk")
 
@@ -83,9 +85,9 @@ def _with_risk(situations: DataFrame) -> DataFrame:
         situations = situations.withColumn(name, F.log(rate / (1 - rate)))
     situations = checkpoint(situations.withColumn("reopened", F.col("just_reopened").cast("double")))
 
-    outcomes = situations.where("is_training").selectExpr("*", "stack(2, 1D, closures, 0D, cases - closures) AS (label, weight)")
+    outcomes = situations.selectExpr("*", "stack(2, 1D, closures, 0D, cases - closures) AS (label, weight)")
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
-    score = fit_linear_score(regression, outcomes.where("weight > 0"), [*_GROUPS, "reopened"])
+    score = fit_linear_score(regression, outcomes.where("is_training AND weight > 0"), [*_GROUPS, "reopened"])
     return situations.withColumn("risk", 1 / (1 + F.exp(-score)))
 
 

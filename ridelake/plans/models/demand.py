@@ -17,7 +17,7 @@ SHARES = {f"{category.lower()}_share": category for category in waits.CATEGORIES
 
 def demand_profiles(readings: DataFrame, min_readings: int = 20) -> DataFrame:
     """The share of each category among a ride's posted waits, for rides with at least ``min_readings``."""
-    shares = ((F.count_if(waits.category() == category) / F.count("*")).alias(name) for name, category in SHARES.items())
+    shares = ((F.count_if(waits.category() == label) / F.count("*")).alias(name) for name, label in SHARES.items())
     return (
         waits.posted_waits(readings, *waits.RIDE_KEY)
         .groupBy(*waits.RIDE_KEY)

@@ -30,6 +30,7 @@ MINUTES_BETWEEN_QUEUES = 10
 _PRIOR_READINGS = 6
 # A park counts as open in the hours that have this share of the readings of its best observed hour.
 _OPEN_SHARE = 0.1
+_RIDES_PER_GROUP = 10_000
 
 _TOUR = ("park_id", "weekday", "tour")
 _PLAN_SCHEMA = (
@@ -137,15 +138,26 @@ def _plan_tour(rides: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _with_tour(rides: DataFrame, rides_per_tour: int) -> DataFrame:
+    """Deal each park's rides of a weekday out to its tours like cards, most demanded first.
+
+    Rides are ranked within groups, so that even a vast park is not sorted in one task. Ordinary parks have one group.
+    """
+    park_day = ["park_id", "weekday"]
+    group_counts = rides.groupBy(*park_day).agg(F.ceil(F.count("*") / _RIDES_PER_GROUP).alias("groups"))
+    grouped = join_on(rides, group_counts, park_day).withColumn("group", F.pmod(F.xxhash64("ride_id"), "groups"))
+    group = Window.partitionBy(*park_day, "group")
+    place = F.row_number().over(group.orderBy(F.array_max("waits").desc(), "ride_id")) - 1
+    tour_in_group = place % F.ceil(F.count("*").over(group) / rides_per_tour)
+    return grouped.withColumn("tour", (tour_in_group * F.col("groups") + F.col("group") + 1).cast("int"))
+
+
 def plan_visits(readings: DataFrame, parks: DataFrame, rides_per_tour: int = RIDES_PER_TOUR) -> DataFrame:
     """Per park and local weekday, every ride that ran, with its ``tour`` and its ``position`` in it.
 
     ``tour_wait`` is the tour's total expected queueing, and ``unplanned_wait`` that of going by ride id instead.
     """
-    park_day = Window.partitionBy("park_id", "weekday")
-    by_demand = F.row_number().over(park_day.orderBy(F.array_max("waits").desc(), "ride_id"))
-    tours = F.ceil(F.count("*").over(park_day) / rides_per_tour)
-    rides = expected_waits(readings, parks).withColumn("tour", ((by_demand - 1) % tours + 1).cast("int"))
+    rides = _with_tour(checkpoint(expected_waits(readings, parks)), rides_per_tour)
     # Few bytes but much computing: left to itself, Spark would give all tours to one task.
     spread = rides.repartition(rides.sparkSession.sparkContext.defaultParallelism, *_TOUR)
     return spread.groupBy(*_TOUR).applyInPandas(_plan_tour, _PLAN_SCHEMA)

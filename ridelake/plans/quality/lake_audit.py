@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import json_sql
 from ridelake.functions.records import Shape, arrays_of
 from ridelake.functions.sql_text import bind, literal
 from ridelake.plans.bronze.snapshots import folder_time
-from ridelake.plans.bronze.tables import BRONZE_PARKS, BRONZE_QUEUE
-from ridelake.plans.bronze.uploads import live_files, numbered_lines
+from ridelake.plans.bronze.tables import BRONZE_PARKS, BRONZE_QUEUE, BronzeTable
+from ridelake.plans.bronze.uploads import live_files
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import PARKS_SOURCE, QUEUE_SOURCE
+from ridelake.sources.lake import IS_NOT_BLANK
 
 # What the objects are called that make up a source's lines or an array field's elements.
 _LEVELS = {QUEUE_SOURCE: "snapshot", PARKS_SOURCE: "group", "lands": "land", "rides": "ride", "parks": "park"}
 
 
+def _by_source(expression: Callable[[BronzeTable], str]) -> Column:
+    """The ``expression`` of each row's own table, so that one pass serves both sources."""
+    cases = (f"WHEN {literal(table.source)} THEN {expression(table)}" for table in (BRONZE_QUEUE, BRONZE_PARKS))
+    return F.expr(f"CASE source {' '.join(cases)} END")
+
+
 def bad_records(uploads: DataFrame) -> DataFrame:
     """The live files (``line_no`` 0) and lines that are out of place or unreadable, each with its ``problem``."""
     file_problem = (
@@ -26,12 +35,16 @@ def bad_records(uploads: DataFrame) -> DataFrame:
         .when(folder_time().isNull(), "bad_folder_time")
         .when(~F.col("content").rlike(r"\S"), "empty_file")
     )
-    files = live_files(uploads)
-    found = files.select("path", F.expr("0L AS line_no"), file_problem.alias("problem"))
-    for table in (BRONZE_QUEUE, BRONZE_PARKS):
-        lines = numbered_lines(files.where((F.col("source") == table.source) & file_problem.isNull()))
-        found = found.unionByName(table.check(lines).select(*found.columns))
-    return found.where("problem IS NOT NULL")
+    # Line 0 stands for the file itself, and is all there is to a file with a problem.
+    lines = F.expr(r"IF(file_problem IS NULL, split('\n' || content, '\n'), array(''))")
+    problem = F.when(F.expr(IS_NOT_BLANK), _by_source(BronzeTable.problem)).otherwise(F.col("file_problem"))
+    return (
+        live_files(uploads)
+        .withColumn("file_problem", file_problem)
+        .select("path", "source", "file_problem", F.posexplode(lines).alias("line_no", "line"))
+        .select("path", F.col("line_no").cast("bigint"), problem.alias("problem"))
+        .where("problem IS NOT NULL")
+    )
 
 
 def _unknown_fields(level: str, shape: Shape, names: str, fields: str) -> str:
@@ -48,20 +61,19 @@ def _unknown_fields(level: str, shape: Shape, names: str, fields: str) -> str:
     return bind(f"{level}_fields", fields, f"concat({own}, {', '.join(nested)})") if nested else own
 
 
+def _unknown_fields_of_line(table: BronzeTable) -> str:
+    arrays = json_sql.parse_object("line", arrays_of(table.shape))
+    unknown = _unknown_fields(_LEVELS[table.source], table.shape, "json_object_keys(line)", arrays)
+    return f"IF({table.problem()} IS NULL, {unknown}, NULL)"
+
+
 def unknown_fields(uploads: DataFrame) -> DataFrame:
     """Per level and field that no table declares: how many objects have it, and when it was uploaded."""
-    files = live_files(uploads)
-    queue, parks = (
-        table.check(numbered_lines(files.where(F.col("source") == table.source)))
-        .where("problem IS NULL")
-        .selectExpr(
-            "uploaded_at",
-            f"inline({_unknown_fields(_LEVELS[table.source], table.shape, 'json_object_keys(line)', json_sql.parse_object('line', arrays_of(table.shape)))})",
-        )
-        for table in (BRONZE_QUEUE, BRONZE_PARKS)
-    )
     return (
-        queue.unionByName(parks)
+        live_files(uploads)
+        .select("source", "uploaded_at", F.explode(F.split("content", "\n")).alias("line"))
+        .where(IS_NOT_BLANK)
+        .select("uploaded_at", F.inline(_by_source(_unknown_fields_of_line)))
         .groupBy("level", "field_name")
         .agg(
             F.count("*").alias("object_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clock import SECOND, elapsed, utc_day, whole
 from ridelake.functions.waits import having
+from ridelake.operators.keyed import join_on
 from ridelake.operators.timeline import with_previous_time, with_running
 from ridelake.plans.bronze.snapshots import with_real_folder_time
 from ridelake.registry import job
@@ -22,17 +23,22 @@ def upload_delays(bronze: DataFrame) -> DataFrame:
     """Per UTC day of folder time, how late the rows were uploaded.
 
     A row is *overtaken* if a load one poll before its upload could already have moved the watermark to its minute
-    or beyond. A load without lookback never sees such a row.
+    or beyond. A load without lookback never sees such a row. When the watermark passed each minute is worked out on
+    one row per minute, so the rows themselves are never sorted by time.
     """
-    uploads = with_real_folder_time(bronze).groupBy("timestamp", "uploaded_at").count()
-    uploads = with_running(uploads, [], "timestamp", {"passed_at": (F.min, F.col("uploaded_at"))}, backwards=True)
+    uploads = with_real_folder_time(bronze)
+    minutes = uploads.groupBy("timestamp").agg(F.min("uploaded_at").alias("first_upload"))
+    passed = with_running(minutes, [], "timestamp", {"passed_at": (F.min, F.col("first_upload"))}, backwards=True)
     delay = elapsed("timestamp", "uploaded_at")
-    overtaken = elapsed("passed_at", "uploaded_at") >= POLL_INTERVAL
-    return uploads.groupBy(utc_day("timestamp").alias("day")).agg(
-        F.sum("count").alias("snapshot_rows"),
-        F.sum(F.when(delay > POLL_INTERVAL, F.col("count")).otherwise(0)).alias("late_rows"),
-        F.sum(F.when(overtaken, F.col("count")).otherwise(0)).alias("overtaken_rows"),
-        whole(F.max(delay), SECOND).alias("max_delay_seconds"),
+    return (
+        join_on(uploads, passed, ["timestamp"])
+        .groupBy(utc_day("timestamp").alias("day"))
+        .agg(
+            F.count("*").alias("snapshot_rows"),
+            F.count_if(delay > POLL_INTERVAL).alias("late_rows"),
+            F.count_if(elapsed("passed_at", "uploaded_at") >= POLL_INTERVAL).alias("overtaken_rows"),
+            whole(F.max(delay), SECOND).alias("max_delay_seconds"),
+        )
     )
 
 

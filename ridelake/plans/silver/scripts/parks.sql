@@ -17,15 +17,23 @@ unnested AS (
         park.name AS park_name,
         park.continent,
         park.country,
-        park.latitude,
-        park.longitude,
+        as_decimal(park.latitude) AS latitude,
+        as_decimal(park.longitude) AS longitude,
         park.timezone,
-        IF(loaded_at IS NULL, concat_ws('/', year, month, day, hour, minute), NULL) AS bad_loaded_at,
-        IF(park.id IS NULL, park.raw_id, NULL) AS bad_park_id,
-        IF(park.latitude IS NULL, park.raw_latitude, NULL) AS bad_latitude,
-        IF(park.longitude IS NULL, park.raw_longitude, NULL) AS bad_longitude
+        park.latitude AS raw_latitude,
+        park.longitude AS raw_longitude,
+        park._rejected.id AS bad_park_id
     FROM parsed
     LATERAL VIEW explode(coalesce(members, array())) AS park
+),
+
+judged AS (
+    SELECT
+        *,
+        IF(loaded_at IS NULL, concat_ws('/', year, month, day, hour, minute), NULL) AS bad_loaded_at,
+        IF(latitude IS NULL, raw_latitude, NULL) AS bad_latitude,
+        IF(longitude IS NULL, raw_longitude, NULL) AS bad_longitude
+    FROM unnested
 )
 
 SELECT
@@ -33,10 +41,16 @@ SELECT
     latitude IS NOT NULL AND longitude IS NOT NULL AS has_coordinates,
     timezone IS NOT NULL AS has_timezone,
     now() AS processed_at,
-    CASE WHEN coalesce(bad_loaded_at, bad_park_id, bad_latitude, bad_longitude) IS NOT NULL
-        THEN map('loaded_at', bad_loaded_at, 'park_id', bad_park_id, 'latitude', bad_latitude, 'longitude', bad_longitude)
+    CASE
+        WHEN coalesce(bad_loaded_at, bad_park_id, bad_latitude, bad_longitude) IS NOT NULL
+        THEN map(
+            'loaded_at', bad_loaded_at,
+            'park_id', bad_park_id,
+            'latitude', bad_latitude,
+            'longitude', bad_longitude
+        )
     END AS raw_values
-FROM unnested;
+FROM judged;
 
 -- Runs once the rows above are stored.
 CREATE OR REPLACE VIEW $destination AS

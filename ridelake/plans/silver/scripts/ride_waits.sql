@@ -8,32 +8,40 @@ WITH parsed AS (
     FROM $source
 ),
 
--- A null land stands for the rides outside any land, so that a single pass unnests both kinds.
+-- Land number 0 stands for the rides outside any land, so that a single pass unnests both kinds.
 unnested AS (
     SELECT
         parsed.*,
         land.id AS land_id,
-        IF(land IS NULL, 'General', land.name) AS land_name,
+        IF(land_number = 0, 'General', land.name) AS land_name,
         ride.id AS ride_id,
         ride.name AS ride_name,
         ride.is_open,
         ride.wait_time,
-        ride.last_updated,
-        IF(timestamp IS NULL, concat_ws('/', year, month, day, hour, minute), NULL) AS bad_timestamp,
-        IF(land.id IS NULL, land.raw_id, NULL) AS bad_land_id,
-        IF(ride.id IS NULL, ride.raw_id, NULL) AS bad_ride_id,
-        IF(ride.is_open IS NULL, ride.raw_is_open, NULL) AS bad_is_open,
-        IF(ride.wait_time IS NULL, ride.raw_wait_time, NULL) AS bad_wait_time,
-        IF(ride.last_updated IS NULL, ride.raw_last_updated, NULL) AS bad_last_updated
+        as_instant(ride.last_updated) AS last_updated,
+        ride.last_updated AS raw_last_updated,
+        land._rejected.id AS bad_land_id,
+        ride._rejected.id AS bad_ride_id,
+        ride._rejected.is_open AS bad_is_open,
+        ride._rejected.wait_time AS bad_wait_time
     FROM parsed
-    LATERAL VIEW explode(array(NULL) || coalesce(named_lands, array())) AS land
-    LATERAL VIEW explode(IF(land IS NULL, loose_rides, land.rides)) AS ride
+    LATERAL VIEW posexplode(array(NULL) || coalesce(named_lands, array())) AS land_number, land
+    LATERAL VIEW explode(IF(land_number = 0, loose_rides, land.rides)) AS ride
+),
+
+judged AS (
+    SELECT
+        *,
+        IF(timestamp IS NULL, concat_ws('/', year, month, day, hour, minute), NULL) AS bad_timestamp,
+        IF(last_updated IS NULL, raw_last_updated, NULL) AS bad_last_updated
+    FROM unnested
 )
 
 SELECT
     *,
     wait_category(wait_time) AS wait_time_category,
-    CASE WHEN coalesce(bad_timestamp, bad_land_id, bad_ride_id, bad_is_open, bad_wait_time, bad_last_updated) IS NOT NULL
+    CASE
+        WHEN coalesce(bad_timestamp, bad_land_id, bad_ride_id, bad_is_open, bad_wait_time, bad_last_updated) IS NOT NULL
         THEN map(
             'timestamp', bad_timestamp,
             'land_id', bad_land_id,
@@ -43,7 +51,7 @@ SELECT
             'last_updated', bad_last_updated
         )
     END AS raw_values
-FROM unnested;
+FROM judged;
 
 -- Runs once the rows above are stored.
 CREATE OR REPLACE VIEW $destination AS

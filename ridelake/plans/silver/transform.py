@@ -8,6 +8,7 @@ from importlib.resources import files
 from string import Template
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelake.functions.sql_functions import register_sql_functions
 from ridelake.functions.sql_text import query_over
@@ -41,8 +42,12 @@ class Transform:
         return query_over(bronze, self.query).select(*self.layout.columns, *passed_along, RAW_VALUES)
 
     def good_rows(self, bronze: DataFrame, *passed_along: str) -> DataFrame:
-        """The rows that the table would hold for ``bronze``."""
-        return self.apply(bronze, *passed_along).where(f"{RAW_VALUES} IS NULL").drop(RAW_VALUES)
+        """The rows that the table would hold for ``bronze``.
+
+        An explode does the filtering. Spark would move a plain filter below the conversions and run them twice.
+        """
+        once_if_good = F.explode(F.when(F.col(RAW_VALUES).isNull(), F.array(F.lit(True))))
+        return self.apply(bronze, *passed_along).withColumn(RAW_VALUES, once_if_good).drop(RAW_VALUES)
 
     def _statements(self) -> list[Template]:
         return [Template(text) for text in re.split(r";[ \t]*$", self.script, flags=re.M) if text.strip()]

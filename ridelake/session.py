@@ -9,17 +9,16 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+
 # All of these only affect speed and display: results are the same in any session.
-WRITE_SETTINGS = {
-    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task that holds a few days writes them side by side instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-}
 SETTINGS = {
-    **WRITE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
+    _TIMESTAMP_ENCODING: "TIMESTAMP_MICROS",
+    # A task that holds a few days writes them side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Hot join keys and oversized days are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -42,13 +41,16 @@ def ship_with_tasks(module: str) -> None:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for the length of a block those ``settings`` that the session's owner has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet timestamps as ``SETTINGS`` say for the length of a block, unless the session's owner has chosen.
+
+    Readers take either encoding, so this cannot harm a job on another thread. That is not true of the other settings.
+    """
+    if spark.conf.get(_TIMESTAMP_ENCODING, None):
+        yield
+        return
+    spark.conf.set(_TIMESTAMP_ENCODING, SETTINGS[_TIMESTAMP_ENCODING])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        spark.conf.unset(_TIMESTAMP_ENCODING)

@@ -28,13 +28,26 @@ SCHEMAS = {
     "park_requests": "request_id BIGINT, park_name STRING, requested_at TIMESTAMP",
 }
 
+# The column that tells in which order a dataset's rows came in.
+ARRIVAL_COLUMNS = {
+    "api_responses": "fetched_at",
+    "bronze_queue": "uploaded_at",
+    "bronze_parks": "uploaded_at",
+    "ride_history": "timestamp",
+}
+
 # Spark does not split files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where a dataset lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The dataset ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """All rows of a dataset."""
+    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

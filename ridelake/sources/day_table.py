@@ -30,7 +30,7 @@ from pyspark.sql.types import DateType, StructType
 from ridelake.errors import CommitConflict
 from ridelake.functions.clock import in_utc, latest_time, utc_day
 from ridelake.functions.sql_text import identifier, literal
-from ridelake.session import WRITE_SETTINGS, configured
+from ridelake.session import timestamps_with_statistics
 from ridelake.sources.storage import Folder
 
 ROWS = "rows"
@@ -194,7 +194,7 @@ class DayTable:
         )
         if self.layout.cluster_by:
             placed = placed.sortWithinPartitions("part", "dt", *self.layout.cluster_by)
-        with configured(placed.sparkSession, WRITE_SETTINGS):
+        with timestamps_with_statistics(placed.sparkSession):
             placed.write.partitionBy("part", "dt").parquet(self._home.path(name))
         folders = [DayFolder.called(found) for found in self._home.glob(f"{name}/part=*/dt=*")]
         return Written(folders, **counts.get) if folders else Written([])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ridelake.functions.clock import MINUTE
-from ridelake.functions.records import BOOLEAN, DECIMAL, INSTANT, INTEGER, TEXT, Shape
+from ridelake.functions.records import BOOLEAN, INTEGER, NUMBER_TEXT, TEXT, Shape
 
 QUEUE_SOURCE = "queue_times"
 PARKS_SOURCE = "parks_metadata"
@@ -12,7 +12,7 @@ SOURCES = (QUEUE_SOURCE, PARKS_SOURCE)
 POLL_INTERVAL = 5 * MINUTE
 
 # The known fields of each object; all others are ignored.
-RIDE: Shape = {"id": INTEGER, "name": TEXT, "is_open": BOOLEAN, "wait_time": INTEGER, "last_updated": INSTANT}
+RIDE: Shape = {"id": INTEGER, "name": TEXT, "is_open": BOOLEAN, "wait_time": INTEGER, "last_updated": TEXT}
 LAND: Shape = {"id": INTEGER, "name": TEXT, "rides": RIDE}
 SNAPSHOT: Shape = {"park_id": INTEGER, "lands": LAND, "rides": RIDE}
 PARK: Shape = {
@@ -20,8 +20,8 @@ PARK: Shape = {
     "name": TEXT,
     "continent": TEXT,
     "country": TEXT,
-    "latitude": DECIMAL,
-    "longitude": DECIMAL,
+    "latitude": NUMBER_TEXT,
+    "longitude": NUMBER_TEXT,
     "timezone": TEXT,
 }
 GROUP: Shape = {"id": INTEGER, "name": TEXT, "parks": PARK}

@@ -1,14 +1,17 @@
-"""Feed stored rows to a streaming job in the order in which they once arrived."""
+"""Feed a stored dataset to a streaming job, in several batches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import from_micros
+from ridelake.session import timestamps_with_statistics
+from ridelake.sources.datasets import ARRIVAL_COLUMNS, dataset_path, read_dataset
 from ridelake.sources.storage import Folder
 from ridelake.sources.workspace import new_workspace
 
@@ -28,15 +31,26 @@ def wave_number(arrival: str, ends: list[datetime]) -> Column:
     return sum(((F.col(arrival) > end).cast("int") for end in ends), F.lit(0))
 
 
-def replay(rows: DataFrame, arrival: str, waves: int = DEFAULT_WAVES) -> Iterator[DataFrame]:
-    """Drop ``rows`` into an inbox wave by wave, and yield the inbox's file stream after each wave.
+def replay(
+    spark: SparkSession, data_dir: str, dataset: str, columns: Sequence[str] = ("*",), waves: int = DEFAULT_WAVES
+) -> Iterator[DataFrame]:
+    """File streams that together deliver a dataset. Run the job on each in turn, with the same checkpoint.
 
-    A job that runs once per yield, with the same checkpoint, thus stops and resumes between waves.
+    A dataset of many files is streamed from where it lies. One with too few files to make ``waves`` batches is cut by
+    time of arrival and dropped into an inbox wave by wave, so the job stops and resumes in between.
     """
-    spark = rows.sparkSession
-    home = Folder(spark, new_workspace(spark, "replay"))
-    numbered = rows.withColumn("wave", wave_number(arrival, wave_ends(rows, arrival, waves)))
-    numbered.write.partitionBy("wave").parquet(home.path("pending"))
+    rows = read_dataset(spark, data_dir, dataset)
+    files = len(rows.inputFiles())
+    if files >= waves:
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / waves))
+        yield reader.parquet(dataset_path(data_dir, dataset)).select(*columns)
+        return
+
+    home, arrival = Folder(spark, new_workspace(spark, "replay")), ARRIVAL_COLUMNS[dataset]
+    numbered = rows.select(*columns, wave_number(arrival, wave_ends(rows, arrival, waves)).alias("wave"))
+    with timestamps_with_statistics(spark):
+        numbered.write.partitionBy("wave").parquet(home.path("pending"))
+    reader = spark.readStream.schema(numbered.drop("wave").schema).option("recursiveFileLookup", True)
     for number, wave in enumerate(home.glob("pending/wave=*")):
         home.move(wave, f"inbox/{number}")
-        yield spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(home.path("inbox"))
+        yield reader.parquet(home.path("inbox"))

@@ -15,12 +15,11 @@ from ridelake.operators.timeline import merge_intervals
 from ridelake.plans.ingest.park_lists import list_responses, one_row_per_park, with_listed_parks
 from ridelake.plans.ingest.responses import IS_VALID_SNAPSHOT
 from ridelake.registry import job
-from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import DayRange, DayTable, Layout, Progress
 from ridelake.sources.feed import POLL_INTERVAL
 from ridelake.sources.replay import replay
 from ridelake.sources.workspace import new_workspace
-from ridelake.streaming.runner import replay_into, run_available
+from ridelake.streaming.runner import run_available, run_into_new_table
 
 SPELL_GAP = 15 * MINUTE
 ALERT_AFTER = 30 * MINUTE
@@ -123,8 +122,8 @@ def _unmet(expected: DataFrame, delivered: DataFrame) -> DataFrame:
 @job
 def stream_long_wait_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the ride history and return one alert per half hour or more of unbroken long waits."""
-    readings = read_dataset(spark, data_dir, "ride_history").select("timestamp", *RIDE_KEY, "is_open", "wait_time")
-    return read_alerts(replay_into(readings, "timestamp", SPELLS_LAYOUT, keep_long_wait_spells))
+    readings = replay(spark, data_dir, "ride_history", ["timestamp", *RIDE_KEY, "is_open", "wait_time"])
+    return read_alerts(run_into_new_table(spark, readings, SPELLS_LAYOUT, keep_long_wait_spells))
 
 
 @job
@@ -133,6 +132,6 @@ def stream_missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     home = new_workspace(spark, "missing_snapshots")
     missing = DayTable(spark, f"{home}/missing", MISSING_LAYOUT)
     deliveries = DayTable(spark, f"{home}/deliveries", DELIVERIES_LAYOUT)
-    for responses in replay(read_dataset(spark, data_dir, "api_responses"), "fetched_at"):
+    for responses in replay(spark, data_dir, "api_responses"):
         keep_missing_snapshots(responses, missing, deliveries, f"{home}/checkpoint")
     return missing.read()

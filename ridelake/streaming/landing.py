@@ -12,7 +12,6 @@ from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.bronze.snapshots import folder_time
 from ridelake.plans.ingest.landing import SLOT, latest_per_slot, read_landed, store_slots
 from ridelake.registry import job
-from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import DayTable, Layout, Progress
 from ridelake.sources.feed import SOURCES
 from ridelake.sources.lake import Lake
@@ -53,7 +52,7 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the responses into a new lake; return each filled slot's response and stored number of records."""
     home = new_workspace(spark, "landing")
     lake, ledger = Lake(spark, f"{home}/lake"), DayTable(spark, f"{home}/ledger", LEDGER_LAYOUT)
-    for responses in replay(read_dataset(spark, data_dir, "api_responses"), "fetched_at"):
+    for responses in replay(spark, data_dir, "api_responses"):
         land_stream(responses, lake, ledger, f"{home}/checkpoint")
 
     stored = (

@@ -17,7 +17,8 @@ from ridelake.plans.silver.transform import PARKS_TRANSFORM
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import ROWS, DayTable, Layout, Progress
-from ridelake.streaming.runner import replay_into, run_available
+from ridelake.sources.replay import replay
+from ridelake.streaming.runner import run_available, run_into_new_table
 
 CURRENT_PARKS_LAYOUT = Layout(PARK_FIELDS, partition_by=None)
 RIDE_BOARD_LAYOUT = Layout(
@@ -117,27 +118,27 @@ def labelled_windows(table: DayTable, parks: DataFrame) -> DataFrame:
 @job
 def stream_current_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bronze park lists and return the current row of every park."""
-    bronze = read_dataset(spark, data_dir, "bronze_parks")
-    return replay_into(bronze, "uploaded_at", CURRENT_PARKS_LAYOUT, keep_current_parks).read()
+    bronze = replay(spark, data_dir, "bronze_parks")
+    return run_into_new_table(spark, bronze, CURRENT_PARKS_LAYOUT, keep_current_parks).read()
 
 
 @job
 def stream_current_ride_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the ride history and return the board of every ride's last known state."""
-    readings = read_dataset(spark, data_dir, "ride_history").select(*RIDE_KEY, *_RIDE_PRECEDENCE)
-    return replay_into(readings, "timestamp", RIDE_BOARD_LAYOUT, keep_ride_board).read()
+    readings = replay(spark, data_dir, "ride_history", [*RIDE_KEY, *_RIDE_PRECEDENCE])
+    return run_into_new_table(spark, readings, RIDE_BOARD_LAYOUT, keep_ride_board).read()
 
 
 @job
 def stream_ride_update_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the ride history and return every update of the feed once."""
-    readings = read_dataset(spark, data_dir, "ride_history").select("timestamp", *_UPDATE)
-    return replay_into(readings, "timestamp", UPDATES_LAYOUT, keep_distinct_updates).read()
+    readings = replay(spark, data_dir, "ride_history", _UPDATE)
+    return run_into_new_table(spark, readings, UPDATES_LAYOUT, keep_distinct_updates).read()
 
 
 @job
 def stream_park_wait_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the ride history and return each park's waits for the hour from every quarter hour on."""
-    readings = read_dataset(spark, data_dir, "ride_history").select("timestamp", "park_id", "is_open", "wait_time")
-    table = replay_into(readings, "timestamp", WINDOWS_LAYOUT, keep_wait_windows)
+    readings = replay(spark, data_dir, "ride_history", ["timestamp", "park_id", "is_open", "wait_time"])
+    table = run_into_new_table(spark, readings, WINDOWS_LAYOUT, keep_wait_windows)
     return labelled_windows(table, read_dataset(spark, data_dir, "park_history"))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.sources.day_table import DayTable, Layout, Progress
-from ridelake.sources.replay import replay
 from ridelake.sources.workspace import new_workspace
 
 # Applies one batch to a table and commits the given progress along with it.
@@ -39,12 +38,12 @@ def run_available(stream: DataFrame, checkpoint: str, *steps: tuple[DayTable, St
         query.stop()
 
 
-def replay_into(
-    rows: DataFrame, arrival: str, layout: Layout, keep: Callable[[DataFrame, DayTable, str], None]
+def run_into_new_table(
+    spark: SparkSession, streams: Iterable[DataFrame], layout: Layout, keep: Callable[[DataFrame, DayTable, str], None]
 ) -> DayTable:
-    """Replay ``rows`` in order of ``arrival`` through the streaming job ``keep``, into a new table."""
-    home = new_workspace(rows.sparkSession, "stream")
-    table = DayTable(rows.sparkSession, f"{home}/table", layout)
-    for stream in replay(rows, arrival):
+    """Run the streaming job ``keep`` on each of ``streams`` in turn, with one new table and checkpoint."""
+    home = new_workspace(spark, "stream")
+    table = DayTable(spark, f"{home}/table", layout)
+    for stream in streams:
         keep(stream, table, f"{home}/checkpoint")
     return table

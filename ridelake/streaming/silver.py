@@ -15,7 +15,7 @@ from ridelake.plans.bronze.uploads import live_files_of, store_files
 from ridelake.plans.silver.tables import QUEUE_LAYOUT
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
 from ridelake.registry import job
-from ridelake.sources.datasets import read_dataset, read_documents
+from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import QUARANTINE_FIELDS, DayTable, Layout, Progress
 from ridelake.sources.feed import QUEUE_SOURCE
 from ridelake.sources.lake import Lake
@@ -99,6 +99,6 @@ def stream_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bronze snapshots into a new queue table in which later uploads win, and return it."""
     home = new_workspace(spark, "snapshot_merge")
     table, uploads = DayTable(spark, f"{home}/queue", QUEUE_LAYOUT), DayTable(spark, f"{home}/uploads", UPLOADS_LAYOUT)
-    for bronze in replay(read_documents(spark, data_dir, "bronze_queue"), "uploaded_at"):
+    for bronze in replay(spark, data_dir, "bronze_queue"):
         merge_snapshots(bronze, table, uploads, f"{home}/checkpoint")
     return table.read()

@@ -157,17 +157,18 @@ class _Maker(Random):
 
     def poll(self, time, park_id, level):
         open_odds = self.mostly(0.9, [0.1], 0.15)
-        for ride_id in self.choices([1, 2, 3, 4, 5, 6, None], k=9):
+        for ride_id in self.choices([1, 2, 3, 4, 5, 6, 63, 64, -2, None], k=12):
+            age = timedelta(seconds=self.choice([0, -59.5, -60, 1800.5, 1801]))
             yield {
                 "timestamp": time,
                 "park_id": park_id,
                 "land_id": self.mostly(1, [None, 2], 0.3),
                 "land_name": self.choice([None, *NAMES[:3]]),
                 "ride_id": ride_id,
-                "ride_name": self.mostly(self.choice([NAMES[ride_id or 0], "", None]), NAMES, 0.01),
+                "ride_name": self.mostly(self.choice([NAMES[(ride_id or 0) % len(NAMES)], "", None]), NAMES, 0.01),
                 "is_open": self.mostly(self.random() < open_odds, [None]),
                 "wait_time": 5 if ride_id == 6 else self.mostly(level, [None, -1, 15, 16, 30, 40, 45, 46, 100], 0.2),
-                "last_updated": self.mostly(time - timedelta(seconds=self.choice([0, -59.5, -60, 1800.5, 1801])), [None]),
+                "last_updated": self.mostly(time - age, [None]),
             }
 
     def parks(self):
@@ -191,7 +192,8 @@ class _Maker(Random):
     def requests(self):
         for request_id in range(200):
             requested_at = self.minute() - timedelta(days=self.choice([0, 0, 15, 40]))
-            yield {"request_id": request_id, "park_name": self.choice([None, "?", *NAMES]), "requested_at": requested_at}
+            park_name = self.choice([None, "?", *NAMES])
+            yield {"request_id": request_id, "park_name": park_name, "requested_at": requested_at}
 
 
 def datasets(seed):

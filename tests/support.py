@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ridelake.sources.datasets import SCHEMAS
+from ridelake.sources.datasets import SCHEMAS, dataset_path
 
 START = datetime(2025, 3, 30, 12, tzinfo=UTC)
 
@@ -90,9 +90,13 @@ def frame(spark, dataset, rows):
     return spark.createDataFrame(_arrow(dataset, rows))
 
 
-def write_datasets(folder, **rows):
+def write_datasets(folder, files=1, **rows):
+    """Make a data folder in which each dataset is dealt out to a number of ``files``."""
     for dataset in SCHEMAS:
-        pq.write_table(_arrow(dataset, rows.get(dataset, ())), f"{folder}/{dataset}.parquet")
+        home = Path(dataset_path(folder, dataset))
+        home.mkdir()
+        for number in range(files):
+            pq.write_table(_arrow(dataset, rows.get(dataset, ())[number::files]), home / f"{number}.parquet")
     return str(folder)
 
 
@@ -116,21 +120,27 @@ def run_sql(statement, data_dir):
     """The Arrow table that a DuckDB statement gives over a data folder."""
     with duckdb.connect() as database:
         for dataset in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{dataset}.parquet").create_view(dataset)
+            path = Path(dataset_path(data_dir, dataset))
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(dataset)
         return database.sql(statement).to_arrow_table()
 
 
-def _comparable(table):
-    def plain(column, value):
-        if isinstance(value, datetime):
-            return value.replace(tzinfo=None)
-        if isinstance(value, str) and column in _JSON_COLUMNS:
-            with suppress(ValueError):
-                return json.dumps(json.loads(value), sort_keys=True)
-        return value
+def _in_order(table):
+    """The rows sorted by all columns, floats last, with times zoneless and JSON in one spelling."""
 
-    rows = [tuple(plain(*cell) for cell in record.items()) for record in table.to_pylist()]
-    return sorted(rows, key=lambda row: repr(sorted(row, key=lambda value: isinstance(value, float))))
+    def respelt(text):
+        with suppress(TypeError, ValueError):
+            return json.dumps(json.loads(text), sort_keys=True)
+        return text
+
+    def plain(name, column):
+        if name in _JSON_COLUMNS and pa.types.is_string(column.type):
+            return pa.array(map(respelt, column.to_pylist()), pa.string())
+        return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+
+    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    table = pa.table({name: plain(name, table[name]) for name in table.column_names})
+    return table.sort_by([(field.name, "ascending") for field in order])
 
 
 def _is_close(one, other):
@@ -145,10 +155,13 @@ def assert_same_rows(actual, expected):
     def columns(table):
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
-    assert columns(actual) == columns(expected)
-    for got, wanted in zip(_comparable(actual), _comparable(expected), strict=False):
-        assert got == wanted or all(map(_is_close, got, wanted)), f"\n{got}\nshould be\n{wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert columns(actual) == columns(expected), f"\n{columns(actual)}\nshould be\n{columns(expected)}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    if actual.equals(expected):
+        return
+    for got, wanted in zip(actual.to_pylist(), expected.to_pylist(), strict=False):
+        assert all(map(_is_close, got.values(), wanted.values())), f"\n{got}\nshould be\n{wanted}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows should be {expected.num_rows}"
 
 
 def plan_of(rows):

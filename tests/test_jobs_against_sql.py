@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ridelake.registry import all_jobs
+from ridelake.session import SETTINGS
 from tests.statements import STATEMENTS, UNSTATED_COLUMNS
 from tests.support import assert_same_rows, run_sql
 
@@ -12,12 +13,23 @@ JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir, awkward_dir, empty_dir):
+def foreign_session(spark):
+    """A session as a platform might hand it over, without the library's settings."""
+    session = spark.newSession()
+    for name in SETTINGS:
+        if name.startswith("spark.sql."):
+            session.conf.unset(name)
+    return session
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, foreign_session, sample_dir, awkward_dir, empty_dir):
     """Both results for each selected case. One small job cannot keep the cores busy, so several run at once."""
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def compute(data, name):
-        actual = JOBS[name](spark, folders[data]).drop(*UNSTATED_COLUMNS).toArrow()
+        session = foreign_session if data == "sample" else spark
+        actual = JOBS[name](session, folders[data]).drop(*UNSTATED_COLUMNS).toArrow()
         return actual, run_sql(STATEMENTS[name], folders[data])
 
     selected = (item for item in request.session.items if item.function is test_job_matches_its_statement)

@@ -8,13 +8,16 @@ import pytest
 
 from ridelake.functions import convert, json_sql
 from ridelake.functions.records import INTEGER, QUOTED_TEXT, TEXT, parse_records
+from ridelake.functions.sql_text import bind
 from tests.support import records
 
 SCALARS = ["null", "true", "0", "-0", "7", "-7", "12.50", "7.0", "1e2", "1E+400", "0.1234567890123456789012", "9" * 30]
-STRINGS = ["", "Loop", "true", "null", "7", "12.50", "[2]", '{"a":1}', "~", "~#1", "~=x", 'a"[b', "a\\", ": 1.5", "é\n𝄞"]
+STRINGS = ["", "Loop", "true", "null", "7", "12.50", "[2]", '{"a":1}', "~", "~#1", "~=x"]
+STRINGS += ['a"[b', "a\\", ": 1.5", "é\n𝄞"]
 ESCAPED = [r'"[1]"', r'"{}"', r'"7"', r'"~=x"', r'"\"Infinity\""']
 VALUES = [*SCALARS, *map(json.dumps, STRINGS), *ESCAPED, "[]", "{}", '[1.50,"[x]"]', '{"name":"7","id":2.5}']
-MALFORMED = ["", " ", "{", '{"a":1} x', "{}{}", "[1],[2]", "[1,]", "{'a':1}", "NaN", "01", "1.", '"a\nb"', "tru", "1],[2"]
+MALFORMED = ["", " ", "{", '{"a":1} x', "{}{}", "[1],[2]", "[1,]", "{'a':1}"]
+MALFORMED += ["NaN", "01", "1.", '"a\nb"', "tru", "1],[2"]
 
 
 class Number(str):
@@ -39,7 +42,7 @@ def evaluate(spark, expression, texts):
 def objects(random, count):
     def one():
         space = random.choice(["", "", " ", "\n\t"])
-        names = random.sample(["id", "name", "Name", "rides", "7"], random.randint(0, 3))
+        names = random.sample(["id", "name", "Name", "rides", "7", "_rejected"], random.randint(0, 3))
         return "{" + ",".join(f'"{name}"{space}:{space}{random.choice(VALUES)}{space}' for name in names) + "}"
 
     return [one() for _ in range(count)]
@@ -61,15 +64,15 @@ def test_only_one_whole_value_is_well_formed(spark):
 
 def test_records_hold_what_python_reads(spark):
     texts = arrays(Random(1), 2000)
-    parsed = evaluate(spark, parse_records("text", {"id": INTEGER, "name": TEXT}), texts)
+    fields = "it -> struct(it.id AS id, it.name AS name, it._rejected.id AS raw_id)"
+    parsed = evaluate(spark, f"transform({parse_records('text', {'id': INTEGER, 'name': TEXT})}, {fields})", texts)
     for text, found in zip(texts, parsed, strict=True):
         for element, record in zip(load(text), found, strict=True):
             given = element if isinstance(element, dict) else {}
             raw_id = scalar(given.get("id"))
             converts = raw_id in ("0", "-0", "7", "-7")
             assert record["name"] == scalar(given.get("name")), text
-            assert record["id"] == (int(raw_id) if converts else None), text
-            assert converts or record["raw_id"] == raw_id, text
+            assert (record["id"], record["raw_id"]) == ((int(raw_id), None) if converts else (None, raw_id)), text
 
 
 def test_anything_but_an_array_has_no_records(spark):
@@ -93,8 +96,8 @@ def test_elements_come_back_as_the_json_they_were(spark):
 def test_the_top_level_of_an_object_keeps_its_values(spark):
     texts = objects(Random(3), 2000)
     fields = json_sql.parse_top_level("text", ["name"], ["rides"])
-    expression = f"transform(array({fields}), it -> array({json_sql.scalar('it.name')}, {json_sql.json_text('it.rides')}))"
-    for text, ((name, rides),) in zip(texts, evaluate(spark, expression, texts), strict=True):
+    expression = bind("it", fields, f"array({json_sql.scalar('it.name')}, {json_sql.json_text('it.rides')})")
+    for text, (name, rides) in zip(texts, evaluate(spark, expression, texts), strict=True):
         assert name == scalar(load(text).get("name")), text
         assert json.loads(rides or "null") == json.loads(text).get("rides"), text
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clock import MINUTE
 from ridelake.operators.components import with_component
+from ridelake.operators.id_sets import id_masks, set_size
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.operators.proximity import chained_groups, nearest_neighbours
 from ridelake.operators.timeline import join_as_of, merge_intervals, with_nearby, with_running
@@ -31,7 +32,8 @@ def timed(spark, rows, schema):
 
 
 def test_the_greatest_row_wins_whole_with_nulls_lowest(spark):
-    rows = spark.createDataFrame([(1, 2, None), (1, 1, "z"), (None, None, "ｚ"), (None, None, "𝄞")], "k INT, a INT, b STRING")
+    given = [(1, 2, None), (1, 1, "z"), (None, None, "ｚ"), (None, None, "𝄞")]
+    rows = spark.createDataFrame(given, "k INT, a INT, b STRING")
     assert values(greatest_per_key(rows, ["k"], ["a", "b"])) == [(None, None, "𝄞"), (1, 2, None)]
 
 
@@ -40,6 +42,14 @@ def test_null_keys_join_each_other_but_not_zero(spark):
     assert values(join_on(rows, lookup, ["k"], "left")) == [(None, 5), (0, None)]
 
 
+def test_id_sets_count_each_id_once(spark):
+    ids = [*range(-70, 70), 63, 64, 2**40, 2**63 - 1, -(2**63), None]
+    rows = spark.createDataFrame([(1, one) for one in ids] + [(2, None)], "key INT, id BIGINT")
+    masks = id_masks(rows, ["key"], "id", {"any": F.lit(True), "negative": F.col("id") < 0})
+    sizes = masks.groupBy("key").agg(set_size("any"), set_size("negative"))
+    assert values(sizes) == [(1, 143, 71), (2, 0, 0)]
+
+
 def test_nearby_rows_are_seen_across_midnight(spark, events):
     rows = with_nearby(
         timed(spark, events, "key INT, minute INT, value INT"),
@@ -63,7 +73,8 @@ def test_running_totals_cover_the_whole_history(spark, events, exclusive, backwa
     rows = timed(spark, events, "key INT, minute INT, value INT")
     folds = {"total": (F.sum, F.col("value"))}
     rows = with_running(rows, ["key"], "time", folds, exclusive=exclusive, backwards=backwards)
-    assert values(rows, "key", "minute", "total") == sorted((key, minute, total(key, minute)) for key, minute, _ in events)
+    expected = sorted((key, minute, total(key, minute)) for key, minute, _ in events)
+    assert values(rows, "key", "minute", "total") == expected
 
 
 def test_an_as_of_join_finds_the_latest_event_up_to_each_row(spark, events):
@@ -143,7 +154,8 @@ def haversine_km(one, other):
 
 
 def placed(spark, places):
-    return spark.createDataFrame([(key, *place) for key, place in places.items()], "id INT, latitude DOUBLE, longitude DOUBLE")
+    rows = [(key, *place) for key, place in places.items()]
+    return spark.createDataFrame(rows, "id INT, latitude DOUBLE, longitude DOUBLE")
 
 
 def test_nearest_neighbours_are_exact_however_crowded(spark, places):

@@ -14,18 +14,21 @@ from ridelake.sources.datasets import read_dataset
 from ridelake.sources.workspace import checkpoint, new_workspace, shared_folder
 from tests.support import files_below, plan_of, settings
 
+TRANSFORMS = {"bronze_queue": QUEUE_TRANSFORM, "bronze_parks": PARKS_TRANSFORM}
+
 
 def operators(rows):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
-@pytest.mark.parametrize(("dataset", "transform"), [("bronze_queue", QUEUE_TRANSFORM), ("bronze_parks", PARKS_TRANSFORM)])
-def test_a_transform_is_one_scan_without_shuffle_or_python(spark, sample_dir, dataset, transform):
-    bronze = read_dataset(spark, sample_dir, dataset)
-    steps = operators(transform.apply(bronze))
+@pytest.mark.parametrize("dataset", TRANSFORMS)
+def test_a_transform_is_one_scan_without_shuffle_or_python(spark, sample_dir, dataset):
+    bronze, transform = read_dataset(spark, sample_dir, dataset), TRANSFORMS[dataset]
+    all_rows, good_rows = transform.apply(bronze), transform.good_rows(bronze)
+    steps = operators(good_rows)
+    assert plan_of(good_rows).count("from_json") == plan_of(all_rows).count("from_json")
     assert steps.count("Scan") == 1
     assert set(steps) <= {"Scan", "ColumnarToRow", "Project", "Generate"}
-    assert plan_of(transform.good_rows(bronze)).count("from_json") == plan_of(transform.apply(bronze)).count("from_json")
 
 
 def test_a_report_reads_only_the_columns_and_rows_that_it_needs(spark, sample_dir):
@@ -56,7 +59,9 @@ def test_the_hot_key_of_a_join_with_a_grouped_lookup_is_split(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "32",
     }
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 7, nullif(id, 1)) AS key", "sha1(string(id))")
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 7, nullif(id, 1)) AS key", "sha1(string(id)) AS payload"
+    )
     with settings(spark, small_cluster):
         joined = join_on(rows, rows.groupBy("key").count(), ["key"], "left")
         assert len(joined.collect()) == 90_000

@@ -91,7 +91,8 @@ def test_each_parks_load_has_one_processing_time(spark):
     (first, first_rows), (second, second_rows) = values(table.read().groupBy("processed_at").count())
     assert began < first < second < datetime.now(UTC)
     assert (first_rows, second_rows, table.quarantine().count()) == (4, 2, 3)
-    assert set(values(table.read(), "park_id", "has_coordinates", "has_timezone")) == {(1, True, True), (2, False, False)}
+    flags = values(table.read(), "park_id", "has_coordinates", "has_timezone")
+    assert set(flags) == {(1, True, True), (2, False, False)}
 
 
 def test_both_tables_are_published_in_order_until_one_fails(spark, lake, lake_root, warehouse):

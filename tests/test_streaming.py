@@ -5,15 +5,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from ridelake.plans.bronze.tables import BAD_LINES_LAYOUT
 from ridelake.registry import all_jobs
-from ridelake.sources import replay
 from ridelake.sources.day_table import DayTable
 from ridelake.streaming import alerts, landing, live_views, runner, silver
+from tests import awkward_data
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, at, frame, ride, run_sql, snapshot, upload, values
+from tests.support import assert_same_rows, at, frame, ride, run_sql, snapshot, upload, values, write_datasets
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -44,22 +43,27 @@ def run_with_stops(stream, checkpoint, *steps):
 
 
 @pytest.fixture(scope="module")
-def disturbed(request, spark, awkward_dir):
-    """Each selected stream's result when rows, and copies of one row, fall into batches at random."""
+def scattered_dir(tmp_path_factory):
+    """Rows, and copies of one row, lie in the files at random, and each file is a batch."""
+    return write_datasets(tmp_path_factory.mktemp("scattered"), files=3, **awkward_data.datasets(seed=2))
+
+
+@pytest.fixture(scope="module")
+def disturbed(request, spark, scattered_dir):
+    """Each selected stream's result. One small stream cannot keep the cores busy, so several run at once."""
     selected = [item.callspec.params["name"] for item in request.session.items if "disturbed" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
-        patch.setattr(replay, "wave_number", lambda arrival, ends: F.floor(F.rand(1) * len(ends)))
         for module in (alerts, landing, live_views, silver):
             patch.setattr(module, "run_available", run_with_stops)
-        return {name: pool.submit(lambda job: job(spark, awkward_dir).toArrow(), STREAMS[name]) for name in selected}
+        return {name: pool.submit(lambda job: job(spark, scattered_dir).toArrow(), STREAMS[name]) for name in selected}
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_order_and_stops_do_not_change_the_result(disturbed, awkward_dir, name):
-    assert_same_rows(disturbed[name].result(), run_sql(STATEMENTS[name], awkward_dir))
+def test_order_and_stops_do_not_change_the_result(disturbed, scattered_dir, name):
+    assert_same_rows(disturbed[name].result(), run_sql(STATEMENTS[name], scattered_dir))
 
 
-def test_following_the_lake_loads_late_files_once_and_sets_bad_lines_aside(spark, lake, lake_root, queue_table, tmp_path):
+def test_late_files_are_loaded_once_and_bad_lines_set_aside(spark, lake, lake_root, queue_table, tmp_path):
     bad_lines = DayTable(spark, str(tmp_path / "bad_lines"), BAD_LINES_LAYOUT)
     for day in (1, 0):
         # The second line is cut off on purpose, and the second ride's wait is made up not to convert.

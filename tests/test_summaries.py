@@ -5,8 +5,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.functions.duckdb_sql import PARK_WAITS, RIDE_READINGS
 from ridelake.plans.gold import sketches, summaries
+from ridelake.plans.gold.duckdb_sql import DISTINCT_RIDES, LONG_WAITS_PER_PARK, SORTED_WAITS_PER_PARK
 from ridelake.sources.day_table import DayTable
 from tests.support import at, frame, reading, ride, run_sql, snapshot, values
 
@@ -35,11 +35,11 @@ def data_dir(request):
 
 
 def exact(statement, data_dir):
-    return [tuple(row.values()) for row in run_sql(f"{statement} GROUP BY ALL ORDER BY ALL", data_dir).to_pylist()]
+    return [tuple(row.values()) for row in run_sql(f"{statement} ORDER BY ALL", data_dir).to_pylist()]
 
 
 def test_estimated_quantiles_are_waits_of_nearly_the_right_rank(spark, data_dir):
-    parks = exact(f"SELECT park_id, list_sort(list(wait_time)) FROM {PARK_WAITS}", data_dir)
+    parks = exact(SORTED_WAITS_PER_PARK, data_dir)
     for (*counted, p50, p90, p99), (park_id, waits) in zip(
         values(sketches.approx_wait_quantiles(spark, data_dir)), parks, strict=True
     ):
@@ -51,12 +51,7 @@ def test_estimated_quantiles_are_waits_of_nearly_the_right_rank(spark, data_dir)
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    periods = exact(
-        f"""SELECT level, date_trunc(level, timestamp)::DATE, count(*), count(DISTINCT (park_id, ride_id)),
-            count(DISTINCT (park_id, ride_id, last_updated)) FILTER (last_updated IS NOT NULL)
-        FROM (SELECT *, unnest(['day', 'week']) AS level FROM {RIDE_READINGS})""",
-        data_dir,
-    )
+    periods = exact(DISTINCT_RIDES, data_dir)
     for found, expected in zip(values(sketches.approx_distinct_rides(spark, data_dir)), periods, strict=True):
         assert found[:3] == expected[:3]
         assert found[3:] == pytest.approx(expected[3:], rel=0.05, abs=2)
@@ -71,13 +66,14 @@ def assert_leaders(leaders, counts):
 
 
 def test_the_leading_parks_are_all_found(spark, data_dir):
-    counts = exact(f"SELECT park_id, count(*) FROM {PARK_WAITS} WHERE wait_time > 45", data_dir)
+    counts = exact(LONG_WAITS_PER_PARK, data_dir)
     assert_leaders(sketches.approx_long_wait_leaders(spark, data_dir), dict(counts))
 
 
 def test_the_leading_parks_are_found_among_far_more_parks_than_counters(spark):
+    park = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 96 = 1 THEN -2 WHEN id % 210 = 2 THEN -3 ELSE id END"
     readings = spark.range(0, 300_000, numPartitions=8).select(
-        F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 96 = 1 THEN -2 WHEN id % 210 = 2 THEN -3 ELSE id END AS park_id"),
+        F.expr(park).alias("park_id"),
         F.expr("timestamp_seconds(id * 10) AS timestamp"),
         F.lit(True).alias("is_open"),
         F.lit(60).alias("wait_time"),

@@ -40,7 +40,7 @@ def elapsed(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def shifted(time: Column | str, micros: int) -> Column:
+def shifted(time: Column | str, micros: Column | int) -> Column:
     """``time`` moved ``micros`` into the future."""
     return F.timestamp_micros(F.unix_micros(time) + micros)
 
@@ -61,6 +61,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_hour(time: Column | str) -> Column:
+    """The UTC hour of the day of ``time``, from 0 to 23."""
+    return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

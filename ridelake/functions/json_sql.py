@@ -92,16 +92,12 @@ def _marked(text: str) -> str:
     return f"IF({text} RLIKE {_NEEDS_MARKS}, {numbers}, {text})"
 
 
-def parse_object(text: str, names: Iterable[str]) -> str:
-    """A struct of the nodes called ``names``; NULL unless ``text`` is one JSON object."""
-    return exactly(_marked(text), struct_of_strings(names))
+def parse_object(text: str, scalars: Collection[str], arrays: Collection[str]) -> str:
+    """A struct of the nodes called ``scalars`` and ``arrays``; NULL unless ``text`` is one JSON object.
 
-
-def parse_top_level(text: str, scalars: Collection[str], arrays: Collection[str]) -> str:
-    """A faster ``parse_object`` for reading ``scalars`` with ``scalar`` and handing ``arrays`` on whole.
-
-    Looking for values to mark costs more than parsing, so it is left to the objects that give cause for doubt. Numbers
-    inside the arrays keep their value but not always their spelling.
+    Looking for values to mark costs more than parsing, so it is left to the objects that give cause for doubt. Read
+    the scalars with ``scalar`` and hand the arrays on whole. Numbers inside the arrays keep their value but not always
+    their spelling.
     """
     names = [*scalars, *arrays]
 
@@ -112,12 +108,13 @@ def parse_top_level(text: str, scalars: Collection[str], arrays: Collection[str]
         signs += [f"contains({text}, {literal(sign)})" for sign in _ARRAY_LOOKALIKE_SIGNS if arrays]
         return " OR ".join(signs)
 
-    return f"coalesce({exactly(text, struct_of_strings(names), unless=is_doubtful)}, {parse_object(text, names)})"
+    sql_type = struct_of_strings(names)
+    return f"coalesce({exactly(text, sql_type, unless=is_doubtful)}, {exactly(_marked(text), sql_type)})"
 
 
-def parse_entries(text: str) -> str:
-    """The ``(key, value)`` nodes of every field, in order; NULL unless ``text`` is one JSON object."""
-    return f"map_entries({exactly(_marked(text), 'MAP<STRING, STRING>')})"
+def parse_map(text: str) -> str:
+    """A map of all fields as nodes, in order and with repeats; NULL unless ``text`` is one JSON object."""
+    return exactly(_marked(text), "MAP<STRING, STRING>")
 
 
 def parse_array(text: str) -> str:
@@ -130,10 +127,9 @@ def members(node: str, names: Iterable[str]) -> str:
     return f"IF(startswith({node}, '{{'), from_json({node}, {literal(struct_of_strings(names))}), NULL)"
 
 
-def field_names(node: str) -> str:
-    """The distinct field names of an object; NULL for any other node."""
-    names = f"transform(json_object_keys({node}), field -> {scalar('field')})"
-    return f"IF(startswith({node}, '{{'), array_distinct({names}), NULL)"
+def all_members(node: str) -> str:
+    """``parse_map`` for a node."""
+    return f"IF(startswith({node}, '{{'), from_json({node}, 'MAP<STRING, STRING>'), NULL)"
 
 
 def elements(node: str) -> str:

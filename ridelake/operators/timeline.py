@@ -37,7 +37,8 @@ def with_nearby(
     the neighbouring day; rows further away than asked for may or may not be in the window.
     """
     lent_to = F.sequence(period_number(shifted(time, -after), DAY), period_number(shifted(time, before), DAY))
-    window = Window.partitionBy(*keys, _SLICE).orderBy("_micros")
+    # Spark sorts fastest by the first column, so the most specific key leads.
+    window = Window.partitionBy(*reversed(keys), _SLICE).orderBy("_micros")
     return (
         rows.select("*", F.unix_micros(time).alias("_micros"), F.explode(lent_to).alias(_SLICE))
         .withColumns(dict(columns(window)))

@@ -70,7 +70,7 @@ class BronzeTable:
             WHERE IF(problem IS NULL, true, {refusal})"""
 
     def _fields(self, arrays: Collection[str] = ()) -> str:
-        return json_sql.parse_top_level("line", scalars_of(self.shape), arrays)
+        return json_sql.parse_object("line", scalars_of(self.shape), arrays)
 
     def _verdict(self) -> str:
         """Nobody vouches for the id of a record that was landed unstamped, so a bad one there is just null."""

@@ -123,6 +123,11 @@ FROM (
     FROM {PARK_WAITS} LEFT JOIN {latest_of_park("true", "continent", "country")} USING (park_id))
 GROUP BY ROLLUP (continent, country, park_id) HAVING count(*) > 0"""
 
+OWNER_TOTALS = f"""
+SELECT company_id, timestamp::DATE AS day, count(DISTINCT park_id) AS parks, count(*) AS readings,
+    {MEAN_WAIT} AS mean_wait, count(*) FILTER (wait_time > 45) / count(*) AS long_share
+FROM ({READINGS_WITH_PARK}) WHERE park_id IS NOT NULL AND is_open AND wait_time >= 0 GROUP BY 1, 2"""
+
 LONGEST_WAITS_BY_WEEK = f"""
 SELECT park_id, week_start,
     (row_number() OVER (PARTITION BY park_id, week_start ORDER BY mean_wait DESC, ride_id))::INT AS rank,

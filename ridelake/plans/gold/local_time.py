@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import wall_clock
+from ridelake.functions.clock import utc_day, utc_hour, wall_clock
 from ridelake.functions.waits import RIDE_KEY, having, posted_waits
 from ridelake.operators.id_sets import id_masks, set_size
 from ridelake.operators.keyed import join_on
@@ -23,8 +23,9 @@ def with_zone_or_utc(rows: DataFrame, parks: DataFrame) -> DataFrame:
 def weekly_pattern(waits: DataFrame) -> DataFrame:
     """Each ride's mean wait per local ``weekday`` (1 is Monday) and hour, for posted waits that have a ``zone``."""
     return (
-        waits.withColumn("local", wall_clock("timestamp", "zone"))
-        .groupBy(*RIDE_KEY, (F.weekday("local") + 1).alias("weekday"), F.hour("local").alias("local_hour"))
+        waits.withColumn("local", F.from_utc_timestamp("timestamp", F.col("zone")))
+        .withColumns({"weekday": F.weekday(utc_day("local")) + 1, "local_hour": utc_hour("local")})
+        .groupBy(*RIDE_KEY, "weekday", "local_hour")
         .agg(F.count("*").alias("readings"), F.avg("wait_time").alias("mean_wait"))
     )
 

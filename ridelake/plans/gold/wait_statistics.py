@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import utc_day, week_start, whole
 from ridelake.functions.waits import RIDE_KEY, is_long, posted_waits
 from ridelake.operators.keyed import first_per_key
+from ridelake.operators.timeline import join_as_of
 from ridelake.plans.gold.parks import latest_values
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
+from ridelake.sources.workspace import checkpoint
 
 PERCENTILES = (50, 90, 99)
 CROWD_LEVELS = 10
 
 
-def geography_rollup(readings: DataFrame, parks: DataFrame) -> DataFrame:
-    """Waits per park, country, continent and overall; parks without a known place count as ``Unknown``."""
-    per_park = (
+def _park_totals(readings: DataFrame, *finer_keys: str) -> DataFrame:
+    return (
         posted_waits(readings, "park_id")
-        .groupBy("park_id")
+        .groupBy("park_id", *finer_keys)
         .agg(
             F.count("*").alias("count"),
             F.sum(F.col("wait_time").cast("double")).alias("total"),
@@ -28,9 +29,14 @@ def geography_rollup(readings: DataFrame, parks: DataFrame) -> DataFrame:
             F.count_if(is_long()).alias("long_count"),
         )
     )
+
+
+def geography_rollup(readings: DataFrame, parks: DataFrame) -> DataFrame:
+    """Waits per park, country, continent and overall; parks without a known place count as ``Unknown``."""
     level = F.expr("element_at(array('park', 'country', 'continent', 'all'), bit_count(grouping_id()) + 1)")
     totals = (
-        per_park.join(latest_values(parks, "continent", "country"), "park_id", "left")
+        _park_totals(readings)
+        .join(latest_values(parks, "continent", "country"), "park_id", "left")
         .fillna("Unknown", ["continent", "country"])
         .rollup("continent", "country", "park_id")
         .agg(
@@ -45,6 +51,21 @@ def geography_rollup(readings: DataFrame, parks: DataFrame) -> DataFrame:
     return totals.select("level", *totals.columns[:-1])
 
 
+def owner_totals(readings: DataFrame, parks: DataFrame) -> DataFrame:
+    """Waits per UTC day and company, each reading counting for whoever owned its park then; null if nobody did."""
+    owners = parks.select("park_id", "loaded_at", "company_id")
+    return (
+        join_as_of(checkpoint(_park_totals(readings, "timestamp")), owners, ["park_id"], "timestamp", "loaded_at")
+        .groupBy("company_id", utc_day("timestamp").alias("day"))
+        .agg(
+            F.count_distinct("park_id").alias("parks"),
+            F.sum("count").alias("readings"),
+            (F.sum("total") / F.sum("count")).alias("mean_wait"),
+            (F.sum("long_count") / F.sum("count")).alias("long_share"),
+        )
+    )
+
+
 def longest_waits_by_week(readings: DataFrame, rides: int = 5, min_readings: int = 12) -> DataFrame:
     """Per park and UTC week, the ``rides`` with the longest mean wait among those that were seen often enough."""
     weekly = (
@@ -94,6 +115,12 @@ def wait_rollup_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography_rollup(*(read_dataset(spark, data_dir, name) for name in ("ride_history", "park_history")))
 
 
+@job
+def company_daily_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare operators day by day, without crediting a park's past to its later buyer."""
+    return owner_totals(*(read_dataset(spark, data_dir, name) for name in ("ride_history", "park_history")))
+
+
 @job
 def top_rides_per_park(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each park's five most queued-for rides of every week."""

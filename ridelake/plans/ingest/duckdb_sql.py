@@ -71,6 +71,15 @@ LEFT JOIN {latest(_NAMED, "park_name", "fetched_at", "response_id", "group_no",
 
 VALID_SNAPSHOTS = f"(FROM {JUDGED} WHERE source = 'queue_times' AND park_id IS NOT NULL AND outcome = 'landed')"
 
+RUN_TIMES = f"""
+WITH runs AS (
+    SELECT run_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at,
+        count(DISTINCT date_trunc('minute', fetched_at)) AS minute_folders
+    FROM {RESPONSES} GROUP BY 1)
+SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) // 1000000 AS seconds, seconds >= 300 AS overran,
+    EXISTS (FROM runs AS o WHERE o.started_at < r.started_at AND r.started_at < o.ended_at) AS overlaps_earlier
+FROM runs AS r"""
+
 RUN_SUMMARY = f"""
 SELECT run_id, started_at, count(park_id) AS parks_found,
     coalesce(string_agg(park_id, ',' ORDER BY position) FILTER (position <= 5), '') AS sample_ids,

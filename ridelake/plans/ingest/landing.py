@@ -19,7 +19,7 @@ from ridelake.functions.clock import MINUTE, period_start, wall_clock
 from ridelake.functions.records import INTEGER, Shape, arrays_of, scalars_of
 from ridelake.functions.sql_text import literal
 from ridelake.operators.keyed import greatest_per_key, join_on
-from ridelake.plans.ingest.responses import IS_ANSWERED, IS_ARRAY, IS_OBJECT, IS_VALID_SNAPSHOT, IS_WELL_FORMED
+from ridelake.plans.ingest.responses import IS_ANSWERED, IS_ARRAY, IS_OBJECT, IS_WELL_FORMED, OFFERS_SNAPSHOT
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT, SOURCES, UNSTAMPED_FIELD
@@ -43,8 +43,8 @@ def _file_name(park_id: str) -> str:
 
 def latest_per_slot(responses: DataFrame) -> DataFrame:
     """The response that stays in each slot. An empty list takes its slot too; an empty snapshot does not."""
-    is_list = f"source = '{PARKS_SOURCE}' AND {IS_ANSWERED} AND ({IS_OBJECT} OR {IS_ARRAY}) AND {IS_WELL_FORMED}"
-    landing = responses.where(f"({is_list}) OR {IS_VALID_SNAPSHOT}").withColumns(
+    offers_list = f"(source = '{PARKS_SOURCE}' AND {IS_ANSWERED} AND ({IS_OBJECT} OR {IS_ARRAY}))"
+    landing = responses.where(f"({offers_list} OR {OFFERS_SNAPSHOT}) AND {IS_WELL_FORMED}").withColumns(
         {"folder_time": period_start("fetched_at", MINUTE), "file_name": F.expr(_file_name("park_id"))}
     )
     return greatest_per_key(landing, SLOT, ["fetched_at", "response_id", "park_id", "body"])
@@ -61,7 +61,7 @@ def _object_line() -> str:
     """SQL for an object body with its ``stamp``. Only one that may bring a park id of its own is taken apart."""
     key, value = json_sql.json_text("field.key"), json_sql.json_text("field.value")
     other_fields = f"""transform(
-        filter({json_sql.parse_entries("body")}, field -> {json_sql.scalar("field.key")} <> 'park_id'),
+        filter(map_entries({json_sql.parse_map("body")}), field -> {json_sql.scalar("field.key")} <> 'park_id'),
         field -> concat({key}, ':', coalesce({value}, 'null')))"""
     # In well-formed JSON a line break can only stand between tokens.
     on_one_line = rf"replace(replace({_with_first_field('stamp', 'body')}, '\n'), '\r')"
@@ -158,7 +158,7 @@ def _displace_earlier_lines(lake: Lake, change: Change, source: str) -> None:
 def _land_and_read(spark: SparkSession, data_dir: str, source: str, shape: Shape) -> DataFrame:
     lake = Lake(spark, new_workspace(spark, "lake"))
     land(read_dataset(spark, data_dir, "api_responses").where(F.col("source") == source), lake)
-    fields = json_sql.parse_top_level("record", scalars_of(shape), arrays_of(shape))
+    fields = json_sql.parse_object("record", scalars_of(shape), arrays_of(shape))
     return read_landed(lake, source).withColumn("fields", F.expr(fields))
 
 

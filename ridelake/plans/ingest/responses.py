@@ -22,8 +22,8 @@ IS_OBJECT = "body RLIKE " + literal(r"^\s*\{")
 IS_ARRAY = "body RLIKE " + literal(r"^\s*\[")
 HAS_RECORDS = "body RLIKE " + literal(r"^\s*(?:\{|\[\s*+[^\]])")
 IS_WELL_FORMED = json_sql.is_well_formed("body")
-IS_LANDED = f"({IS_ANSWERED} AND {HAS_RECORDS} AND {IS_WELL_FORMED})"
-IS_VALID_SNAPSHOT = f"(source = '{QUEUE_SOURCE}' AND park_id IS NOT NULL AND {IS_LANDED})"
+OFFERS_SNAPSHOT = f"(source = '{QUEUE_SOURCE}' AND park_id IS NOT NULL AND {IS_ANSWERED} AND {HAS_RECORDS})"
+IS_VALID_SNAPSHOT = f"({OFFERS_SNAPSHOT} AND {IS_WELL_FORMED})"
 
 _SAYS_NOTHING = "body RLIKE " + literal(r'^\s*(?:\[\s*\]|null|false|""|-?0(?:\.0+)?(?:[eE][+-]?\d+)?)\s*\z')
 

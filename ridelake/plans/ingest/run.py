@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import distinct_days
+from ridelake.functions.clock import MINUTE, SECOND, distinct_days, elapsed, period_number, whole
 from ridelake.operators.keyed import join_on
+from ridelake.operators.timeline import with_running
 from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.ingest.landing import land
 from ridelake.plans.ingest.park_lists import list_responses, one_row_per_park, run_lists
@@ -18,7 +19,7 @@ from ridelake.plans.silver.refresh import StepReport, refresh_all, refresh_days
 from ridelake.plans.warehouse import Warehouse
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
-from ridelake.sources.feed import QUEUE_SOURCE
+from ridelake.sources.feed import POLL_INTERVAL, QUEUE_SOURCE
 from ridelake.sources.lake import Lake
 from ridelake.sources.replay import wave_ends, wave_number
 from ridelake.sources.workspace import checkpoint, new_workspace
@@ -68,6 +69,22 @@ def _deliveries(lists: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def time_runs(responses: DataFrame) -> DataFrame:
+    """Per run: how long it fetched, how many minute folders that spans, and whether it got in another's way."""
+    runs = responses.groupBy("run_id").agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count_distinct(period_number("fetched_at", MINUTE)).alias("minute_folders"),
+    )
+    duration = elapsed("started_at", "ended_at")
+    return with_running(runs, [], "started_at", {"busy_until": (F.max, F.col("ended_at"))}, exclusive=True).select(
+        *runs.columns,
+        whole(duration, SECOND).alias("seconds"),
+        (duration >= POLL_INTERVAL).alias("overran"),
+        (F.col("busy_until") > F.col("started_at")).eqNullSafe(True).alias("overlaps_earlier"),
+    )
+
+
 def land_runs(responses: DataFrame, lake: Lake) -> IngestReport:
     """Land all park lists, and the snapshots of the parks that their own run has listed."""
     lists = checkpoint(run_lists(responses))
@@ -107,6 +124,12 @@ def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_runs(read_dataset(spark, data_dir, "api_responses"))
 
 
+@job
+def ingest_run_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the collector's runs still fit between two polls."""
+    return time_runs(read_dataset(spark, data_dir, "api_responses"))
+
+
 @job
 def ingest_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all responses through a new lake into both silver tables, and return the queue table."""

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import HOUR, elapsed, in_utc, period_number, period_start, shifted, utc_day
+from ridelake.functions.clock import HOUR, elapsed, in_utc, period_start, shifted, utc_day, utc_hour
 from ridelake.functions.waits import RIDE_KEY, posted_waits
 from ridelake.operators.keyed import join_on
 from ridelake.operators.timeline import with_nearby
@@ -72,7 +72,7 @@ def forecast_waits(readings: DataFrame, split: datetime = DEFAULT_SPLIT) -> Data
         _consecutive_hours(readings).withColumns(
             {
                 "day": utc_day("hour_start"),
-                "hour_of_day": F.pmod(period_number("hour_start", HOUR), F.lit(24)),
+                "hour_of_day": utc_hour("hour_start"),
                 "is_training": shifted("hour_start", HOUR) <= split,
                 "label": _scaled("actual_wait") - _scaled("previous_wait"),
                 "late_trend": _scaled("last_wait") - _scaled("previous_wait"),

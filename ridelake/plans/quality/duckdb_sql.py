@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridelake.functions.duckdb_sql import BRONZE_PARKS, BRONZE_QUEUE, READINGS, field, items
+from ridelake.functions.duckdb_sql import BRONZE_PARKS, BRONZE_QUEUE, PARKS, READINGS, field, items
 from ridelake.plans.bronze.duckdb_sql import GOOD_LINES, LINES, LIVE_FILES
 from ridelake.plans.silver.duckdb_sql import PARKS_TABLE, park_elements, ride_elements
 
@@ -82,6 +82,25 @@ FROM (
     FROM {BRONZE_QUEUE} AS b WHERE folder_time IS NOT NULL)
 GROUP BY ALL"""
 
+LOOKBACK_LOSSES = f"""
+WITH uploads AS MATERIALIZED (SELECT folder_time, uploaded_at FROM {BRONZE_QUEUE} WHERE folder_time IS NOT NULL),
+watermarks AS (SELECT DISTINCT uploaded_at, max(folder_time) OVER (ORDER BY uploaded_at) AS watermark FROM uploads)
+SELECT lookback_minutes, count(*) AS snapshot_rows,
+    count(*) FILTER (folder_time < watermark - to_minutes(lookback_minutes)) AS missed_rows,
+    missed_rows / snapshot_rows AS missed_share
+FROM (
+    SELECT folder_time, watermark, unnest([0, 15, 60, 360, 1440, 10080]) AS lookback_minutes
+    FROM uploads AS u ASOF LEFT JOIN watermarks AS w ON u.uploaded_at - INTERVAL 5 MINUTES >= w.uploaded_at)
+GROUP BY 1"""
+
+UNMATCHED_PARKS = f"""
+WITH polled AS (SELECT timestamp::DATE AS day, park_id, count(*) AS row_count FROM {READINGS} GROUP BY ALL),
+listed AS (SELECT loaded_at::DATE AS day, park_id, count(*) AS row_count FROM {PARKS} GROUP BY ALL)
+FROM (
+    SELECT day, park_id, 'not_listed' AS problem, row_count FROM polled ANTI JOIN listed USING (day, park_id)
+    UNION ALL SELECT day, park_id, 'not_polled', row_count FROM listed ANTI JOIN polled USING (day, park_id))
+WHERE park_id IS NOT NULL AND day IN (SELECT day FROM polled INTERSECT SELECT day FROM listed)"""
+
 POLLING_GAPS = f"""
 SELECT park_id, timestamp AS gap_start, lead(timestamp) OVER (PARTITION BY park_id ORDER BY timestamp) AS gap_end,
     (epoch_us(gap_end) - epoch_us(gap_start)) // 300000000 - 1 AS missed_polls

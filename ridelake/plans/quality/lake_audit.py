@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,24 +48,36 @@ def bad_records(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _unknown_fields(level: str, shape: Shape, names: str, fields: str) -> str:
-    """SQL for the unknown ``(level, field_name)`` of an object and of the objects in its known arrays."""
-    known = ", ".join(map(literal, shape))
-    own = f"transform(array_except({names}, array({known})), name -> struct('{level}' AS level, name AS field_name))"
-    nested = []
+class _Reader(NamedTuple):
+    """SQL that takes a JSON value apart, into a map or into an array; each is NULL for a value of another kind."""
+
+    fields: Callable[[str], str]
+    elements: Callable[[str], str]
+    field_name: Callable[[str], str]
+
+
+_VARIANTS = _Reader("try_cast({} AS MAP<STRING, VARIANT>)".format, "try_cast({} AS ARRAY<VARIANT>)".format, str)
+_NODES = _Reader(json_sql.all_members, json_sql.elements, json_sql.scalar)
+
+
+def _unknown_fields(level: str, shape: Shape, fields: str, reader: _Reader) -> str:
+    """SQL for the unknown ``(level, field_name)`` in a map of ``fields`` and in the objects of its known arrays."""
+    own = f"{level}_fields"
+    names = f"array_except(map_keys({own}), array({', '.join(map(literal, shape))}))"
+    parts = [f"transform({names}, name -> struct('{level}' AS level, {reader.field_name('name')} AS field_name))"]
     for name, inner in arrays_of(shape).items():
-        item = f"{_LEVELS[name]}_node"
-        inner_arrays = json_sql.members(item, arrays_of(inner))
-        each = _unknown_fields(_LEVELS[name], inner, json_sql.field_names(item), inner_arrays)
-        items = json_sql.elements(f"{level}_fields.{name}")
-        nested.append(f"coalesce(flatten(array_compact(transform({items}, {item} -> {each}))), array())")
-    return bind(f"{level}_fields", fields, f"concat({own}, {', '.join(nested)})") if nested else own
+        each = _unknown_fields(_LEVELS[name], inner, reader.fields("item"), reader)
+        items = reader.elements(f"{own}[{literal(name)}]")
+        parts.append(f"coalesce(flatten(array_compact(transform({items}, item -> {each}))), array())")
+    return bind(own, fields, f"concat({', '.join(parts)})")
 
 
 def _unknown_fields_of_line(table: BronzeTable) -> str:
-    arrays = json_sql.parse_object("line", arrays_of(table.shape))
-    unknown = _unknown_fields(_LEVELS[table.source], table.shape, "json_object_keys(line)", arrays)
-    return f"IF({table.problem()} IS NULL, {unknown}, NULL)"
+    """Variants are several times faster to walk than nodes, but cannot hold an object that repeats a field."""
+    level = _LEVELS[table.source]
+    from_variant = _unknown_fields(level, table.shape, _VARIANTS.fields("try_parse_json(line)"), _VARIANTS)
+    from_nodes = _unknown_fields(level, table.shape, json_sql.parse_map("line"), _NODES)
+    return f"IF({table.problem()} IS NULL, coalesce({from_variant}, {from_nodes}), NULL)"
 
 
 def unknown_fields(uploads: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import utc_day
 from ridelake.functions.geo import is_on_globe
 from ridelake.functions.records import INTEGER, parse_records
+from ridelake.operators.keyed import join_on
 from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, with_real_folder_time
 from ridelake.plans.silver.merge import ROW_KEY
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM, Transform
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset, read_documents
 from ridelake.sources.feed import PARKS_SOURCE, QUEUE_SOURCE
+from ridelake.sources.workspace import checkpoint
 
 
 def bad_values(bronze: DataFrame, transform: Transform) -> DataFrame:
@@ -86,6 +88,22 @@ def repeated_keys(readings: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_parks(readings: DataFrame, parks: DataFrame) -> DataFrame:
+    """Per UTC day that both tables cover, the parks that only one of them has, with their rows in that one."""
+    sightings = readings.select(utc_day("timestamp").alias("day"), "park_id", F.lit(True).alias("polled")).union(
+        parks.select(utc_day("loaded_at"), "park_id", F.lit(False))
+    )
+    park_days = checkpoint(
+        sightings.groupBy("day", "park_id").agg(
+            F.count("*").alias("row_count"), F.expr("any(polled) AS is_polled"), F.expr("any(NOT polled) AS is_listed")
+        )
+    )
+    days = park_days.groupBy("day").agg(F.expr("any(is_polled) AND any(is_listed) AS is_shared")).where("is_shared")
+    return join_on(park_days.where("park_id IS NOT NULL AND is_polled <> is_listed"), days, ["day"]).selectExpr(
+        "day", "park_id", "IF(is_polled, 'not_listed', 'not_polled') AS problem", "row_count"
+    )
+
+
 @job
 def silver_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that would fail a strict load of either silver table."""
@@ -115,3 +133,9 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the row key is not unique in the ride history, which an upsert needs to know."""
     return repeated_keys(read_dataset(spark, data_dir, "ride_history"))
+
+
+@job
+def park_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the parks that a join of the two silver tables would drop: polled but not listed, or the reverse."""
+    return unmatched_parks(*(read_dataset(spark, data_dir, name) for name in ("ride_history", "park_history")))

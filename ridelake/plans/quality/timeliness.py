@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import SECOND, elapsed, utc_day, whole
+from ridelake.functions.clock import MINUTE, SECOND, elapsed, shifted, utc_day, whole
 from ridelake.functions.waits import having
 from ridelake.operators.keyed import join_on
 from ridelake.operators.timeline import with_previous_time, with_running
@@ -14,11 +16,22 @@ from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import POLL_INTERVAL
 
+LOOKBACK_MINUTES = (0, 15, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
 STALE_AFTER_SECONDS = 1800
 # A snapshot's time is cut to the minute, so an update may seem to lie less than this in its future.
 _CLOCK_SLACK_SECONDS = 60
 
 
+def _first_uploads(uploads: DataFrame) -> DataFrame:
+    return uploads.groupBy("timestamp").agg(F.min("uploaded_at").alias("first_upload"))
+
+
+def _with_passed_at(minutes: DataFrame, exclusive: bool) -> DataFrame:
+    """Add when the first row of each minute or of a later one was uploaded; ``exclusive`` takes later ones only."""
+    folds = {"passed_at": (F.min, F.col("first_upload"))}
+    return with_running(minutes, [], "timestamp", folds, exclusive=exclusive, backwards=True)
+
+
 def upload_delays(bronze: DataFrame) -> DataFrame:
     """Per UTC day of folder time, how late the rows were uploaded.
 
@@ -27,8 +40,7 @@ def upload_delays(bronze: DataFrame) -> DataFrame:
     one row per minute, so the rows themselves are never sorted by time.
     """
     uploads = with_real_folder_time(bronze)
-    minutes = uploads.groupBy("timestamp").agg(F.min("uploaded_at").alias("first_upload"))
-    passed = with_running(minutes, [], "timestamp", {"passed_at": (F.min, F.col("first_upload"))}, backwards=True)
+    passed = _with_passed_at(_first_uploads(uploads), exclusive=False)
     delay = elapsed("timestamp", "uploaded_at")
     return (
         join_on(uploads, passed, ["timestamp"])
@@ -42,6 +54,32 @@ def upload_delays(bronze: DataFrame) -> DataFrame:
     )
 
 
+def lookback_losses(bronze: DataFrame, lookback_minutes: Sequence[int] = LOOKBACK_MINUTES) -> DataFrame:
+    """For each lookback, the rows that merging after every poll would never have loaded.
+
+    A row is missed if, one poll before its upload, the watermark was already more than the lookback past its minute.
+    """
+    uploads = with_real_folder_time(bronze)
+    minutes = _first_uploads(uploads)
+    limits = minutes.select(
+        F.col("timestamp").alias("own_minute"), F.explode(F.lit(list(lookback_minutes))).alias("lookback_minutes")
+    ).withColumn("timestamp", shifted("own_minute", F.col("lookback_minutes").cast("bigint") * MINUTE))
+    deadlines = (
+        _with_passed_at(minutes.unionByName(limits, allowMissingColumns=True), exclusive=True)
+        .where("own_minute IS NOT NULL")
+        .selectExpr("own_minute AS timestamp", "lookback_minutes", "passed_at")
+    )
+    return (
+        join_on(uploads, deadlines, ["timestamp"])
+        .groupBy("lookback_minutes")
+        .agg(
+            F.count("*").alias("snapshot_rows"),
+            F.count_if(elapsed("passed_at", "uploaded_at") >= POLL_INTERVAL).alias("missed_rows"),
+        )
+        .withColumn("missed_share", F.col("missed_rows") / F.col("snapshot_rows"))
+    )
+
+
 def polling_gaps(readings: DataFrame) -> DataFrame:
     """The pairs of consecutive polls of a park between which at least one is missing."""
     polls = having(readings, "park_id").select("park_id", F.col("timestamp").alias("gap_end")).distinct()
@@ -77,6 +115,12 @@ def late_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_delays(read_dataset(spark, data_dir, "bronze_queue"))
 
 
+@job
+def lookback_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare lookbacks from none to a week by the late snapshots that a merge would still lose."""
+    return lookback_losses(read_dataset(spark, data_dir, "bronze_queue"))
+
+
 @job
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each park's polling."""

@@ -27,7 +27,7 @@ SCHEMAS = {
     ),
     "park_requests": "request_id BIGINT, park_name STRING, requested_at TIMESTAMP",
 }
-
+JSON_DATASETS = ("api_responses", "lake_files", "bronze_queue", "bronze_parks")
 # The column that tells in which order a dataset's rows came in.
 ARRIVAL_COLUMNS = {
     "api_responses": "fetched_at",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clock import from_micros
 from ridelake.session import timestamps_with_statistics
-from ridelake.sources.datasets import ARRIVAL_COLUMNS, dataset_path, read_dataset
+from ridelake.sources.datasets import ARRIVAL_COLUMNS, JSON_DATASETS, dataset_path, read_dataset, read_documents
 from ridelake.sources.storage import Folder
 from ridelake.sources.workspace import new_workspace
 
@@ -47,7 +47,8 @@ def replay(
         return
 
     home, arrival = Folder(spark, new_workspace(spark, "replay")), ARRIVAL_COLUMNS[dataset]
-    numbered = rows.select(*columns, wave_number(arrival, wave_ends(rows, arrival, waves)).alias("wave"))
+    spread = read_documents(spark, data_dir, dataset) if dataset in JSON_DATASETS else rows
+    numbered = spread.select(*columns, wave_number(arrival, wave_ends(rows, arrival, waves)).alias("wave"))
     with timestamps_with_statistics(spark):
         numbered.write.partitionBy("wave").parquet(home.path("pending"))
     reader = spark.readStream.schema(numbered.drop("wave").schema).option("recursiveFileLookup", True)

@@ -25,6 +25,7 @@ TIMES = [
 ]
 ODD_BODIES = [None, "", "<html>", "{}", "[]", " [ ]\n", "null", "false", "0", "-0.0", '""', '"0"', "true", "7"]
 ODD_BODIES += ['{"rides": []} x', '{"rides": []}{}', "{'rides': []}", '{"rides": [', "[1], [2]", "[null]"]
+ODD_BODIES += ['{"x": 1, "x": 2, "rides": [{"~": 1}, "{}"], "parks": [{"7": 1}]}']
 ZONES = ["Europe/Paris", "America/New_York", "Asia/Kathmandu", "UTC", "europe/paris", "+02:00", "PST", "", None]
 PLACES = [(10.0, 179.99), (10.0, -179.98), (10.03, 179.97), (90.0, 0.0), (89.99, 120.0), (48.0, 2.0), (48.0, 2.0)]
 PLACES += [(48.04, 2.0), (48.07, 2.01), (48.3, 2.1), (0.0, 0.0), (0.0, 0.02), (91.0, 5.0), (None, 5.0)]

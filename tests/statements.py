@@ -17,6 +17,7 @@ STATEMENTS = {
     "park_ids_to_fetch": ingest_sql.PARK_IDS,
     "park_name_lookup": ingest_sql.RESOLVED_NAMES,
     "ingest_run_summary": ingest_sql.RUN_SUMMARY,
+    "ingest_run_timing": ingest_sql.RUN_TIMES,
     "ingest_run_end_to_end": ingest_sql.QUEUE_FROM_RESPONSES,
     "ingest_run_incremental": ingest_sql.QUEUE_FROM_RESPONSES,
     "bronze_queue_table": bronze_sql.SNAPSHOT_LINES,
@@ -43,7 +44,9 @@ STATEMENTS = {
     "parks_quality_summary": quality_sql.PARKS_COMPLETENESS,
     "bronze_silver_reconciliation": quality_sql.RECONCILIATION,
     "merge_key_conflicts": quality_sql.REPEATED_KEYS,
+    "park_coverage_gaps": quality_sql.UNMATCHED_PARKS,
     "late_upload_report": quality_sql.UPLOAD_DELAYS,
+    "lookback_loss_report": quality_sql.LOOKBACK_LOSSES,
     "snapshot_gaps": quality_sql.POLLING_GAPS,
     "stale_feed_report": quality_sql.FEED_AGES,
     "current_park_directory": gold_sql.CURRENT_PARKS,
@@ -56,6 +59,7 @@ STATEMENTS = {
     "park_daily_summary": gold_sql.DAILY_PARK_TOTALS,
     "ride_hourly_waits_upkeep": gold_sql.HOURLY_RIDE_WAITS,
     "wait_rollup_by_geography": gold_sql.GEOGRAPHY_ROLLUP,
+    "company_daily_waits": gold_sql.OWNER_TOTALS,
     "top_rides_per_park": gold_sql.LONGEST_WAITS_BY_WEEK,
     "ride_wait_percentiles": gold_sql.EXACT_PERCENTILES,
     "park_crowd_calendar": gold_sql.CROWD_LEVELS,

@@ -95,7 +95,7 @@ def test_elements_come_back_as_the_json_they_were(spark):
 
 def test_the_top_level_of_an_object_keeps_its_values(spark):
     texts = objects(Random(3), 2000)
-    fields = json_sql.parse_top_level("text", ["name"], ["rides"])
+    fields = json_sql.parse_object("text", ["name"], ["rides"])
     expression = bind("it", fields, f"array({json_sql.scalar('it.name')}, {json_sql.json_text('it.rides')})")
     for text, (name, rides) in zip(texts, evaluate(spark, expression, texts), strict=True):
         assert name == scalar(load(text).get("name")), text

@@ -10,19 +10,20 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from ridelake.functions.clock import Period
 from ridelake.plans.bronze.compaction import compact_lake, open_day
 from ridelake.plans.bronze.tables import BAD_LINES_LAYOUT, set_up_bronze
 from ridelake.plans.ingest.collector import poll
 from ridelake.plans.ingest.run import ingest
 from ridelake.plans.silver.merge import DEFAULT_LOOKBACK
-from ridelake.plans.silver.refresh import refresh_all, refresh_days
+from ridelake.plans.silver.refresh import refresh_all, refresh_period
 from ridelake.plans.silver.upkeep import catch_up, compact_table
 from ridelake.plans.warehouse import Warehouse
 from ridelake.registry import all_jobs
 from ridelake.session import build_session
 from ridelake.sources.client import FeedClient
 from ridelake.sources.datasets import SCHEMAS
-from ridelake.sources.day_table import DayRange, DayTable
+from ridelake.sources.day_table import DayTable
 from ridelake.sources.lake import Lake
 from ridelake.streaming.silver import follow_lake
 
@@ -67,7 +68,8 @@ def _refresh(options: Namespace) -> None:
 
 def _backfill(options: Namespace) -> None:
     """Rebuild some UTC days of both silver tables."""
-    refresh_days(_lake(options), _warehouse(options), DayRange(options.first_day, options.last_day), options.strict)
+    period = Period.of_days(options.first_day, options.last_day)
+    refresh_period(_lake(options), _warehouse(options), period, options.strict)
 
 
 def _update(options: Namespace) -> None:
@@ -120,7 +122,7 @@ def _parser() -> ArgumentParser:
         lake.add_argument(f"--{name.replace('_', '-')}", default=default, metavar="NAME", help=f"default: {default}")
     warehouse.add_argument("--warehouse", required=True, help="the folder that holds the silver tables")
     strict.add_argument("--strict", action="store_true", help="fail on bad data instead of setting it aside")
-    incremental.add_argument("--incremental", action="store_true", help="rebuild only the days of the responses")
+    incremental.add_argument("--incremental", action="store_true", help="rebuild only the minutes of the responses")
 
     parser = ArgumentParser(prog="ridelake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,30 @@ DAY = 24 * HOUR
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+@dataclass(frozen=True)
+class Period:
+    """The instants from ``start``, included, to ``end``, excluded. Both are in UTC."""
+
+    start: datetime
+    end: datetime = datetime.max.replace(tzinfo=UTC)
+
+    @classmethod
+    def of_days(cls, first: date, last: date) -> Period:
+        """The UTC days from ``first`` to ``last``, both included."""
+        start, last_start = (datetime(day.year, day.month, day.day, tzinfo=UTC) for day in (first, last))
+        return cls(start) if last == date.max else cls(start, last_start + timedelta(days=1))
+
+    def overlaps(self, other: Period) -> bool:
+        return self.start < other.end and other.start < self.end
+
+    def covers(self, other: Period) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
+    def holds(self, time: Column | str) -> Column:
+        """Whether ``time`` lies in the period."""
+        return (_column(time) >= self.start) & (_column(time) < self.end)
+
+
 def from_micros(micros: int | None) -> datetime | None:
     """The instant that lies ``micros`` after the epoch."""
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
@@ -82,6 +107,12 @@ def latest_time(rows: DataFrame, time: str) -> datetime | None:
     return from_micros(rows.agg(F.unix_micros(F.max(time))).first()[0])
 
 
+def time_span(rows: DataFrame, time: Column | str) -> Period | None:
+    """The shortest period that holds every value of a time column, or None without rows."""
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return None if first is None else Period(from_micros(first), from_micros(last + 1))
+
+
 def distinct_days(rows: DataFrame, time: Column | str) -> set[date | None]:
     """The UTC dates that occur in a time column; there are few however many the rows are."""
     return {row[0] for row in rows.select(utc_day(time)).distinct().collect()}

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Container, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import json_sql
+from ridelake.functions.clock import Period
 from ridelake.functions.records import INTEGER, Shape, arrays_of, scalars_of
 from ridelake.functions.sql_text import bind, identifier, query_over
 from ridelake.plans.bronze.uploads import live_files, live_files_of, store_files
@@ -42,9 +42,9 @@ class BronzeTable:
         """One row per good line. With ``strict``, a query fails when it meets a bad one."""
         return query_over(lines, lambda name: self.rows_query(name, strict))
 
-    def read(self, lake: Lake, days: Container[date | None] | None = None, strict: bool = False) -> DataFrame:
-        """The table over all of ``lake``, or over some of its days."""
-        return self.rows(lake.lines(self.source, days), strict)
+    def read(self, lake: Lake, period: Period | None = None, strict: bool = False) -> DataFrame:
+        """The table over all of ``lake``, or over one period."""
+        return self.rows(lake.lines(self.source, period), strict)
 
     def bad_lines(self, lines: DataFrame) -> DataFrame:
         """The lines that give no row, with where they lie and why."""

@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import MINUTE, SECOND, distinct_days, elapsed, period_number, whole
+from ridelake.functions.clock import MINUTE, SECOND, elapsed, period_number, period_start, time_span, whole
 from ridelake.operators.keyed import join_on
 from ridelake.operators.timeline import with_running
 from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.ingest.landing import land
 from ridelake.plans.ingest.park_lists import list_responses, one_row_per_park, run_lists
 from ridelake.plans.ingest.responses import IS_VALID_SNAPSHOT
-from ridelake.plans.silver.refresh import StepReport, refresh_all, refresh_days
+from ridelake.plans.silver.refresh import StepReport, refresh_all, refresh_period
 from ridelake.plans.warehouse import Warehouse
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
@@ -104,7 +104,7 @@ def ingest(
 ) -> IngestReport:
     """Land whole runs' ``responses`` and rebuild both silver tables from the lake.
 
-    With ``incremental``, only the days of these responses are rebuilt, so the cost does not grow with history.
+    With ``incremental``, only the minutes that these responses span are rebuilt, whatever the size of the history.
     Without a single valid snapshot the tables are left as they are. A failing rebuild fails the run.
     """
     report = land_runs(responses, lake)
@@ -112,8 +112,8 @@ def ingest(
         log.warning("nothing new to publish; the silver tables stay as they are")
         return report
     if incremental:
-        days = distinct_days(responses, "fetched_at")
-        return report._replace(steps=refresh_days(lake, warehouse, days, strict))
+        period = time_span(responses, period_start("fetched_at", MINUTE))
+        return report._replace(steps=refresh_period(lake, warehouse, period, strict))
     set_up_bronze(lake, warehouse.raw_namespace, warehouse.raw_queue, warehouse.raw_parks, strict)
     return report._replace(steps=refresh_all(lake.spark, warehouse, strict))
 
@@ -140,7 +140,7 @@ def ingest_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def ingest_run_incremental(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Ingest the runs batch by batch, rebuilding only each batch's days, and return the queue table."""
+    """Ingest the runs batch by batch, rebuilding only each batch's minutes, and return the queue table."""
     responses = read_dataset(spark, data_dir, "api_responses")
     lake, warehouse = Lake(spark, new_workspace(spark, "lake")), Warehouse.for_one_run(spark)
     runs = checkpoint(_run_starts(responses))

@@ -1,4 +1,4 @@
-"""Merges into the queue table, by whole snapshot or by row. They rewrite only the days that they change."""
+"""Merges into the queue table, by whole snapshot or by row. Days that they do not change are left alone."""
 
 from __future__ import annotations
 
@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
-from ridelake.functions.clock import distinct_days, from_micros, to_micros
+from ridelake.functions.clock import from_micros, time_span, to_micros
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, folder_time, folders_after
 from ridelake.plans.silver.tables import queue_table_from_history
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
 from ridelake.registry import job
 from ridelake.sources.datasets import read_documents
-from ridelake.sources.day_table import QUARANTINE_FIELDS, ROWS, DayTable, Progress, Written
+from ridelake.sources.day_table import ROWS, DayTable, Progress, Removal, Written
+from ridelake.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +38,20 @@ class UpsertReport(NamedTuple):
     rows: DataFrame
 
 
+def exchange_snapshots(outdated: DataFrame, bronze: DataFrame, table: DayTable, progress: Progress | None) -> Written:
+    """Drop the stored snapshots whose keys are in ``outdated`` and add the rides of ``bronze``, in one commit."""
+    period = time_span(outdated, "timestamp")
+    removal = table.prepare_removal(period, outdated) if period else Removal([], [])
+    written = table.write(QUEUE_TRANSFORM.apply(bronze))
+    table.commit(written.folders + removal.remainder, removal.replaced, progress)
+    return written
+
+
 def replace_snapshots(bronze: DataFrame, table: DayTable, progress: Progress | None = None) -> Written:
     """Let every snapshot that ``bronze`` names consist of just these bronze rows, even if they have no rides."""
     bronze = bronze.where(folder_time().isNotNull())
-    named = bronze.select(folder_time().alias("timestamp"), "park_id")
-    days = distinct_days(named, "timestamp")
-    stored = table.scan(table.folders(days), QUARANTINE_FIELDS)
-    others = join_on(stored, named.distinct(), SNAPSHOT_KEY, "left_anti")
-    return table.replace(others.unionByName(QUEUE_TRANSFORM.apply(bronze)), days, progress)
+    with cached(bronze.select(folder_time().alias("timestamp"), "park_id").distinct()) as named:
+        return exchange_snapshots(named, bronze, table, progress)
 
 
 def merge_with_lookback(bronze: DataFrame, table: DayTable, lookback: timedelta = DEFAULT_LOOKBACK) -> Written:

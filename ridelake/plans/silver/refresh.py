@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Container
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
+from ridelake.functions.clock import Period
 from ridelake.functions.sql_functions import register_sql_functions
-from ridelake.plans.bronze.snapshots import folder_time
 from ridelake.plans.silver.tables import new_parks_table, new_queue_table
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM
 from ridelake.plans.warehouse import Step, Warehouse
 from ridelake.registry import job
 from ridelake.sources.catalog import define_view, ensure_namespace
 from ridelake.sources.datasets import documents_query, read_documents
-from ridelake.sources.day_table import QUARANTINE, QUARANTINE_FIELDS, DayTable, Written
+from ridelake.sources.day_table import QUARANTINE, QUARANTINE_FIELDS, DayTable, Removal, Written
 from ridelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -35,19 +33,19 @@ class StepReport(NamedTuple):
     day_count: int
 
 
-def publish(rows: DataFrame, table: DayTable, strict: bool = False, days: Container[date] | None = None) -> Written:
-    """Make a transform's ``rows`` the whole of ``table``, or of some of its ``days``, at once.
+def publish(rows: DataFrame, table: DayTable, strict: bool = False, period: Period | None = None) -> Written:
+    """Make a transform's ``rows`` the whole of ``table``, or of one ``period`` of it, at once.
 
     With ``strict``, a single bad row is an error and the table stays as it was.
     """
-    earlier = table.folders(days)
+    earlier = table.prepare_removal(period) if period else Removal(table.folders(), [])
     written = table.write(rows)
     if strict and written.quarantined:
         held_back = [folder for folder in written.folders if folder.part == QUARANTINE]
         example = table.scan(held_back, QUARANTINE_FIELDS).first()
         values = {column: value for column, value in example.raw_values.items() if value is not None}
         raise DataQualityError(f"{written.quarantined} rows do not convert, such as {values}")
-    table.commit(written.folders, earlier)
+    table.commit(written.folders + earlier.remainder, earlier.replaced)
     log.info("%s: loaded %d rows, quarantined %d", table.path, written.rows, written.quarantined)
     return written
 
@@ -64,22 +62,21 @@ def refresh_all(spark: SparkSession, warehouse: Warehouse, strict: bool = False)
     ]
 
 
-def refresh_days(lake: Lake, warehouse: Warehouse, days: Container[date], strict: bool = False) -> list[StepReport]:
-    """Like ``refresh_all``, but for some UTC days only. Other days are neither listed nor read nor written.
+def refresh_period(lake: Lake, warehouse: Warehouse, period: Period, strict: bool = False) -> list[StepReport]:
+    """Like ``refresh_all``, but for one period only. The rest of the lake is not read, nor of the tables rewritten.
 
-    A folder that names no real minute lies on no day, so only a full refresh quarantines its rows.
+    A folder that names no real minute lies in no period, so only a full refresh quarantines its rows.
     """
-
-    def rows(step: Step) -> DataFrame:
-        return step.transform.apply(step.bronze.read(lake, days, strict).where(folder_time().isNotNull()))
-
-    return [_publish_step(rows(step), warehouse, step, strict, days) for step in warehouse.steps(lake.spark)]
+    return [
+        _publish_step(step.transform.apply(step.bronze.read(lake, period, strict)), warehouse, step, strict, period)
+        for step in warehouse.steps(lake.spark)
+    ]
 
 
 def _publish_step(
-    rows: DataFrame, warehouse: Warehouse, step: Step, strict: bool, days: Container[date] | None = None
+    rows: DataFrame, warehouse: Warehouse, step: Step, strict: bool, period: Period | None = None
 ) -> StepReport:
-    written = publish(rows, step.table, strict, days)
+    written = publish(rows, step.table, strict, period)
     warehouse.expose(step)
     return StepReport(step.source, step.name, written.rows, written.quarantined, len(written.days))
 

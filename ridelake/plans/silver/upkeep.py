@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.functions.clock import Period
 from ridelake.plans.silver.incremental import load_after_watermark, load_new_uploads
 from ridelake.plans.silver.merge import DEFAULT_LOOKBACK, merge_with_lookback
 from ridelake.plans.silver.tables import new_queue_table
@@ -15,7 +16,7 @@ from ridelake.plans.silver.transform import QUEUE_TRANSFORM
 from ridelake.plans.warehouse import Step, Warehouse
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset, read_documents
-from ridelake.sources.day_table import QUARANTINE_FIELDS, DayRange, DayTable
+from ridelake.sources.day_table import QUARANTINE_FIELDS, DayTable
 from ridelake.sources.lake import Lake
 from ridelake.sources.replay import wave_ends
 
@@ -23,11 +24,11 @@ log = logging.getLogger(__name__)
 
 
 def catch_up(lake: Lake, warehouse: Warehouse, lookback: timedelta = DEFAULT_LOOKBACK) -> None:
-    """Bring both silver tables up to date from their watermarks. Older days of the lake are not even listed."""
+    """Bring both silver tables up to date from their watermarks. Older folders of the lake are not even listed."""
 
     def recent(step: Step) -> DataFrame:
         watermark = step.table.watermark()
-        return step.bronze.read(lake, DayRange((watermark - lookback).date()) if watermark else None)
+        return step.bronze.read(lake, Period(watermark - lookback) if watermark else None)
 
     queue, parks = warehouse.steps(lake.spark)
     merge_with_lookback(recent(queue), queue.table, lookback)

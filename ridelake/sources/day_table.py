@@ -4,8 +4,8 @@ Overwriting Parquet folders in place shows readers a half-written table, and los
 So Spark writes each change to a new folder, and a small commit file then says which day folders make up
 the table::
 
-    <table>/write=<id>/part=rows/dt=2025-03-30/*.parquet
-    <table>/write=<id>/part=quarantine/dt=2025-03-30/*.parquet
+    <table>/write=<id>/dt=2025-03-30/part=rows/*.parquet
+    <table>/write=<id>/dt=2025-03-30/part=quarantine/*.parquet
     <table>/_commits/7.json
 
 The commit also holds the loading job's progress, so rows, quarantine and progress never disagree. Nothing
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from ridelake.errors import CommitConflict
-from ridelake.functions.clock import in_utc, latest_time, utc_day
+from ridelake.functions.clock import Period, in_utc, latest_time, utc_day
 from ridelake.functions.sql_text import identifier, literal
+from ridelake.operators.keyed import join_on
 from ridelake.session import timestamps_with_statistics
 from ridelake.sources.storage import Folder
 
@@ -41,6 +42,7 @@ RAW_VALUES = "raw_values"
 QUARANTINE_FIELDS = f"{RAW_VALUES} MAP<STRING, STRING>"
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_OF_FILE = r"(write=[^/]+/dt=[^/]+/part=[^/]+)/[^/]+$"
 # Enough that the days of one write rarely share a bucket. Spark then joins small buckets and splits large ones.
 _DAY_BUCKETS = 200
 
@@ -69,6 +71,10 @@ class DayRange:
     first: date = date.min
     last: date = date.max
 
+    @classmethod
+    def touched_by(cls, period: Period) -> DayRange:
+        return cls(period.start.date(), (period.end - timedelta.resolution).date())
+
     def __contains__(self, day: date | None) -> bool:
         return day is not None and self.first <= day <= self.last
 
@@ -82,7 +88,7 @@ class DayFolder(NamedTuple):
 
     @classmethod
     def called(cls, name: str) -> DayFolder:
-        _, part, day = (level.partition("=")[2] for level in name.split("/"))
+        _, day, part = (level.partition("=")[2] for level in name.split("/"))
         return cls(name, part, None if day == _NO_DAY else date.fromisoformat(day))
 
 
@@ -106,6 +112,13 @@ class Written(NamedTuple):
         return {folder.day for folder in self.folders if folder.part == ROWS}
 
 
+class Removal(NamedTuple):
+    """The folders that hold unwanted rows, and new ones with the rest of their rows. A commit exchanges them."""
+
+    replaced: list[DayFolder]
+    remainder: list[DayFolder]
+
+
 class _Commit(NamedTuple):
     number: int
     folders: list[DayFolder]
@@ -141,10 +154,8 @@ class DayTable:
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start``, included, to ``end``, excluded."""
-        start, end = in_utc(start), in_utc(end)
-        time = F.col(self.layout.partition_by)
-        days = DayRange(start.date(), (end - timedelta.resolution).date())
-        return self.read(days).where((time >= start) & (time < end))
+        period = Period(in_utc(start), in_utc(end))
+        return self.read(DayRange.touched_by(period)).where(period.holds(self.layout.partition_by))
 
     def quarantine(self) -> DataFrame:
         """The rows that were held back, with the raw values that are to blame."""
@@ -174,7 +185,7 @@ class DayTable:
     def unused_folders(self) -> list[str]:
         """The paths that were replaced or never committed, those of a write under way included."""
         used = {folder.name for folder in self.folders()}
-        return [self._home.path(name) for name in self._home.glob("write=*/part=*/dt=*") if name not in used]
+        return [self._home.path(name) for name in self._home.glob("write=*/dt=*/part=*") if name not in used]
 
     def write(self, rows: DataFrame, extra_columns: Sequence[str] = ()) -> Written:
         """Write the table's columns of ``rows`` beside it; readers do not see them before ``commit``.
@@ -193,12 +204,31 @@ class DayTable:
             .withColumn("part", F.when(is_bad, QUARANTINE).otherwise(ROWS))
         )
         if self.layout.cluster_by:
-            placed = placed.sortWithinPartitions("part", "dt", *self.layout.cluster_by)
+            placed = placed.sortWithinPartitions("dt", "part", *self.layout.cluster_by)
         with timestamps_with_statistics(placed.sparkSession):
-            placed.write.partitionBy("part", "dt").parquet(self._home.path(name))
-        folders = [DayFolder.called(found) for found in self._home.glob(f"{name}/part=*/dt=*")]
+            placed.write.partitionBy("dt", "part").parquet(self._home.path(name))
+        folders = [DayFolder.called(found) for found in self._home.glob(f"{name}/dt=*/part=*")]
         return Written(folders, **counts.get) if folders else Written([])
 
+    def prepare_removal(self, period: Period, keys: DataFrame | None = None) -> Removal:
+        """Prepare to drop the rows and the quarantine of ``period``, or only those that equal one of ``keys``.
+
+        Only folders with such rows are copied. Every load has folders of its own, so correcting the last few loads
+        costs as much as those did and not as much as their whole day. The ``keys`` must all lie in the period.
+        """
+        during = period.holds(self.layout.partition_by)
+        replaced = self.folders(DayRange.touched_by(period))
+        if replaced:
+            name = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
+            found = self.scan(replaced).withColumn("folder", name).where(during)
+            found = found if keys is None else join_on(found, keys, keys.columns, "left_semi")
+            replaced = [DayFolder.called(row.folder) for row in found.select("folder").distinct().collect()]
+        if not replaced:
+            return Removal([], [])
+        stored = self.scan(replaced, QUARANTINE_FIELDS)
+        rest = stored.where(~during) if keys is None else join_on(stored, keys, keys.columns, "left_anti")
+        return Removal(replaced, self.write(rest).folders)
+
     def commit(
         self, added: Sequence[DayFolder], replaced: Sequence[DayFolder] = (), progress: Progress | None = None
     ) -> None:

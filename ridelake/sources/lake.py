@@ -17,13 +17,16 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridelake.functions.clock import Period
+from ridelake.functions.convert import folder_time
 from ridelake.functions.sql_text import identifier, literal, query_over
 from ridelake.sources.storage import Folder
 
@@ -53,13 +56,27 @@ class Lake:
         """The source's day folders, each with the date that it names, if that is a real one."""
         return {name: _named_day(name) for name in self.home.glob(f"{_folder_of(source)}/year=*/month=*/day=*")}
 
-    def lines(self, source: str, days: Container[date | None] | None = None) -> DataFrame:
-        """The non-blank lines of the source's data files; folders outside ``days`` are not even listed.
+    def lines(self, source: str, period: Period | None = None) -> DataFrame:
+        """The non-blank lines of the source's data files, or of those whose folder time lies in ``period``.
 
-        The columns are ``source``, the folder values, ``file_name`` and ``line``.
+        The columns are ``source``, the folder values, ``file_name`` and ``line``. Folders outside the period are not
+        even listed.
         """
-        names = [name for name, day in self.day_folders(source).items() if days is None or day in days]
-        return query_over(self.entries(source, names), _lines_query)
+        folders = self.day_folders(source)
+        if period is None:
+            return query_over(self.entries(source, folders), _lines_query)
+        days = ((name, Period.of_days(day, day)) for name, day in folders.items() if day)
+        names = [part for name, span in days for part in self._parts_during(period, name, span)]
+        return query_over(self.entries(source, names), _lines_query).where(period.holds(F.expr(folder_time())))
+
+    def _parts_during(self, period: Period, folder: str, span: Period) -> Iterator[str]:
+        """What must be read of a ``folder``, which stands for ``span``, to get all its lines of ``period``."""
+        if period.covers(span):
+            yield folder
+        elif period.overlaps(span):
+            for name in self.home.glob(f"{folder}/*"):
+                inner = _named_span(name, span)
+                yield from self._parts_during(period, name, inner) if inner else [name]
 
     def stream_lines(self, source: str, max_files_per_batch: int | None = None) -> DataFrame:
         """``lines`` as a stream of newly arriving files. Compacted days hold nothing new and are left out."""
@@ -153,6 +170,17 @@ def _named_day(folder: str) -> date | None:
         return None
 
 
+def _named_span(folder: str, parent: Period) -> Period | None:
+    """The folder times below an hour or minute folder; all of a minute's lines have the same one."""
+    if hour := re.search(r"/hour=0*(\d\d?)\Z", folder, re.ASCII):
+        start = parent.start + timedelta(hours=int(hour[1]))
+        return Period(start, start + timedelta(hours=1))
+    if minute := re.search(r"/minute=0*(\d\d?)\Z", folder, re.ASCII):
+        start = parent.start + timedelta(minutes=int(minute[1]))
+        return Period(start, start + timedelta.resolution)
+    return None
+
+
 def _unescaped(value: str) -> str:
     """A folder value without its two layers of escapes: that of the file's URI and that of its name."""
     return f"url_decode(regexp_replace(replace({value}, '+', '%2B'), '%25(?=[0-7][0-9A-F])', '%'))"

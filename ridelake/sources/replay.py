@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import from_micros
+from ridelake.functions.clock import time_span
 from ridelake.session import timestamps_with_statistics
 from ridelake.sources.datasets import ARRIVAL_COLUMNS, JSON_DATASETS, dataset_path, read_dataset, read_documents
 from ridelake.sources.storage import Folder
@@ -20,10 +20,8 @@ DEFAULT_WAVES = 3
 
 def wave_ends(rows: DataFrame, arrival: str, waves: int = DEFAULT_WAVES) -> list[datetime]:
     """The ends of ``waves`` equally long stretches that together cover all ``arrival`` times."""
-    first, last = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-    if first is None:
-        return []
-    return [from_micros(first + (last - first) * wave // waves) for wave in range(1, waves + 1)]
+    span = time_span(rows, arrival)
+    return [span.start + (span.end - span.start) * wave // waves for wave in range(1, waves + 1)] if span else []
 
 
 def wave_number(arrival: str, ends: list[datetime]) -> Column:

@@ -12,11 +12,12 @@ from ridelake.operators.keyed import join_on
 from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, folder_time, with_real_folder_time
 from ridelake.plans.bronze.tables import BAD_LINES_LAYOUT, BRONZE_QUEUE
 from ridelake.plans.bronze.uploads import live_files_of, store_files
+from ridelake.plans.silver.merge import exchange_snapshots
 from ridelake.plans.silver.tables import QUEUE_LAYOUT
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
-from ridelake.sources.day_table import QUARANTINE_FIELDS, DayTable, Layout, Progress
+from ridelake.sources.day_table import DayTable, Layout, Progress
 from ridelake.sources.feed import QUEUE_SOURCE
 from ridelake.sources.lake import Lake
 from ridelake.sources.replay import replay, wave_ends, wave_number
@@ -50,7 +51,7 @@ def _append_bad_lines(lines: DataFrame, table: DayTable, progress: Progress) ->
 def merge_snapshots(bronze: DataFrame, table: DayTable, uploads: DayTable, checkpoint: str) -> None:
     """Merge a stream of bronze rows so that each snapshot ends up as its latest upload, whichever came first.
 
-    New snapshots are appended. A day is rewritten only when a batch replaces one of its stored snapshots.
+    New snapshots are appended. Stored rows are rewritten only if they were loaded along with a replaced snapshot.
     """
     run_available(bronze, checkpoint, (table, partial(_merge_batch, uploads)), (uploads, _record_uploads))
 
@@ -69,11 +70,7 @@ def _merge_batch(uploads: DayTable, batch: DataFrame, table: DayTable, progress:
             .where("latest IS NULL OR uploaded_at = latest")
             .select(*batch.columns)
         )
-        outdated = snapshots.where("offered > known").select(*SNAPSHOT_KEY)
-        rewritten = table.folders(distinct_days(outdated, "timestamp"))
-        others = join_on(table.scan(rewritten, QUARANTINE_FIELDS), outdated, SNAPSHOT_KEY, "left_anti")
-        written = table.write(QUEUE_TRANSFORM.apply(counting).unionByName(others))
-    table.commit(written.folders, rewritten, progress)
+        exchange_snapshots(snapshots.where("offered > known").select(*SNAPSHOT_KEY), counting, table, progress)
 
 
 def _record_uploads(batch: DataFrame, uploads: DayTable, progress: Progress) -> None:

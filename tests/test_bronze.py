@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from ridelake.functions.clock import Period
 from ridelake.plans.bronze.compaction import compact_lake, open_day
 from ridelake.plans.bronze.snapshots import folders_after
 from ridelake.plans.bronze.tables import BRONZE_QUEUE, set_up_bronze
@@ -56,6 +57,17 @@ def test_a_query_for_recent_folders_does_not_open_earlier_days(spark, lake, lake
     assert values(folders_after(spark.table(f"{namespace}.queue_times"), at(days=1)), "park_id") == [(2,)]
 
 
+def test_a_period_opens_its_own_minutes_only_and_reads_the_same_once_compacted(lake, lake_root):
+    times = [at(-1), at(), at(1), at(days=1), at(60, days=2), at(61, days=2)]
+    for park_id, time in enumerate(times):
+        upload(lake_root, time, "park.json", {"park_id": park_id})
+    period = Period(at(0.5), at(60.5, days=2))
+    rows = BRONZE_QUEUE.read(lake, period)
+    assert (values(rows, "park_id"), len(rows.inputFiles())) == ([(2,), (3,), (4,)], 3)
+    compact_lake(lake, at(days=3).date())
+    assert values(BRONZE_QUEUE.read(lake, period), "park_id") == [(2,), (3,), (4,)]
+
+
 def test_compaction_keeps_every_line_and_leaves_the_open_day_alone(lake, lake_root):
     for minute in range(3):
         upload(lake_root, at(minute), "park_1.json", {"park_id": 1}, {"park_id": 1}, "a\tb", *BROKEN)

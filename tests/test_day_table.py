@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridelake.errors import CommitConflict
+from ridelake.functions.clock import Period
 from ridelake.sources.datasets import SCHEMAS
 from ridelake.sources.day_table import DayRange, DayTable, Layout, Progress
 from tests.support import at, files_below, frame, reading, settings, values
@@ -58,6 +59,16 @@ def test_replacing_days_empties_those_without_rows_and_keeps_the_others(table, o
     assert table.folders({at().date()}) == first_day
 
 
+def test_removing_a_period_copies_only_the_loads_that_reach_into_it(spark, table):
+    loads = [[reading(at(minutes), wait=minutes) for minutes in load] for load in ([0], [5, 10], [15], [20])]
+    first, second, third, last = (table.append(frame(spark, "ride_history", load)).folders for load in loads)
+    removal = table.prepare_removal(Period(at(10), at(20)))
+    assert (set(removal.replaced), waits(table.read())) == ({*second, *third}, [0, 5, 10, 15, 20])
+    table.commit(removal.remainder, removal.replaced)
+    assert waits(table.read()) == [0, 5, 20]
+    assert {*first, *last} < set(table.folders())
+
+
 def test_a_merge_combines_only_the_days_on_both_sides(table, on_days):
     table.replace(on_days(1, 0, 1))
     table.merge(on_days(2, 1, 2), lambda stored, new: stored.union(new).replace({1: 10, 2: 20}, subset="wait_time"))
@@ -91,7 +102,7 @@ def test_a_range_read_opens_only_its_days(table, on_days):
     midnight = at(minutes=12 * 60, days=2)
     rows = table.read_range(at(days=1), midnight)
     assert values(rows, "timestamp") == [(at(days=1),), (at(days=2),)]
-    assert {Path(file).parent.name for file in rows.inputFiles()} == {"dt=2025-03-31", "dt=2025-04-01"}
+    assert {Path(file).parents[1].name for file in rows.inputFiles()} == {"dt=2025-03-31", "dt=2025-04-01"}
     assert table.read_range(at(), at(days=1)).count() == 1
 
 

@@ -69,13 +69,19 @@ def test_a_failing_transform_fails_the_run(run):
         run(response(0, GROUPS), response(1, {"rides": [ride(1, "soon")]}, 1), strict=True)
 
 
-def test_an_incremental_run_leaves_other_days_alone(spark, run, warehouse):
+def test_an_incremental_run_rewrites_nothing_but_its_own_minutes(spark, run, warehouse):
+    def poll_at(minutes, wait):
+        time = at(minutes)
+        run(response(0, GROUPS, time=time), response(1, {"rides": [ride(1, wait)]}, 1, time), incremental=True)
+
     table = warehouse.queue_table(spark)
-    for day in (0, 1):
-        earlier, time = table.folders(), at(days=day)
-        run(response(0, GROUPS, time=time), response(1, {"rides": [ride(1, day)]}, 1, time), incremental=True)
-        assert set(earlier) < set(table.folders())
-    assert values(table.read(), "timestamp", "wait_time") == [(at(), 0), (at(days=1), 1)]
+    poll_at(0, wait=1)
+    first_load = table.folders()
+    poll_at(5, wait=2)
+    poll_at(5.5, wait=3)
+    assert values(table.read(), "timestamp", "wait_time") == [(at(), 1), (at(5), 3)]
+    assert set(first_load) < set(table.folders())
+    assert warehouse.parks_table(spark).read().count() == 6
 
 
 def test_a_strict_lookup_refuses_an_unknown_name(spark):

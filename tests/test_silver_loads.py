@@ -144,6 +144,15 @@ def test_a_late_merge_replaces_whole_snapshots_within_the_lookback(bronze, store
     assert stored.folders(FIRST_DAY) == first_day
 
 
+def test_repeated_merges_stop_rewriting_what_has_left_the_lookback(bronze, queue_table):
+    polls = [snapshot(1, at(minutes), [ride(1, minutes)]) for minutes in (0, 5, 10, 15)]
+    for count in (2, 3, 4):
+        earlier = queue_table.folders()
+        merge_with_lookback(bronze(*polls[:count]), queue_table, timedelta(0))
+    assert waits(queue_table) == [0, 5, 10, 15]
+    assert values(queue_table.scan(set(earlier) & set(queue_table.folders())), "wait_time") == [(0,)]
+
+
 def test_a_merge_that_empties_the_last_snapshot_does_not_reach_further_back_next_time(bronze, queue_table):
     publish(QUEUE_TRANSFORM.apply(bronze(snapshot(1, at(), [ride(1)]), snapshot(1, at(90), [ride(1)]))), queue_table)
     for _ in range(2):

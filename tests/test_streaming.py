@@ -81,7 +81,7 @@ def test_a_later_upload_rewrites_its_own_day_only_and_an_earlier_one_nothing(spa
         batch.write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(batch.schema).parquet(inbox)
         silver.merge_snapshots(stream, queue_table, uploads, str(tmp_path / "checkpoint"))
-        return sorted(queue_table.read().inputFiles(), key=lambda file: Path(file).parent.name)
+        return sorted(queue_table.read().inputFiles(), key=lambda file: Path(file).parents[1].name)
 
     first_day, _ = arrive(snapshot(1, at(), [ride(1)]), snapshot(1, at(days=1), [ride(1)]))
     assert arrive(snapshot(1, at(days=1), [], uploaded_at=at(days=3))) == [first_day]

@@ -4,7 +4,8 @@
 that matter here: the string ``"[2]"`` and the array ``[2]`` come out alike, ``12.50`` becomes ``12.5``, and text
 after the first value is ignored.
 
-The ``parse_*`` functions therefore give *nodes*, strings that still show what kind of value they hold:
+The ``parse_*`` functions therefore mark such values, which are rare, before Spark parses the text. They give *nodes*,
+strings that still show what kind of value they hold:
 
 ====================  =============================================
 ``{...}``, ``[...]``  an object or an array
@@ -24,23 +25,29 @@ from collections.abc import Callable, Collection, Iterable
 
 from ridelake.functions.sql_text import bind, literal
 
+# Parts of JSON text: a whole string, and a quote that is not escaped.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# The bare values that the parser hands on as they are written, and the numbers that it would spell in its own way.
+_QUOTE = r'"(?<!\\")'
+# The bare values that the parser hands on as they are written.
 _KEPT_VALUE = r"(?:true|false|-?\d++)"
+# The numbers that it would spell in its own way: those with a fraction or an exponent, and minus zero.
 _RESPELT_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)|-0)"
+_RESPELT_START = r"\s*+(?:-0|-?\d++[.eE])"
 # How a string begins that could pass for something else. No closing quote is ever followed by this.
 _LOOKALIKE = rf'[\[{{~]|\\u00[2-7]|{_KEPT_VALUE}"'
-_QUOTE = r'"(?<!\\")'
 
-_RESPELT_START = r"\s*+(?:-0|-?\d++[.eE])"
+# Finds a lookalike after its quote, or a respelt number after a field name, a comma or a bracket.
 _NEEDS_MARKS = literal(rf'[",\[](?:(?<=")(?:{_LOOKALIKE}|\s*+:{_RESPELT_START})|(?<!"){_RESPELT_START})')
 _LOOKALIKE_OPENING = literal(f"{_QUOTE}(?={_LOOKALIKE})")
+# Group 2 is the number. Group 1 skips to it string by string, so that digits inside strings stay as they are.
 _NEXT_RESPELT_NUMBER = literal(
     rf'\G((?:{_STRING}|[^"\d-]++|(?!{_RESPELT_NUMBER})[\d-]++)*+)({_RESPELT_NUMBER})(?!\s*:)'
 )
-# What the parser gives for a container or a respelt number, and for the strings that look the same.
-_REWRITTEN = rf'[\[{{]|(?:{_RESPELT_NUMBER}|0|"-?Infinity")\z'
+# Either kind of mark; the two groups are what remains without it.
 _MARK = literal(f'{_QUOTE}~#([^"]++)"|({_QUOTE})~=')
+
+# What the parser gives for an unmarked container or respelt number, and for the strings that look the same.
+_REWRITTEN = rf'[\[{{]|(?:{_RESPELT_NUMBER}|0|"-?Infinity")\z'
 # A string that starts like an array shows one of these, depending on whether its bracket is escaped.
 _ARRAY_LOOKALIKE_SIGNS = ('"[', r"\u005")
 

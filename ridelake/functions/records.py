@@ -20,17 +20,26 @@ REJECTED = "_rejected"
 class Kind:
     """How to read a scalar field from its node, and when the parser's own ``sql_type`` value will not do instead."""
 
-    sql_type: str
-    from_node: Callable[[str], str]
-    is_doubtful: Callable[[str], str] = lambda parsed: "false"
+    sql_type: str = "STRING"
+    text_of: Callable[[str], str] = json_sql.scalar
+    conversion: Callable[[str], str] | None = None
+    is_doubtful: Callable[[str], str] | None = None
 
+    def from_text(self, text: str) -> str:
+        return self.conversion(text) if self.conversion else text
 
-INTEGER = Kind("BIGINT", lambda node: convert.integer(json_sql.scalar(node)))
-BOOLEAN = Kind("BOOLEAN", lambda node: convert.boolean(json_sql.scalar(node)))
-# Any scalar as it is written; nothing but a JSON string; and any scalar, though a number may be spelt another way.
-TEXT = Kind("STRING", json_sql.scalar, json_sql.may_be_no_string)
-QUOTED_TEXT = Kind("STRING", json_sql.string, json_sql.may_be_no_string)
-NUMBER_TEXT = Kind("STRING", json_sql.scalar, lambda parsed: f"NOT ({parsed} >= '+' AND {parsed} < ':')")
+    def from_node(self, node: str) -> str:
+        return self.from_text(self.text_of(node))
+
+
+INTEGER = Kind("BIGINT", conversion=convert.integer)
+BOOLEAN = Kind("BOOLEAN", conversion=convert.boolean)
+# Any scalar, as it is written.
+TEXT = Kind(is_doubtful=json_sql.may_be_no_string)
+# Nothing but a JSON string.
+QUOTED_TEXT = Kind(text_of=json_sql.string, is_doubtful=json_sql.may_be_no_string)
+# Any scalar, though a number may be spelt another way. Text that starts with a sign, point or digit is no container.
+NUMBER_TEXT = Kind(is_doubtful=lambda parsed: f"NOT ({parsed} >= '+' AND {parsed} < ':')")
 
 # The fields of an object. One that holds an array of objects maps to their shape.
 Shape = Mapping[str, "Kind | Shape"]
@@ -52,25 +61,33 @@ def parse_records(text: str, shape: Shape) -> str:
     return f"coalesce({regular}, {_from_nodes(json_sql.parse_array(text), shape)})"
 
 
+def _converted(shape: Shape) -> list[str]:
+    return [name for name, kind in scalars_of(shape).items() if kind.conversion]
+
+
 def _array_type(shape: Shape) -> str:
     fields = {name: kind.sql_type for name, kind in scalars_of(shape).items()}
     fields |= {name: _array_type(inner) for name, inner in arrays_of(shape).items()}
-    fields[REJECTED] = json_sql.struct_of_strings(scalars_of(shape))
+    fields[REJECTED] = json_sql.struct_of_strings(_converted(shape))
     return f"ARRAY<STRUCT<{', '.join(map(': '.join, fields.items()))}>>"
 
 
 def _has_surprise(records: str, shape: Shape) -> str:
-    signs = [kind.is_doubtful(f"item.{name}") for name, kind in scalars_of(shape).items()]
+    signs = [kind.is_doubtful(f"item.{name}") for name, kind in scalars_of(shape).items() if kind.is_doubtful]
     signs += [_has_surprise(f"item.{name}", inner) for name, inner in arrays_of(shape).items()]
-    return f"exists({records}, item -> {' OR '.join(signs)} OR item.{REJECTED} IS NOT NULL)"
+    return f"exists({records}, item -> {' OR '.join([*signs, f'item.{REJECTED} IS NOT NULL'])})"
 
 
 def _from_nodes(nodes: str, shape: Shape) -> str:
-    values = {name: kind.from_node(f"item.{name}") for name, kind in scalars_of(shape).items()}
-    rejected = {name: f"IF({value} IS NULL, {json_sql.scalar(f'item.{name}')}, NULL)" for name, value in values.items()}
-    values |= {name: _from_nodes(json_sql.elements(f"item.{name}"), inner) for name, inner in arrays_of(shape).items()}
-    objects = f"transform({nodes}, node -> {json_sql.members('node', shape)})"
-    return f"transform({objects}, item -> {_struct(values | {REJECTED: _struct(rejected)})})"
+    """In three steps: each element's nodes, their texts, and the values of those."""
+    texts = {name: kind.text_of(f"item.{name}") for name, kind in scalars_of(shape).items()}
+    texts |= {name: _from_nodes(json_sql.elements(f"item.{name}"), inner) for name, inner in arrays_of(shape).items()}
+    values = {name: kind.from_text(f"item.{name}") for name, kind in scalars_of(shape).items()}
+    values |= {name: f"item.{name}" for name in arrays_of(shape)}
+    values[REJECTED] = _struct({name: f"IF({values[name]} IS NULL, item.{name}, NULL)" for name in _converted(shape)})
+    for step in (json_sql.members("item", shape), _struct(texts), _struct(values)):
+        nodes = f"transform({nodes}, item -> {step})"
+    return nodes
 
 
 def _struct(fields: Mapping[str, str]) -> str:

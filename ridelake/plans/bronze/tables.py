@@ -98,24 +98,24 @@ def set_up_bronze(
         define_view(lake.spark, namespace, name, table.rows_query(f"({lake.lines_query(table.source)})", strict))
 
 
-def _store_and_read(spark: SparkSession, data_dir: str, table: BronzeTable) -> DataFrame:
+def _store_and_read(spark: SparkSession, data_dir: str, table: BronzeTable, strict: bool) -> DataFrame:
     lake = Lake(spark, new_workspace(spark, "lake"))
     store_files(live_files_of(read_dataset(spark, data_dir, "lake_files"), table.source), lake)
     lines = lake.lines(table.source)
     DayTable(spark, new_workspace(spark, "bad_lines"), BAD_LINES_LAYOUT).replace(table.bad_lines(lines))
-    return table.rows(lines)
+    return table.rows(lines, strict)
 
 
 @job
-def bronze_queue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_queue_table(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Store the uploaded snapshot files in a new lake, set bad lines aside and return the table of the rest."""
-    return _store_and_read(spark, data_dir, BRONZE_QUEUE)
+    return _store_and_read(spark, data_dir, BRONZE_QUEUE, strict)
 
 
 @job
-def bronze_parks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_parks_table(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Store the uploaded park lists in a new lake, set bad lines aside and return the table of the rest."""
-    return _store_and_read(spark, data_dir, BRONZE_PARKS)
+    return _store_and_read(spark, data_dir, BRONZE_PARKS, strict)
 
 
 @job

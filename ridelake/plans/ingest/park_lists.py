@@ -90,7 +90,7 @@ def park_ids_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def park_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def park_name_lookup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Find the park behind each requested name, former names included."""
     requests = read_dataset(spark, data_dir, "park_requests").select("request_id", "park_name")
-    return resolve_names(requests, read_documents(spark, data_dir, "api_responses"))
+    return resolve_names(requests, read_documents(spark, data_dir, "api_responses"), strict)

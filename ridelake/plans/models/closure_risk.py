@@ -32,6 +32,8 @@ HORIZON = 30 * MINUTE
 _SITUATION = (*RIDE_KEY, "day", "time_of_day", "just_reopened", "is_training")
 _GROUPS = {"ride_odds": RIDE_KEY, "time_odds": ("park_id", "time_of_day")}
 _PRIOR_CASES = 50
+# Log odds are rounded to this, which bounds the rows that the regression iterates over however long the history is.
+_ODDS_STEP = 0.05
 
 
 def closure_cases(readings: DataFrame) -> DataFrame:
@@ -82,12 +84,19 @@ def _with_risk(situations: DataFrame) -> DataFrame:
     for name, keys in _GROUPS.items():
         rate = F.col(name) + overall
         situations = with_group_average(situations, keys, name, excess, F.col("cases"), _PRIOR_CASES)
-        situations = situations.withColumn(name, F.log(rate / (1 - rate)))
+        situations = situations.withColumn(name, F.rint(F.log(rate / (1 - rate)) / _ODDS_STEP) * _ODDS_STEP)
     situations = checkpoint(situations.withColumn("reopened", F.col("just_reopened").cast("double")))
 
-    outcomes = situations.selectExpr("*", "stack(2, 1D, closures, 0D, cases - closures) AS (label, weight)")
+    features = [*_GROUPS, "reopened"]
+    outcomes = (
+        situations.where("is_training")
+        .selectExpr(*features, "stack(2, 1D, closures, 0D, cases - closures) AS (label, weight)")
+        .groupBy(*features, "label")
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight > 0")
+    )
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
-    score = fit_linear_score(regression, outcomes.where("is_training AND weight > 0"), [*_GROUPS, "reopened"])
+    score = fit_linear_score(regression, checkpoint(outcomes), features)
     return situations.withColumn("risk", 1 / (1 + F.exp(-score)))
 
 
@@ -102,6 +111,6 @@ def area_under_roc(predictions: DataFrame) -> float | None:
 @job
 def ride_closure_risk(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
     """Score the open readings of the history's last days for imminent closure, and log how well that ranks them."""
-    predictions = predict_closures(read_dataset(spark, data_dir, "ride_history"), split)
+    predictions = checkpoint(predict_closures(read_dataset(spark, data_dir, "ride_history"), split))
     log.info("area under the ROC curve: %s", area_under_roc(predictions))
     return predictions

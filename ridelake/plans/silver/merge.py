@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
-from ridelake.functions.clock import from_micros, time_span, to_micros
+from ridelake.functions.clock import from_micros, to_micros
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, folder_time, folders_after
 from ridelake.plans.silver.tables import queue_table_from_history
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
 from ridelake.registry import job
 from ridelake.sources.datasets import read_documents
-from ridelake.sources.day_table import ROWS, DayTable, Progress, Removal, Written
+from ridelake.sources.day_table import ROWS, DayTable, Progress, Written
 from ridelake.sources.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,7 @@ class UpsertReport(NamedTuple):
 
 def exchange_snapshots(outdated: DataFrame, bronze: DataFrame, table: DayTable, progress: Progress | None) -> Written:
     """Drop the stored snapshots whose keys are in ``outdated`` and add the rides of ``bronze``, in one commit."""
-    period = time_span(outdated, "timestamp")
-    removal = table.prepare_removal(period, outdated) if period else Removal([], [])
+    removal = table.without_keys(outdated)
     written = table.write(QUEUE_TRANSFORM.apply(bronze))
     table.commit(written.folders + removal.remainder, removal.replaced, progress)
     return written

@@ -38,7 +38,7 @@ def publish(rows: DataFrame, table: DayTable, strict: bool = False, period: Peri
 
     With ``strict``, a single bad row is an error and the table stays as it was.
     """
-    earlier = table.prepare_removal(period) if period else Removal(table.folders(), [])
+    earlier = table.without_period(period) if period else Removal(table.folders(), [])
     written = table.write(rows)
     if strict and written.quarantined:
         held_back = [folder for folder in written.folders if folder.part == QUARANTINE]

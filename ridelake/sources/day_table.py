@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from ridelake.errors import CommitConflict
-from ridelake.functions.clock import Period, in_utc, latest_time, utc_day
+from ridelake.functions.clock import Period, from_micros, in_utc, latest_time, utc_day
 from ridelake.functions.sql_text import identifier, literal
 from ridelake.operators.keyed import join_on
 from ridelake.session import timestamps_with_statistics
@@ -46,6 +46,8 @@ _FOLDER_OF_FILE = r"(write=[^/]+/dt=[^/]+/part=[^/]+)/[^/]+$"
 # Enough that the days of one write rarely share a bucket. Spark then joins small buckets and splits large ones.
 _DAY_BUCKETS = 200
 
+_Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -210,24 +212,30 @@ class DayTable:
         folders = [DayFolder.called(found) for found in self._home.glob(f"{name}/dt=*/part=*")]
         return Written(folders, **counts.get) if folders else Written([])
 
-    def prepare_removal(self, period: Period, keys: DataFrame | None = None) -> Removal:
-        """Prepare to drop the rows and the quarantine of ``period``, or only those that equal one of ``keys``.
-
-        Only folders with such rows are copied. Every load has folders of its own, so correcting the last few loads
-        costs as much as those did and not as much as their whole day. The ``keys`` must all lie in the period.
-        """
+    def without_period(self, period: Period) -> Removal:
+        """Prepare to drop the rows and the quarantine of ``period``."""
         during = period.holds(self.layout.partition_by)
-        replaced = self.folders(DayRange.touched_by(period))
+        return self._removal(DayRange.touched_by(period), lambda it: it.where(during), lambda it: it.where(~during))
+
+    def without_keys(self, keys: DataFrame) -> Removal:
+        """Prepare to drop the rows and the quarantine that equal one of ``keys``, which include the time column."""
+        time = self.layout.partition_by
+        starts = dict(keys.groupBy(utc_day(time)).agg(F.unix_micros(F.min(time))).collect())
+        may_match = F.col(time) >= from_micros(min(starts.values(), default=0))
+        return self._removal(
+            starts,
+            lambda stored: join_on(stored.where(may_match), keys, keys.columns, "left_semi"),
+            lambda stored: join_on(stored, keys, keys.columns, "left_anti"),
+        )
+
+    def _removal(self, days: Container[date | None], unwanted: _Selection, rest: _Selection) -> Removal:
+        """Every load has folders of its own, so correcting a few loads costs as much as they did, not as their day."""
+        replaced = self.folders(days)
         if replaced:
             name = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
-            found = self.scan(replaced).withColumn("folder", name).where(during)
-            found = found if keys is None else join_on(found, keys, keys.columns, "left_semi")
+            found = unwanted(self.scan(replaced).withColumn("folder", name))
             replaced = [DayFolder.called(row.folder) for row in found.select("folder").distinct().collect()]
-        if not replaced:
-            return Removal([], [])
-        stored = self.scan(replaced, QUARANTINE_FIELDS)
-        rest = stored.where(~during) if keys is None else join_on(stored, keys, keys.columns, "left_anti")
-        return Removal(replaced, self.write(rest).folders)
+        return Removal(replaced, self.write(rest(self.scan(replaced, QUARANTINE_FIELDS))).folders if replaced else [])
 
     def commit(
         self, added: Sequence[DayFolder], replaced: Sequence[DayFolder] = (), progress: Progress | None = None

@@ -20,6 +20,7 @@ from ridelake.sources.day_table import ROWS, DayTable, Layout, Progress
 from ridelake.sources.replay import replay
 from ridelake.streaming.runner import run_available, run_into_new_table
 
+# Every poll reports on all parks and rides, so a batch is as large as these two tables and replaces them whole.
 CURRENT_PARKS_LAYOUT = Layout(PARK_FIELDS, partition_by=None)
 RIDE_BOARD_LAYOUT = Layout(
     "park_id BIGINT, ride_id BIGINT, timestamp TIMESTAMP, ride_name STRING, is_open BOOLEAN, wait_time BIGINT,"

@@ -62,7 +62,7 @@ def test_replacing_days_empties_those_without_rows_and_keeps_the_others(table, o
 def test_removing_a_period_copies_only_the_loads_that_reach_into_it(spark, table):
     loads = [[reading(at(minutes), wait=minutes) for minutes in load] for load in ([0], [5, 10], [15], [20])]
     first, second, third, last = (table.append(frame(spark, "ride_history", load)).folders for load in loads)
-    removal = table.prepare_removal(Period(at(10), at(20)))
+    removal = table.without_period(Period(at(10), at(20)))
     assert (set(removal.replaced), waits(table.read())) == ({*second, *third}, [0, 5, 10, 15, 20])
     table.commit(removal.remainder, removal.replaced)
     assert waits(table.read()) == [0, 5, 20]

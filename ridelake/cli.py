@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -96,6 +97,21 @@ def _compact(options: Namespace) -> None:
         warehouse.expose(step)
 
 
+def _status(options: Namespace) -> None:
+    """Show how far each silver table has come, and how much of the lake did not make it there."""
+    lake = _lake(options)
+    for step in _warehouse(options).steps(lake.spark):
+        facts = {
+            "table": step.name,
+            "watermark": step.table.watermark(),
+            "rows": step.table.read().count(),
+            "quarantined_rows": step.table.quarantine().count(),
+            "bad_lines": step.bronze.bad_lines(lake.lines(step.bronze.source)).count(),
+            "unused_folders": len(step.table.unused_folders()),
+        }
+        print(json.dumps(facts, default=str))
+
+
 def _jobs(options: Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():
@@ -149,6 +165,7 @@ def _parser() -> ArgumentParser:
     command("follow", _follow, lake, warehouse)
     own = command("compact", _compact, lake, warehouse)
     own.add_argument("--before", type=date.fromisoformat, help="the first day to leave alone; default: the latest")
+    command("status", _status, lake, warehouse)
     command("jobs", _jobs)
     own = command("run", _run)
     own.add_argument("job", choices=all_jobs(), metavar="job")

@@ -22,6 +22,8 @@ SETTINGS = {
     # Hot join keys and oversized days are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON compresses so well that a partition of the default minimum size is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Intermediate results leave the shared folder once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a five-minute load.

@@ -64,6 +64,7 @@ class FeedClient:
         """The ``status`` and ``body`` of one request, or the ``error`` that kept it from being answered."""
         try:
             with urlopen(url, timeout=self.timeout_seconds) as answer:
+                # A mirror of the feed in local files has no status.
                 return {"status": answer.status or HTTPStatus.OK, "body": answer.read().decode(errors="replace")}
         except HTTPError as refusal:
             return {"status": refusal.code}

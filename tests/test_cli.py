@@ -1,5 +1,7 @@
 """The command line, over a feed that is a folder of made-up files."""
 
+import json
+
 import pytest
 
 from ridelake.cli import main
@@ -52,6 +54,15 @@ def test_following_loads_each_file_once(command, waits, arrive):
     assert waits() == [1, 2]
 
 
+def test_the_status_counts_what_was_set_aside(command, lake_root, capsys):
+    upload(lake_root, at(), "park_1.json", {"park_id": 1, "rides": [ride(1), ride(2), ride(3, "n/a")]}, "<html>")
+    command("refresh")
+    command("status")
+    queue, parks = map(json.loads, capsys.readouterr().out.splitlines())
+    assert list(queue.values()) == ["queue_times_cleaned", str(at()), 2, 1, 1, 0]
+    assert (parks["watermark"], parks["rows"]) == (None, 0)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -109,6 +109,14 @@ def test_planned_orders_come_close_to_the_best_of_all_orders():
     assert np.mean(ratios) <= 1.02
 
 
+def test_a_vast_park_is_planned_in_groups_whose_tours_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(visit_plan, "_RIDES_PER_GROUP", 20)
+    readings = frame(spark, "ride_history", [reading(at(), ride_id, wait=ride_id) for ride_id in range(70)])
+    stops = visit_plan.plan_visits(readings, frame(spark, "park_history", []), rides_per_tour=4).toArrow().to_pandas()
+    assert sorted(stops.ride_id) == list(range(70))
+    assert stops.groupby("tour").size().max() == 4
+
+
 def test_visit_plans_take_every_ride_once_a_day_and_save_time(spark, sample_dir):
     stops = visit_plan.ride_visit_plan(spark, sample_dir).toArrow().to_pandas()
     rides = run_sql(f"SELECT DISTINCT park_id, ride_id FROM {RIDE_WAITS}", sample_dir)

@@ -1,5 +1,5 @@
 """Row-level expressions, all made of Spark built-ins.
 
-``json_sql`` and ``convert`` take and return SQL text, because the same expressions also stand in catalog
+``json_sql``, ``records`` and ``convert`` take and return SQL text, because the same expressions also stand in catalog
 views and SQL scripts. ``clock``, ``geo`` and ``waits`` work on columns.
 """

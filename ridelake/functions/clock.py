@@ -30,9 +30,11 @@ class Period:
         return cls(start) if last == date.max else cls(start, last_start + timedelta(days=1))
 
     def overlaps(self, other: Period) -> bool:
+        """Whether the two share an instant."""
         return self.start < other.end and other.start < self.end
 
     def covers(self, other: Period) -> bool:
+        """Whether all of ``other`` lies in this period."""
         return self.start <= other.start and other.end <= self.end
 
     def holds(self, time: Column | str) -> Column:

@@ -26,8 +26,8 @@ def first_per_key(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, with null equal to null, in a way that lets Spark split the hot keys of ``rows``.
+def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *more: Column) -> DataFrame:
+    """Join on ``keys``, null equal to null, and on ``more`` conditions, so that Spark can split hot keys of ``rows``.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A ``lookup`` that
     was just grouped by ``keys`` would keep its partitioning in a plain join and so prevent the split. Null-safe
@@ -35,4 +35,4 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), [*same_key, *more], how).drop(*renamed.values())

@@ -1,4 +1,4 @@
-"""Ordered work on the history of a key, cut into slices of time.
+"""Ordered work on the history of a key, cut into slices of one UTC day.
 
 A window over a park or a ride would sort that key's whole history in one task. These operators partition by
 key *and* slice, and pass between slices only what must cross the border, so results stay exact. Times must not
@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import DAY, elapsed, period_number, shifted
+from ridelake.functions.clock import DAY, MINUTE, elapsed, period_number, period_start, shifted
 from ridelake.functions.waits import having
 from ridelake.operators.keyed import join_on
 
@@ -55,17 +55,16 @@ def with_running(
     *,
     exclusive: bool = False,
     backwards: bool = False,
-    width: int = DAY,
 ) -> DataFrame:
     """Add, for each of ``folds``, the aggregate of a value over the key's whole history up to the row.
 
     ``exclusive`` leaves out the rows of the same instant, and ``backwards`` runs from the future instead. Every
-    slice starts from one extra row that sums up the slices before it.
+    slice starts from one extra row that sums up the slices before it, so only one row per day is sorted per key.
     """
     direction = -1 if backwards else 1
     values = {name: value for name, (_, value) in folds.items()}
     sliced = rows.withColumns(
-        {_SLICE: period_number(time, width) * direction, "_micros": F.unix_micros(time) * direction, **values}
+        {_SLICE: period_number(time, DAY) * direction, "_micros": F.unix_micros(time) * direction, **values}
     )
 
     def folded(window: WindowSpec) -> dict[str, Column]:
@@ -75,7 +74,7 @@ def with_running(
     brought_forward = (
         sliced.groupBy(*keys, _SLICE)
         .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-        .withColumns({**folded(earlier_slices), "_micros": (F.col(_SLICE) - 1) * width})
+        .withColumns({**folded(earlier_slices), "_micros": (F.col(_SLICE) - 1) * DAY})
     )
     so_far = (
         Window.partitionBy(*keys, _SLICE)
@@ -95,25 +94,31 @@ def with_previous_time(rows: DataFrame, keys: Sequence[str], time: str, name: st
     return with_running(rows, keys, time, {name: (F.max, F.col(time))}, exclusive=True)
 
 
-def join_as_of(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str, width: int = DAY
-) -> DataFrame:
+def join_as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str) -> DataFrame:
     """Add to each row the columns of its key's latest event at or before ``time``, or nulls.
 
-    Events of one instant compare by their other columns in order, and the greatest wins. Null keys match
-    nothing. The search runs once per distinct key and time; the rows then take part in one equality join.
+    Events of one instant compare by their other columns in order, and the greatest wins. Null keys match nothing.
+
+    The rows are never sorted by time, however many share a key. The search runs once per key and minute that they ask
+    about, and cuts that minute into stretches wherever an event falls. Each row then joins its own stretch.
     """
     details = [column for column in events.columns if column not in (*keys, event_time)]
     known = (
         having(events, *keys)
-        .groupBy(*keys, F.col(event_time).alias(time))
+        .groupBy(*keys, F.col(event_time).alias("_since"))
         .agg(F.max(F.struct(event_time, *details)).alias("_event"))
     )
-    asked = having(rows, *keys).select(*keys, time).distinct()
+    asked = having(rows, *keys).select(*keys, period_start(time, MINUTE).alias("_since")).distinct()
     timeline = asked.unionByName(known, allowMissingColumns=True)
-    answers = with_running(timeline, keys, time, {"_latest": (F.max, F.col("_event"))}, width=width)
-    found = answers.where("_event IS NULL AND _latest IS NOT NULL").select(*keys, time, "_latest.*")
-    return join_on(rows, found, [*keys, time], "left")
+    stretches = (
+        with_running(timeline, keys, "_since", {"_latest": (F.max, F.col("_event"))})
+        .where("_latest IS NOT NULL")
+        .select(*keys, period_number("_since", MINUTE).alias("_minute"), "_since", "_latest.*")
+        .withColumn("_until", F.lead("_since").over(Window.partitionBy("_minute", *keys).orderBy("_since")))
+    )
+    within = (F.col(time) >= F.col("_since"), F.col("_until").isNull() | (F.col(time) < F.col("_until")))
+    by_minute = rows.withColumn("_minute", period_number(time, MINUTE))
+    return join_on(by_minute, stretches, ["_minute", *keys], "left", *within).drop("_minute", "_since", "_until")
 
 
 def merge_intervals(

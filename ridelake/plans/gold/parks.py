@@ -8,7 +8,7 @@ from zoneinfo import available_timezones
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import HOUR, shifted
+from ridelake.functions.clock import shifted
 from ridelake.functions.sql_text import literal
 from ridelake.functions.waits import having, is_posted
 from ridelake.operators.id_sets import id_masks, set_size
@@ -117,8 +117,7 @@ def waits_for_requests(requests: DataFrame, parks: DataFrame, readings: DataFram
         .groupBy("park_id", F.col("timestamp").alias("snapshot_time"))
         .agg(set_size("open").alias("open_rides"), F.max("longest").alias("max_wait"))
     )
-    # Requests do not fall on whole minutes, so a popular park needs narrower slices than readings do.
-    answered = join_as_of(resolved, snapshots, ["park_id"], "requested_at", "snapshot_time", width=HOUR)
+    answered = join_as_of(resolved, snapshots, ["park_id"], "requested_at", "snapshot_time")
     return answered.select("request_id", "park_id", "snapshot_time", "open_rides", "max_wait").fillna({"open_rides": 0})
 
 

@@ -1 +1 @@
-"""Where data is read from and written to: input datasets, the bronze lake and published tables."""
+"""Where data is read from and written to: the feed, input datasets, the bronze lake and published tables."""

@@ -270,14 +270,11 @@ class DayTable:
         return written
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        progress: Progress | None = None,
-    ) -> list[DayFolder]:
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Progress | None = None
+    ) -> None:
         """Add ``rows``; days that have stored rows too become ``combine(stored, new)``.
 
-        ``rows`` is computed once, and stored days without new rows are not read. Returns the added folders.
+        ``rows`` is computed once, and stored days without new rows are not read.
         """
         new = self.write(rows)
         added, stored = new.folders, self.folders(new.days, ROWS)
@@ -288,7 +285,6 @@ class DayTable:
             added = [folder for folder in added if folder not in overlap] + combined.folders
         self._refuse_repeat(progress)
         self.commit(added, stored, progress)
-        return added
 
     def _refuse_repeat(self, progress: Progress | None) -> None:
         if progress and self.has_reached(progress):

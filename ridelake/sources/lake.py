@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -43,6 +44,7 @@ _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 _STAGING = "_staging"
 _REPLACED = "_replaced"
+_PARALLEL_RENAMES = 16
 
 
 class Lake:
@@ -131,21 +133,25 @@ class Lake:
         plan = json.loads(self.home.read_text(f"{staging}/plan.json"))
         withheld = set(plan["withheld"])
 
-        def move_in(name: str) -> None:
-            if name in withheld or not self.home.exists(f"{staging}/{name}"):
-                return
-            if not self.home.exists(name):
-                self.home.move(f"{staging}/{name}", name)
-                return
-            for child in self.home.glob(f"{staging}/{name}/*"):
-                move_in(child.removeprefix(f"{staging}/"))
-
-        for name in plan["replaced"]:
+        def move_out(name: str) -> None:
             kept_as = f"{_REPLACED}{staging.removeprefix(_STAGING)}/{name}"
             if not self.home.exists(kept_as):
                 self.home.move(name, kept_as)
-            move_in(name)
-        move_in(LAYER)
+
+        def move_in(name: str) -> list[str]:
+            """Move a staged name whole if the lake lacks it; otherwise return what lies in it, to be moved next."""
+            if name in withheld or not self.home.exists(f"{staging}/{name}"):
+                return []
+            if self.home.exists(name):
+                return [child.removeprefix(f"{staging}/") for child in self.home.glob(f"{staging}/{name}/*")]
+            self.home.move(f"{staging}/{name}", name)
+            return []
+
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(move_out, plan["replaced"]))
+            names = [LAYER]
+            while names:
+                names = [child for children in pool.map(move_in, names) for child in children]
         self.home.move(f"{staging}/plan.json", f"{staging}/plan.done")
 
 

@@ -77,13 +77,15 @@ def test_running_totals_cover_the_whole_history(spark, events, exclusive, backwa
     assert values(rows, "key", "minute", "total") == expected
 
 
-def test_an_as_of_join_finds_the_latest_event_up_to_each_row(spark, events):
+@pytest.mark.parametrize("seconds_per_step", [60, 7])
+def test_an_as_of_join_finds_the_latest_event_up_to_each_row(spark, events, seconds_per_step):
     random = Random(2)
     asked = [(row, random.choice([1, 2, 3, None]), m) for row, m in enumerate(minutes_near_midnights(random, 200))]
     asked += [(200, 1, 3 * 1440), (201, 1, -9999)]
-    known = timed(spark, [*events, (None, -9999, 1)], "key INT, minute INT, value INT")
-    known = known.selectExpr("key", "time AS since", "value")
-    joined = join_as_of(timed(spark, asked, "row INT, key INT, minute INT"), known, ["key"], "time", "since")
+    time = F.timestamp_seconds(F.col("step") * seconds_per_step)
+    known = spark.createDataFrame([*events, (None, -9999, 1)], "key INT, step INT, value INT")
+    rows = spark.createDataFrame(asked, "row INT, key INT, step INT").withColumn("time", time)
+    joined = join_as_of(rows, known.select("key", time.alias("since"), "value"), ["key"], "time", "since")
     assert values(joined, "row", "value") == [
         (row, max(((m, v) for k, m, v in events if k == key and m <= minute), default=(None, None))[1])
         for row, key, minute in asked

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import DAY, MINUTE, elapsed, period_number, period_start, shifted
+from ridelake.functions.clock import DAY, HOUR, elapsed, period_number, period_start, shifted
 from ridelake.functions.waits import having
 from ridelake.operators.keyed import join_on
 
@@ -99,8 +99,8 @@ def join_as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: st
 
     Events of one instant compare by their other columns in order, and the greatest wins. Null keys match nothing.
 
-    The rows are never sorted by time, however many share a key. The search runs once per key and minute that they ask
-    about, and cuts that minute into stretches wherever an event falls. Each row then joins its own stretch.
+    The rows are never sorted by time, however many share a key. The search runs once per key and hour that they ask
+    about, and cuts that hour into stretches wherever an event falls. Each row then joins its own stretch.
     """
     details = [column for column in events.columns if column not in (*keys, event_time)]
     known = (
@@ -108,17 +108,19 @@ def join_as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: st
         .groupBy(*keys, F.col(event_time).alias("_since"))
         .agg(F.max(F.struct(event_time, *details)).alias("_event"))
     )
-    asked = having(rows, *keys).select(*keys, period_start(time, MINUTE).alias("_since")).distinct()
+    asked = having(rows, *keys).select(*keys, period_start(time, HOUR).alias("_since")).distinct()
     timeline = asked.unionByName(known, allowMissingColumns=True)
+    in_hour = Window.partitionBy("_hour", *keys).orderBy("_since")
     stretches = (
         with_running(timeline, keys, "_since", {"_latest": (F.max, F.col("_event"))})
-        .where("_latest IS NOT NULL")
-        .select(*keys, period_number("_since", MINUTE).alias("_minute"), "_since", "_latest.*")
-        .withColumn("_until", F.lead("_since").over(Window.partitionBy("_minute", *keys).orderBy("_since")))
+        .withColumn("_hour", period_number("_since", HOUR))
+        .withColumns({"_until": F.lead("_since").over(in_hour), "_asked": F.max(F.isnull("_event")).over(in_hour)})
+        .where("_asked AND _latest IS NOT NULL")
+        .select(*keys, "_hour", "_since", "_until", "_latest.*")
     )
     within = (F.col(time) >= F.col("_since"), F.col("_until").isNull() | (F.col(time) < F.col("_until")))
-    by_minute = rows.withColumn("_minute", period_number(time, MINUTE))
-    return join_on(by_minute, stretches, ["_minute", *keys], "left", *within).drop("_minute", "_since", "_until")
+    by_hour = rows.withColumn("_hour", period_number(time, HOUR))
+    return join_on(by_hour, stretches, ["_hour", *keys], "left", *within).drop("_hour", "_since", "_until")
 
 
 def merge_intervals(

@@ -33,7 +33,9 @@ _LIST_FILE = "parks_list.json"
 _SNAPSHOT_FILE = "park_%s.json"
 _FOLDER_FORMATS = {"year": "%d", "month": "%02d", "day": "%02d", "hour": "%02d", "minute": "%02d"}
 
+# The id in the stamp or tag with which a landed line begins.
 _LEADING_PARK = literal(rf'^\[?\{{"(?:park_id|{UNSTAMPED_FIELD})":(-?\d+)\s*[,}}]')
+# The tag inside an object, or the tagged array around another value. The groups are what remains without it.
 _TAG = literal(rf'(?s)^(?:(\{{)"{UNSTAMPED_FIELD}":-?\d+,?|\[\{{"{UNSTAMPED_FIELD}":-?\d+\}},(.*)\]\z)')
 
 
@@ -148,7 +150,7 @@ def _displace_earlier_lines(lake: Lake, change: Change, source: str) -> None:
     if not names:
         return
 
-    survivors = join_on(join_on(stored, stale_files, ["stored_file"], "left_semi"), new_slots, slot, "left_anti")
+    survivors = join_on(_in_slots(lake.entries(source, names)), new_slots, slot, "left_anti")
     staged.write_lines(survivors.where("NOT packed"))
     if packed_files:
         staged.write_packed(survivors.where("packed"))

@@ -73,7 +73,7 @@ def _unknown_fields(level: str, shape: Shape, fields: str, reader: _Reader) -> s
 
 
 def _unknown_fields_of_line(table: BronzeTable) -> str:
-    """Variants are several times faster to walk than nodes, but cannot hold an object that repeats a field."""
+    """Variants are twice as fast to walk as nodes, but cannot hold an object that repeats a field."""
     level = _LEVELS[table.source]
     from_variant = _unknown_fields(level, table.shape, _VARIANTS.fields("try_parse_json(line)"), _VARIANTS)
     from_nodes = _unknown_fields(level, table.shape, json_sql.parse_map("line"), _NODES)

@@ -77,7 +77,7 @@ def test_running_totals_cover_the_whole_history(spark, events, exclusive, backwa
     assert values(rows, "key", "minute", "total") == expected
 
 
-@pytest.mark.parametrize("seconds_per_step", [60, 7])
+@pytest.mark.parametrize("seconds_per_step", [3600, 60, 7])
 def test_an_as_of_join_finds_the_latest_event_up_to_each_row(spark, events, seconds_per_step):
     random = Random(2)
     asked = [(row, random.choice([1, 2, 3, None]), m) for row, m in enumerate(minutes_near_midnights(random, 200))]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import shuffle_partitions
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *more: Column) -> DataFrame:
     """Per key, the greatest values of the columns ``order``, all from one row, and ``more`` aggregates.
@@ -36,3 +38,16 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), [*same_key, *more], how).drop(*renamed.values())
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "left"
+) -> DataFrame:
+    """``join_on`` that deals the rows of every key over all tasks by ``spread_by``, with or without adaptive execution.
+
+    A row of ``lookup`` is repeated only for the salts that its key really has, so rare keys cost nothing extra.
+    Finding those salts reads the key columns of ``rows`` a second time. ``how`` is ``left`` or ``inner``.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    answers = join_on(salted.select(*keys, "_salt").distinct(), lookup, keys)
+    return join_on(salted, answers, [*keys, "_salt"], how).drop("_salt")

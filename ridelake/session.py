@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -42,17 +42,27 @@ def ship_with_tasks(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session deals out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
-def timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
-    """Write Parquet timestamps as ``SETTINGS`` say for the length of a block, unless the session's owner has chosen.
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Let ``key`` be ``value`` for the length of a block, unless the session's owner has chosen.
 
-    Readers take either encoding, so this cannot harm a job on another thread. That is not true of the other settings.
+    Other threads see the setting too, so this is only for settings that cannot change a result.
     """
-    if spark.conf.get(_TIMESTAMP_ENCODING, None):
+    if spark.conf.get(key, None):
         yield
         return
-    spark.conf.set(_TIMESTAMP_ENCODING, SETTINGS[_TIMESTAMP_ENCODING])
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_TIMESTAMP_ENCODING)
+        spark.conf.unset(key)
+
+
+def timestamps_with_statistics(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet timestamps as ``SETTINGS`` say for the length of a block; readers take either encoding."""
+    return default_setting(spark, _TIMESTAMP_ENCODING, SETTINGS[_TIMESTAMP_ENCODING])

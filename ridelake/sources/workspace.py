@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.session import default_setting
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may do without the setting."""
@@ -34,9 +36,15 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where losing an executor cannot harm them."""
+    """Compute ``rows`` now and keep them in the shared folder, where losing an executor cannot harm them.
+
+    Nothing needs the shuffles that led to them afterwards, so Spark is asked to free their disk space at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A query takes this setting when it is made, so it need not hold while the query runs.
+    with default_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        query = rows.select("*")
+    return query.checkpoint()
 
 
 @contextmanager

@@ -116,10 +116,10 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, datasets=SCHEMAS):
     """The Arrow table that a DuckDB statement gives over a data folder."""
     with duckdb.connect() as database:
-        for dataset in SCHEMAS:
+        for dataset in datasets:
             path = Path(dataset_path(data_dir, dataset))
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(dataset)
         return database.sql(statement).to_arrow_table()

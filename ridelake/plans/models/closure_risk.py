@@ -32,8 +32,6 @@ HORIZON = 30 * MINUTE
 _SITUATION = (*RIDE_KEY, "day", "time_of_day", "just_reopened", "is_training")
 _GROUPS = {"ride_odds": RIDE_KEY, "time_odds": ("park_id", "time_of_day")}
 _PRIOR_CASES = 50
-# Log odds are rounded to this, which bounds the rows that the regression iterates over however long the history is.
-_ODDS_STEP = 0.05
 
 
 def closure_cases(readings: DataFrame) -> DataFrame:
@@ -55,8 +53,12 @@ def closure_cases(readings: DataFrame) -> DataFrame:
     return states.where("is_open AND is_followed").select(*RIDE_KEY, "timestamp", "closes_soon", "just_reopened")
 
 
-def predict_closures(readings: DataFrame, split: datetime = DEFAULT_SPLIT) -> DataFrame:
-    """Learn from the cases whose outcome is settled before ``split``, and give the ``risk`` of those from it on."""
+def predict_closures(readings: DataFrame, split: datetime = DEFAULT_SPLIT, odds_step: float = 0.05) -> DataFrame:
+    """Learn from the cases whose outcome is settled before ``split``, and give the ``risk`` of those from it on.
+
+    For fitting only, log odds are rounded to ``odds_step`` and equal cases become one weighted row. That bounds what
+    the regression iterates over however long the history is. Every case still counts, and scores use the exact odds.
+    """
     split = in_utc(split)
     cases = checkpoint(closure_cases(readings)).withColumns(
         {
@@ -68,11 +70,12 @@ def predict_closures(readings: DataFrame, split: datetime = DEFAULT_SPLIT) -> Da
     situations = cases.groupBy(*_SITUATION).agg(
         F.count("*").alias("cases"), F.count_if("closes_soon").alias("closures")
     )
-    predicted = join_on(cases.where(F.col("timestamp") >= split), _with_risk(checkpoint(situations)), _SITUATION)
+    risks = _with_risk(checkpoint(situations), odds_step)
+    predicted = join_on(cases.where(F.col("timestamp") >= split), risks, _SITUATION)
     return predicted.select(*RIDE_KEY, "timestamp", "closes_soon", "risk")
 
 
-def _with_risk(situations: DataFrame) -> DataFrame:
+def _with_risk(situations: DataFrame, odds_step: float) -> DataFrame:
     """Add the fitted ``risk``; it is the overall rate where training shows only one outcome, or none."""
     totals = situations.where("is_training").agg(F.sum("closures"), F.sum("cases")).first()
     closures, cases = (total or 0 for total in totals)
@@ -84,12 +87,13 @@ def _with_risk(situations: DataFrame) -> DataFrame:
     for name, keys in _GROUPS.items():
         rate = F.col(name) + overall
         situations = with_group_average(situations, keys, name, excess, F.col("cases"), _PRIOR_CASES)
-        situations = situations.withColumn(name, F.rint(F.log(rate / (1 - rate)) / _ODDS_STEP) * _ODDS_STEP)
+        situations = situations.withColumn(name, F.log(rate / (1 - rate)))
     situations = checkpoint(situations.withColumn("reopened", F.col("just_reopened").cast("double")))
 
     features = [*_GROUPS, "reopened"]
     outcomes = (
         situations.where("is_training")
+        .withColumns({name: F.rint(F.col(name) / odds_step) * odds_step for name in _GROUPS})
         .selectExpr(*features, "stack(2, 1D, closures, 0D, cases - closures) AS (label, weight)")
         .groupBy(*features, "label")
         .agg(F.sum("weight").alias("weight"))

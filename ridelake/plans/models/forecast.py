@@ -29,7 +29,6 @@ log = logging.getLogger(__name__)
 # Minutes added before taking logarithms, so that a step from 0 to 5 does not count as enormous.
 _OFFSET = 5.0
 _FEATURES = ("late_trend", "pull_to_level", "usual_change")
-_MIN_TRAINING_HOURS = 30
 
 
 class ForecastErrors(NamedTuple):
@@ -65,7 +64,7 @@ def _consecutive_hours(readings: DataFrame) -> DataFrame:
 def forecast_waits(readings: DataFrame, split: datetime = DEFAULT_SPLIT) -> DataFrame:
     """Learn from the hours that end by ``split`` and give a ``predicted_wait`` for those that start from it on.
 
-    With next to nothing to learn from, the forecast is the last wait posted in the past hour.
+    Without a single hour to learn from, the forecast is the last wait posted in the past hour.
     """
     split = in_utc(split)
     hours = checkpoint(
@@ -86,8 +85,10 @@ def forecast_waits(readings: DataFrame, split: datetime = DEFAULT_SPLIT) -> Data
         "pull_to_level", F.zeroifnull(F.col("level") - _scaled("previous_wait"))
     )
 
-    change = F.col("late_trend")
-    if training.count() >= _MIN_TRAINING_HOURS:
+    if training.isEmpty():
+        log.warning("no hour to learn from ends by %s; repeating the last posted wait", split)
+        change = F.col("late_trend")
+    else:
         regression = LinearRegression(solver="normal", regParam=1e-6, standardization=False)
         change = fit_linear_score(regression, described.where("is_training"), _FEATURES)
     predicted = F.greatest(F.exp(_scaled("previous_wait") + F.least(change, F.lit(50.0))) - _OFFSET, F.lit(0.0))

@@ -1,12 +1,14 @@
 """In which order to take a park's rides on a given weekday so as to queue little.
 
 A visitor starts when the park opens and goes from ride to ride. Each wait depends on the hour of arrival, and so on
-all the waits before it. A park with more rides than fit in a day is split into several tours of similar demand, which
-also bounds the work of one task.
+all the waits before it. Spark reduces the readings to 24 numbers per ride and weekday. From those, one order over all
+of a park's rides is built greedily and then polished, in time that grows as n log n with their number.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,46 +24,49 @@ from ridelake.sources.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
-RIDES_PER_TOUR = 16
 # Riding, and walking on to the next queue.
 MINUTES_BETWEEN_QUEUES = 10
 
 # An hour's own mean outweighs the park's daily curve from this many readings on.
 _PRIOR_READINGS = 6
-# A park counts as open in the hours that have this share of the readings of its best observed hour.
-_OPEN_SHARE = 0.1
-_RIDES_PER_GROUP = 10_000
+# With this share of the readings of a park's best observed hour, an hour is as likely open as closed.
+_DOUBTFUL_SHARE = 0.02
+# Polishing rearranges so many consecutive stops at a time.
+_WINDOW = 12
 
-_TOUR = ("park_id", "weekday", "tour")
+_VISIT = ("park_id", "weekday")
 _PLAN_SCHEMA = (
-    "park_id BIGINT, weekday INT, tour INT, position INT, ride_id BIGINT, arrival_local STRING,"
-    " expected_wait DOUBLE, tour_wait DOUBLE, unplanned_wait DOUBLE"
+    "park_id BIGINT, weekday INT, position INT, ride_id BIGINT, arrival_local STRING, minutes_after_opening DOUBLE,"
+    " expected_wait DOUBLE, planned_wait DOUBLE, unplanned_wait DOUBLE"
 )
 
 
 def _daily_curves(pattern: DataFrame) -> DataFrame:
     """Per park, the hour it ``opens_at`` and the ``curve`` of its waits over 24 hours, relative to their mean.
 
-    Closed hours get the highest value, so that a plan gains nothing by running late.
+    The fewer readings an hour has, the more its value is drawn towards the highest, so that a plan gains nothing by
+    running into the night. The park opens at the hour from which its readings lie least far ahead.
     """
-    ride, park = Window.partitionBy(*RIDE_KEY), Window.partitionBy("park_id")
+    ride = Window.partitionBy(*RIDE_KEY)
     minutes = F.col("readings") * F.col("mean_wait")
     factor = (F.sum(minutes) + 1) / F.expr("sum(readings * level) + 1")
-    open_before = F.coalesce(F.lag("local_hour").over(park.orderBy("local_hour")), F.max("local_hour").over(park) - 24)
+    ahead = "aggregate(map_keys(hours), 0L, (total, hour) -> total + hours[hour].seen * pmod(hour - start, 24))"
+    blend = "coalesce((hours[hour].seen * hours[hour].factor + doubt * peak) / (hours[hour].seen + doubt), peak)"
     return (
         pattern.withColumn("level", F.sum(minutes).over(ride) / F.sum("readings").over(ride))
         .groupBy("park_id", "local_hour")
         .agg(F.sum("readings").alias("seen"), factor.alias("factor"))
-        .withColumn("is_open", F.col("seen") >= F.max("seen").over(park) * _OPEN_SHARE)
-        .where("is_open")
-        .withColumn("pause", F.col("local_hour") - open_before)
         .groupBy("park_id")
         .agg(
-            F.expr("max_by(local_hour, struct(pause, -local_hour)) AS opens_at"),
-            F.expr("map_from_entries(collect_list(struct(local_hour, factor))) AS factors"),
+            F.expr("map_from_entries(collect_list(struct(local_hour, struct(seen, factor)))) AS hours"),
             F.max("factor").alias("peak"),
+            (F.max("seen") * _DOUBTFUL_SHARE).alias("doubt"),
+        )
+        .selectExpr(
+            "park_id",
+            f"array_min(transform(map_keys(hours), start -> struct({ahead} AS ahead, start))).start AS opens_at",
+            f"transform(sequence(0, 23), hour -> {blend}) AS curve",
         )
-        .selectExpr("park_id", "opens_at", "transform(sequence(0, 23), hour -> coalesce(factors[hour], peak)) AS curve")
     )
 
 
@@ -88,20 +93,37 @@ def expected_waits(readings: DataFrame, parks: DataFrame) -> DataFrame:
     return ride_days.select(*RIDE_KEY, "weekday", "opens_at", waits.alias("waits"))
 
 
-def _queueing(waits: np.ndarray, orders: np.ndarray, opens_at: int) -> np.ndarray:
-    """The wait at each stop, for each row of ``orders``; ``waits`` has one row per ride and one column per hour."""
-    clock = np.full(len(orders), opens_at * 60.0)
-    queued = np.empty(orders.shape)
+def _hour(clock: np.ndarray | float) -> np.ndarray:
+    return np.int64(clock // 60 % 24)
+
+
+def _queueing(waits: np.ndarray, orders: np.ndarray, start: float) -> np.ndarray:
+    """The wait at each stop, for each row of ``orders`` begun ``start`` minutes after midnight.
+
+    ``waits`` has one row per ride and one column per hour.
+    """
+    clock, queued = np.full(len(orders), float(start)), np.empty(orders.shape)
     for stop in range(orders.shape[1]):
-        queued[:, stop] = waits[orders[:, stop], (clock // 60 % 24).astype(int)]
+        queued[:, stop] = waits[orders[:, stop], _hour(clock)]
         clock += queued[:, stop] + MINUTES_BETWEEN_QUEUES
     return queued
 
 
+def _greedy_order(waits: np.ndarray, start: float) -> np.ndarray:
+    """Always go on to the ride whose wait is furthest below its mean just then."""
+    bargains = [iter(rides) for rides in np.argsort(waits.T - waits.mean(axis=1), kind="stable").tolist()]
+    order, clock = {}, start
+    while len(order) < len(waits):
+        ride = next(ride for ride in bargains[_hour(clock)] if ride not in order)
+        order[ride] = clock
+        clock += waits[ride, _hour(clock)] + MINUTES_BETWEEN_QUEUES
+    return np.array(list(order))
+
+
 def _rearrangements(size: int) -> np.ndarray:
     """Every way to move one stop or swap two, with leaving them alone first."""
     found = set()
-    for here, there in np.ndindex(size, size):
+    for here, there in product(range(size), repeat=2):
         moved, swapped = list(range(size)), list(range(size))
         moved.insert(there, moved.pop(here))
         swapped[here], swapped[there] = there, here
@@ -109,58 +131,55 @@ def _rearrangements(size: int) -> np.ndarray:
     return np.array(sorted(found))
 
 
-def best_order(waits: np.ndarray, opens_at: int) -> np.ndarray:
-    """An order that no single move or swap improves, searched from the given order and from headliners first."""
-    rearrangements, results = _rearrangements(len(waits)), []
-    for order in (np.arange(len(waits)), np.argsort(-waits.mean(axis=1), kind="stable")):
+def _polished(waits: np.ndarray, order: np.ndarray, start: float) -> np.ndarray:
+    """Slide a window over the stops, and within it move or swap them for as long as that saves time."""
+    order, size, step = order.copy(), min(_WINDOW, len(order)), _WINDOW // 3
+    rearrangements, clock, last = _rearrangements(size), start, len(order) - size
+    for first in [*range(0, last, step), last]:
+        window = order[first : first + size]
         while True:
-            candidates = order[rearrangements]
-            totals = _queueing(waits, candidates, opens_at).sum(axis=1)
+            queued = _queueing(waits, window[rearrangements], clock)
+            totals = queued.sum(axis=1)
             if np.isclose(totals.min(), totals[0]):
                 break
-            order = candidates[totals.argmin()]
-        results.append((totals[0], order))
-    return min(results, key=lambda result: result[0])[1]
+            window[:] = window[rearrangements[totals.argmin()]]
+        clock += (queued[0, : min(step, last - first)] + MINUTES_BETWEEN_QUEUES).sum()
+    return order
+
+
+def best_order(waits: np.ndarray, opens_at: int) -> np.ndarray:
+    """The best of the given order, the greedy one, and each of them polished."""
+    start = opens_at * 60
+    drafts = [np.arange(len(waits)), _greedy_order(waits, start)]
+    orders = np.stack([*drafts, *(_polished(waits, draft, start) for draft in drafts)])
+    return orders[_queueing(waits, orders, start).sum(axis=1).argmin()]
 
 
-def _plan_tour(rides: pd.DataFrame) -> pd.DataFrame:
+def _plan_visit(rides: pd.DataFrame) -> pd.DataFrame:
     rides = rides.sort_values("ride_id")
     waits, opens_at = np.stack(rides["waits"]), rides["opens_at"].iloc[0]
     order = best_order(waits, opens_at)
-    queued, unplanned = _queueing(waits, np.stack([order, np.arange(len(order))]), opens_at)
-    arrivals = np.cumsum([opens_at * 60.0, *(queued[:-1] + MINUTES_BETWEEN_QUEUES)])
-    return rides.iloc[order][[*_TOUR, "ride_id"]].assign(
+    queued, unplanned = _queueing(waits, np.stack([order, np.arange(len(order))]), opens_at * 60)
+    arrivals = np.cumsum([0.0, *(queued[:-1] + MINUTES_BETWEEN_QUEUES)])
+    return rides.iloc[order][[*_VISIT, "ride_id"]].assign(
         position=np.arange(1, len(order) + 1),
-        arrival_local=[f"{int(minute // 60 % 24):02}:{int(minute % 60):02}" for minute in arrivals],
+        arrival_local=[f"{_hour(minute):02}:{int(minute % 60):02}" for minute in arrivals + opens_at * 60],
+        minutes_after_opening=arrivals,
         expected_wait=queued,
-        tour_wait=queued.sum(),
+        planned_wait=queued.sum(),
         unplanned_wait=unplanned.sum(),
     )
 
 
-def _with_tour(rides: DataFrame, rides_per_tour: int) -> DataFrame:
-    """Deal each park's rides of a weekday out to its tours like cards, most demanded first.
-
-    Rides are ranked within groups, so that even a vast park is not sorted in one task. Ordinary parks have one group.
-    """
-    park_day = ["park_id", "weekday"]
-    group_counts = rides.groupBy(*park_day).agg(F.ceil(F.count("*") / _RIDES_PER_GROUP).alias("groups"))
-    grouped = join_on(rides, group_counts, park_day).withColumn("group", F.pmod(F.xxhash64("ride_id"), "groups"))
-    group = Window.partitionBy(*park_day, "group")
-    place = F.row_number().over(group.orderBy(F.array_max("waits").desc(), "ride_id")) - 1
-    tour_in_group = place % F.ceil(F.count("*").over(group) / rides_per_tour)
-    return grouped.withColumn("tour", (tour_in_group * F.col("groups") + F.col("group") + 1).cast("int"))
-
-
-def plan_visits(readings: DataFrame, parks: DataFrame, rides_per_tour: int = RIDES_PER_TOUR) -> DataFrame:
-    """Per park and local weekday, every ride that ran, with its ``tour`` and its ``position`` in it.
+def plan_visits(readings: DataFrame, parks: DataFrame) -> DataFrame:
+    """Per park and local weekday, every ride that ran, with its ``position`` in one order on one clock.
 
-    ``tour_wait`` is the tour's total expected queueing, and ``unplanned_wait`` that of going by ride id instead.
+    ``planned_wait`` is the order's total expected queueing, and ``unplanned_wait`` that of going by ride id instead.
     """
-    rides = _with_tour(checkpoint(expected_waits(readings, parks)), rides_per_tour)
-    # Few bytes but much computing: left to itself, Spark would give all tours to one task.
-    spread = rides.repartition(rides.sparkSession.sparkContext.defaultParallelism, *_TOUR)
-    return spread.groupBy(*_TOUR).applyInPandas(_plan_tour, _PLAN_SCHEMA)
+    rides = expected_waits(readings, parks)
+    # Few bytes but much computing: left to itself, Spark would give all visits to one task.
+    spread = rides.repartition(rides.sparkSession.sparkContext.defaultParallelism, *_VISIT)
+    return spread.groupBy(*_VISIT).applyInPandas(_plan_visit, _PLAN_SCHEMA)
 
 
 @job

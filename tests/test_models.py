@@ -75,6 +75,16 @@ def test_both_models_answer_without_any_training_data(spark):
     assert (values(risks, "risk"), closure_risk.area_under_roc(risks)) == ([(0.5,), (0.5,)], None)
 
 
+@pytest.mark.parametrize("hours", [1, 10])
+def test_the_forecast_learns_from_however_few_hours(spark, hours):
+    def doubling(start, ride_id):
+        return [reading(start + timedelta(hours=hour), ride_id, wait) for hour, wait in enumerate((15, 35))]
+
+    history = [row for ride_id in range(hours) for row in doubling(DEFAULT_SPLIT - timedelta(days=1), ride_id)]
+    readings = frame(spark, "ride_history", history + doubling(DEFAULT_SPLIT, 0))
+    assert values(forecast.forecast_waits(readings), "predicted_wait") == [pytest.approx((35,))]
+
+
 def test_demand_clusters_are_tight_and_ordered_by_demand(spark, sample_dir):
     rides = demand.ride_demand_clusters(spark, sample_dir).toArrow().to_pandas()
     profiles = rides[list(demand.SHARES)].to_numpy()
@@ -109,12 +119,29 @@ def test_planned_orders_come_close_to_the_best_of_all_orders():
     assert np.mean(ratios) <= 1.02
 
 
-def test_a_vast_park_is_planned_in_groups_whose_tours_stay_apart(spark, monkeypatch):
-    monkeypatch.setattr(visit_plan, "_RIDES_PER_GROUP", 20)
-    readings = frame(spark, "ride_history", [reading(at(), ride_id, wait=ride_id) for ride_id in range(70)])
-    stops = visit_plan.plan_visits(readings, frame(spark, "park_history", []), rides_per_tour=4).toArrow().to_pandas()
-    assert sorted(stops.ride_id) == list(range(70))
-    assert stops.groupby("tour").size().max() == 4
+def test_planning_ten_times_the_rides_costs_about_ten_times_the_steps(monkeypatch):
+    queueing_of, steps = visit_plan._queueing, []
+
+    def counted(waits, orders, start):
+        steps[-1] += orders.size
+        return queueing_of(waits, orders, start)
+
+    monkeypatch.setattr(visit_plan, "_queueing", counted)
+    for rides in (100, 1000):
+        steps.append(0)
+        waits = np.random.default_rng(2).uniform(5, 60, (rides, 24))
+        assert sorted(visit_plan.best_order(waits, 9)) == list(range(rides))
+    assert steps[1] < 14 * steps[0]
+
+
+def test_a_park_of_forty_rides_gets_one_order_on_one_clock(spark):
+    readings = frame(spark, "ride_history", [reading(at(), ride_id, wait=ride_id) for ride_id in range(40)])
+    plan = visit_plan.plan_visits(readings, frame(spark, "park_history", []))
+    stops = plan.toArrow().to_pandas().sort_values("position")
+    assert (sorted(stops.ride_id), list(stops.position)) == (list(range(40)), list(range(1, 41)))
+    steps = stops.expected_wait[:-1] + visit_plan.MINUTES_BETWEEN_QUEUES
+    assert stops.arrival_local.iloc[0] == "12:00"
+    assert np.diff(stops.minutes_after_opening) == pytest.approx(list(steps))
 
 
 def test_visit_plans_take_every_ride_once_a_day_and_save_time(spark, sample_dir):
@@ -122,9 +149,8 @@ def test_visit_plans_take_every_ride_once_a_day_and_save_time(spark, sample_dir)
     rides = run_sql(f"SELECT DISTINCT park_id, ride_id FROM {RIDE_WAITS}", sample_dir)
     assert len(stops.groupby(["park_id", "ride_id"])) == rides.num_rows
     assert not stops.duplicated(["park_id", "weekday", "ride_id"]).any()
-    for _, tour in stops.groupby(["park_id", "weekday", "tour"]):
-        assert sorted(tour.position) == list(range(1, len(tour) + 1))
-        assert len(tour) <= visit_plan.RIDES_PER_TOUR
-        assert tour.expected_wait.sum() == pytest.approx(tour.tour_wait.iloc[0])
-    assert (stops.tour_wait <= stops.unplanned_wait + 1e-9).all()
-    assert stops.tour_wait.sum() < 0.9 * stops.unplanned_wait.sum()
+    for _, visit in stops.groupby(["park_id", "weekday"]):
+        assert sorted(visit.position) == list(range(1, len(visit) + 1))
+        assert visit.expected_wait.sum() == pytest.approx(visit.planned_wait.iloc[0])
+    assert (stops.planned_wait <= stops.unplanned_wait + 1e-9).all()
+    assert stops.planned_wait.sum() < 0.9 * stops.unplanned_wait.sum()

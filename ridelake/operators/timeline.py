@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import DAY, HOUR, elapsed, period_number, period_start, shifted
 from ridelake.functions.waits import having
 from ridelake.operators.keyed import join_on
+from ridelake.session import shuffle_partitions
+from ridelake.sources.workspace import checkpoint
 
 # An aggregate that can also be applied to its own partial results, such as F.sum, F.min or F.max.
 Fold = Callable[[Column | str], Column]
@@ -94,13 +96,16 @@ def with_previous_time(rows: DataFrame, keys: Sequence[str], time: str, name: st
     return with_running(rows, keys, time, {name: (F.max, F.col(time))}, exclusive=True)
 
 
-def join_as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str) -> DataFrame:
+def join_as_of(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str, rows_per_task: int = 100_000
+) -> DataFrame:
     """Add to each row the columns of its key's latest event at or before ``time``, or nulls.
 
     Events of one instant compare by their other columns in order, and the greatest wins. Null keys match nothing.
 
     The rows are never sorted by time, however many share a key. The search runs once per key and hour that they ask
-    about, and cuts that hour into stretches wherever an event falls. Each row then joins its own stretch.
+    about, and cuts that hour into stretches wherever an event falls. Each row then joins its own stretch. A key's
+    hour with more than ``rows_per_task`` rows is salted.
     """
     details = [column for column in events.columns if column not in (*keys, event_time)]
     known = (
@@ -108,8 +113,8 @@ def join_as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: st
         .groupBy(*keys, F.col(event_time).alias("_since"))
         .agg(F.max(F.struct(event_time, *details)).alias("_event"))
     )
-    asked = having(rows, *keys).select(*keys, period_start(time, HOUR).alias("_since")).distinct()
-    timeline = asked.unionByName(known, allowMissingColumns=True)
+    asked = rows.groupBy(*keys, period_start(time, HOUR).alias("_since")).agg(F.count("*").alias("_rows"))
+    timeline = checkpoint(asked.unionByName(known, allowMissingColumns=True))
     in_hour = Window.partitionBy("_hour", *keys).orderBy("_since")
     stretches = (
         with_running(timeline, keys, "_since", {"_latest": (F.max, F.col("_event"))})
@@ -118,9 +123,21 @@ def join_as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: st
         .where("_asked AND _latest IS NOT NULL")
         .select(*keys, "_hour", "_since", "_until", "_latest.*")
     )
+
+    # Beyond as many hours as there are tasks, none can hold more than a task's share. That bounds the broadcast.
+    tasks, hour = shuffle_partitions(rows.sparkSession), ["_hour", *keys]
+    crowded = timeline.where(F.col("_rows") > rows_per_task).orderBy(F.desc("_rows"), *keys, "_since").limit(tasks)
+    salts = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(tasks)).alias("_salts")
+    crowded = F.broadcast(crowded.select(*keys, period_number("_since", HOUR).alias("_hour"), salts))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_on(side, crowded, hour, "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
+
+    own_salt = F.pmod(F.xxhash64(time) % tasks + F.spark_partition_id(), F.col("_salts"))
+    by_hour = salted(rows.withColumn("_hour", period_number(time, HOUR)), own_salt)
+    stretches = salted(stretches, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     within = (F.col(time) >= F.col("_since"), F.col("_until").isNull() | (F.col(time) < F.col("_until")))
-    by_hour = rows.withColumn("_hour", period_number(time, HOUR))
-    return join_on(by_hour, stretches, ["_hour", *keys], "left", *within).drop("_hour", "_since", "_until")
+    return join_on(by_hour, stretches, [*hour, "_salt"], "left", *within).drop("_hour", "_salt", "_since", "_until")
 
 
 def merge_intervals(

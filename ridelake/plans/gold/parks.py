@@ -16,6 +16,7 @@ from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.operators.timeline import join_as_of, with_previous_time, with_running
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
+from ridelake.sources.workspace import checkpoint
 
 ATTRIBUTES = ("company_id", "company_name", "park_name", "continent", "country", "latitude", "longitude", "timezone")
 
@@ -56,15 +57,15 @@ def current_parks(parks: DataFrame) -> DataFrame:
 def attribute_versions(parks: DataFrame) -> DataFrame:
     """Each park's runs of loads with unchanged attributes, numbered and with their period of validity."""
     per_load = greatest_per_key(having(parks, "park_id"), ["park_id", "loaded_at"], ATTRIBUTES)
-    states = per_load.select("park_id", "loaded_at", F.struct(*ATTRIBUTES).alias("state"))
+    states = checkpoint(per_load.select("park_id", "loaded_at", F.struct(*ATTRIBUTES).alias("state")))
     # A stateless load after the last one lets the final version end like any other.
-    closing = per_load.groupBy("park_id").agg(shifted(F.max("loaded_at"), 1).alias("loaded_at"))
+    closing = states.groupBy("park_id").agg(shifted(F.max("loaded_at"), 1).alias("loaded_at"))
 
     def looking_back(rows: DataFrame, count_name: str, *columns: str) -> DataFrame:
         folds = {"previous": (F.max, F.struct("loaded_at", *columns)), count_name: (F.sum, F.expr("1L"))}
         return with_running(rows, ["park_id"], "loaded_at", folds, exclusive=True)
 
-    changes = (
+    changes = checkpoint(
         looking_back(states.unionByName(closing, allowMissingColumns=True), "loads_before", "state")
         .where("state IS DISTINCT FROM previous.state")
         .drop("previous")
@@ -110,7 +111,7 @@ def readings_with_park(readings: DataFrame, parks: DataFrame) -> DataFrame:
 def waits_for_requests(requests: DataFrame, parks: DataFrame, readings: DataFrame) -> DataFrame:
     """For each request, the named park's last snapshot up to then: its open rides and longest wait."""
     names = greatest_per_key(having(parks, "park_name", "park_id"), ["park_name"], ["loaded_at", "park_id"])
-    resolved = join_on(requests, names.drop("loaded_at"), ["park_name"], "left")
+    resolved = checkpoint(join_on(requests, names.drop("loaded_at"), ["park_name"], "left").drop("park_name"))
     longest = F.max(F.when(is_posted(), F.col("wait_time"))).alias("longest")
     snapshots = (
         id_masks(readings, ["park_id", "timestamp"], "ride_id", {"open": F.col("is_open")}, longest)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clock import HOUR, MINUTE, elapsed, period_number, shifted
 from ridelake.functions.waits import RIDE_KEY, having, posted_waits
+from ridelake.operators.keyed import join_on
 from ridelake.operators.timeline import with_nearby
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import POLL_INTERVAL
+from ridelake.sources.workspace import checkpoint
 
 # A spike is this many times its baseline and this many minutes above it, on a baseline of so many readings.
 SPIKE_FACTOR = 2
@@ -69,25 +71,36 @@ def spikes(readings: DataFrame, span: int = HOUR) -> DataFrame:
     )
 
 
-def land_correlations(readings: DataFrame, min_hours: int = 6) -> DataFrame:
+def land_correlations(readings: DataFrame, min_hours: int = 6, block_rides: int = 256) -> DataFrame:
     """The correlation of hourly mean waits for each two rides of a land that share at least ``min_hours``.
 
-    Rides meet on land *and* hour, so a large land is spread over all its hours, and rides that never run at the
-    same time never meet. Series that are too short to qualify are dropped beforehand.
+    Rides meet on land, hour and a pair of blocks of about ``block_rides`` rides, so no key makes more than the square
+    of that many pairs, however large a land is. Series that are too short to qualify are dropped beforehand.
     """
     land = ["park_id", "land_id"]
-    hourly = (
+    hourly = checkpoint(
         posted_waits(readings, *land, "ride_id")
         .groupBy(*land, "ride_id", period_number("timestamp", HOUR).alias("hour"))
         .agg(F.avg("wait_time").alias("wait"))
         .withColumn("hours", F.count("*").over(Window.partitionBy(*land, "ride_id")))
         .where(F.col("hours") >= min_hours)
     )
-    a, b = (hourly.selectExpr(*land, "hour", f"ride_id AS ride_{side}", f"wait AS wait_{side}") for side in "ab")
+    sizes = hourly.groupBy(*land, "hour").agg(F.ceil(F.count("*") / block_rides).alias("blocks"))
+    a, b = (
+        join_on(hourly, sizes, [*land, "hour"]).selectExpr(
+            *land,
+            "hour",
+            f"ride_id AS ride_{side}",
+            f"wait AS wait_{side}",
+            f"pmod(xxhash64(ride_id), blocks) AS block_{side}",
+            f"explode(sequence(0, blocks - 1)) AS block_{other}",
+        )
+        for side, other in ("ab", "ba")
+    )
     spread = F.stddev_pop("wait_a") * F.stddev_pop("wait_b")
     both_vary = (F.min("wait_a") < F.max("wait_a")) & (F.min("wait_b") < F.max("wait_b"))
     return (
-        a.join(b, [*land, "hour"])
+        a.join(b, [*land, "hour", "block_a", "block_b"])
         .where("ride_a < ride_b")
         .groupBy(*land, "ride_a", "ride_b")
         .agg(

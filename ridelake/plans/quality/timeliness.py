@@ -15,6 +15,7 @@ from ridelake.plans.bronze.snapshots import with_real_folder_time
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import POLL_INTERVAL
+from ridelake.sources.workspace import checkpoint
 
 LOOKBACK_MINUTES = (0, 15, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
 STALE_AFTER_SECONDS = 1800
@@ -23,7 +24,7 @@ _CLOCK_SLACK_SECONDS = 60
 
 
 def _first_uploads(uploads: DataFrame) -> DataFrame:
-    return uploads.groupBy("timestamp").agg(F.min("uploaded_at").alias("first_upload"))
+    return checkpoint(uploads.groupBy("timestamp").agg(F.min("uploaded_at").alias("first_upload")))
 
 
 def _with_passed_at(minutes: DataFrame, exclusive: bool) -> DataFrame:
@@ -67,15 +68,22 @@ def lookback_losses(bronze: DataFrame, lookback_minutes: Sequence[int] = LOOKBAC
     deadlines = (
         _with_passed_at(minutes.unionByName(limits, allowMissingColumns=True), exclusive=True)
         .where("own_minute IS NOT NULL")
-        .selectExpr("own_minute AS timestamp", "lookback_minutes", "passed_at")
+        .groupBy(F.col("own_minute").alias("timestamp"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("lookback_minutes", "passed_at"))).alias("passed_at"))
     )
-    return (
-        join_on(uploads, deadlines, ["timestamp"])
-        .groupBy("lookback_minutes")
-        .agg(
+    losses = (
+        F.struct(
+            F.lit(lookback).alias("lookback_minutes"),
             F.count("*").alias("snapshot_rows"),
-            F.count_if(elapsed("passed_at", "uploaded_at") >= POLL_INTERVAL).alias("missed_rows"),
+            F.count_if(elapsed(F.col("passed_at")[lookback], "uploaded_at") >= POLL_INTERVAL).alias("missed_rows"),
         )
+        for lookback in lookback_minutes
+    )
+    return (
+        join_on(uploads, deadlines, ["timestamp"])
+        .agg(F.array(*losses).alias("losses"))
+        .select(F.inline("losses"))
+        .where("snapshot_rows > 0")
         .withColumn("missed_share", F.col("missed_rows") / F.col("snapshot_rows"))
     )
 

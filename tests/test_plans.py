@@ -4,17 +4,26 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.operators.keyed import first_per_key, join_on
+from ridelake.operators.timeline import join_as_of
+from ridelake.plans.gold.wait_series import land_correlations
 from ridelake.plans.gold.wait_statistics import top_rides_per_park
 from ridelake.plans.ingest.responses import response_classify
 from ridelake.plans.silver.incremental import watermark_backlog
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM
+from ridelake.registry import all_jobs
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.workspace import checkpoint, new_workspace, shared_folder
-from tests.support import files_below, plan_of, settings
+from tests.support import assert_same_rows, at, files_below, frame, plan_of, reading, settings
 
 TRANSFORMS = {"bronze_queue": QUEUE_TRANSFORM, "bronze_parks": PARKS_TRANSFORM}
+NO_HELP_FROM_SPARK = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 def operators(rows):
@@ -68,6 +77,42 @@ def test_the_hot_key_of_a_join_with_a_grouped_lookup_is_split(spark):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("readings_with_park_asof", 1),
+        ("waits_by_park_name", 0),
+        ("park_attribute_history", 0),
+        ("lookback_loss_report", 1),
+    ],
+)
+def test_what_a_plan_uses_twice_is_not_read_from_the_tables_twice(spark, sample_dir, name, scans):
+    assert plan_of(all_jobs()[name](spark, sample_dir)).count(") Scan parquet") == scans
+
+
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_the_as_of_join_splits_identical_rows_of_a_hot_key(spark):
+    rows = spark.range(0, 30_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, 7, id) AS key", "timestamp_seconds(5) AS at"
+    )
+    events = spark.range(10).selectExpr("id AS key", "timestamp_seconds(0) AS since", "id AS value")
+    with settings(spark, NO_HELP_FROM_SPARK):
+        joined = join_as_of(rows, events, ["key"], "at", "since", rows_per_task=500)
+        assert joined.where("value = 7").count() == 10_001
+        assert largest_task(joined.where("value IS NULL OR value >= 0")) < 3000
+
+
+def test_the_pairs_of_a_large_land_are_made_in_blocks_with_the_same_result(spark):
+    rows = [reading(at(60 * hour), it, it * hour % 17, land_id=1) for hour in range(6) for it in range(30)]
+    whole, blocked = (land_correlations(frame(spark, "ride_history", rows), block_rides=size) for size in (256, 4))
+    assert whole.count() == 30 * 29 // 2
+    assert_same_rows(blocked.toArrow(), whole.toArrow())
+    assert re.search(r"Left keys .*block_a.*block_b", plan_of(blocked))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     earlier = files_below(shared)

@@ -13,18 +13,19 @@ from pyspark.sql import SparkSession
 
 from ridelake.functions.clock import Period
 from ridelake.plans.bronze.compaction import compact_lake, open_day
-from ridelake.plans.bronze.tables import BAD_LINES_LAYOUT, set_up_bronze
+from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.ingest.collector import poll
+from ridelake.plans.ingest.landing import holders_table
 from ridelake.plans.ingest.run import ingest
+from ridelake.plans.silver.lake_loads import bad_lines, catch_up, load_changes, rebuild
 from ridelake.plans.silver.merge import DEFAULT_LOOKBACK
-from ridelake.plans.silver.refresh import refresh_all, refresh_period
-from ridelake.plans.silver.upkeep import catch_up, compact_table
+from ridelake.plans.silver.quarantine import KNOWN_SPELLINGS, release_quarantined
+from ridelake.plans.silver.upkeep import compact_table
 from ridelake.plans.warehouse import Warehouse
 from ridelake.registry import all_jobs
 from ridelake.session import build_session
 from ridelake.sources.client import FeedClient
 from ridelake.sources.datasets import SCHEMAS
-from ridelake.sources.day_table import DayTable
 from ridelake.sources.lake import Lake
 from ridelake.streaming.silver import follow_lake
 
@@ -63,27 +64,33 @@ def _poll(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Rebuild both silver tables from the whole lake."""
-    _setup(options)
-    refresh_all(_session(options), _warehouse(options), options.strict)
+    rebuild(_lake(options), _warehouse(options), strict=options.strict)
 
 
 def _backfill(options: Namespace) -> None:
     """Rebuild some UTC days of both silver tables."""
     period = Period.of_days(options.first_day, options.last_day)
-    refresh_period(_lake(options), _warehouse(options), period, options.strict)
+    rebuild(_lake(options), _warehouse(options), period, options.strict)
 
 
 def _update(options: Namespace) -> None:
     """Load what the lake holds beyond the silver tables' watermarks."""
-    catch_up(_lake(options), _warehouse(options), options.lookback)
+    catch_up(_lake(options), _warehouse(options), options.lookback, options.strict)
 
 
 def _follow(options: Namespace) -> None:
-    """Append to the queue table the snapshot files that no earlier run of this command has seen."""
+    """Load every file that is new or has been replaced, however old its folder."""
     lake, warehouse = _lake(options), _warehouse(options)
-    queue, _ = warehouse.steps(lake.spark)
-    bad_lines = DayTable(lake.spark, f"{warehouse.folder}/bad_lines", BAD_LINES_LAYOUT)
-    follow_lake(lake, queue.table, bad_lines, f"{warehouse.folder}/_checkpoints/{queue.name}")
+    for step in warehouse.steps(lake.spark):
+        follow_lake(lake, step, f"{warehouse.folder}/_checkpoints/{step.name}", options.files_per_batch)
+    load_changes(lake, warehouse)
+
+
+def _release(options: Namespace) -> None:
+    """Move the quarantined rides that corrections explain into the queue table."""
+    warehouse = _warehouse(options)
+    queue, _ = warehouse.steps(_session(options))
+    release_quarantined(queue.table, options.corrections)
     warehouse.expose(queue)
 
 
@@ -92,21 +99,22 @@ def _compact(options: Namespace) -> None:
     lake, warehouse = _lake(options), _warehouse(options)
     before = options.before or open_day(lake)
     compact_lake(lake, before)
+    compact_table(holders_table(lake), before)
     for step in warehouse.steps(lake.spark):
+        compact_table(step.ledger, before)
         compact_table(step.table, before)
         warehouse.expose(step)
 
 
 def _status(options: Namespace) -> None:
     """Show how far each silver table has come, and how much of the lake did not make it there."""
-    lake = _lake(options)
-    for step in _warehouse(options).steps(lake.spark):
+    for step in _warehouse(options).steps(_session(options)):
         facts = {
             "table": step.name,
             "watermark": step.table.watermark(),
             "rows": step.table.read().count(),
             "quarantined_rows": step.table.quarantine().count(),
-            "bad_lines": step.bronze.bad_lines(lake.lines(step.bronze.source)).count(),
+            "bad_lines": bad_lines(step.ledger).count(),
             "unused_folders": len(step.table.unused_folders()),
         }
         print(json.dumps(facts, default=str))
@@ -138,7 +146,7 @@ def _parser() -> ArgumentParser:
         lake.add_argument(f"--{name.replace('_', '-')}", default=default, metavar="NAME", help=f"default: {default}")
     warehouse.add_argument("--warehouse", required=True, help="the folder that holds the silver tables")
     strict.add_argument("--strict", action="store_true", help="fail on bad data instead of setting it aside")
-    incremental.add_argument("--incremental", action="store_true", help="rebuild only the minutes of the responses")
+    incremental.add_argument("--incremental", action="store_true", help="load only what has changed")
 
     parser = ArgumentParser(prog="ridelake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
@@ -160,9 +168,12 @@ def _parser() -> ArgumentParser:
     own = command("backfill", _backfill, lake, warehouse, strict)
     own.add_argument("first_day", type=date.fromisoformat)
     own.add_argument("last_day", type=date.fromisoformat)
-    own = command("update", _update, lake, warehouse)
+    own = command("update", _update, lake, warehouse, strict)
     own.add_argument("--lookback", type=_minutes, default=DEFAULT_LOOKBACK, help="minutes that snapshots may be late")
-    command("follow", _follow, lake, warehouse)
+    own = command("follow", _follow, lake, warehouse)
+    own.add_argument("--files-per-batch", type=int, help="commit after so many new files")
+    own = command("release", _release, lake, warehouse)
+    own.add_argument("--corrections", type=json.loads, default=KNOWN_SPELLINGS, help='as {"is_open": {"yes": true}}')
     own = command("compact", _compact, lake, warehouse)
     own.add_argument("--before", type=date.fromisoformat, help="the first day to leave alone; default: the latest")
     command("status", _status, lake, warehouse)

@@ -21,9 +21,11 @@ Read nodes with ``scalar``, ``members``, ``elements`` and ``json_text``; never s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+import json
+from collections.abc import Callable, Iterable, Sequence
+from secrets import token_hex
 
-from ridelake.functions.sql_text import bind, literal
+from ridelake.functions.sql_text import bind, identifier, literal
 
 # Parts of JSON text: a whole string, and a quote that is not escaped.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -48,37 +50,51 @@ _MARK = literal(f'{_QUOTE}~#([^"]++)"|({_QUOTE})~=')
 
 # What the parser gives for an unmarked container or respelt number, and for the strings that look the same.
 _REWRITTEN = rf'[\[{{]|(?:{_RESPELT_NUMBER}|0|"-?Infinity")\z'
-# A string that starts like an array shows one of these, depending on whether its bracket is escaped.
-_ARRAY_LOOKALIKE_SIGNS = ('"[', r"\u005")
+
+# No text can know this in advance.
+_SENTINEL = f"s{token_hex(12)}"
 
 _STRICT_SYNTAX = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 )
 
 
-def _if_one_value(text: str, sql_type: str, result: Callable[[str], str]) -> str:
-    """The text is read inside an envelope, whose last field the parser reaches only if nothing is left over."""
-    envelope = f"""concat('{{"found":[', {text}, '],"read_to_end":true}}')"""
-    schema = literal(f"found ARRAY<{sql_type}>, read_to_end BOOLEAN, misfit STRING")
-    fits = "parsed.read_to_end AND parsed.misfit IS NULL AND array_size(parsed.found) = 1"
+# The way to some string inside a value: 0 for an array's element, or the name of a field.
+Slot = Sequence[int | str]
+
+
+def _if_one_value(text: str, sql_type: str, slot: Slot, result: Callable[[str], str]) -> str:
+    """The text is read as the first of two elements of an array; the second holds the sentinel at ``slot``.
+
+    A text that closes the array leaves the sentinel outside it, and cannot open it again without knowing its name.
+    """
+    last_value, last_found = _SENTINEL, f"get(parsed.{_SENTINEL}, 1)"
+    for step in reversed(slot):
+        last_value = [last_value] if step == 0 else {step: last_value}
+    for step in slot:
+        last_found = f"get({last_found}, 0)" if step == 0 else f"{last_found}[{literal(step)}]"
+
+    envelope = f"""concat('{{"{_SENTINEL}":[', {text}, {literal(f",{json.dumps(last_value)}]}}")})"""
+    schema = literal(f"{_SENTINEL} ARRAY<{sql_type}>, misfit STRING")
+    fits = f"parsed.misfit IS NULL AND array_size(parsed.{_SENTINEL}) = 2 AND {last_found} = '{_SENTINEL}'"
     parsed = f"from_json({envelope}, {schema}, {_STRICT_SYNTAX})"
-    return bind("parsed", parsed, f"IF({fits}, {result('parsed.found[0]')}, NULL)")
+    return bind("parsed", parsed, f"IF({fits}, {result(f'parsed.{_SENTINEL}[0]')}, NULL)")
 
 
-def exactly(text: str, sql_type: str, unless: Callable[[str], str] = lambda value: "false") -> str:
+def exactly(text: str, sql_type: str, slot: Slot, unless: Callable[[str], str] = lambda value: "false") -> str:
     """``text`` as ``sql_type``; NULL if it is not exactly one JSON value of that type, or if it meets ``unless``."""
-    return _if_one_value(text, sql_type, lambda value: f"IF({unless(value)}, NULL, {value})")
+    return _if_one_value(text, sql_type, slot, lambda value: f"IF({unless(value)}, NULL, {value})")
 
 
 def struct_of_strings(names: Iterable[str]) -> str:
     """The SQL type with one string field for each of ``names``."""
-    return f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}>"
+    return f"STRUCT<{', '.join(f'{identifier(name)}: STRING' for name in names)}>"
 
 
 def is_well_formed(text: str) -> str:
     """Whether ``text`` is exactly one well-formed JSON value; never NULL. Objects are checked without copying them."""
-    sql_types = (struct_of_strings(["unused"]), "STRING")
-    as_object, as_anything = (_if_one_value(text, sql_type, lambda value: "true") for sql_type in sql_types)
+    as_object = _if_one_value(text, struct_of_strings(["unused"]), ["unused"], lambda value: "true")
+    as_anything = _if_one_value(text, "STRING", [], lambda value: "true")
     return f"(IF(startswith({text}, '{{'), {as_object}, {as_anything}) IS NOT NULL)"
 
 
@@ -99,34 +115,20 @@ def _marked(text: str) -> str:
     return f"IF({text} RLIKE {_NEEDS_MARKS}, {numbers}, {text})"
 
 
-def parse_object(text: str, scalars: Collection[str], arrays: Collection[str]) -> str:
-    """A struct of the nodes called ``scalars`` and ``arrays``; NULL unless ``text`` is one JSON object.
-
-    Looking for values to mark costs more than parsing, so it is left to the objects that give cause for doubt. Read
-    the scalars with ``scalar`` and hand the arrays on whole. Numbers inside the arrays keep their value but not always
-    their spelling.
-    """
-    names = [*scalars, *arrays]
-
-    def is_doubtful(fields: str) -> str:
-        signs = [f"{fields}.{name} RLIKE {literal(f'^(?:{_REWRITTEN})')}" for name in scalars]
-        signs += [f"NOT startswith({fields}.{name}, '[')" for name in arrays]
-        signs += [f"contains({fields}.{name}, '~')" for name in names]
-        signs += [f"contains({text}, {literal(sign)})" for sign in _ARRAY_LOOKALIKE_SIGNS if arrays]
-        return " OR ".join(signs)
-
-    sql_type = struct_of_strings(names)
-    return f"coalesce({exactly(text, sql_type, unless=is_doubtful)}, {exactly(_marked(text), sql_type)})"
+def parse_object(text: str, names: Iterable[str]) -> str:
+    """A struct of the nodes called ``names``; NULL unless ``text`` is one JSON object."""
+    names = list(names)
+    return exactly(_marked(text), struct_of_strings(names), names[:1])
 
 
 def parse_map(text: str) -> str:
     """A map of all fields as nodes, in order and with repeats; NULL unless ``text`` is one JSON object."""
-    return exactly(_marked(text), "MAP<STRING, STRING>")
+    return exactly(_marked(text), "MAP<STRING, STRING>", ["any"])
 
 
 def parse_array(text: str) -> str:
     """The nodes of the elements; NULL unless ``text`` is one JSON array."""
-    return exactly(_marked(text), "ARRAY<STRING>")
+    return exactly(_marked(text), "ARRAY<STRING>", [0])
 
 
 def members(node: str, names: Iterable[str]) -> str:

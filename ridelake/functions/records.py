@@ -57,7 +57,7 @@ def arrays_of(shape: Shape) -> dict[str, Shape]:
 
 def parse_records(text: str, shape: Shape) -> str:
     """One record per element, whose fields are NULL for a non-object; NULL unless ``text`` is one JSON array."""
-    regular = json_sql.exactly(text, _array_type(shape), unless=lambda records: _has_surprise(records, shape))
+    regular = json_sql.exactly(text, _array_type(shape), _slot(shape), unless=lambda found: _has_surprise(found, shape))
     return f"coalesce({regular}, {_from_nodes(json_sql.parse_array(text), shape)})"
 
 
@@ -72,6 +72,14 @@ def _array_type(shape: Shape) -> str:
     return f"ARRAY<STRUCT<{', '.join(map(': '.join, fields.items()))}>>"
 
 
+def _slot(shape: Shape) -> json_sql.Slot:
+    """The way to some string within ``_array_type(shape)``."""
+    name, field = next(iter(shape.items()))
+    if not isinstance(field, Kind):
+        return [0, name, *_slot(field)]
+    return [0, REJECTED, name] if field.conversion else [0, name]
+
+
 def _has_surprise(records: str, shape: Shape) -> str:
     signs = [kind.is_doubtful(f"item.{name}") for name, kind in scalars_of(shape).items() if kind.is_doubtful]
     signs += [_has_surprise(f"item.{name}", inner) for name, inner in arrays_of(shape).items()]

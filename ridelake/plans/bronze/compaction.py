@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import logging
-from datetime import UTC, date, datetime
+import math
+import re
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import utc_day
+from ridelake.functions.clock import Period, utc_day
 from ridelake.plans.bronze.snapshots import with_real_folder_time
-from ridelake.plans.bronze.uploads import live_files, store_files, with_place
+from ridelake.plans.bronze.uploads import live_files
 from ridelake.registry import job
+from ridelake.session import ship_with_tasks
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.feed import SOURCES
-from ridelake.sources.lake import IS_NOT_BLANK, Lake
-from ridelake.sources.workspace import new_workspace
+from ridelake.sources.lake import IS_NOT_BLANK, PACKED, Lake
+from ridelake.sources.objects import ObjectStore
+from ridelake.sources.workspace import checkpoint, new_workspace
+
+ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
@@ -27,59 +36,75 @@ def open_day(lake: Lake) -> date:
     return max(days, default=datetime.now(UTC).date())
 
 
-def compact_lake(lake: Lake, before: date) -> list[str]:
-    """Compact the day folders before ``before`` that have loose files, and return their names.
+def compact_lake(lake: Lake, before: date, pack_bytes: int = 1 << 26) -> list[str]:
+    """Pack the loose files of real minutes on the days before ``before``, and return those days' folders.
 
-    Every non-blank line keeps the path that it had, malformed and stray ones too, so the bronze tables read the
-    same afterwards. A day that receives an upload meanwhile is left for the next run.
+    Every file keeps its path and its text, so the bronze tables read the same before, during and after. A day gets one
+    pack per ``pack_bytes`` of text when it is first compacted, and later uploads join those packs. Only files that are
+    in a pack as they stand leave their folder, so an upload that arrives meanwhile just waits for the next run.
     """
-    with lake.change() as change:
-        due = {
-            source: [
-                name
-                for name, day in lake.day_folders(source).items()
-                if day and day < before and lake.home.glob(f"{name}/hour=*")
-            ]
-            for source in SOURCES
-        }
-        as_read = {name: lake.home.usage(name) for names in due.values() for name in names}
-        if as_read:
-            entries = reduce(DataFrame.unionByName, (lake.entries(source, due[source]) for source in SOURCES))
-            change.staged.write_packed(entries.where(IS_NOT_BLANK))
-        for name, usage in as_read.items():
-            (change.replaced if lake.home.usage(name) == usage else change.withheld).append(name)
-    log.info("compacted %d day folders; %d changed meanwhile", len(change.replaced), len(change.withheld))
-    return change.replaced
+    closed = Period.of_days(date.min, before - timedelta(days=1))
+    loose = reduce(DataFrame.unionByName, (lake.listing(source, closed) for source in SOURCES))
+    loose = checkpoint(loose.select("path", "size", "modified", F.substring_index("path", "/hour=", 1).alias("day")))
+    sizes = dict(loose.groupBy("day").sum("size").collect())
+    counts = {day: _pack_count(lake, day) or math.ceil((size + 1) / pack_bytes) for day, size in sizes.items()}
+    if counts:
+        count = F.from_json(F.lit(json.dumps(counts)), "MAP<STRING, INT>")[F.col("day")]
+        name = F.format_string(f"{PACKED}/%s/%05d-of-%05d.json.gz", "day", F.pmod(F.xxhash64("path"), count), count)
+        # The rows are few bytes but stand for much reading, so Spark must not join their partitions.
+        by_pack = loose.withColumn("pack", name).repartition(sum(counts.values()), "pack").groupBy("pack")
+        store = lake.objects
+        by_pack.applyInArrow(lambda files: fill_pack(store, files), "pack STRING").count()
+    log.info("compacted %d day folders", len(counts))
+    return sorted(counts)
+
+
+def fill_pack(store: ObjectStore, files: pa.Table) -> pa.Table:
+    """Add listed ``files`` to their ``pack`` and retire them.
+
+    They are read before the pack is. So what another attempt at this task has retired already is found in the pack.
+    """
+    pack, listed = files["pack"][0].as_py(), files.select(["path", "size", "modified"]).to_pylist()
+    contents = store.each(store.read, files["path"].to_pylist())
+    found = [(file, content) for file, content in zip(listed, contents, strict=True) if content is not None]
+
+    lines = {json.loads(line)["path"]: line for line in gzip.decompress(store.read(pack) or b"").splitlines()}
+    for file, content in found:
+        lines[file["path"]] = json.dumps(file | {"content": content.decode(errors="replace")}).encode()
+    store.replace(pack, gzip.compress(b"\n".join(lines[path] for path in sorted(lines)), compresslevel=4, mtime=0))
+    store.each(lambda packed: store.retire(packed[0]["path"], packed[1]), found)
+    return pa.table({"pack": [pack]})
+
+
+def _pack_count(lake: Lake, day: str) -> int | None:
+    names = lake.home.glob(f"{PACKED}/{day}/*.json.gz")
+    return int(re.search(r"-of-(\d+)\.json\.gz\Z", names[0])[1]) if names else None
 
 
 def inventory(lake: Lake) -> DataFrame:
-    """Per source and day of real folder time: the stored lines, their minutes and the files that hold them."""
-    entries = reduce(DataFrame.unionByName, (lake.entries(source, lake.day_folders(source)) for source in SOURCES))
-    per_file = (
-        with_real_folder_time(entries.where("NOT stray"))
-        .groupBy("source", "timestamp", "stored_file")
-        .agg(F.count_if(F.expr(IS_NOT_BLANK)).alias("lines"))
-    )
-    return per_file.groupBy("source", utc_day("timestamp").alias("day")).agg(
+    """Per source and day of real folder time: its files, their lines and minutes, and what holds them now."""
+
+    def held_files(source: str) -> DataFrame:
+        loose = lake.listing(source)
+        packed = lake.unpack(lake.packs(source), loose).withColumnRenamed("pack", "holder")
+        return lake.read(loose).withColumn("holder", F.col("path")).unionByName(packed)
+
+    lines = F.expr(rf"size(filter(split(content, '\n'), line -> {IS_NOT_BLANK}))")
+    files = with_real_folder_time(reduce(DataFrame.unionByName, map(held_files, SOURCES))).withColumn("lines", lines)
+    return files.groupBy("source", utc_day("timestamp").alias("day")).agg(
+        F.count("*").alias("source_files"),
         F.sum("lines").alias("line_count"),
         F.count_distinct(F.when(F.col("lines") > 0, F.col("timestamp"))).alias("minute_count"),
-        F.count_distinct("stored_file").alias("files_after"),
+        F.count_distinct("holder").alias("files_after"),
     )
 
 
 @job
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the uploads in a new lake, compact all days but the last, and take stock of the result."""
-    uploads = read_dataset(spark, data_dir, "lake_files")
     lake = Lake(spark, new_workspace(spark, "lake"))
-    store_files(with_real_folder_time(live_files(uploads)), lake)
+    lake.store(with_real_folder_time(live_files(read_dataset(spark, data_dir, "lake_files"))))
     still_open = open_day(lake)
     compact_lake(lake, before=still_open)
-
-    uploaded = (
-        with_real_folder_time(with_place(uploads.select("path").distinct()))
-        .groupBy("source", utc_day("timestamp").alias("day"))
-        .agg(F.count("*").alias("source_files"))
-        .select("source", "day", (F.col("day") < still_open).alias("compacted"), "source_files")
-    )
-    return uploaded.join(inventory(lake), ["source", "day"], "left").fillna(0)
+    stock = inventory(lake)
+    return stock.select("source", "day", (F.col("day") < still_open).alias("compacted"), *stock.columns[2:])

@@ -77,3 +77,37 @@ FROM {BRONZE_QUEUE} AS b
 WHERE folder_time IS NOT NULL AND NOT EXISTS (
     FROM {BRONZE_QUEUE} AS o
     WHERE o.park_id = b.park_id AND o.folder_time = b.folder_time AND o.uploaded_at > b.uploaded_at)"""
+
+
+def _own_table(name: str, pattern: str, folders: list[str], numbers: list[str], more: str) -> str:
+    typed = [column for column in folders if column != "source"]
+    values = [f"{integer(f'folders.{column}')} AS {column}" for column in typed]
+    values += [f"{integer(scalar('doc', column))} AS {column}" for column in numbers]
+    usable = [f"{column} IS NOT NULL" for column in typed]
+    usable += [f"({it} IS NOT NULL OR coalesce(json_type(doc, '$.{it}'), 'NULL') = 'NULL')" for it in numbers]
+    return f"""
+SELECT '{name}' AS table_name, {", ".join(values)}{more}
+FROM (
+    SELECT regexp_extract(path, '{pattern}', {folders}) AS folders, {document("line")} AS doc
+    FROM (SELECT path, unnest(string_split(content, chr(10))) AS line FROM {LIVE_FILES}))
+WHERE json_type(doc) = 'OBJECT' AND {" AND ".join(usable)}"""
+
+
+_TO_HOUR = "year=([^/]+)/month=([^/]+)/day=([^/]+)/hour=([^/]+)"
+_ALL_SOURCES = _own_table(
+    "all_sources",
+    f"^layer=bronze/source=([^/]+)/{_TO_HOUR}/minute=([^/]+)/[^/]+[.]json$",
+    ["source", "year", "month", "day", "hour", "minute"],
+    ["park_id", "id"],
+    f", folders.source AS source, {scalar('doc', 'name')} AS name",
+)
+_HOURLY_SNAPSHOTS = _own_table(
+    "hourly_snapshots",
+    f"^layer=bronze/source=queue_times/{_TO_HOUR}/[^/]+[.]json$",
+    ["year", "month", "day", "hour"],
+    ["park_id"],
+    "",
+)
+OWN_TABLES = f"""
+SELECT table_name, source, year, month, day, hour, minute, park_id, id, name
+FROM ({_ALL_SOURCES} UNION ALL BY NAME {_HOURLY_SNAPSHOTS})"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,67 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import json_sql
 from ridelake.functions.clock import Period
-from ridelake.functions.records import INTEGER, Shape, arrays_of, scalars_of
+from ridelake.functions.records import Shape, arrays_of, scalars_of
 from ridelake.functions.sql_text import bind, identifier, query_over
-from ridelake.plans.bronze.uploads import live_files, live_files_of, store_files
+from ridelake.plans.bronze.uploads import live_files, live_files_of
 from ridelake.registry import job
 from ridelake.sources.catalog import define_view, ensure_namespace
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import DayTable, Layout
-from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT, SOURCES, UNSTAMPED_FIELD
-from ridelake.sources.lake import FOLDER_COLUMNS, Lake
-from ridelake.sources.workspace import new_name, new_workspace
+from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT, SOURCES
+from ridelake.sources.lake import FOLDER_COLUMNS, IS_NOT_BLANK, Lake
+from ridelake.sources.workspace import checkpoint, new_name, new_workspace
 
-BAD_LINE_COLUMNS = ("source", *FOLDER_COLUMNS, "file_name", "line", "problem")
-BAD_LINES_LAYOUT = Layout(", ".join(f"{column} STRING" for column in BAD_LINE_COLUMNS), partition_by=None)
+log = logging.getLogger(__name__)
+
+BAD_LINE_COLUMNS = ("path", "line_no", "line", "problem")
+BAD_LINES_LAYOUT = Layout("path STRING, line_no BIGINT, line STRING, problem STRING", partition_by=None)
+IS_BAD_LINE = "problem <> 'blank'"
+
+
+def judged_query(lines: str, shape: Shape) -> str:
+    """SQL that adds to the relation ``lines`` the fields of ``shape`` and each line's ``problem``, null if it is good.
+
+    The one-element explode keeps Spark from parsing a line again for every use of it.
+    """
+    columns = {name: kind.from_node(_field(name)) for name, kind in scalars_of(shape).items()}
+    columns |= {name: json_sql.json_text(_field(name)) for name in arrays_of(shape)}
+    return f"""
+        SELECT * EXCEPT (fields), {_verdict(shape)} AS problem,
+            {", ".join(f"{value} AS {identifier(name)}" for name, value in columns.items())}
+        FROM {lines} LATERAL VIEW explode(array({json_sql.parse_object("line", shape)})) AS fields"""
+
+
+def good_lines_query(judged: str, columns: Iterable[str], strict: bool) -> str:
+    """SQL for ``columns`` of the good lines. With ``strict``, a query fails when it meets a bad one."""
+    refusal = f"IF({IS_BAD_LINE}, raise_error(concat('line ', line_no, ' of ', path, ' is bad: ', problem)), false)"
+    is_good = f"IF(problem IS NULL, true, {refusal})" if strict else "problem IS NULL"
+    return f"SELECT {', '.join(columns)} FROM {judged} WHERE {is_good}"
+
+
+def store_bad_lines(lines: DataFrame) -> DayTable:
+    """Keep bad lines in a new table in the shared folder."""
+    table = DayTable(lines.sparkSession, new_workspace(lines.sparkSession, "bad_lines"), BAD_LINES_LAYOUT)
+    log.info("%s: set %d lines aside", table.path, table.replace(lines).rows)
+    return table
+
+
+def _field(name: str) -> str:
+    return f"fields.{identifier(name)}"
+
+
+def _verdict(shape: Shape) -> str:
+    """A field that does not convert makes a ``bad_id`` if it is an id, and else a ``bad_value``."""
+    failures = (
+        f"WHEN {_field(name)} IS NOT NULL AND {kind.from_node(_field(name))} IS NULL"
+        f" THEN '{'bad_id' if name.rpartition('_')[2] == 'id' else 'bad_value'}'"
+        for name, kind in scalars_of(shape).items()
+        if kind.conversion
+    )
+    return f"""CASE
+        WHEN NOT {IS_NOT_BLANK} THEN 'blank'
+        WHEN fields IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
+        {" ".join(failures)} END"""
 
 
 @dataclass(frozen=True)
@@ -31,58 +80,31 @@ class BronzeTable:
 
     source: str
     shape: Shape
-    id_field: str
     counts: Mapping[str, str]
 
     def problem(self) -> str:
         """SQL for what is wrong with a ``line``; null for a good one."""
-        return bind("fields", self._fields(), self._verdict())
+        return bind("fields", json_sql.parse_object("line", scalars_of(self.shape)), _verdict(self.shape))
 
-    def rows(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+    def judged(self, lines: DataFrame) -> DataFrame:
+        """All ``lines``, with their fields and their ``problem``."""
+        return query_over(lines, lambda name: judged_query(name, self.shape))
+
+    def rows(self, judged: DataFrame, strict: bool = False) -> DataFrame:
         """One row per good line. With ``strict``, a query fails when it meets a bad one."""
-        return query_over(lines, lambda name: self.rows_query(name, strict))
+        return query_over(judged, lambda name: self.rows_query(name, strict))
 
     def read(self, lake: Lake, period: Period | None = None, strict: bool = False) -> DataFrame:
         """The table over all of ``lake``, or over one period."""
-        return self.rows(lake.lines(self.source, period), strict)
-
-    def bad_lines(self, lines: DataFrame) -> DataFrame:
-        """The lines that give no row, with where they lie and why."""
-        judged = lines.withColumn("problem", F.expr(self.problem()))
-        return judged.where("problem IS NOT NULL").select(*BAD_LINE_COLUMNS)
-
-    def rows_query(self, lines: str, strict: bool = False) -> str:
-        """``rows`` as SQL over the relation ``lines``. The one-element explode keeps the filter from parsing again."""
-        place = f"concat_ws('/', source, {', '.join(FOLDER_COLUMNS)}, file_name)"
-        refusal = f"raise_error(concat('bad bronze line in ', {place}, ': ', problem))" if strict else "false"
-        columns = (
-            *(f"{kind.from_node(f'fields.{name}')} AS {name}" for name, kind in scalars_of(self.shape).items()),
-            *(f"{json_sql.json_text(f'fields.{name}')} AS {name}" for name in arrays_of(self.shape)),
-            *FOLDER_COLUMNS,
-            *(f"{json_sql.length(f'fields.{name}')} AS {column}" for name, column in self.counts.items()),
-        )
-        return f"""
-            SELECT {", ".join(columns)}
-            FROM (
-                SELECT *, {self._verdict()} AS problem
-                FROM {lines} LATERAL VIEW explode(array({self._fields(arrays_of(self.shape))})) AS fields
-            )
-            WHERE IF(problem IS NULL, true, {refusal})"""
-
-    def _fields(self, arrays: Collection[str] = ()) -> str:
-        return json_sql.parse_object("line", scalars_of(self.shape), arrays)
-
-    def _verdict(self) -> str:
-        """Nobody vouches for the id of a record that was landed unstamped, so a bad one there is just null."""
-        given_id = f"fields.{self.id_field}"
-        return f"""CASE
-            WHEN fields IS NULL THEN IF({json_sql.is_well_formed("line")}, 'not_object', 'malformed_json')
-            WHEN startswith(line, '{{"{UNSTAMPED_FIELD}":') THEN NULL
-            WHEN {given_id} IS NOT NULL AND {INTEGER.from_node(given_id)} IS NULL THEN 'bad_id' END"""
-
-
-BRONZE_QUEUE = BronzeTable(QUEUE_SOURCE, SNAPSHOT, "park_id", {"lands": "land_count", "rides": "root_ride_count"})
-BRONZE_PARKS = BronzeTable(PARKS_SOURCE, GROUP, "id", {"parks": "park_count"})
+        return self.rows(self.judged(lake.lines(self.source, period)), strict)
+
+    def rows_query(self, judged: str, strict: bool = False) -> str:
+        counts = (f"{json_sql.length(name)} AS {column}" for name, column in self.counts.items())
+        return good_lines_query(judged, [*self.shape, *FOLDER_COLUMNS, *counts], strict)
+
+
+BRONZE_QUEUE = BronzeTable(QUEUE_SOURCE, SNAPSHOT, {"lands": "land_count", "rides": "root_ride_count"})
+BRONZE_PARKS = BronzeTable(PARKS_SOURCE, GROUP, {"parks": "park_count"})
 
 
 def set_up_bronze(
@@ -95,15 +117,17 @@ def set_up_bronze(
     """Define both tables in ``namespace`` as views on the lake's files, those that arrive later included."""
     ensure_namespace(lake.spark, namespace, lake.home.root)
     for table, name in ((BRONZE_QUEUE, queue_name), (BRONZE_PARKS, parks_name)):
-        define_view(lake.spark, namespace, name, table.rows_query(f"({lake.lines_query(table.source)})", strict))
+        judged = judged_query(f"({lake.lines_query(table.source)})", table.shape)
+        define_view(lake.spark, namespace, name, table.rows_query(f"({judged})", strict))
 
 
 def _store_and_read(spark: SparkSession, data_dir: str, table: BronzeTable, strict: bool) -> DataFrame:
     lake = Lake(spark, new_workspace(spark, "lake"))
-    store_files(live_files_of(read_dataset(spark, data_dir, "lake_files"), table.source), lake)
-    lines = lake.lines(table.source)
-    DayTable(spark, new_workspace(spark, "bad_lines"), BAD_LINES_LAYOUT).replace(table.bad_lines(lines))
-    return table.rows(lines, strict)
+    lake.store(live_files_of(read_dataset(spark, data_dir, "lake_files"), table.source))
+    only_if_bad = F.when(F.expr(IS_BAD_LINE), F.col("line"))
+    judged = checkpoint(table.judged(lake.lines(table.source)).withColumn("line", only_if_bad))
+    store_bad_lines(judged.where(IS_BAD_LINE))
+    return table.rows(judged, strict)
 
 
 @job
@@ -122,7 +146,7 @@ def bronze_parks_table(spark: SparkSession, data_dir: str, strict: bool = False)
 def bronze_layer_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the raw namespace over a new lake, and count each day's rows through the tables' names."""
     lake, namespace = Lake(spark, new_workspace(spark, "lake")), new_name("raw")
-    store_files(live_files(read_dataset(spark, data_dir, "lake_files")).where("source IS NOT NULL"), lake)
+    lake.store(live_files(read_dataset(spark, data_dir, "lake_files")).where("source IS NOT NULL"))
     set_up_bronze(lake, namespace)
     queue, parks = (
         spark.table(identifier(namespace, name)).select(F.lit(name).alias("table_name"), *FOLDER_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.sql_text import literal
 from ridelake.operators.keyed import greatest_per_key
 from ridelake.sources.feed import SOURCES
-from ridelake.sources.lake import FOLDER_COLUMNS, LAYER, MINUTE_FOLDER, Lake
+from ridelake.sources.lake import FOLDER_COLUMNS, LAYER, MINUTE_FOLDER
 
 _DATA_PATH = literal(rf"^{LAYER}/source=({'|'.join(SOURCES)})/{MINUTE_FOLDER}/[^/]+\.json\z")
 
@@ -30,9 +30,3 @@ def with_place(files: DataFrame) -> DataFrame:
 def live_files_of(uploads: DataFrame, source: str) -> DataFrame:
     """The live data files of one source."""
     return live_files(uploads).where(F.col("source") == source)
-
-
-def store_files(files: DataFrame, lake: Lake) -> None:
-    """Add the lines of data files to their minute folders in ``lake``."""
-    with lake.change() as change:
-        change.staged.write_lines(files.withColumnRenamed("content", "line"))

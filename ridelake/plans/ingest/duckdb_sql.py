@@ -122,4 +122,6 @@ FROM {_records(VALID_SNAPSHOTS)}"""
 QUEUE_FROM_RESPONSES = queue_rows(f"""(
 SELECT folder_time, {_FOLDER_VALUES}, {integer(scalar("record", "park_id"))} AS park_id,
     {field("record", "lands")}::VARCHAR AS lands, {field("record", "rides")}::VARCHAR AS rides
-FROM {_records(f"(FROM {VALID_SNAPSHOTS} SEMI JOIN ({PARK_IDS}) USING (run_id, park_id))")})""")
+FROM {_records(f"(FROM {VALID_SNAPSHOTS} SEMI JOIN ({PARK_IDS}) USING (run_id, park_id))")}
+WHERE coalesce(json_type(record, '$.park_id'), 'NULL') = 'NULL'
+    OR {integer(scalar("record", "park_id"))} IS NOT NULL)""")

@@ -1,55 +1,53 @@
 """Store fetched responses in the lake as JSON lines.
 
 A response fills a *slot*: its source, the UTC minute of the fetch and a file name, ``parks_list.json`` or
-``park_<id>.json``. A later response takes the slot over. One file per slot would mean millions of tiny files, so
-a minute's slots share a few large ones and each line tells which slot it is in. A snapshot does so by the
-``park_id`` stamped on it. The elements of an array body are not stamped; they carry the id that was asked for in
-``_requested_park``, which the bronze tables ignore like any unknown field.
+``park_<id>.json``. Each slot is one file of the lake, and the response that was fetched last holds it, whichever is
+landed first. The files do not say when they were fetched, so a table beside them does.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import json_sql
 from ridelake.functions.clock import MINUTE, period_start, wall_clock
-from ridelake.functions.records import INTEGER, Shape, arrays_of, scalars_of
+from ridelake.functions.records import INTEGER, Shape
 from ridelake.functions.sql_text import literal
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.ingest.responses import IS_ANSWERED, IS_ARRAY, IS_OBJECT, IS_WELL_FORMED, OFFERS_SNAPSHOT
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
-from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT, SOURCES, UNSTAMPED_FIELD
-from ridelake.sources.lake import FOLDER_COLUMNS, Change, Lake
+from ridelake.sources.day_table import DayTable, Layout, Progress
+from ridelake.sources.feed import GROUP, PARKS_SOURCE, QUEUE_SOURCE, SNAPSHOT
+from ridelake.sources.lake import FOLDER_COLUMNS, LAYER, Lake
 from ridelake.sources.workspace import new_workspace
 
 SLOT = ("source", "folder_time", "file_name")
+HOLDERS_LAYOUT = Layout(
+    "source STRING, folder_time TIMESTAMP, file_name STRING, fetched_at TIMESTAMP, response_id BIGINT",
+    partition_by="folder_time",
+)
+
+# A slot's file name, and its path.
+_FILE_NAME = f"IF(source = '{PARKS_SOURCE}', 'parks_list.json', format_string('park_%s.json', park_id))"
+_PATH = f"{LAYER}/source=%s/year=%d/month=%02d/day=%02d/hour=%02d/minute=%02d/%s"
 
-# The file name of a list, the pattern for that of a snapshot, and how each folder value is written.
-_LIST_FILE = "parks_list.json"
-_SNAPSHOT_FILE = "park_%s.json"
-_FOLDER_FORMATS = {"year": "%d", "month": "%02d", "day": "%02d", "hour": "%02d", "minute": "%02d"}
 
-# The id in the stamp or tag with which a landed line begins.
-_LEADING_PARK = literal(rf'^\[?\{{"(?:park_id|{UNSTAMPED_FIELD})":(-?\d+)\s*[,}}]')
-# The tag inside an object, or the tagged array around another value. The groups are what remains without it.
-_TAG = literal(rf'(?s)^(?:(\{{)"{UNSTAMPED_FIELD}":-?\d+,?|\[\{{"{UNSTAMPED_FIELD}":-?\d+\}},(.*)\]\z)')
+def holders_table(lake: Lake) -> DayTable:
+    """Every response that has held one of the lake's slots."""
+    return DayTable(lake.spark, lake.home.path("slots"), HOLDERS_LAYOUT)
 
 
-def _file_name(park_id: str) -> str:
-    return f"IF(source = '{PARKS_SOURCE}', '{_LIST_FILE}', format_string('{_SNAPSHOT_FILE}', {park_id}))"
+def slot_holders(held: DataFrame) -> DataFrame:
+    """Of rows of ``holders_table``, those that hold their slot now."""
+    return greatest_per_key(held, SLOT, ["fetched_at", "response_id"])
 
 
-def latest_per_slot(responses: DataFrame) -> DataFrame:
-    """The response that stays in each slot. An empty list takes its slot too; an empty snapshot does not."""
+def offers(responses: DataFrame) -> DataFrame:
+    """The responses that can fill a slot. An empty list can; an empty snapshot and a failure cannot."""
     offers_list = f"(source = '{PARKS_SOURCE}' AND {IS_ANSWERED} AND ({IS_OBJECT} OR {IS_ARRAY}))"
-    landing = responses.where(f"({offers_list} OR {OFFERS_SNAPSHOT}) AND {IS_WELL_FORMED}").withColumns(
-        {"folder_time": period_start("fetched_at", MINUTE), "file_name": F.expr(_file_name("park_id"))}
-    )
-    return greatest_per_key(landing, SLOT, ["fetched_at", "response_id", "park_id", "body"])
+    return responses.where(f"({offers_list} OR {OFFERS_SNAPSHOT}) AND {IS_WELL_FORMED}")
 
 
 def _with_first_field(field: str, record: str) -> str:
@@ -73,95 +71,41 @@ def _object_line() -> str:
         {on_one_line})"""
 
 
-def _element_lines() -> str:
-    """SQL for the elements of an array body with their ``tag``; one that is no object is wrapped in an array."""
-    records = f"transform({json_sql.parse_array('body')}, node -> coalesce({json_sql.json_text('node')}, 'null'))"
-    return f"""transform({records}, record -> CASE
-        WHEN tag IS NULL THEN record
-        WHEN startswith(record, '{{') THEN {_with_first_field("tag", "record")}
-        ELSE concat('[{{', tag, '}},', record, ']') END)"""
-
-
-def to_lines(slots: DataFrame) -> DataFrame:
-    """The lines to store for ``slots``, with their folder values. An empty list gives one blank line."""
-    lines = f"IF({IS_OBJECT}, array({_object_line()}), {_element_lines()})"
-    requested = F.when(F.col("source") == QUEUE_SOURCE, F.col("park_id"))
-    folder_values = {
-        column: F.format_string(pattern, F.date_part(F.lit(column), wall_clock("folder_time")))
-        for column, pattern in _FOLDER_FORMATS.items()
-    }
-    return (
-        slots.withColumns(
-            {
-                "stamp": F.concat(F.lit('"park_id":'), requested),
-                "tag": F.concat(F.lit(f'"{UNSTAMPED_FIELD}":'), requested),
-                **folder_values,
-            }
-        )
-        .select("source", *FOLDER_COLUMNS, F.explode_outer(F.expr(lines)).alias("line"))
-        .fillna({"line": ""})
-    )
-
-
-def store_slots(slots: DataFrame, lake: Lake) -> None:
-    """Write one response per slot to the lake, in place of what the slot held. Other slots keep their lines."""
-    with lake.change() as change:
-        change.staged.write_lines(to_lines(slots))
-        for source in SOURCES:
-            _displace_earlier_lines(lake, change, source)
+def to_files(slots: DataFrame) -> DataFrame:
+    """Put the ``path`` and ``content`` of each slot's file in the place of its body. Arrays get no stamp."""
+    elements = f"transform({json_sql.parse_array('body')}, node -> coalesce({json_sql.json_text('node')}, 'null'))"
+    content = F.expr(rf"concat(IF({IS_OBJECT}, {_object_line()}, array_join({elements}, '\n')), '\n')")
+    stamp = F.concat(F.lit('"park_id":'), F.when(F.col("source") == QUEUE_SOURCE, F.col("park_id")))
+    folder_values = (F.date_part(F.lit(column), wall_clock("folder_time")) for column in FOLDER_COLUMNS)
+    path = F.format_string(_PATH, "source", *folder_values, "file_name")
+    return slots.withColumn("stamp", stamp).withColumns({"path": path, "content": content}).drop("stamp", "body")
 
 
 def land(responses: DataFrame, lake: Lake) -> None:
-    """Land all responses that bring something; failures are passed over. Landing them again changes nothing."""
-    store_slots(latest_per_slot(responses), lake)
-
-
-def read_landed(lake: Lake, source: str) -> DataFrame:
-    """The source's stored records: folder values, the slot's ``file_name`` and the ``record``."""
-    record = F.expr(f"regexp_replace(line, {_TAG}, '$1$2')") if source == QUEUE_SOURCE else F.col("line")
-    return _in_slots(lake.lines(source)).withColumn("record", record).drop("line")
-
-
-def _in_slots(lines: DataFrame) -> DataFrame:
-    """Let ``file_name`` name each line's slot, also where the line lies in a shared file."""
-    park_id = f"coalesce(nullif(regexp_extract(line, {_LEADING_PARK}), ''), get_json_object(line, '$.park_id'))"
-    return lines.withColumn(
-        "file_name", F.expr(f"IF(endswith(file_name, '.json'), file_name, {_file_name(park_id)})")
-    )
+    """Land all responses that bring something. Landing them again changes nothing."""
+    land_offers(offers(responses), lake)
 
 
-def _displace_earlier_lines(lake: Lake, change: Change, source: str) -> None:
-    """Replace the files that hold one of the staged slots by copies without that slot.
+def land_offers(
+    offered: DataFrame, lake: Lake, holders: DayTable | None = None, progress: Progress | None = None
+) -> None:
+    """Land, for each slot, the latest of the ``offers`` unless its holder is newer.
 
-    Only the staged minutes are read, and nothing at all when they are new, as they usually are.
+    A file is in place before its holder is recorded. If the job stops in between, landing again completes it.
     """
-    staged = change.staged
-    days = [day for day in staged.day_folders(source) if lake.home.exists(day)]
-    minutes = [name for day in days for name in staged.home.glob(f"{day}/*/*") if lake.home.exists(name)]
-    packed_files = [name for day in days for name in lake.home.glob(f"{day}/part-*")]
-    if not minutes and not packed_files:
-        return
-
-    slot = [*FOLDER_COLUMNS, "file_name", "stray"]
-    new_slots = _in_slots(staged.entries(source, days)).select(*slot).distinct()
-    stored = _in_slots(lake.entries(source, minutes + packed_files))
-    stale_files = join_on(stored, new_slots, slot, "left_semi").select("stored_file").distinct()
-    names = [unquote(row.stored_file) for row in stale_files.collect()]
-    if not names:
-        return
-
-    survivors = join_on(_in_slots(lake.entries(source, names)), new_slots, slot, "left_anti")
-    staged.write_lines(survivors.where("NOT packed"))
-    if packed_files:
-        staged.write_packed(survivors.where("packed"))
-    change.replaced += names
+    holders, rank = holders or holders_table(lake), F.struct("fetched_at", "response_id")
+    slotted = offered.withColumns({"folder_time": period_start("fetched_at", MINUTE), "file_name": F.expr(_FILE_NAME)})
+    latest = greatest_per_key(slotted, SLOT, ["fetched_at", "response_id", "park_id", "body"])
+    held = slot_holders(holders.read_near(slotted.select("folder_time"))).select(*SLOT, rank.alias("holder"))
+    newer = join_on(latest, held, SLOT, "left").where(F.col("holder").isNull() | (rank > F.col("holder")))
+    holders.append(lake.storing(to_files(newer.drop("holder"))), progress)
 
 
 def _land_and_read(spark: SparkSession, data_dir: str, source: str, shape: Shape) -> DataFrame:
     lake = Lake(spark, new_workspace(spark, "lake"))
     land(read_dataset(spark, data_dir, "api_responses").where(F.col("source") == source), lake)
-    fields = json_sql.parse_object("record", scalars_of(shape), arrays_of(shape))
-    return read_landed(lake, source).withColumn("fields", F.expr(fields))
+    records = lake.lines(source).withColumnRenamed("line", "record")
+    return records.withColumn("fields", F.expr(json_sql.parse_object("record", shape)))
 
 
 @job

@@ -22,7 +22,8 @@ def _parks_of_group(group: str) -> str:
     """SQL for the parks that one group lists; a group without a ``parks`` key is a park itself."""
     standalone = f"fields.parks IS NULL AND NOT array_contains(json_object_keys({group}), 'parks')"
     one_by_one = f"transform({json_sql.elements('fields.parks')}, park -> {json_sql.members('park', ['id'])})"
-    members = f"coalesce({json_sql.exactly('fields.parks', 'ARRAY<STRUCT<id: STRING>>')}, {one_by_one}, array())"
+    regular = json_sql.exactly("fields.parks", "ARRAY<STRUCT<id: STRING>>", [0, "id"])
+    members = f"coalesce({regular}, {one_by_one}, array())"
     parks = f"""transform(
         IF(standalone, array(fields.id), {members}.id),
         id -> named_struct(

@@ -8,26 +8,41 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import MINUTE, SECOND, elapsed, period_number, period_start, time_span, whole
+from ridelake.functions.clock import (
+    MINUTE,
+    SECOND,
+    Period,
+    elapsed,
+    from_micros,
+    period_number,
+    period_start,
+    to_micros,
+    whole,
+)
 from ridelake.operators.keyed import join_on
 from ridelake.operators.timeline import with_running
-from ridelake.plans.bronze.tables import set_up_bronze
-from ridelake.plans.ingest.landing import land
+from ridelake.plans.ingest.landing import land_offers, offers
 from ridelake.plans.ingest.park_lists import list_responses, one_row_per_park, run_lists
 from ridelake.plans.ingest.responses import IS_VALID_SNAPSHOT
-from ridelake.plans.silver.refresh import StepReport, refresh_all, refresh_period
+from ridelake.plans.silver.lake_loads import load_changes, rebuild
+from ridelake.plans.silver.refresh import StepReport
 from ridelake.plans.warehouse import Warehouse
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
-from ridelake.sources.feed import POLL_INTERVAL, QUEUE_SOURCE
+from ridelake.sources.day_table import Progress
+from ridelake.sources.feed import POLL_INTERVAL
 from ridelake.sources.lake import Lake
 from ridelake.sources.replay import wave_ends, wave_number
-from ridelake.sources.workspace import checkpoint, new_workspace
+from ridelake.sources.workspace import cached, checkpoint, new_workspace
 
 log = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 5
 
+# Under this name the parks table remembers the first minute that has been landed but not yet published.
+_UNPUBLISHED = "unpublished_from"
+_NEVER = to_micros(Period.end)
+
 
 class IngestReport(NamedTuple):
     """Totals over the ingested runs, and one report per published table."""
@@ -50,18 +65,18 @@ def summarise_runs(responses: DataFrame) -> DataFrame:
     )
     return (
         _run_starts(responses)
-        .join(_deliveries(run_lists(responses), responses), "run_id", "left")
+        .join(_deliveries(run_lists(responses), responses.where(IS_VALID_SNAPSHOT)), "run_id", "left")
         .withColumn("outcome", outcome)
         .fillna({"parks_found": 0, "sample_ids": "", "valid_snapshots": 0})
         .select("run_id", "started_at", "parks_found", "sample_ids", "valid_snapshots", "outcome")
     )
 
 
-def _deliveries(lists: DataFrame, responses: DataFrame) -> DataFrame:
+def _deliveries(lists: DataFrame, valid_snapshots: DataFrame) -> DataFrame:
     """Per list, the parks found and delivered. ``sample_ids`` is null exactly where the list is unusable."""
     sample = F.array_join(F.slice("listed.park_id", 1, SAMPLE_SIZE).cast("array<string>"), ",")
     wanted = lists.withColumn("sample_ids", sample).withColumn("park_id", F.explode_outer("listed.park_id"))
-    delivered = responses.where(IS_VALID_SNAPSHOT).groupBy("run_id", "park_id").count()
+    delivered = valid_snapshots.groupBy("run_id", "park_id").count()
     return (
         join_on(wanted.drop("listed"), delivered, ["run_id", "park_id"], "left")
         .groupBy("run_id", "sample_ids")
@@ -89,11 +104,10 @@ def land_runs(responses: DataFrame, lake: Lake) -> IngestReport:
     """Land all park lists, and the snapshots of the parks that their own run has listed."""
     lists = checkpoint(run_lists(responses))
     listed = one_row_per_park(lists).select("run_id", "park_id").distinct()
-    snapshots = responses.where(F.col("source") == QUEUE_SOURCE)
-    wanted = join_on(snapshots, listed, ["run_id", "park_id"], "left_semi")
-    land(list_responses(responses).unionByName(wanted), lake)
-
-    totals = _deliveries(lists, responses).agg(F.sum("parks_found"), F.sum("valid_snapshots")).first()
+    with cached(responses.where(IS_VALID_SNAPSHOT)) as snapshots:
+        wanted = join_on(snapshots, listed, ["run_id", "park_id"], "left_semi")
+        land_offers(offers(list_responses(responses)).unionByName(wanted), lake)
+        totals = _deliveries(lists, snapshots).agg(F.sum("parks_found"), F.sum("valid_snapshots")).first()
     parks_found, valid_snapshots = (total or 0 for total in totals)
     log.info("%d of %d listed parks delivered a valid snapshot", valid_snapshots, parks_found)
     return IngestReport(parks_found, valid_snapshots, [])
@@ -104,18 +118,25 @@ def ingest(
 ) -> IngestReport:
     """Land whole runs' ``responses`` and rebuild both silver tables from the lake.
 
-    With ``incremental``, only the minutes that these responses span are rebuilt, whatever the size of the history.
-    Without a single valid snapshot the tables are left as they are. A failing rebuild fails the run.
+    With ``incremental``, only the files that have changed since these responses' first minute are loaded, whatever the
+    size of the history. Without a single valid snapshot the tables are left as they are, and the next run that has one
+    publishes what this one landed. A failing load fails the run, and is made up for in the same way.
     """
+    memory = warehouse.parks_table(lake.spark)
+    first_minute = responses.agg(F.unix_micros(period_start(F.min("fetched_at"), MINUTE))).first()[0]
+    unpublished = min(time for time in (first_minute, memory.position(_UNPUBLISHED), _NEVER) if time is not None)
+    memory.commit([], progress=Progress(_UNPUBLISHED, unpublished))
+
     report = land_runs(responses, lake)
     if not report.valid_snapshots:
         log.warning("nothing new to publish; the silver tables stay as they are")
         return report
     if incremental:
-        period = time_span(responses, period_start("fetched_at", MINUTE))
-        return report._replace(steps=refresh_period(lake, warehouse, period, strict))
-    set_up_bronze(lake, warehouse.raw_namespace, warehouse.raw_queue, warehouse.raw_parks, strict)
-    return report._replace(steps=refresh_all(lake.spark, warehouse, strict))
+        steps = load_changes(lake, warehouse, Period(from_micros(unpublished)), strict)
+    else:
+        steps = rebuild(lake, warehouse, strict=strict)
+    memory.commit([], progress=Progress(_UNPUBLISHED, _NEVER))
+    return report._replace(steps=steps)
 
 
 @job
@@ -140,7 +161,7 @@ def ingest_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def ingest_run_incremental(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Ingest the runs batch by batch, rebuilding only each batch's minutes, and return the queue table."""
+    """Ingest the runs batch by batch, loading only each batch's files, and return the queue table."""
     responses = read_dataset(spark, data_dir, "api_responses")
     lake, warehouse = Lake(spark, new_workspace(spark, "lake")), Warehouse.for_one_run(spark)
     runs = checkpoint(_run_starts(responses))

@@ -15,6 +15,7 @@ from ridelake.functions.duckdb_sql import (
     latest,
     scalar,
 )
+from ridelake.plans.bronze.duckdb_sql import LINES, LIVE_FILES
 
 QUEUE_COLUMNS = (
     "timestamp, park_id, land_id, land_name, ride_id, ride_name, is_open, wait_time, wait_time_category, last_updated"
@@ -137,3 +138,49 @@ SELECT folder_time::DATE AS day, watermark, count(*) AS snapshot_rows, count(DIS
 FROM (SELECT folder_time, park_id, (SELECT max(timestamp) FROM {READINGS}) AS watermark FROM {BRONZE_QUEUE})
 WHERE folder_time > coalesce(watermark, '-infinity')
 GROUP BY ALL"""
+
+_KNOWN_SPELLINGS = "[['is_open', 'yes'], ['is_open', '1'], ['wait_time', 'n/a'], ['wait_time', '']]"
+QUEUE_AFTER_RELEASE = f"""
+SELECT {QUEUE_COLUMNS}, len(failures) > 0 AS released
+FROM (SELECT * REPLACE (IF(raw_is_open IN ('yes', '1'), true, is_open) AS is_open) FROM {ride_elements(BRONZE_QUEUE)})
+WHERE list_has_all({_KNOWN_SPELLINGS}, failures)"""
+
+
+def _good_lines(source: str, *columns: str) -> str:
+    return f"""(
+    SELECT path, line_no, folder_time, year, month, day, hour, minute, {", ".join(columns)}
+    FROM {LINES} WHERE problem IS NULL AND source = '{source}')"""
+
+
+_LANDS, _RIDES, _PARKS = (f"{field('doc', name)}::VARCHAR AS {name}" for name in ("lands", "rides", "parks"))
+_LAKE_RIDES = ride_elements(_good_lines("queue_times", "id AS park_id", _LANDS, _RIDES))
+_LAKE_PARKS = park_elements(_good_lines("parks_metadata", "line_no AS id", "path AS name", _PARKS))
+
+FILE_LEDGER = f"""
+SELECT path, source, upload_id, coalesce(lines, 0) AS line_count, coalesce(bad, 0) AS bad_lines,
+    coalesce(lines - bad, 0) - coalesce(fruitful, 0) AS lines_without_rows,
+    coalesce(loaded, 0) AS rows_loaded, coalesce(held, 0) AS rows_quarantined
+FROM {LIVE_FILES}
+LEFT JOIN (SELECT path, count(*) AS lines, count(problem) AS bad FROM {LINES} GROUP BY path) USING (path)
+LEFT JOIN (
+    SELECT path, count(DISTINCT line_no) AS fruitful,
+        count(*) FILTER (len(failures) = 0) AS loaded, count(*) FILTER (len(failures) > 0) AS held
+    FROM (
+        SELECT path, line_no, failures FROM {_LAKE_RIDES}
+        UNION ALL SELECT company_name, company_id, failures FROM {_LAKE_PARKS})
+    GROUP BY path) USING (path)
+WHERE source <> ''"""
+
+_ROWS_PER_FILE = f"""
+SELECT path, count(*) AS row_count, sum(wait_time)::BIGINT AS waits
+FROM {_LAKE_RIDES} WHERE len(failures) = 0 GROUP BY 1"""
+
+REPLACED_FILES = f"""
+WITH every_upload AS (FROM lake_files)
+SELECT path, uploads, content, coalesce(old.row_count, 0) AS rows_before, coalesce(new.row_count, 0) AS rows_after,
+    coalesce(new.waits, 0) AS wait_sum
+FROM {LIVE_FILES}
+JOIN (SELECT path, count(*) AS uploads FROM every_upload GROUP BY path) USING (path)
+LEFT JOIN (WITH lake_files AS {latest("every_upload", "path", "-upload_id")} {_ROWS_PER_FILE}) AS old USING (path)
+LEFT JOIN ({_ROWS_PER_FILE}) AS new USING (path)
+WHERE source = 'queue_times'"""

@@ -15,7 +15,7 @@ from ridelake.plans.silver.tables import parks_table_from_history, queue_table_f
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM, Transform
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset, read_documents
-from ridelake.sources.day_table import QUARANTINE, QUARANTINE_FIELDS, DayRange, DayTable, Progress, Written
+from ridelake.sources.day_table import HIDDEN_FIELDS, QUARANTINE, DayRange, DayTable, Progress, Written
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def load_after_watermark(bronze: DataFrame, transform: Transform, table: DayTabl
     revisited, settled = table.folders(DayRange(watermark.date()) if watermark else None, QUARANTINE), []
     if watermark and revisited:
         is_settled = F.col(table.layout.partition_by) <= watermark
-        settled = table.write(table.scan(revisited, QUARANTINE_FIELDS).where(is_settled)).folders
+        settled = table.write(table.scan(revisited, HIDDEN_FIELDS).where(is_settled)).folders
     table.commit(written.folders + settled, revisited)
     log.info("%s: added %d rows after %s, quarantined %d", table.path, written.rows, watermark, written.quarantined)
     return LoadReport(watermark, written.rows, written.quarantined)

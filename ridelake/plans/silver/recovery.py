@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import utc_day
+from ridelake.plans.bronze.uploads import with_place
 from ridelake.plans.silver.incremental import load_new_uploads
+from ridelake.plans.silver.lake_loads import load_changed_files
 from ridelake.plans.silver.refresh import publish
 from ridelake.plans.silver.tables import new_queue_table, queue_table_from_history
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
+from ridelake.plans.warehouse import Warehouse
 from ridelake.registry import job
+from ridelake.session import ship_with_tasks
 from ridelake.sources.datasets import read_dataset, read_documents
-from ridelake.sources.day_table import DayTable
+from ridelake.sources.day_table import HIDDEN_FIELDS, ROWS, SOURCE_FILE, DayTable
+from ridelake.sources.feed import QUEUE_SOURCE
+from ridelake.sources.lake import Lake
+from ridelake.sources.objects import ObjectStore, write_files
 from ridelake.sources.replay import wave_ends
+from ridelake.sources.workspace import checkpoint, new_workspace
+
+ship_with_tasks(__name__)
 
 
 class _Stopped(Exception):
@@ -28,6 +38,15 @@ class _StopsBeforeCommit(DayTable):
         raise _Stopped
 
 
+class _StopsMidway(ObjectStore):
+    """Gets through half of its files and half of the next."""
+
+    def replace_all(self, files: Sequence[tuple[str, bytes]]) -> None:
+        super().replace_all(files[: len(files) // 2])
+        path, content = files[len(files) // 2]
+        self.draft(path, content[: len(content) // 2])
+
+
 @contextmanager
 def stopping_before_commit(table: DayTable) -> Iterator[DayTable]:
     """A handle on ``table`` that ends the block when a load has written its files and is about to commit."""
@@ -69,3 +88,33 @@ def incremental_load_restart(spark: SparkSession, data_dir: str, loads: int = 3,
                 load_new_uploads(bronze, QUEUE_TRANSFORM, doomed, until)
         load_new_uploads(bronze, QUEUE_TRANSFORM, table, until)
     return table.read()
+
+
+@job
+def lake_replace_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace loaded files, with a stop midway, and correct the queue table; show each file and its rows on the way."""
+    lake, (queue, _) = Lake(spark, new_workspace(spark, "lake")), Warehouse.for_one_run(spark).steps(spark)
+    uploads = with_place(read_dataset(spark, data_dir, "lake_files")).where(F.col("source") == QUEUE_SOURCE)
+    old, new = (end(F.struct("upload_id", "content"))["content"] for end in (F.min, F.max))
+    paths = checkpoint(uploads.groupBy("path").agg(F.count("*").alias("uploads"), old.alias("old"), new.alias("new")))
+
+    def contents(name: str) -> DataFrame:
+        return checkpoint(lake.files(QUEUE_SOURCE).select("path", F.col("content").alias(name)))
+
+    def load(name: str) -> DataFrame:
+        load_changed_files(lake, queue)
+        rows = queue.table.scan(queue.table.folders(part=ROWS), HIDDEN_FIELDS)
+        wait_sum = F.sum("wait_time").alias("wait_sum")
+        return rows.groupBy(F.col(SOURCE_FILE).alias("path")).agg(F.count("*").alias(name), wait_sum)
+
+    lake.store(paths.withColumnRenamed("old", "content"))
+    before = load("rows_before").drop("wait_sum")
+    replacements = paths.where("uploads > 1").select("path", F.col("new").alias("content"))
+    write_files(replacements, _StopsMidway(lake.objects.root)).count()
+    at_stop = contents("content_at_stop")
+    lake.store(replacements)
+
+    report = paths.select("path", "uploads")
+    for facts in (at_stop, contents("content"), before, load("rows_after")):
+        report = report.join(facts, "path", "left")
+    return report.fillna(0)

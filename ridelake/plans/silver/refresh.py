@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
-from ridelake.functions.clock import Period
 from ridelake.functions.sql_functions import register_sql_functions
 from ridelake.plans.silver.tables import new_parks_table, new_queue_table
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM
@@ -17,8 +16,7 @@ from ridelake.plans.warehouse import Step, Warehouse
 from ridelake.registry import job
 from ridelake.sources.catalog import define_view, ensure_namespace
 from ridelake.sources.datasets import documents_query, read_documents
-from ridelake.sources.day_table import QUARANTINE, QUARANTINE_FIELDS, DayTable, Removal, Written
-from ridelake.sources.lake import Lake
+from ridelake.sources.day_table import HIDDEN_FIELDS, QUARANTINE, DayTable, Written
 
 log = logging.getLogger(__name__)
 
@@ -28,26 +26,33 @@ class StepReport(NamedTuple):
 
     source: str
     table_name: str
-    rows_loaded: int
-    rows_quarantined: int
-    day_count: int
+    rows_loaded: int = 0
+    rows_quarantined: int = 0
+    day_count: int = 0
+    bad_lines: int = 0
 
 
-def publish(rows: DataFrame, table: DayTable, strict: bool = False, period: Period | None = None) -> Written:
-    """Make a transform's ``rows`` the whole of ``table``, or of one ``period`` of it, at once.
+def publish(rows: DataFrame, table: DayTable, strict: bool = False) -> Written:
+    """Make a transform's ``rows`` the whole of ``table``, at once.
 
     With ``strict``, a single bad row is an error and the table stays as it was.
     """
-    earlier = table.without_period(period) if period else Removal(table.folders(), [])
+    earlier = table.folders()
     written = table.write(rows)
-    if strict and written.quarantined:
+    if strict:
+        refuse_quarantined(written, table)
+    table.commit(written.folders, earlier)
+    log.info("%s: loaded %d rows, quarantined %d", table.path, written.rows, written.quarantined)
+    return written
+
+
+def refuse_quarantined(written: Written, table: DayTable) -> None:
+    """Raise an error that shows an example if some of the written rows do not convert."""
+    if written.quarantined:
         held_back = [folder for folder in written.folders if folder.part == QUARANTINE]
-        example = table.scan(held_back, QUARANTINE_FIELDS).first()
+        example = table.scan(held_back, HIDDEN_FIELDS).first()
         values = {column: value for column, value in example.raw_values.items() if value is not None}
         raise DataQualityError(f"{written.quarantined} rows do not convert, such as {values}")
-    table.commit(written.folders + earlier.remainder, earlier.replaced)
-    log.info("%s: loaded %d rows, quarantined %d", table.path, written.rows, written.quarantined)
-    return written
 
 
 def refresh_all(spark: SparkSession, warehouse: Warehouse, strict: bool = False) -> list[StepReport]:
@@ -62,21 +67,8 @@ def refresh_all(spark: SparkSession, warehouse: Warehouse, strict: bool = False)
     ]
 
 
-def refresh_period(lake: Lake, warehouse: Warehouse, period: Period, strict: bool = False) -> list[StepReport]:
-    """Like ``refresh_all``, but for one period only. The rest of the lake is not read, nor of the tables rewritten.
-
-    A folder that names no real minute lies in no period, so only a full refresh quarantines its rows.
-    """
-    return [
-        _publish_step(step.transform.apply(step.bronze.read(lake, period, strict)), warehouse, step, strict, period)
-        for step in warehouse.steps(lake.spark)
-    ]
-
-
-def _publish_step(
-    rows: DataFrame, warehouse: Warehouse, step: Step, strict: bool, period: Period | None = None
-) -> StepReport:
-    written = publish(rows, step.table, strict, period)
+def _publish_step(rows: DataFrame, warehouse: Warehouse, step: Step, strict: bool) -> StepReport:
+    written = publish(rows, step.table, strict)
     warehouse.expose(step)
     return StepReport(step.source, step.name, written.rows, written.quarantined, len(written.days))
 

@@ -1,42 +1,24 @@
-"""Routine work on the silver tables: catch up with the lake, and tidy up after the many small loads."""
+"""Tidy up a table after many small loads."""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.functions.clock import Period
-from ridelake.plans.silver.incremental import load_after_watermark, load_new_uploads
-from ridelake.plans.silver.merge import DEFAULT_LOOKBACK, merge_with_lookback
+from ridelake.plans.silver.incremental import load_new_uploads
 from ridelake.plans.silver.tables import new_queue_table
 from ridelake.plans.silver.transform import QUEUE_TRANSFORM
-from ridelake.plans.warehouse import Step, Warehouse
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset, read_documents
-from ridelake.sources.day_table import QUARANTINE_FIELDS, DayTable
-from ridelake.sources.lake import Lake
+from ridelake.sources.day_table import HIDDEN_FIELDS, DayTable
 from ridelake.sources.replay import wave_ends
 
 log = logging.getLogger(__name__)
 
 
-def catch_up(lake: Lake, warehouse: Warehouse, lookback: timedelta = DEFAULT_LOOKBACK) -> None:
-    """Bring both silver tables up to date from their watermarks. Older folders of the lake are not even listed."""
-
-    def recent(step: Step) -> DataFrame:
-        watermark = step.table.watermark()
-        return step.bronze.read(lake, Period(watermark - lookback) if watermark else None)
-
-    queue, parks = warehouse.steps(lake.spark)
-    merge_with_lookback(recent(queue), queue.table, lookback)
-    warehouse.expose(queue)
-    load_after_watermark(recent(parks), parks.transform, parks.table)
-    warehouse.expose(parks)
-
-
 def compact_table(table: DayTable, before: date = date.max) -> set[date | None]:
     """Rewrite the days before ``before`` that several loads have added to, and return them.
 
@@ -47,7 +29,7 @@ def compact_table(table: DayTable, before: date = date.max) -> set[date | None]:
     days = {day for (day, _), count in pieces.items() if count > 1}
     if days:
         scattered = [folder for folder in folders if folder.day in days]
-        table.commit(table.write(table.scan(scattered, QUARANTINE_FIELDS)).folders, scattered)
+        table.commit(table.write(table.scan(scattered, HIDDEN_FIELDS)).folders, scattered)
     log.info("%s: compacted %d days", table.path, len(days))
     return days
 

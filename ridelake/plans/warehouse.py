@@ -10,11 +10,19 @@ from pyspark.sql import SparkSession
 from ridelake.functions.sql_text import identifier
 from ridelake.plans.bronze.tables import BRONZE_PARKS, BRONZE_QUEUE, BronzeTable
 from ridelake.plans.silver.transform import PARKS_TRANSFORM, QUEUE_TRANSFORM, Transform
-from ridelake.sources.catalog import ensure_namespace
-from ridelake.sources.day_table import DayTable
+from ridelake.sources.catalog import ensure_namespace, register_folders
+from ridelake.sources.day_table import DayTable, Layout
 from ridelake.sources.feed import PARKS_SOURCE, QUEUE_SOURCE
 from ridelake.sources.workspace import new_name, new_workspace
 
+# One row per file of the lake that has been loaded: which version of it, and what became of its lines.
+LEDGER_LAYOUT = Layout(
+    "path STRING, folder_time TIMESTAMP, size BIGINT, modified BIGINT, line_count BIGINT, lines_without_rows BIGINT,"
+    " rows_loaded BIGINT, rows_quarantined BIGINT,"
+    " bad_lines ARRAY<STRUCT<line_no: BIGINT, line: STRING, problem: STRING>>",
+    partition_by="folder_time",
+)
+
 
 class Step(NamedTuple):
     """The way from the bronze table called ``source`` to the silver table called ``name``."""
@@ -24,6 +32,7 @@ class Step(NamedTuple):
     transform: Transform
     table: DayTable
     name: str
+    ledger: DayTable
 
 
 @dataclass(frozen=True)
@@ -52,14 +61,19 @@ class Warehouse:
     def steps(self, spark: SparkSession) -> tuple[Step, Step]:
         """The queue table's step and that of the parks table, in the order in which they run."""
         raw_queue, raw_parks = (identifier(self.raw_namespace, name) for name in (self.raw_queue, self.raw_parks))
+        queue_ledger, parks_ledger = (
+            DayTable(spark, f"{self.folder}/{name}_ledger", LEDGER_LAYOUT)
+            for name in (self.silver_queue, self.silver_parks)
+        )
         return (
-            Step(raw_queue, BRONZE_QUEUE, QUEUE_TRANSFORM, self.queue_table(spark), self.silver_queue),
-            Step(raw_parks, BRONZE_PARKS, PARKS_TRANSFORM, self.parks_table(spark), self.silver_parks),
+            Step(raw_queue, BRONZE_QUEUE, QUEUE_TRANSFORM, self.queue_table(spark), self.silver_queue, queue_ledger),
+            Step(raw_parks, BRONZE_PARKS, PARKS_TRANSFORM, self.parks_table(spark), self.silver_parks, parks_ledger),
         )
 
     def expose(self, step: Step) -> None:
         """Point the silver table's catalog name at the files that it consists of now."""
         spark = step.table.spark
         ensure_namespace(spark, self.silver_namespace, self.folder)
-        for statement in step.transform.follow_up(identifier(self.silver_namespace, step.name), step.table.relation()):
+        stored = register_folders(step.table, self.silver_namespace, f"{step.name}_folders")
+        for statement in step.transform.follow_up(identifier(self.silver_namespace, step.name), stored):
             spark.sql(statement)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from ridelake.functions.sql_text import identifier, literal
+from ridelake.sources.day_table import ROWS, DayTable
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create the namespace unless it exists.
 
-    It holds views only and gets an empty location of its own below ``folder``, so dropping it costs no data.
+    It owns no files and gets an empty location of its own below ``folder``, so dropping it costs no data.
     """
     location = literal(f"{folder}/_namespaces/{namespace}")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {identifier(namespace)} LOCATION {location}")
@@ -19,3 +22,30 @@ def ensure_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
 def define_view(spark: SparkSession, namespace: str, name: str, query: str) -> None:
     """Create or replace a view; no file is copied or changed."""
     spark.sql(f"CREATE OR REPLACE VIEW {identifier(namespace, name)} AS {query}")
+
+
+def register_folders(table: DayTable, namespace: str, name: str) -> str:
+    """Make the table's folders the partitions of an external table, and return its present rows for a ``FROM`` clause.
+
+    Only new folders are added and no file is listed, so this costs the same after years of loads. The clause names its
+    folders, which lets a view go from one commit to the next in one step. It also has the partition column ``dt``.
+    """
+    spark, files = table.spark, identifier(namespace, name)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {files} ({table.layout.schema}, write STRING, dt DATE, part STRING)"
+        f" USING parquet PARTITIONED BY (write, dt, part) LOCATION {literal(table.path)}"
+    )
+    registered = {row.partition for row in spark.sql(f"SHOW PARTITIONS {files}").collect()}
+    current = {folder.name for folder in table.folders(part=ROWS)}
+    if added := current - registered:
+        spark.sql(f"ALTER TABLE {files} ADD {' '.join(_partitions(added))}")
+    # The folders of the commit before stay for the queries that are under way.
+    if outdated := registered - current - {folder.name for folder in table.previous_folders()}:
+        spark.sql(f"ALTER TABLE {files} DROP {', '.join(_partitions(outdated))}")
+    names = ", ".join(map(literal, sorted(current))) or "NULL"
+    return f"(SELECT * FROM {files} WHERE concat('write=', write, '/dt=', dt, '/part=', part) IN ({names}))"
+
+
+def _partitions(folders: Iterable[str]) -> list[str]:
+    levels = ((level.split("=") for level in folder.split("/")) for folder in folders)
+    return [f"PARTITION ({', '.join(f'{key} = {literal(value)}' for key, value in one)})" for one in levels]

@@ -36,8 +36,8 @@ ARRIVAL_COLUMNS = {
     "ride_history": "timestamp",
 }
 
-# Spark does not split files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# The session setting with which a caller asks for JSON to be dealt out to that many tasks before it is parsed.
+PARSING_TASKS = "spark.ridelake.json.parsingTasks"
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -53,22 +53,15 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset whose JSON is about to be parsed.
 
-    JSON compresses so well that a file too small for Spark to split is still seconds of parsing, so such a
-    dataset is dealt out to all cores. One that is large enough to occupy them is not shuffled.
+    JSON compresses so well that a file too small for Spark to split is still seconds of parsing. A caller who has such
+    files sets ``PARSING_TASKS``; otherwise the rows are parsed where they are read.
     """
-    rows, cores = read_dataset(spark, data_dir, name), _idle_cores(spark, data_dir, name)
-    return rows.repartition(cores) if cores else rows
+    rows, tasks = read_dataset(spark, data_dir, name), spark.conf.get(PARSING_TASKS, None)
+    return rows.repartition(int(tasks)) if tasks else rows
 
 
 def documents_query(spark: SparkSession, data_dir: str, name: str) -> str:
     """``read_documents`` as SQL for a view."""
-    cores = _idle_cores(spark, data_dir, name)
-    hint = f"/*+ REPARTITION({cores}) */" if cores else ""
+    tasks = spark.conf.get(PARSING_TASKS, None)
+    hint = f"/*+ REPARTITION({int(tasks)}) */" if tasks else ""
     return f"SELECT {hint} * FROM parquet.{identifier(Folder(spark, data_dir).path(f'{name}.parquet'))}"
-
-
-def _idle_cores(spark: SparkSession, data_dir: str, name: str) -> int | None:
-    """The number of cores, if a scan of the dataset would not occupy them all."""
-    cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, data_dir).usage(f"{name}.parquet").size
-    return cores if size < cores * _SMALLEST_SPLIT_BYTES else None

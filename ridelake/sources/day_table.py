@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from ridelake.errors import CommitConflict
-from ridelake.functions.clock import Period, from_micros, in_utc, latest_time, utc_day
-from ridelake.functions.sql_text import identifier, literal
+from ridelake.functions.clock import DAY, Period, in_utc, latest_time, utc_day
+from ridelake.functions.sql_text import identifier
 from ridelake.operators.keyed import join_on
 from ridelake.session import timestamps_with_statistics
 from ridelake.sources.storage import Folder
@@ -39,7 +39,10 @@ QUARANTINE = "quarantine"
 
 # A row with this map goes to the quarantine. It holds the raw text for each column that failed, and null for others.
 RAW_VALUES = "raw_values"
-QUARANTINE_FIELDS = f"{RAW_VALUES} MAP<STRING, STRING>"
+# The path of the lake's file that a row came from, if it did.
+SOURCE_FILE = "source_file"
+# What is stored beside a table's own columns, and kept when rows are rewritten.
+HIDDEN_FIELDS = f"{RAW_VALUES} MAP<STRING, STRING>, {SOURCE_FILE} STRING"
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_OF_FILE = r"(write=[^/]+/dt=[^/]+/part=[^/]+)/[^/]+$"
@@ -115,10 +118,11 @@ class Written(NamedTuple):
 
 
 class Removal(NamedTuple):
-    """The folders that hold unwanted rows, and new ones with the rest of their rows. A commit exchanges them."""
+    """The folders that hold unwanted ``rows``, and new ones with the rest of their rows. A commit exchanges them."""
 
     replaced: list[DayFolder]
     remainder: list[DayFolder]
+    rows: Callable[[], DataFrame]
 
 
 class _Commit(NamedTuple):
@@ -161,14 +165,19 @@ class DayTable:
 
     def quarantine(self) -> DataFrame:
         """The rows that were held back, with the raw values that are to blame."""
-        return self.scan(self.folders(part=QUARANTINE), QUARANTINE_FIELDS)
+        return self.scan(self.folders(part=QUARANTINE), HIDDEN_FIELDS)
 
-    def relation(self) -> str:
-        """The table as it is now, for a SQL ``FROM`` clause; it also has the partition column ``dt``."""
-        names = ",".join(folder.name for folder in self.folders(part=ROWS))
-        if not names:
-            return f"({_no_rows(self.layout.schema + ', dt DATE')})"
-        return f"parquet.{identifier(self._home.path('{' + names + '}'))} WITH (basePath = {literal(self.path)})"
+    def read_near(self, times: DataFrame, after: int = 0) -> DataFrame:
+        """At least the rows at one of ``times``, a single column, or up to ``after`` microseconds later.
+
+        Of each day, only the stretch that its times span is read.
+        """
+        folders, in_span = self._near(times, ROWS, after)
+        return self.scan(folders).where(in_span)
+
+    def previous_folders(self) -> list[DayFolder]:
+        """The folders that made up the table before its last commit."""
+        return self._commit_numbered(max(self._head().number - 1, 0)).folders
 
     def watermark(self) -> datetime | None:
         """The latest time in the table, found by reading its last day alone."""
@@ -196,12 +205,13 @@ class DayTable:
         Rows are counted after that shuffle, in the final stage, where a repeated task counts once.
         """
         name = f"write=w{uuid4().hex}"
-        verdict = [RAW_VALUES] if RAW_VALUES in rows.columns else []
-        is_bad = F.col(RAW_VALUES).isNotNull() if verdict else F.lit(False)
+        hidden = [column for column in (RAW_VALUES, SOURCE_FILE) if column in rows.columns]
+        is_bad = F.col(RAW_VALUES).isNotNull() if RAW_VALUES in hidden else F.lit(False)
+        by_day = (_DAY_BUCKETS, "dt") if self.layout.partition_by else ()
         counts = Observation()
         placed = (
-            rows.select(*self.layout.columns, *extra_columns, *verdict, self._day().alias("dt"))
-            .hint("rebalance", _DAY_BUCKETS, "dt")
+            rows.select(*self.layout.columns, *extra_columns, *hidden, self._day().alias("dt"))
+            .hint("rebalance", *by_day)
             .observe(counts, F.count_if(~is_bad).alias("rows"), F.count_if(is_bad).alias("quarantined"))
             .withColumn("part", F.when(is_bad, QUARANTINE).otherwise(ROWS))
         )
@@ -212,30 +222,54 @@ class DayTable:
         folders = [DayFolder.called(found) for found in self._home.glob(f"{name}/dt=*/part=*")]
         return Written(folders, **counts.get) if folders else Written([])
 
+    def without_anything(self) -> Removal:
+        """Prepare to drop all rows and the quarantine."""
+        folders = self.folders()
+        return Removal(folders, [], lambda: self.scan(folders, HIDDEN_FIELDS))
+
     def without_period(self, period: Period) -> Removal:
         """Prepare to drop the rows and the quarantine of ``period``."""
         during = period.holds(self.layout.partition_by)
-        return self._removal(DayRange.touched_by(period), lambda it: it.where(during), lambda it: it.where(~during))
+        folders = self.folders(DayRange.touched_by(period))
+        return self.without(folders, lambda rows: rows.where(during), lambda rows: rows.where(~during))
 
     def without_keys(self, keys: DataFrame) -> Removal:
         """Prepare to drop the rows and the quarantine that equal one of ``keys``, which include the time column."""
-        time = self.layout.partition_by
-        starts = dict(keys.groupBy(utc_day(time)).agg(F.unix_micros(F.min(time))).collect())
-        may_match = F.col(time) >= from_micros(min(starts.values(), default=0))
-        return self._removal(
-            starts,
-            lambda stored: join_on(stored.where(may_match), keys, keys.columns, "left_semi"),
+        folders, in_span = self._near(keys.select(self.layout.partition_by))
+        return self.without(
+            folders,
+            lambda stored: join_on(stored.where(in_span), keys, keys.columns, "left_semi"),
             lambda stored: join_on(stored, keys, keys.columns, "left_anti"),
         )
 
-    def _removal(self, days: Container[date | None], unwanted: _Selection, rest: _Selection) -> Removal:
-        """Every load has folders of its own, so correcting a few loads costs as much as they did, not as their day."""
-        replaced = self.folders(days)
-        if replaced:
+    def without(self, folders: Sequence[DayFolder], unwanted: _Selection, rest: _Selection) -> Removal:
+        """Prepare to drop the ``unwanted`` rows of ``folders``; ``rest`` selects the others.
+
+        Every load has folders of its own, so correcting a few loads costs as much as they did, not as their day.
+        """
+        replaced = []
+        if folders:
             name = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
-            found = unwanted(self.scan(replaced).withColumn("folder", name))
+            found = unwanted(self.scan(folders, HIDDEN_FIELDS).withColumn("folder", name))
             replaced = [DayFolder.called(row.folder) for row in found.select("folder").distinct().collect()]
-        return Removal(replaced, self.write(rest(self.scan(replaced, QUARANTINE_FIELDS))).folders if replaced else [])
+        affected = self.scan(replaced, HIDDEN_FIELDS)
+        return Removal(replaced, self.write(rest(affected)).folders if replaced else [], lambda: unwanted(affected))
+
+    def _near(self, times: DataFrame, part: str | None = None, after: int = 0) -> tuple[list[DayFolder], str]:
+        """The folders that each day's span of ``times`` reaches, and a filter by which Parquet skips the rest."""
+        folders, column = self.folders(part=part), identifier(self.layout.partition_by)
+        if not folders:
+            return [], "false"
+        days, spans = set(), []
+        bounds = (F.unix_micros(bound("time")) for bound in (F.min, F.max))
+        for day, first, last in times.toDF("time").groupBy(utc_day("time")).agg(*bounds).collect():
+            if day is None:
+                days.add(None)
+                spans.append(f"{column} IS NULL")
+            else:
+                days.update(day + timedelta(later) for later in range((last + after) // DAY - first // DAY + 1))
+                spans.append(f"{column} >= timestamp_micros({first}) AND {column} <= timestamp_micros({last + after})")
+        return [folder for folder in folders if folder.day in days], " OR ".join(spans) or "false"
 
     def commit(
         self, added: Sequence[DayFolder], replaced: Sequence[DayFolder] = (), progress: Progress | None = None
@@ -305,7 +339,9 @@ class DayTable:
         bound = 1
         while not is_missing(bound):
             bound *= 2
-        number = bisect_left(range(1, bound), True, key=is_missing)
+        return self._commit_numbered(bisect_left(range(1, bound), True, key=is_missing))
+
+    def _commit_numbered(self, number: int) -> _Commit:
         if number == 0:
             return _Commit(0, [], {})
         content = json.loads(self._home.read_text(_commit_file(number)))

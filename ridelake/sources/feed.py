@@ -25,6 +25,3 @@ PARK: Shape = {
     "timezone": TEXT,
 }
 GROUP: Shape = {"id": INTEGER, "name": TEXT, "parks": PARK}
-
-# Landing puts this field first in the records that it does not stamp with a park id.
-UNSTAMPED_FIELD = "_requested_park"

@@ -1,27 +1,23 @@
-"""The bronze lake: JSON lines in one folder per source and UTC minute.
+"""The bronze lake: files of JSON lines in one folder per source and UTC minute.
 
-Three kinds of file lie below ``layer=bronze/source=<source>/year=/month=/day=/``:
+``layer=bronze/source=/year=/month=/day=/hour=/minute=/<name>.json``
+    A *loose* file. Any collector may put one there, and a later one of the same name replaces it.
+``packed/layer=bronze/source=/year=/month=/day=/<n>-of-<count>.json.gz``
+    A *pack*, which holds many files of a compacted day, one per line. A file's path decides in which.
 
-``hour=/minute=/<name>.json``
-    one upload of a collector;
-``hour=/minute=/part-*.txt``
-    the lines of many uploads, written by Spark;
-``part-*.txt.gz``
-    a compacted day, where each line follows its *origin*, the file it came from, and a tab.
+Every change to the lake replaces one file in one step, and a loose file counts before its copy in a pack. So there is
+no commit to finish or undo: wherever a job stops, readers see each file once and whole.
 
-Folder values are cut from the file's path as text. Spark's partition discovery would turn ``04`` into 4, and
-would refuse the whole lake because of one stray file. Filters on ``year``, ``month`` and ``day`` still skip files.
+Folder values are cut from the paths as text. Spark's partition discovery would turn ``04`` into 4, and would refuse the
+whole lake because of one stray file.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,139 +25,151 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import Period
 from ridelake.functions.convert import folder_time
 from ridelake.functions.sql_text import identifier, literal, query_over
+from ridelake.sources.objects import ObjectStore, list_files, read_files, stored_name, subfolders, write_files
 from ridelake.sources.storage import Folder
+from ridelake.sources.workspace import checkpoint
 
 LAYER = "layer=bronze"
+PACKED = "packed"
 FOLDER_COLUMNS = ("year", "month", "day", "hour", "minute")
 MINUTE_FOLDER = "/".join(f"{column}=([^/]+)" for column in FOLDER_COLUMNS)
 IS_NOT_BLANK = r"line RLIKE '\\S'"
 
-_DAY_COLUMNS, _TIME_COLUMNS = FOLDER_COLUMNS[:3], FOLDER_COLUMNS[3:]
-_BELOW_DAY_FOLDER = literal("^year=[^/]+/month=[^/]+/day=[^/]+/(.+)")
-_PACKED_FILE = literal(r"^part-[^/]+\.txt\.gz\z")
-_DATA_FILE = literal(r"^hour=[^/]+/minute=[^/]+/(?:[^/]+\.json|part-[^/]+\.txt)\z")
-_READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-
-_STAGING = "_staging"
-_REPLACED = "_replaced"
-_PARALLEL_RENAMES = 16
+_IS_DATA_FILE = "path RLIKE " + literal(rf"^{LAYER}/source=[^/]+/{MINUTE_FOLDER}/[^/]+\.json\z")
+_PACKED_FILE = "from_json(value, 'path STRING, size BIGINT, modified BIGINT, content STRING', map('mode', 'FAILFAST'))"
+_BROADCAST_PATHS = 200_000
 
 
 class Lake:
-    """The lake whose ``layer=bronze`` folder lies in ``root``. One job changes it at a time."""
+    """The lake whose ``layer=bronze`` folder lies in ``root``.
+
+    Its files come as rows of ``path``, ``size``, ``modified``, ``content``, ``source``, the folder values and
+    ``file_name``. The driver sees the names of days and packs only.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.home = Folder(spark, root)
+        self.objects = ObjectStore(self.home.root)
 
-    def day_folders(self, source: str) -> dict[str, date | None]:
-        """The source's day folders, each with the date that it names, if that is a real one."""
-        return {name: _named_day(name) for name in self.home.glob(f"{_folder_of(source)}/year=*/month=*/day=*")}
+    def store(self, files: DataFrame) -> None:
+        """Put each ``content`` at its ``path``, in place of what was there."""
+        self.storing(files.select("path", "content")).count()
 
-    def lines(self, source: str, period: Period | None = None) -> DataFrame:
-        """The non-blank lines of the source's data files, or of those whose folder time lies in ``period``.
+    def storing(self, files: DataFrame) -> DataFrame:
+        """``store`` as part of a query, which gets the other columns of each file once it is in place."""
+        return write_files(files, self.objects)
 
-        The columns are ``source``, the folder values, ``file_name`` and ``line``. Folders outside the period are not
-        even listed.
-        """
-        folders = self.day_folders(source)
+    def day_folders(self, source: str, period: Period | None = None, packed: bool = False) -> dict[str, date | None]:
+        """The source's folders of loose files or of packs, each with the date that it names, if that is a real one."""
+        folder = f"{PACKED}/{_folder_of(source)}" if packed else _folder_of(source)
         if period is None:
-            return query_over(self.entries(source, folders), _lines_query)
-        days = ((name, Period.of_days(day, day)) for name, day in folders.items() if day)
-        names = [part for name, span in days for part in self._parts_during(period, name, span)]
-        return query_over(self.entries(source, names), _lines_query).where(period.holds(F.expr(folder_time())))
-
-    def _parts_during(self, period: Period, folder: str, span: Period) -> Iterator[str]:
-        """What must be read of a ``folder``, which stands for ``span``, to get all its lines of ``period``."""
-        if period.covers(span):
-            yield folder
-        elif period.overlaps(span):
-            for name in self.home.glob(f"{folder}/*"):
-                inner = _named_span(name, span)
-                yield from self._parts_during(period, name, inner) if inner else [name]
-
-    def stream_lines(self, source: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """``lines`` as a stream of newly arriving files. Compacted days hold nothing new and are left out."""
+            return {name: _named_day(name) for name in self.home.glob(f"{folder}/year=*/month=*/day=*")}
+        first, last = period.start.date().replace(day=1), period.end.date()
+        months = {name: _named_day(f"{name}/day=1") for name in self.home.glob(f"{folder}/year=*/month=*")}
+        near = [name for name, start in months.items() if start and first <= start <= last]
+        days = {name: _named_day(name) for month in near for name in self.home.glob(f"{month}/day=*")}
+        return {name: day for name, day in days.items() if day and period.overlaps(Period.of_days(day, day))}
+
+    def listing(self, source: str, period: Period | None = None) -> DataFrame:
+        """The loose data files without their content. Minute folders outside ``period`` are not listed."""
+        days = [unquote(name) for name in self.day_folders(source, period)]
+        tasks = max(len(days), self.spark.sparkContext.defaultParallelism)
+        numbers = self.spark.range(len(days), numPartitions=max(min(len(days), tasks // 4), 1))
+        named = numbers.select(F.split(F.lit("\0".join(days)), "\0")[F.col("id").cast("int")].alias("path"))
+        minutes = _during(_with_place(subfolders(named, self.objects, depth=2)), period)
+        return _with_place(list_files(minutes.repartition(tasks), self.objects).where(_IS_DATA_FILE))
+
+    def read(self, listing: DataFrame) -> DataFrame:
+        """Add the ``content`` to rows of ``listing``."""
+        return read_files(listing, self.objects)
+
+    def packs(self, source: str, period: Period | None = None) -> dict[str, int]:
+        """The packs of the days that ``period`` touches, each with the time when it was last written."""
+        days = self.day_folders(source, period, packed=True)
+        return {name: time for day in days for name, time in self.home.modification_times(f"{day}/*.json.gz").items()}
+
+    def unpack(self, packs: Iterable[str], loose: DataFrame, period: Period | None = None) -> DataFrame:
+        """The files of ``period`` in ``packs``, each with its ``pack``, but for those in the listing ``loose``."""
+        packs = list(packs)
+        lines = self.spark.read.text([self.home.path(name) for name in packs])
+        files = lines.selectExpr(f"inline(array({_PACKED_FILE}))", "_metadata.file_path AS pack")
+        files = _during(_with_place(files), period)
+        if not packs:
+            return files
+        days = {name.removeprefix(f"{PACKED}/").rpartition("/")[0] for name in packs}
+        newer = checkpoint(loose.where(F.substring_index("path", "/hour=", 1).isin(days)).select("path"))
+        return files.join(F.broadcast(newer) if newer.count() <= _BROADCAST_PATHS else newer, "path", "left_anti")
+
+    def files(self, source: str, period: Period | None = None) -> DataFrame:
+        """The source's data files, loose or packed, or those whose folder time lies in ``period``."""
+        loose, packs = self.listing(source, period), self.packs(source, period)
+        files = self.read(loose)
+        return files.unionByName(self.unpack(packs, loose, period).drop("pack")) if packs else files
+
+    def lines(self, source: str, period: Period | None = None) -> DataFrame:
+        """The non-blank lines of ``files``."""
+        return split_lines(self.files(source, period)).where(IS_NOT_BLANK)
+
+    def stream_files(self, source: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The loose files as a stream. It shows each path once, so neither what replaces a file nor what is packed."""
         self.home.make(_folder_of(source))
-        reader = self.spark.readStream.options(**_READ_OPTIONS)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.json")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        entries = _entries(source, reader.text(self.home.path(_folder_of(source))))
-        return query_over(entries.where("NOT packed"), _lines_query)
+        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+        files = reader.load(self.home.path(_folder_of(source)), "binaryFile", schema).selectExpr(
+            f"{self._relative_path()} AS path",
+            "length AS size",
+            "unix_millis(modificationTime) AS modified",
+            "make_valid_utf8(string(content)) AS content",
+        )
+        return _with_place(files.where(_IS_DATA_FILE))
 
-    def lines_query(self, source: str) -> str:
-        """``lines`` as SQL for a view, which lists the files anew whenever it is queried."""
-        self.home.make(_folder_of(source))
-        options = ", ".join(f"{name} = {literal(value)}" for name, value in _READ_OPTIONS.items())
-        files = f"text.{identifier(self.home.path(_folder_of(source)))} WITH ({options})"
-        return _lines_query(f"({_entries_query(source, f'(SELECT value, _metadata.file_path FROM {files})')})")
+    def files_query(self, prefix: str) -> str:
+        """SQL for a view of the ``.json`` files below a folder, which lists them anew whenever it is queried.
 
-    def entries(self, source: str, names: Iterable[str]) -> DataFrame:
-        """Every line in the files or folders ``names``, blank and stray ones too, with where it is stored."""
-        paths = [self.home.path(name) for name in names]
-        return _entries(source, self.spark.read.options(**_READ_OPTIONS).text(paths))
+        Beside ``path`` and ``content`` it gives ``stored``, where the file or its pack lies. A filter on that skips
+        files without opening them. It agrees with the path down to the day folder.
+        """
+        folder = stored_name(prefix.strip("/"))
+        pack_folder = "/".join([PACKED, *folder.split("/")[:2]])
+        self.home.make(folder)
+        self.home.make(pack_folder)
+        return f"""
+            WITH loose AS (
+                SELECT {self._relative_path()} AS stored, stored AS path, make_valid_utf8(string(content)) AS content
+                FROM binaryFile.{identifier(self.home.path(folder))}
+                WITH (recursiveFileLookup = true, pathGlobFilter = '*.json')
+            ), packed AS (
+                SELECT substr({self._relative_path()}, {len(PACKED) + 2}) AS stored, inline(array({_PACKED_FILE}))
+                FROM text.{identifier(self.home.path(pack_folder))} WITH (recursiveFileLookup = true)
+            )
+            SELECT * FROM loose
+            UNION ALL
+            SELECT stored, path, content FROM packed LEFT ANTI JOIN loose USING (path)
+            WHERE startswith(path, {literal(prefix.strip("/") + "/")})"""
 
-    def write_lines(self, lines: DataFrame) -> None:
-        """Add each ``line`` to its minute folder, in one file unless the minute is large."""
-        self._write(lines, ("source", *FOLDER_COLUMNS), "line", "none")
+    def lines_query(self, source: str) -> str:
+        """``lines`` as SQL for a view. Filters on ``year``, ``month`` and ``day`` skip files."""
+        files = f"(SELECT *, {', '.join(_place('stored'))} FROM ({self.files_query(_folder_of(source))}))"
+        return f"SELECT * FROM ({split_lines_query(files)}) WHERE {_IS_DATA_FILE} AND {IS_NOT_BLANK}"
 
-    def write_packed(self, entries: DataFrame) -> None:
-        """Add ``entries`` to their day folders as compacted files."""
-        self._write(entries, ("source", *_DAY_COLUMNS), r"concat(origin, '\t', line)", "gzip")
+    def _relative_path(self) -> str:
+        """SQL for the scanned file's path without its two layers of escapes: that of its URI and that of its name."""
+        below_root = f"substr(_metadata.file_path, {len(self.home.uri) + 2})"
+        return f"url_decode(regexp_replace(replace({below_root}, '+', '%2B'), '%25(?=[0-7][0-9A-F])', '%'))"
 
-    def _write(self, rows: DataFrame, folders: tuple[str, ...], text: str, compression: str) -> None:
-        writer = rows.selectExpr(*folders, f"{text} AS value").hint("rebalance", *folders).write
-        writer.mode("append").partitionBy(*folders).text(self.home.path(LAYER), compression=compression)
 
-    @contextmanager
-    def change(self) -> Iterator[Change]:
-        """Prepare new files aside, then swap them in for the ones that they replace.
+def split_lines(files: DataFrame) -> DataFrame:
+    """Put each ``line`` of the files, with its ``line_no`` from 1, in the place of their content. Blank ones count."""
+    return query_over(files, split_lines_query)
 
-        Replaced files are kept under ``_replaced``. A job that stops while preparing has changed nothing, and
-        a swap that was cut short is finished by the next change.
-        """
-        for plan in self.home.glob(f"{_STAGING}/*/plan.json"):
-            self._swap(plan.removesuffix("/plan.json"))
-        with self.home.scratch(_STAGING) as staging:
-            change = Change(Lake(self.spark, self.home.path(staging)))
-            yield change
-            plan = {"replaced": change.replaced, "withheld": change.withheld}
-            self.home.create_text(f"{staging}/plan.json", json.dumps(plan))
-            self._swap(staging)
-
-    def _swap(self, staging: str) -> None:
-        plan = json.loads(self.home.read_text(f"{staging}/plan.json"))
-        withheld = set(plan["withheld"])
-
-        def move_out(name: str) -> None:
-            kept_as = f"{_REPLACED}{staging.removeprefix(_STAGING)}/{name}"
-            if not self.home.exists(kept_as):
-                self.home.move(name, kept_as)
-
-        def move_in(name: str) -> list[str]:
-            """Move a staged name whole if the lake lacks it; otherwise return what lies in it, to be moved next."""
-            if name in withheld or not self.home.exists(f"{staging}/{name}"):
-                return []
-            if self.home.exists(name):
-                return [child.removeprefix(f"{staging}/") for child in self.home.glob(f"{staging}/{name}/*")]
-            self.home.move(f"{staging}/{name}", name)
-            return []
-
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            list(pool.map(move_out, plan["replaced"]))
-            names = [LAYER]
-            while names:
-                names = [child for children in pool.map(move_in, names) for child in children]
-        self.home.move(f"{staging}/plan.json", f"{staging}/plan.done")
-
-
-@dataclass
-class Change:
-    """New files in a lake of their own, the names that they replace, and staged names to leave out after all."""
-
-    staged: Lake
-    replaced: list[str] = field(default_factory=list)
-    withheld: list[str] = field(default_factory=list)
+
+def split_lines_query(files: str) -> str:
+    return rf"""
+        SELECT * EXCEPT (content, place), place + 1L AS line_no
+        FROM {files} LATERAL VIEW posexplode(split(content, '\n')) AS place, line"""
 
 
 def _folder_of(source: str) -> str:
@@ -176,52 +184,19 @@ def _named_day(folder: str) -> date | None:
         return None
 
 
-def _named_span(folder: str, parent: Period) -> Period | None:
-    """The folder times below an hour or minute folder; all of a minute's lines have the same one."""
-    if hour := re.search(r"/hour=0*(\d\d?)\Z", folder, re.ASCII):
-        start = parent.start + timedelta(hours=int(hour[1]))
-        return Period(start, start + timedelta(hours=1))
-    if minute := re.search(r"/minute=0*(\d\d?)\Z", folder, re.ASCII):
-        start = parent.start + timedelta(minutes=int(minute[1]))
-        return Period(start, start + timedelta.resolution)
-    return None
-
-
-def _unescaped(value: str) -> str:
-    """A folder value without its two layers of escapes: that of the file's URI and that of its name."""
-    return f"url_decode(regexp_replace(replace({value}, '+', '%2B'), '%25(?=[0-7][0-9A-F])', '%'))"
-
-
-def _folder_values(path: str, columns: Iterable[str]) -> str:
-    return ", ".join(
-        _unescaped(f"substr(split_part({path}, '/', {depth}), {len(f'{column}=') + 1})") + f" AS {column}"
-        for depth, column in enumerate(columns, start=1)
+def _place(down_to_day: str = "path") -> list[str]:
+    """SQL for the columns that a path names; those down to the day are cut from the column ``down_to_day``."""
+    levels = zip(("source", *FOLDER_COLUMNS), [down_to_day] * 4 + ["path"] * 2, strict=True)
+    values = (
+        f"substr(split_part({path}, '/', {depth}), {len(column) + 2}) AS {column}"
+        for depth, (column, path) in enumerate(levels, start=2)
     )
+    return [*values, "substring_index(path, '/', -1) AS file_name"]
 
 
-def _entries(source: str, text: DataFrame) -> DataFrame:
-    return query_over(text.select("value", "_metadata.file_path"), lambda name: _entries_query(source, name))
-
-
-def _entries_query(source: str, text: str) -> str:
-    """The one-element array keeps Spark from copying the expression for ``origin`` into every use of it."""
-    return rf"""
-        SELECT {literal(source)} AS source, {_folder_values("file", _DAY_COLUMNS)},
-               {_folder_values("origin", _TIME_COLUMNS)}, substring_index(origin, '/', -1) AS file_name,
-               line, origin, NOT origin RLIKE {_DATA_FILE} AS stray, packed,
-               concat({literal(_folder_of(source))}, '/', file) AS stored_file
-        FROM (
-            SELECT value, substring_index(file_path, {literal(f"/{_folder_of(source)}/")}, -1) AS file,
-                   regexp_extract(file, {_BELOW_DAY_FOLDER}) AS name
-            FROM {text}
-        )
-        LATERAL VIEW inline(array(IF(
-            name RLIKE {_PACKED_FILE},
-            (true AS packed, substring_index(value, '\t', 1) AS origin, substr(value, instr(value, '\t') + 1) AS line),
-            (false AS packed, name AS origin, value AS line)
-        ))) entry"""
+def _with_place(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", *_place())
 
 
-def _lines_query(entries: str) -> str:
-    columns = ", ".join(("source", *FOLDER_COLUMNS, "file_name", "line"))
-    return f"SELECT {columns} FROM {entries} WHERE NOT stray AND {IS_NOT_BLANK}"
+def _during(files: DataFrame, period: Period | None) -> DataFrame:
+    return files.where(period.holds(F.expr(folder_time()))) if period else files

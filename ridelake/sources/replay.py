@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clock import time_span
 from ridelake.session import timestamps_with_statistics
-from ridelake.sources.datasets import ARRIVAL_COLUMNS, JSON_DATASETS, dataset_path, read_dataset, read_documents
+from ridelake.sources.datasets import ARRIVAL_COLUMNS, JSON_DATASETS, read_dataset, read_documents
 from ridelake.sources.storage import Folder
-from ridelake.sources.workspace import new_workspace
+from ridelake.sources.workspace import shared_folder
 
 DEFAULT_WAVES = 3
 
@@ -34,22 +33,18 @@ def replay(
 ) -> Iterator[DataFrame]:
     """File streams that together deliver a dataset. Run the job on each in turn, with the same checkpoint.
 
-    A dataset of many files is streamed from where it lies. One with too few files to make ``waves`` batches is cut by
-    time of arrival and dropped into an inbox wave by wave, so the job stops and resumes in between.
+    The ``columns`` are copied once, cut by time of arrival, and dropped into an inbox wave by wave, so the job stops
+    and resumes in between. The copy is removed after the last wave.
     """
-    rows = read_dataset(spark, data_dir, dataset)
-    files = len(rows.inputFiles())
-    if files >= waves:
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / waves))
-        yield reader.parquet(dataset_path(data_dir, dataset)).select(*columns)
-        return
-
-    home, arrival = Folder(spark, new_workspace(spark, "replay")), ARRIVAL_COLUMNS[dataset]
+    rows, arrival = read_dataset(spark, data_dir, dataset), ARRIVAL_COLUMNS[dataset]
     spread = read_documents(spark, data_dir, dataset) if dataset in JSON_DATASETS else rows
     numbered = spread.select(*columns, wave_number(arrival, wave_ends(rows, arrival, waves)).alias("wave"))
-    with timestamps_with_statistics(spark):
-        numbered.write.partitionBy("wave").parquet(home.path("pending"))
     reader = spark.readStream.schema(numbered.drop("wave").schema).option("recursiveFileLookup", True)
-    for number, wave in enumerate(home.glob("pending/wave=*")):
-        home.move(wave, f"inbox/{number}")
-        yield reader.parquet(home.path("inbox"))
+
+    shared = Folder(spark, shared_folder(spark))
+    with shared.scratch("replays") as home:
+        with timestamps_with_statistics(spark):
+            numbered.write.partitionBy("wave").parquet(shared.path(f"{home}/pending"))
+        for number, wave in enumerate(shared.glob(f"{home}/pending/wave=*")):
+            shared.move(wave, f"{home}/inbox/{number}")
+            yield reader.parquet(shared.path(f"{home}/inbox"))

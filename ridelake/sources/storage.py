@@ -4,19 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """How many files lie below a path, and their size in bytes."""
-
-    files: int
-    size: int
-
-
 class Folder:
     """A folder on any Hadoop-compatible file system. All methods take and give names relative to it."""
 
@@ -26,6 +18,11 @@ class Folder:
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._fs.makeQualified(path).toString().rstrip("/")
 
+    @property
+    def uri(self) -> str:
+        """``root`` as Spark spells it in ``_metadata.file_path``."""
+        return self._hadoop_path(self.root).toUri().toString()
+
     def path(self, name: str) -> str:
         """The full path of ``name``, for Spark's readers and writers."""
         return f"{self.root}/{name}"
@@ -38,12 +35,15 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match ``pattern``."""
-        matches = self._fs.globStatus(self._resolve(pattern)) or ()
-        return sorted(match.getPath().toString().removeprefix(f"{self.root}/") for match in matches)
+        return sorted(name for name, _ in self._matches(pattern))
+
+    def modification_times(self, pattern: str) -> dict[str, int]:
+        """The names that match ``pattern``, with the time of their last change in epoch milliseconds."""
+        return {name: status.getModificationTime() for name, status in self._matches(pattern)}
 
-    def usage(self, name: str) -> Usage:
-        summary = self._fs.getContentSummary(self._resolve(name))
-        return Usage(summary.getFileCount(), summary.getLength())
+    def _matches(self, pattern: str) -> Iterator[tuple]:
+        for status in self._fs.globStatus(self._resolve(pattern)) or ():
+            yield status.getPath().toString().removeprefix(f"{self.root}/"), status
 
     def make(self, name: str) -> None:
         """Create a folder, with its parents, unless it is there."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from ridelake.registry import job
 from ridelake.sources.day_table import DayRange, DayTable, Layout, Progress
 from ridelake.sources.feed import POLL_INTERVAL
 from ridelake.sources.replay import replay
-from ridelake.sources.workspace import new_workspace
+from ridelake.sources.workspace import cached, new_workspace
 from ridelake.streaming.runner import run_available, run_into_new_table
 
 SPELL_GAP = 15 * MINUTE
@@ -47,25 +46,31 @@ def read_alerts(spells: DayTable) -> DataFrame:
 
 
 def _extend_spells(batch: DataFrame, spells: DayTable, progress: Progress) -> None:
-    """A spell that ended more than a gap before the batch's first row is final, and its day is left alone."""
-    first_day = batch.agg(utc_day(shifted(F.min("timestamp"), -SPELL_GAP))).first()[0]
-    if first_day is None:
-        return
-    days = DayRange(first_day)
+    """Only the stored spells that lie within a gap of the batch's rows of their ride are merged and rewritten."""
     moments = (
         batch.groupBy(*RIDE_KEY, F.col("timestamp").alias("started_at"))
         .agg(F.max("wait_time").alias("peak_wait"), F.count("*").alias("readings"))
         .withColumn("ended_at", F.col("started_at"))
     )
-    merged = merge_intervals(
-        moments.unionByName(spells.read(days).drop("is_alert")),
-        RIDE_KEY,
-        "started_at",
-        "ended_at",
-        {"peak_wait": F.max, "readings": F.sum},
-        SPELL_GAP,
-    )
-    spells.replace(merged.withColumn("is_alert", elapsed("started_at", "ended_at") >= ALERT_AFTER), days, progress)
+    with cached(moments):
+        first_day = moments.agg(utc_day(shifted(F.min("started_at"), -SPELL_GAP))).first()[0]
+        if first_day is None:
+            return
+        reaches = moments.groupBy(*RIDE_KEY, utc_day("started_at")).agg(
+            shifted(F.min("started_at"), -SPELL_GAP).alias("since"),
+            shifted(F.max("ended_at"), SPELL_GAP).alias("until"),
+        )
+        in_reach = F.expr("ended_at >= since AND started_at <= until")
+        touched = spells.without(
+            spells.folders(DayRange(first_day)),
+            lambda stored: join_on(stored, reaches, RIDE_KEY, "left_semi", in_reach),
+            lambda stored: join_on(stored, reaches, RIDE_KEY, "left_anti", in_reach),
+        )
+        pieces = moments.unionByName(touched.rows().select(*moments.columns))
+        folds = {"peak_wait": F.max, "readings": F.sum}
+        merged = merge_intervals(pieces, RIDE_KEY, "started_at", "ended_at", folds, SPELL_GAP)
+        written = spells.write(merged.withColumn("is_alert", elapsed("started_at", "ended_at") >= ALERT_AFTER))
+    spells.commit(written.folders + touched.remainder, touched.replaced, progress)
 
 
 def keep_missing_snapshots(responses: DataFrame, missing: DayTable, deliveries: DayTable, checkpoint: str) -> None:
@@ -82,16 +87,22 @@ def _record_deliveries(batch: DataFrame, deliveries: DayTable, progress: Progres
 
 
 def _settle_expectations(deliveries: DayTable, batch: DataFrame, missing: DayTable, progress: Progress) -> None:
+    """Only the batch's own runs are looked at, and of the deliveries only those around their lists."""
     could_be_listed = F.explode(F.array("fetched_at", shifted("fetched_at", -POLL_INTERVAL))).alias("listed_at")
-    days = distinct_days(batch.select(could_be_listed), "listed_at")
-    lists = list_responses(batch).drop("park_id").dropDuplicates(["response_id"])
-    expected = (
-        one_row_per_park(with_listed_parks(lists))
-        .selectExpr("response_id AS list_response_id", "park_id", "run_id", "fetched_at AS listed_at")
-        .unionByName(missing.read(days))
-    )
-    delivered = deliveries.read(days | {day + timedelta(days=1) for day in days})
-    missing.replace(_unmet(expected, delivered).distinct(), days, progress)
+    with cached(batch.select("run_id", could_be_listed).distinct()) as times:
+        runs = times.select("run_id").distinct()
+        touched = missing.without(
+            missing.folders(distinct_days(times, "listed_at")),
+            lambda stored: join_on(stored, runs, ["run_id"], "left_semi"),
+            lambda stored: join_on(stored, runs, ["run_id"], "left_anti"),
+        )
+        lists = list_responses(batch).drop("park_id").dropDuplicates(["response_id"])
+        listed = one_row_per_park(with_listed_parks(lists))
+        listed = listed.selectExpr("response_id AS list_response_id", "park_id", "run_id", "fetched_at AS listed_at")
+        with cached(listed.unionByName(touched.rows().select(*listed.columns)).distinct()) as expected:
+            nearby = deliveries.read_near(expected.select("listed_at"), after=POLL_INTERVAL)
+            written = missing.write(_unmet(expected, join_on(nearby, runs, ["run_id"], "left_semi")))
+    missing.commit(written.folders + touched.remainder, touched.replaced, progress)
 
 
 def _unmet(expected: DataFrame, delivered: DataFrame) -> DataFrame:

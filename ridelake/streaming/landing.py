@@ -2,62 +2,44 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import distinct_days
-from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.bronze.snapshots import folder_time
-from ridelake.plans.ingest.landing import SLOT, latest_per_slot, read_landed, store_slots
+from ridelake.plans.ingest.landing import SLOT, holders_table, land_offers, offers, slot_holders
 from ridelake.registry import job
-from ridelake.sources.day_table import DayTable, Layout, Progress
+from ridelake.sources.day_table import DayTable, Progress
 from ridelake.sources.feed import SOURCES
 from ridelake.sources.lake import Lake
 from ridelake.sources.replay import replay
 from ridelake.sources.workspace import cached, new_workspace
 from ridelake.streaming.runner import run_available
 
-# Every response that has held a slot. The lake's lines do not say when they were fetched.
-LEDGER_LAYOUT = Layout(
-    "source STRING, folder_time TIMESTAMP, file_name STRING, fetched_at TIMESTAMP, response_id BIGINT",
-    partition_by="folder_time",
-)
 
-
-def land_stream(responses: DataFrame, lake: Lake, ledger: DayTable, checkpoint: str) -> None:
+def land_stream(responses: DataFrame, lake: Lake, checkpoint: str) -> None:
     """Land a stream of responses. One that is older than what its slot already holds is passed over."""
-    run_available(responses, checkpoint, (ledger, partial(_land_batch, lake)))
-
-
-def slot_holders(ledger_rows: DataFrame) -> DataFrame:
-    """The response that each slot holds now."""
-    return greatest_per_key(ledger_rows, SLOT, ["fetched_at", "response_id"])
 
+    def land_batch(batch: DataFrame, holders: DayTable, progress: Progress) -> None:
+        with cached(offers(batch)) as offered:
+            land_offers(offered, lake, holders, progress)
 
-def _land_batch(lake: Lake, batch: DataFrame, ledger: DayTable, progress: Progress) -> None:
-    """The lake is written before the ledger; if the job stops in between, landing again does no harm."""
-    days = distinct_days(batch, "fetched_at")
-    rank = F.struct("fetched_at", "response_id")
-    holders = slot_holders(ledger.read(days)).select(*SLOT, rank.alias("holder"))
-    contenders = join_on(latest_per_slot(batch), holders, SLOT, "left")
-    with cached(contenders.where(F.col("holder").isNull() | (rank > F.col("holder")))) as newer:
-        store_slots(newer, lake)
-        ledger.append(newer, progress)
+    run_available(responses, checkpoint, (holders_table(lake), land_batch))
 
 
 @job
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the responses into a new lake; return each filled slot's response and stored number of records."""
     home = new_workspace(spark, "landing")
-    lake, ledger = Lake(spark, f"{home}/lake"), DayTable(spark, f"{home}/ledger", LEDGER_LAYOUT)
+    lake = Lake(spark, f"{home}/lake")
     for responses in replay(spark, data_dir, "api_responses"):
-        land_stream(responses, lake, ledger, f"{home}/checkpoint")
+        land_stream(responses, lake, f"{home}/checkpoint")
 
     stored = (
-        reduce(DataFrame.unionByName, (read_landed(lake, source) for source in SOURCES))
+        reduce(DataFrame.unionByName, map(lake.lines, SOURCES))
         .groupBy("source", folder_time().alias("folder_time"), "file_name")
         .agg(F.count("*").alias("record_count"))
     )
-    return stored.join(slot_holders(ledger.read()), list(SLOT), "left").select(*SLOT, "response_id", "record_count")
+    holders = slot_holders(holders_table(lake).read())
+    return stored.join(holders, list(SLOT), "left").select(*SLOT, "response_id", "record_count")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import waits
-from ridelake.functions.clock import MINUTE, distinct_days, period_start
+from ridelake.functions.clock import MINUTE, period_start
 from ridelake.functions.waits import RIDE_KEY, having, posted_waits
 from ridelake.operators.keyed import greatest_per_key, join_on
 from ridelake.plans.gold.parks import ATTRIBUTES, latest_values
@@ -18,6 +18,7 @@ from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import ROWS, DayTable, Layout, Progress
 from ridelake.sources.replay import replay
+from ridelake.sources.workspace import cached
 from ridelake.streaming.runner import run_available, run_into_new_table
 
 # Every poll reports on all parks and rides, so a batch is as large as these two tables and replaces them whole.
@@ -27,11 +28,12 @@ RIDE_BOARD_LAYOUT = Layout(
     " wait_time_category STRING, last_updated TIMESTAMP",
     partition_by=None,
 )
-# All copies of an update share its time, so a batch is compared with the days of its own updates only.
+# All copies of an update share its time, so a batch is compared with the stored updates of its own times only.
 UPDATES_LAYOUT = Layout(
     "park_id BIGINT, ride_id BIGINT, last_updated TIMESTAMP, is_open BOOLEAN, wait_time BIGINT,"
     " wait_time_category STRING",
     partition_by="last_updated",
+    cluster_by=("last_updated",),
 )
 WINDOWS_LAYOUT = Layout(
     "park_id BIGINT, window_start TIMESTAMP, readings BIGINT, wait_sum DOUBLE, max_wait BIGINT",
@@ -79,10 +81,11 @@ def keep_distinct_updates(readings: DataFrame, table: DayTable, checkpoint: str)
 
 
 def _append_unseen(batch: DataFrame, table: DayTable, progress: Progress) -> None:
-    seen = table.read(distinct_days(batch, "last_updated")).select(*_UPDATE, F.lit(True).alias("seen"))
-    sightings = batch.select(*_UPDATE, F.lit(False).alias("seen")).unionByName(seen)
-    unseen = sightings.groupBy(*_UPDATE).agg(F.max("seen").alias("seen")).where("NOT seen")
-    table.append(unseen.withColumn("wait_time_category", waits.category()), progress)
+    """The stored updates are first cut down to those in the batch, so the anti join never shuffles more than that."""
+    with cached(batch.select(*_UPDATE).distinct()) as shown:
+        nearby = table.read_near(shown.select("last_updated")).select(*_UPDATE)
+        unseen = join_on(shown, join_on(nearby, shown, _UPDATE, "left_semi"), _UPDATE, "left_anti")
+        table.append(unseen.withColumn("wait_time_category", waits.category()), progress)
 
 
 def keep_wait_windows(readings: DataFrame, table: DayTable, checkpoint: str) -> None:
@@ -97,15 +100,20 @@ def _window_totals(parts: DataFrame) -> DataFrame:
 
 
 def _add_to_windows(batch: DataFrame, table: DayTable, progress: Progress) -> None:
-    """Readings are summed per slide first, so only those sums are copied into the overlapping windows."""
+    """Readings are summed per slide first, so only those sums are copied into the overlapping windows.
+
+    The windows that a batch touches are stored apart from the others, so the next batch rewrites little but them.
+    """
     slides = batch.groupBy("park_id", period_start("timestamp", SLIDE_MINUTES * MINUTE).alias("slide")).agg(
         F.count("*").alias("readings"),
         F.sum(F.col("wait_time").cast("double")).alias("wait_sum"),
         F.max("wait_time").alias("max_wait"),
     )
     window = F.window("slide", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-    totals = _window_totals(slides.withColumn("window_start", window["start"]))
-    table.merge(totals, lambda stored, new: _window_totals(stored.unionByName(new)), progress)
+    with cached(_window_totals(slides.withColumn("window_start", window["start"]))) as added:
+        touched = table.without_keys(added.select("park_id", "window_start"))
+        written = table.write(_window_totals(added.unionByName(touched.rows().select(*added.columns))))
+    table.commit(written.folders + touched.remainder, touched.replaced, progress)
 
 
 def labelled_windows(table: DayTable, parks: DataFrame) -> DataFrame:

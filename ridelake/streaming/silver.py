@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import distinct_days
 from ridelake.operators.keyed import join_on
 from ridelake.plans.bronze.snapshots import SNAPSHOT_KEY, folder_time, with_real_folder_time
-from ridelake.plans.bronze.tables import BAD_LINES_LAYOUT, BRONZE_QUEUE
-from ridelake.plans.bronze.uploads import live_files_of, store_files
+from ridelake.plans.bronze.uploads import live_files_of
+from ridelake.plans.silver.lake_loads import load_files
 from ridelake.plans.silver.merge import exchange_snapshots
 from ridelake.plans.silver.tables import QUEUE_LAYOUT
-from ridelake.plans.silver.transform import QUEUE_TRANSFORM
+from ridelake.plans.warehouse import Step, Warehouse
 from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import DayTable, Layout, Progress
@@ -27,25 +26,22 @@ from ridelake.streaming.runner import run_available
 # The uploads seen so far. The queue table cannot tell, since an upload without rides leaves no row in it.
 UPLOADS_LAYOUT = Layout("timestamp TIMESTAMP, park_id BIGINT, uploaded_at TIMESTAMP", partition_by="timestamp")
 
+_SCANS_PER_TASK = 64
 
-def follow_lake(
-    lake: Lake, table: DayTable, bad_lines: DayTable, checkpoint: str, max_files_per_batch: int | None = None
-) -> None:
-    """Append the rides of all snapshot files that have not been loaded yet, and set their bad lines aside.
-
-    Each file counts once, so this suits a lake whose files are written once. Where snapshots get replaced, use
-    ``merge_snapshots``.
-    """
-    lines = lake.stream_lines(QUEUE_SOURCE, max_files_per_batch)
-    run_available(lines, checkpoint, (table, _append_rides), (bad_lines, _append_bad_lines))
 
+def follow_lake(lake: Lake, step: Step, checkpoint: str, max_files_per_batch: int | None = None) -> None:
+    """Load the files that have appeared since the last run with this ``checkpoint``, and set their bad lines aside.
 
-def _append_rides(lines: DataFrame, table: DayTable, progress: Progress) -> None:
-    table.append(QUEUE_TRANSFORM.apply(BRONZE_QUEUE.rows(lines)), progress)
+    A file that another kind of load has brought in already takes the place of its own rows, so nothing is doubled. A
+    file stream does not see files that were replaced or packed; ``load_changed_files`` finds those.
+    """
 
+    def load_batch(files: DataFrame, ledger: DayTable, progress: Progress) -> None:
+        # Spark reckons megabytes for opening a file, and so would make a task of every few.
+        tasks = max(files.rdd.getNumPartitions() // _SCANS_PER_TASK, lake.spark.sparkContext.defaultParallelism)
+        load_files(files.coalesce(tasks), step._replace(ledger=ledger), progress=progress)
 
-def _append_bad_lines(lines: DataFrame, table: DayTable, progress: Progress) -> None:
-    table.append(BRONZE_QUEUE.bad_lines(lines), progress)
+    run_available(lake.stream_files(step.bronze.source, max_files_per_batch), checkpoint, (step.ledger, load_batch))
 
 
 def merge_snapshots(bronze: DataFrame, table: DayTable, uploads: DayTable, checkpoint: str) -> None:
@@ -62,7 +58,7 @@ def _latest_uploads(rows: DataFrame, name: str) -> DataFrame:
 
 def _merge_batch(uploads: DayTable, batch: DataFrame, table: DayTable, progress: Progress) -> None:
     dated = with_real_folder_time(batch)
-    known = _latest_uploads(uploads.read(distinct_days(dated, "timestamp")), "known")
+    known = _latest_uploads(uploads.read_near(dated.select("timestamp")), "known")
     with cached(_latest_uploads(dated, "offered").join(known, list(SNAPSHOT_KEY), "left")) as snapshots:
         latest = snapshots.select(*SNAPSHOT_KEY, F.greatest("offered", "known").alias("latest"))
         counting = (
@@ -81,14 +77,14 @@ def _record_uploads(batch: DataFrame, uploads: DayTable, progress: Progress) ->
 def stream_lake_to_silver(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Let the snapshot files arrive in a new lake in waves, follow it after each, and return the queue table."""
     home = new_workspace(spark, "lake_to_silver")
-    lake, table = Lake(spark, f"{home}/lake"), DayTable(spark, f"{home}/queue", QUEUE_LAYOUT)
-    bad_lines = DayTable(spark, f"{home}/bad_lines", BAD_LINES_LAYOUT)
+    lake, (queue, _) = Lake(spark, f"{home}/lake"), Warehouse(home).steps(spark)
     uploads = read_dataset(spark, data_dir, "lake_files")
     wave = wave_number("uploaded_at", wave_ends(uploads, "uploaded_at", waves))
-    for number in range(waves):
-        store_files(live_files_of(uploads, QUEUE_SOURCE).where(wave == number), lake)
-        follow_lake(lake, table, bad_lines, f"{home}/checkpoint")
-    return table.read()
+    with cached(live_files_of(uploads, QUEUE_SOURCE).select("path", "content", "uploaded_at")) as files:
+        for number in range(waves):
+            lake.store(files.where(wave == number))
+            follow_lake(lake, queue, f"{home}/checkpoint")
+    return queue.table.read()
 
 
 @job

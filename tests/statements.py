@@ -37,6 +37,10 @@ STATEMENTS = {
     "silver_refresh_restart": silver_sql.TOTALS_AROUND_RESTART,
     "incremental_load_restart": silver_sql.QUEUE_TABLE,
     "silver_queue_compaction": silver_sql.QUEUE_TABLE,
+    "lake_custom_tables": bronze_sql.OWN_TABLES,
+    "lake_load_ledger": silver_sql.FILE_LEDGER,
+    "silver_quarantine_replay": silver_sql.QUEUE_AFTER_RELEASE,
+    "lake_replace_and_reload": silver_sql.REPLACED_FILES,
     "watermark_backlog": silver_sql.BACKLOG,
     "bronze_bad_records": quality_sql.BAD_RECORDS,
     "unknown_field_report": quality_sql.UNKNOWN_FIELDS,
@@ -89,4 +93,4 @@ STATEMENTS = {
 }
 
 # Columns that no statement can fix; other tests cover them.
-UNSTATED_COLUMNS = ("processed_at", "files_after", "predicted_wait", "risk", "cluster")
+UNSTATED_COLUMNS = ("processed_at", "files_after", "content_at_stop", "predicted_wait", "risk", "cluster")

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ridelake.sources.datasets import SCHEMAS, dataset_path
+from ridelake.sources.objects import ObjectStore
 
 START = datetime(2025, 3, 30, 12, tzinfo=UTC)
 
@@ -116,6 +117,21 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def count_requests(lake):
+    """Count from now on what the lake's tasks ask of its store; the function returned gives the counts so far."""
+    counts = {name: lake.spark.sparkContext.accumulator(0) for name in ("children", "read", "replace")}
+
+    def counting(name):
+        def method(store, *arguments):
+            counts[name].add(1)
+            return getattr(ObjectStore, name)(store, *arguments)
+
+        return method
+
+    lake.objects = type("Counting", (ObjectStore,), {name: counting(name) for name in counts})(lake.objects.root)
+    return lambda: {name: count.value for name, count in counts.items()}
+
+
 def run_sql(statement, data_dir, datasets=SCHEMAS):
     """The Arrow table that a DuckDB statement gives over a data folder."""
     with duckdb.connect() as database:

@@ -2,14 +2,18 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ridelake.functions.clock import Period
-from ridelake.plans.bronze.compaction import compact_lake, open_day
+from ridelake.functions.records import BOOLEAN, INTEGER, TEXT
+from ridelake.plans.bronze.compaction import compact_lake, fill_pack, open_day
+from ridelake.plans.bronze.external import define_external_table
 from ridelake.plans.bronze.snapshots import folders_after
 from ridelake.plans.bronze.tables import BRONZE_QUEUE, set_up_bronze
 from ridelake.sources.lake import Lake
+from ridelake.sources.objects import ObjectStore
 from ridelake.sources.workspace import new_name
-from tests.support import at, files_below, upload, values
+from tests.support import at, count_requests, files_below, upload, values
 
 BROKEN = ['{"park_id": 1, "rides": [', "[1]", '{"park_id": 1.5}']
 
@@ -22,7 +26,7 @@ def test_good_lines_become_rows_and_bad_ones_are_set_aside(lake, lake_root):
         (None, "03", "05", None, None, None, None),
         (7, "03", "05", '"[1]"', None, "[1,2]", 2),
     ]
-    bad_lines = BRONZE_QUEUE.bad_lines(lake.lines("queue_times"))
+    bad_lines = BRONZE_QUEUE.judged(lake.lines("queue_times")).where("problem IS NOT NULL")
     assert dict(values(bad_lines, "line", "problem")) == dict(
         zip(BROKEN, ["malformed_json", "not_object", "bad_id"], strict=True)
     )
@@ -31,7 +35,7 @@ def test_good_lines_become_rows_and_bad_ones_are_set_aside(lake, lake_root):
 @pytest.mark.parametrize("line", BROKEN)
 def test_a_strict_read_fails_on_a_bad_line_even_when_only_counting(lake, lake_root, line):
     upload(lake_root, at(), "park_1.json", {"park_id": 1}, line)
-    with pytest.raises(PySparkException, match="bad bronze line in queue_times/2025/03/30/12/00/park_1.json"):
+    with pytest.raises(PySparkException, match="line 2 of .*/day=30/hour=12/minute=00/park_1.json is bad"):
         BRONZE_QUEUE.read(lake, strict=True).count()
 
 
@@ -50,10 +54,13 @@ def test_the_catalog_tables_see_later_files_and_change_none(spark, lake, lake_ro
 
 
 def test_a_query_for_recent_folders_does_not_open_earlier_days(spark, lake, lake_root):
-    upload(lake_root, at(), "park_1.json.gz", "reading this would fail, as it is not compressed")
+    upload(lake_root, at(), "park_1.json", {"park_id": 1})
+    compact_lake(lake, at(days=1).date())
+    next(lake_root.rglob("*.json.gz")).write_text("reading this would fail, as it is not compressed")
+    upload(lake_root, at(), "park_3.json", "a strict read of this would fail too")
     upload(lake_root, at(days=2), "park_2.json", {"park_id": 2})
     namespace = new_name("raw")
-    set_up_bronze(lake, namespace)
+    set_up_bronze(lake, namespace, strict=True)
     assert values(folders_after(spark.table(f"{namespace}.queue_times"), at(days=1)), "park_id") == [(2,)]
 
 
@@ -62,8 +69,9 @@ def test_a_period_opens_its_own_minutes_only_and_reads_the_same_once_compacted(l
     for park_id, time in enumerate(times):
         upload(lake_root, time, "park.json", {"park_id": park_id})
     period = Period(at(0.5), at(60.5, days=2))
-    rows = BRONZE_QUEUE.read(lake, period)
-    assert (values(rows, "park_id"), len(rows.inputFiles())) == ([(2,), (3,), (4,)], 3)
+    requests = count_requests(lake)
+    assert values(BRONZE_QUEUE.read(lake, period), "park_id") == [(2,), (3,), (4,)]
+    assert requests()["read"] == 3
     compact_lake(lake, at(days=3).date())
     assert values(BRONZE_QUEUE.read(lake, period), "park_id") == [(2,), (3,), (4,)]
 
@@ -76,7 +84,7 @@ def test_compaction_keeps_every_line_and_leaves_the_open_day_alone(lake, lake_ro
 
     (closed,) = compact_lake(lake, open_day(lake))
     assert values(lake.lines("queue_times")) == lines
-    assert len(list((lake_root / closed).rglob("[!._]*"))) == 1
+    assert (len(files_below(lake_root / closed)), len(files_below(lake_root / "packed" / closed))) == (0, 1)
     assert files_below(open_file.parent) == still_open
 
     files = files_below(lake_root)
@@ -89,17 +97,92 @@ def test_a_late_upload_joins_its_compacted_day_on_the_next_run(lake, lake_root):
         upload(lake_root, at(), f"park_{park_id}.json", {"park_id": park_id})
         (closed,) = compact_lake(lake, at(days=1).date())
     assert values(BRONZE_QUEUE.read(lake), "park_id") == [(1,), (2,)]
-    assert len(list((lake_root / closed).rglob("[!._]*"))) == 1
+    assert (len(files_below(lake_root / closed)), len(files_below(lake_root / "packed" / closed))) == (0, 1)
 
 
-def test_a_day_that_grows_during_compaction_is_left_as_it_is(lake, lake_root, monkeypatch):
-    upload(lake_root, at(), "park_1.json", {"park_id": 1})
-    write_packed = Lake.write_packed
+def pack_in_this_process(lake, store):
+    day = next(iter(lake.day_folders("queue_times")))
+    pack = F.lit(f"packed/{day}/00000-of-00001.json.gz")
+    fill_pack(store, lake.listing("queue_times").withColumn("pack", pack).toArrow())
 
-    def write_and_upload(staged, entries):
-        write_packed(staged, entries)
-        upload(lake_root, at(), "park_2.json", {"park_id": 2})
 
-    monkeypatch.setattr(Lake, "write_packed", write_and_upload)
-    assert compact_lake(lake, at(days=1).date()) == []
-    assert values(BRONZE_QUEUE.read(lake), "park_id") == [(1,), (2,)]
+def both_readings(spark, lake):
+    """The park ids that the library reads, once the catalog's table has been found to have the same."""
+    namespace = new_name("raw")
+    set_up_bronze(lake, namespace)
+    found = values(BRONZE_QUEUE.read(lake), "park_id")
+    assert values(spark.table(f"{namespace}.queue_times"), "park_id") == found
+    return [park_id for (park_id,) in found]
+
+
+def test_uploads_between_packing_and_retiring_survive(spark, lake, lake_root):
+    class Disturbed(ObjectStore):
+        def replace(self, path, content):
+            super().replace(path, content)
+            upload(lake_root, at(), "a.json", {"park_id": 3})
+            upload(lake_root, at(), "c.json", {"park_id": 4})
+
+    upload(lake_root, at(), "a.json", {"park_id": 1})
+    upload(lake_root, at(), "b.json", {"park_id": 2})
+    pack_in_this_process(lake, Disturbed(lake.objects.root))
+    assert both_readings(spark, lake) == [2, 3, 4]
+    compact_lake(lake, at(days=1).date())
+    assert both_readings(spark, lake) == [2, 3, 4]
+
+
+@pytest.mark.parametrize("requests_before_the_stop", range(3))
+def test_readers_see_every_line_once_wherever_compaction_stops(spark, lake, lake_root, requests_before_the_stop):
+    allowance = iter(range(requests_before_the_stop))
+
+    class Stopping(ObjectStore):
+        def draft(self, path, content):
+            return (super().draft(path, content), next(allowance))[0]
+
+        def each(self, request, items):
+            return [request(item) for item in items]
+
+        def retire(self, path, content):
+            next(allowance)
+            super().retire(path, content)
+
+    for park_id in (1, 2):
+        upload(lake_root, at(), f"park_{park_id}.json", {"park_id": park_id})
+    with pytest.raises(StopIteration):
+        pack_in_this_process(lake, Stopping(lake.objects.root))
+    assert both_readings(spark, lake) == [1, 2]
+    (closed,) = compact_lake(lake, at(days=1).date())
+    assert (values(BRONZE_QUEUE.read(lake), "park_id"), files_below(lake_root / closed)) == ([(1,), (2,)], {})
+
+
+def test_a_large_day_gets_several_packs_and_keeps_their_number(lake, lake_root):
+    for park_id in range(40):
+        upload(lake_root, at(), f"park_{park_id}.json", {"park_id": park_id})
+    compact_lake(lake, at(days=1).date(), pack_bytes=200)
+    upload(lake_root, at(), "park_0.json")
+    compact_lake(lake, at(days=1).date())
+    assert len(files_below(lake_root / "packed")) == 3
+    assert values(BRONZE_QUEUE.read(lake), "park_id") == [(park_id,) for park_id in range(1, 40)]
+
+
+def test_odd_names_stay_inside_the_lake_and_read_back_as_they_were(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "a lake%20"))
+    minute = "layer=bronze/source=queue_times/year=20%41/month=a b+c/day=é/hour=1:2/minute=..\\"
+    paths = [f"{minute}/{name}" for name in ("_hidden.json", ".dot.json", "a:b%3A.json")]
+    files = [(path, f'{{"park_id": {number}}}') for number, path in enumerate([*paths, "../out.json"])]
+    lake.store(spark.createDataFrame(files, "path STRING, content STRING"))
+    assert values(lake.files("queue_times"), "path", "content") == sorted(files[:3])
+    assert values(spark.sql(lake.lines_query("queue_times")), "path", "line") == sorted(files[:3])
+    assert list(tmp_path.iterdir()) == [tmp_path / "a lake%20"]
+
+
+def test_a_table_of_ones_own_has_typed_columns_sees_later_files_and_lists_its_bad_lines(spark, lake, lake_root):
+    namespace, columns = new_name("own"), ({"is dry": BOOLEAN, "note": TEXT}, {"site": TEXT, "week": INTEGER})
+    define_external_table(lake, namespace, "weather", "other/v1.0/", *columns)
+    define_external_table(lake, namespace, "strict", "other/v1.0/", *columns, strict=True)
+    lines = '{"is dry": "TRUE", "note": 12.50, "more": 1}\n\n{"is dry": "yes"}\n{}'
+    folders = ["site=a/week=04", "site=a/week=x", "week=1/site=a", "site=a", "site=a/week=1/more=1"]
+    lake.store(spark.createDataFrame([(f"other/v1.0/{it}/f.json", lines) for it in folders], ["path", "content"]))
+    assert values(spark.table(f"{namespace}.weather")) == [("a", 4, None, None), ("a", 4, True, "12.50")]
+    assert values(spark.table(f"{namespace}.weather_bad_lines"), "line_no", "problem") == [(3, "bad_value")]
+    with pytest.raises(PySparkException, match="line 3 of other/v1.0/site=a/week=04/f.json"):
+        spark.table(f"{namespace}.strict").count()

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridelake.errors import CommitConflict
-from ridelake.functions.clock import Period
+from ridelake.functions.clock import MINUTE, Period
+from ridelake.sources.catalog import ensure_namespace, register_folders
 from ridelake.sources.datasets import SCHEMAS
 from ridelake.sources.day_table import DayRange, DayTable, Layout, Progress
+from ridelake.sources.workspace import new_name
 from tests.support import at, files_below, frame, reading, settings, values
 
 
@@ -106,11 +108,31 @@ def test_a_range_read_opens_only_its_days(table, on_days):
     assert table.read_range(at(), at(days=1)).count() == 1
 
 
-def test_sql_reads_the_current_files_with_their_day(spark, table, on_days):
+def test_sql_reads_the_current_files_with_their_day(spark, table, on_days, tmp_path):
+    namespace = new_name("silver")
+    ensure_namespace(spark, namespace, str(tmp_path))
     table.replace(on_days(1, 0, 1))
-    table.replace(on_days(2, 1), {at(days=1).date()})
-    rows = spark.sql(f"SELECT dt, wait_time FROM {table.relation()}")
-    assert values(rows) == [(at().date(), 1), (at(days=1).date(), 2)]
+    for wait in (2, 3, 4):
+        before = register_folders(table, namespace, "folders")
+        table.replace(on_days(wait, 1), {at(days=1).date()})
+        rows = spark.sql(f"SELECT dt, wait_time FROM {register_folders(table, namespace, 'folders')}")
+        assert values(rows) == [(at().date(), 1), (at(days=1).date(), wait)]
+        assert waits(spark.sql(f"SELECT * FROM {before}")) == [1, wait - 1]
+    assert spark.sql(f"SHOW PARTITIONS {namespace}.folders").count() == 3
+    assert len(table.unused_folders()) == 3
+
+
+def test_reading_near_some_times_skips_other_days_and_the_rest_of_their_own(spark, table):
+    table.append(frame(spark, "ride_history", [reading(at(it), wait=it) for it in (0, 10, 719, 722, 730, 3000)]))
+    nearby = table.read_near(frame(spark, "ride_history", [reading(at(718))]).select("timestamp"), after=5 * MINUTE)
+    assert (waits(nearby), len(nearby.inputFiles())) == ([719, 722], 2)
+
+
+def test_a_table_without_days_is_written_by_all_tasks_even_without_adaptive_execution(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), Layout("id BIGINT", partition_by=None))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.replace(spark.range(0, 1000, numPartitions=8))
+    assert len(table.read().inputFiles()) == 8
 
 
 def test_a_large_day_is_split_into_sorted_files_and_a_small_one_is_not(spark, table, on_days):

@@ -18,6 +18,8 @@ ESCAPED = [r'"[1]"', r'"{}"', r'"7"', r'"~=x"', r'"\"Infinity\""']
 VALUES = [*SCALARS, *map(json.dumps, STRINGS), *ESCAPED, "[]", "{}", '[1.50,"[x]"]', '{"name":"7","id":2.5}']
 MALFORMED = ["", " ", "{", '{"a":1} x', "{}{}", "[1],[2]", "[1,]", "{'a':1}"]
 MALFORMED += ["NaN", "01", "1.", '"a\nb"', "tru", "1],[2"]
+MALFORMED += ['{"id":1,"name":"Docks"}],"rides":[{"id":2}', '[{"id":1}]],"x":[', '{}],"read_to_end":true}']
+MALFORMED += ["{},{}]}", "[],[]]}", "1,2]}", '"open', '{"a":[1']
 
 
 class Number(str):
@@ -62,6 +64,22 @@ def test_only_one_whole_value_is_well_formed(spark):
     assert verdicts == [True] * len(good) + [False] * (len(MALFORMED) + 1)
 
 
+def test_of_all_pieces_of_a_snapshot_only_those_are_well_formed_that_python_reads(spark):
+    snapshot = '{"lands":[{"id":1,"name":"Do\\"cks","rides":[{"id":2,"w":-1.50},null]},[]],"rides":[{"o":true}, {}]}'
+    pieces = sorted({snapshot[start:end] for end in range(len(snapshot) + 1) for start in range(end)})
+
+    def kind(text):
+        try:
+            return type(json.loads(text))
+        except ValueError:
+            return None
+
+    readers = (parse_records("text", {"id": INTEGER}), json_sql.parse_object("text", ["id"]))
+    verdicts = f"array({json_sql.is_well_formed('text')}, {', '.join(f'{read} IS NOT NULL' for read in readers)})"
+    expected = [[found is not None, found is list, found is dict] for found in map(kind, pieces)]
+    assert evaluate(spark, verdicts, pieces) == expected
+
+
 def test_records_hold_what_python_reads(spark):
     texts = arrays(Random(1), 2000)
     fields = "it -> struct(it.id AS id, it.name AS name, it._rejected.id AS raw_id)"
@@ -95,11 +113,12 @@ def test_elements_come_back_as_the_json_they_were(spark):
 
 def test_the_top_level_of_an_object_keeps_its_values(spark):
     texts = objects(Random(3), 2000)
-    fields = json_sql.parse_object("text", ["name"], ["rides"])
+    fields = json_sql.parse_object("text", ["name", "rides"])
     expression = bind("it", fields, f"array({json_sql.scalar('it.name')}, {json_sql.json_text('it.rides')})")
     for text, (name, rides) in zip(texts, evaluate(spark, expression, texts), strict=True):
         assert name == scalar(load(text).get("name")), text
         assert json.loads(rides or "null") == json.loads(text).get("rides"), text
+        assert repr(load(rides or "null")) == repr(load(text).get("rides")), text
 
 
 def utc(*parts):

@@ -5,9 +5,9 @@ import json
 import pytest
 
 from ridelake.plans.bronze.compaction import compact_lake
-from ridelake.plans.ingest.landing import land, read_landed
-from ridelake.sources.storage import Folder
-from tests.support import at, frame, response, upload, values
+from ridelake.plans.ingest.landing import holders_table, land, land_offers
+from ridelake.plans.silver.recovery import stopping_before_commit
+from tests.support import at, files_below, frame, response, upload, values
 
 
 @pytest.fixture
@@ -16,13 +16,14 @@ def landing(spark, lake):
 
 
 def stored(lake, source="queue_times"):
-    rows = values(read_landed(lake, source), "minute", "file_name", "record")
+    rows = values(lake.lines(source), "minute", "file_name", "line")
     return [(minute, name, json.loads(record)) for minute, name, record in rows]
 
 
 def test_a_snapshot_is_one_stamped_line_in_its_minute_folder(landing, lake_root):
     landing(response(1, '{\n "park_id": 99,\r\n "rides": [{"name": "a\\nb"}], "note": null}', 7, at(5.5)))
-    (file,) = lake_root.glob("layer=bronze/source=queue_times/year=2025/month=03/day=30/hour=12/minute=05/part-*")
+    (file,) = lake_root.glob("layer=bronze/source=queue_times/year=2025/month=03/day=30/hour=12/minute=05/*")
+    assert file.name == "park_7.json"
     (line,) = file.read_text().splitlines()
     assert json.loads(line) == {"park_id": 7, "rides": [{"name": "a\nb"}], "note": None}
 
@@ -66,17 +67,24 @@ def test_landing_replaces_the_files_of_another_collector(landing, lake, lake_roo
     assert [(name, record["v"]) for _, name, record in stored(lake)] == [("park_1.json", 2), ("park_2.json", 1)]
 
 
-def test_a_swap_that_is_cut_short_is_finished_by_the_next_landing(landing, lake, monkeypatch):
-    landing(response(1, {"v": 1}, 1), response(2, {"v": 1}, 2))
-    move = Folder.move
+def test_the_elements_of_an_array_lie_on_disk_as_they_came(landing, lake_root):
+    elements = ['{"v":1.50,"park_id":"n/a"}', "3", '"[a]"', "null", "[{}]"]
+    landing(response(1, f"[{', '.join(elements)}]", 7))
+    (file,) = lake_root.rglob("park_7.json")
+    assert file.read_text().splitlines() == elements
+
 
-    def stop_before_moving_in(folder, name, new_name):
-        if new_name.startswith("layer="):
-            raise OSError("stopped")
-        move(folder, name, new_name)
+def test_a_response_that_was_fetched_earlier_does_not_take_a_slot_over(landing, lake, lake_root):
+    landing(response(1, {"v": 50}, 1, at(5.8)))
+    files = files_below(lake_root / "layer=bronze")
+    landing(response(2, {"v": 10}, 1, at(5.2)), response(1, {"v": 50}, 1, at(5.8)))
+    assert files_below(lake_root / "layer=bronze") == files
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Folder, "move", stop_before_moving_in)
-        landing(response(3, {"v": 2}, 1))
-    landing(response(4, {"v": 3}, 3))
+
+def test_a_landing_that_is_cut_short_loses_no_slot_and_can_be_repeated(spark, landing, lake):
+    landing(response(1, {"v": 1}, 1), response(2, {"v": 1}, 2))
+    with stopping_before_commit(holders_table(lake)) as doomed:
+        land_offers(frame(spark, "api_responses", [response(3, {"v": 2}, 1)]), lake, doomed)
+    assert len(stored(lake)) == 2
+    landing(response(3, {"v": 2}, 1), response(4, {"v": 3}, 3))
     assert [(record["park_id"], record["v"]) for *_, record in stored(lake)] == [(1, 2), (2, 1), (3, 3)]

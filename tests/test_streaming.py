@@ -5,14 +5,29 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from ridelake.plans.bronze.tables import BAD_LINES_LAYOUT
+from ridelake.plans.silver.lake_loads import bad_lines
 from ridelake.registry import all_jobs
+from ridelake.sources import replay
 from ridelake.sources.day_table import DayTable
 from ridelake.streaming import alerts, landing, live_views, runner, silver
 from tests import awkward_data
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, at, frame, ride, run_sql, snapshot, upload, values, write_datasets
+from tests.support import (
+    assert_same_rows,
+    at,
+    files_below,
+    frame,
+    reading,
+    response,
+    ride,
+    run_sql,
+    snapshot,
+    upload,
+    values,
+    write_datasets,
+)
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -44,15 +59,16 @@ def run_with_stops(stream, checkpoint, *steps):
 
 @pytest.fixture(scope="module")
 def scattered_dir(tmp_path_factory):
-    """Rows, and copies of one row, lie in the files at random, and each file is a batch."""
+    """Rows, and copies of one row, lie in the files at random."""
     return write_datasets(tmp_path_factory.mktemp("scattered"), files=3, **awkward_data.datasets(seed=2))
 
 
 @pytest.fixture(scope="module")
 def disturbed(request, spark, scattered_dir):
-    """Each selected stream's result. One small stream cannot keep the cores busy, so several run at once."""
+    """Each selected stream's result when rows arrive in random waves. Several of the small streams run at once."""
     selected = [item.callspec.params["name"] for item in request.session.items if "disturbed" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(replay, "wave_number", lambda *_: F.floor(F.rand(1) * 3))
         for module in (alerts, landing, live_views, silver):
             patch.setattr(module, "run_available", run_with_stops)
         return {name: pool.submit(lambda job: job(spark, scattered_dir).toArrow(), STREAMS[name]) for name in selected}
@@ -63,14 +79,60 @@ def test_order_and_stops_do_not_change_the_result(disturbed, scattered_dir, name
     assert_same_rows(disturbed[name].result(), run_sql(STATEMENTS[name], scattered_dir))
 
 
-def test_late_files_are_loaded_once_and_bad_lines_set_aside(spark, lake, lake_root, queue_table, tmp_path):
-    bad_lines = DayTable(spark, str(tmp_path / "bad_lines"), BAD_LINES_LAYOUT)
+@pytest.mark.parametrize("files", [1, 10])
+def test_a_replay_comes_in_the_same_waves_from_any_number_of_files_and_leaves_no_copy(spark, tmp_path, files):
+    folder = write_datasets(tmp_path, files, ride_history=[reading(at(minutes)) for minutes in range(30)])
+    copies = Path(spark.conf.get("spark.checkpoint.dir"), "replays")
+    earlier, waves = files_below(copies), 0
+    for _ in replay.replay(spark, folder, "ride_history"):
+        waves += 1
+        assert files_below(copies) != earlier
+    assert (waves, files_below(copies)) == (3, earlier)
+
+
+def test_late_files_are_loaded_once_and_bad_lines_set_aside(spark, lake, lake_root, warehouse, tmp_path):
+    queue, _ = warehouse.steps(spark)
     for day in (1, 0):
         # The second line is cut off on purpose, and the second ride's wait is made up not to convert.
         upload(lake_root, at(days=day), "park_1.json", {"park_id": 1, "rides": [ride(1), ride(2, "n/a")]}, '{"park_')
-        silver.follow_lake(lake, queue_table, bad_lines, str(tmp_path / "checkpoint"))
-    assert values(queue_table.read(), "timestamp") == [(at(),), (at(days=1),)]
-    assert (queue_table.quarantine().count(), bad_lines.read().count()) == (2, 2)
+        silver.follow_lake(lake, queue, str(tmp_path / "checkpoint"))
+    assert values(queue.table.read(), "timestamp") == [(at(),), (at(days=1),)]
+    assert (queue.table.quarantine().count(), bad_lines(queue.ledger).count()) == (2, 2)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Run a streaming job on one more batch, and return the days of the table's folders that it replaced."""
+
+    def run(keep, dataset, rows, table, *more_tables):
+        batch, before = frame(spark, dataset, rows), table.folders()
+        batch.write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = spark.readStream.schema(batch.schema).parquet(str(tmp_path / "inbox"))
+        keep(stream, table, *more_tables, str(tmp_path / "checkpoint"))
+        return sorted(folder.day for folder in set(before) - set(table.folders()))
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("keep", "layout"),
+    [(alerts.keep_long_wait_spells, alerts.SPELLS_LAYOUT), (live_views.keep_wait_windows, live_views.WINDOWS_LAYOUT)],
+)
+def test_a_late_reading_rewrites_only_what_it_touches(spark, deliver, tmp_path, keep, layout):
+    table = DayTable(spark, str(tmp_path / "table"), layout)
+    deliver(keep, "ride_history", [reading(at(days=day), wait=60) for day in range(20)], table)
+    late_and_new = [reading(at(5, days=1), wait=60), reading(at(days=20), wait=60)]
+    assert deliver(keep, "ride_history", late_and_new, table) == [at(days=1).date()]
+    assert deliver(keep, "ride_history", [reading(at(300, days=2), wait=60)], table) == []
+
+
+def test_a_delivery_rewrites_only_the_expectations_of_its_own_run(spark, deliver, tmp_path):
+    missing = DayTable(spark, str(tmp_path / "missing"), alerts.MISSING_LAYOUT)
+    deliveries = DayTable(spark, str(tmp_path / "deliveries"), alerts.DELIVERIES_LAYOUT)
+    batches = [response(run_id, [{"id": 1}], time=at(5 * run_id), run_id=run_id) for run_id in (1, 2)]
+    batches.append(response(3, {}, 1, at(6), run_id=1))
+    replaced = [deliver(alerts.keep_missing_snapshots, "api_responses", [it], missing, deliveries) for it in batches]
+    assert (replaced, values(missing.read(), "run_id")) == ([[], [], [at().date()]], [(2,)])
 
 
 def test_a_later_upload_rewrites_its_own_day_only_and_an_earlier_one_nothing(spark, queue_table, tmp_path):

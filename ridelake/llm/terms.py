@@ -26,6 +26,7 @@ class TermCounts:
     rows: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
+    variants: np.ndarray  # how many different words make up each count
     lengths: np.ndarray  # each text's number of words
 
 
@@ -38,33 +39,37 @@ def count_terms(texts: pa.Array, vocabulary: list[str] | None = None) -> TermCou
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, length), "*", "")
         forms.append(pc.if_else(pc.greater(letters, length), stems, None))
     known = pa.concat_arrays(forms).drop_null().unique() if vocabulary is None else pa.array(vocabulary, pa.string())
+    terms_of = pc.index_in(pa.concat_arrays(forms), known).fill_null(-1).to_numpy().reshape(len(forms), -1)
 
-    entries = []
-    for form in pc.index_in(pa.concat_arrays(forms), known).fill_null(-1).to_numpy().reshape(len(forms), -1):
-        terms = form[words.ids]
-        entries.append((words.rows[terms >= 0] << 32) | terms[terms >= 0])
-    cells, counts = np.unique(np.concatenate(entries), return_counts=True)
-    return TermCounts(known, cells >> 32, cells & 0xFFFFFFFF, counts, words.counts)
+    counted = (terms_of >= 0).any(axis=0)[words.ids]
+    uses, repeats = np.unique((words.rows[counted] << 32) | words.ids[counted], return_counts=True)
+    terms = terms_of[:, uses & 0xFFFFFFFF]
+    form, use = np.nonzero(terms >= 0)
+    entries = (uses[use] >> 32 << 32) | terms[form, use]
+    cells, cell_of, variants = np.unique(entries, return_inverse=True, return_counts=True)
+    counts = np.bincount(cell_of, repeats[use])
+    return TermCounts(known, cells >> 32, cells & 0xFFFFFFFF, counts, variants, words.counts)
 
 
 def telling_terms(examples: DataFrame, count: int, min_precision: float, min_evidence: float) -> list[str]:
     """At most ``count`` terms that go with a high ``label`` (0 to 1) of a ``text``, the most telling first.
 
-    A term qualifies if the texts that hold it have a mean label of ``min_precision``, and if the G statistic for that
-    being no chance reaches ``min_evidence``. Chance is measured on all terms, which allows for long texts holding more.
+    Each use of a term is an observation. A word counts once per text, and a stem once for each of its different words.
+    A term qualifies if its uses have a mean label of ``min_precision``, and if the G statistic for that being no chance
+    reaches ``min_evidence``. Chance is measured on all terms, which allows for long texts holding more.
     """
-    partial = examples.select("text", "label").mapInArrow(_label_sums, "term STRING, texts BIGINT, positive DOUBLE")
-    terms = checkpoint(partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("positive").alias("positive")))
-    chance = terms.agg(F.sum("positive") / F.sum("texts")).first()[0]
+    partial = examples.select("text", "label").mapInArrow(_label_sums, "term STRING, uses DOUBLE, positive DOUBLE")
+    terms = checkpoint(partial.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("positive").alias("positive")))
+    chance = terms.agg(F.sum("positive") / F.sum("uses")).first()[0]
     if not chance or chance >= 1:
         return []
 
     def surprise(observed: Column, rate: float) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / (F.col("texts") * rate))).otherwise(0)
+        return F.when(observed > 0, 2 * observed * F.log(observed / (F.col("uses") * rate))).otherwise(0)
 
     positive = F.col("positive")
-    evidence = F.round(surprise(positive, chance) + surprise(F.col("texts") - positive, 1 - chance), 6)
-    qualified = terms.where((positive / F.col("texts") >= max(min_precision, chance)) & (evidence >= min_evidence))
+    evidence = F.round(surprise(positive, chance) + surprise(F.col("uses") - positive, 1 - chance), 6)
+    qualified = terms.where((positive / F.col("uses") >= max(min_precision, chance)) & (evidence >= min_evidence))
     return [row.term for row in qualified.orderBy(evidence.desc(), "term").limit(count).collect()]
 
 
@@ -73,8 +78,8 @@ def _label_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = batch["label"].to_numpy()
         for first, texts in slices(batch["text"]):
             found = count_terms(texts)
-            size = len(found.vocabulary)
-            holders = np.bincount(found.terms, minlength=size)
-            positive = np.bincount(found.terms, labels[first + found.rows], size).astype(float)
-            sums = pa.record_batch({"term": found.vocabulary, "texts": holders, "positive": positive})
-            yield sums.filter(holders > 0)
+            uses, positive = (
+                np.bincount(found.terms, found.variants * weights, len(found.vocabulary)).astype(float)
+                for weights in (1, labels[first + found.rows])
+            )
+            yield pa.record_batch({"term": found.vocabulary, "uses": uses, "positive": positive}).filter(uses > 0)

@@ -18,7 +18,7 @@ class Lexicon:
 
     name: str
     terms: Sequence[str]
-    min_share: float = 0.001
+    min_share: float = 0.004
 
 
 @dataclass(frozen=True)

@@ -31,9 +31,9 @@ from ridelake.sources.workspace import checkpoint
 
 _LEARNED_LEXICONS = 8
 _LEARNED_TERMS = 512
-# Three documents that are all toxic, where one in eight is, just pass.
-_MIN_EVIDENCE = 12.0
-_PENALTY = 0.001
+# Chance gives this G statistic to about one term in 100,000.
+_MIN_EVIDENCE = 18.0
+_PENALTY = 0.005
 _EXAMPLES_PER_TASK = 10_000
 
 

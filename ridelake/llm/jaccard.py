@@ -40,6 +40,8 @@ from ridelake.sources.workspace import checkpoint
 
 _ROW_OVERHEAD_BYTES = 64
 _ROW_BLOCKS_PER_COLUMN_BLOCK = 2
+# Counts travel as one Spark row per pair of blocks. Blocks grow with the corpus, so that a row covers this much text.
+_BYTES_PER_BLOCK_PAIR = 1 << 14
 _COUNTS = "row_block BIGINT, column_block BIGINT, tags BINARY, counts BINARY"
 _ROWS = (
     "doc_id BIGINT, checksum BIGINT, size BIGINT, shared BIGINT, signature BINARY, columns BINARY, prefix ARRAY<BIGINT>"
@@ -51,13 +53,14 @@ _LINKS = "node BIGINT, root BIGINT, links BIGINT"
 class JaccardJoin:
     """Link documents whose sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
 
-    The other fields bound what a task holds and never change the result: a block of rows is made from about
-    ``block_bytes`` of text, and each side of a tile has about ``tile_rows`` rows and ``tile_entries`` entries at most.
+    The other fields bound what a task holds and never change the result. A block of rows is made from at most about
+    ``block_bytes`` of text and takes ten times that in memory; for a large corpus, allow what the executors can spare.
+    Each side of a tile has about ``tile_rows`` rows and ``tile_entries`` entries at most.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    block_bytes: int = 1 << 22
+    block_bytes: int = 1 << 24
     tile_rows: int = 768
     tile_entries: int = 1 << 20
 
@@ -112,7 +115,8 @@ class JaccardJoin:
     def _reduced_rows(self, docs: DataFrame) -> DataFrame:
         """Steps 1 and 2. Both passes over the row blocks read one shuffle of the texts, the most compact form of A."""
         text_bytes, count = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-        needed = math.ceil(((text_bytes or 0) + count * _ROW_OVERHEAD_BYTES) / self.block_bytes)
+        size = (text_bytes or 0) + count * _ROW_OVERHEAD_BYTES
+        needed = max(math.ceil(size / self.block_bytes), math.isqrt(size // _BYTES_PER_BLOCK_PAIR))
         row_blocks = max(needed, shuffle_partitions(docs.sparkSession))
         column_blocks = math.ceil(row_blocks / _ROW_BLOCKS_PER_COLUMN_BLOCK)
 

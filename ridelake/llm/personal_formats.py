@@ -46,7 +46,14 @@ class Format:
 
 
 class CardNumber(Format):
-    """The last digit keeps the Luhn sum: a valid number stays valid, and a mistyped one is hidden and stays invalid."""
+    """A number that passes the Luhn check, or has the usual sixteen digits and so may be a mistyped one.
+
+    The last digit keeps the Luhn sum, so a valid number stays valid and a mistyped one invalid.
+    """
+
+    def is_valid(self, fields: Column) -> Column:
+        total = self._luhn_sum(self.digits(fields)) + F.element_at(fields, -1).cast("int")
+        return (total % 10 == 0) | (F.size(fields) == 16)
 
     def digits(self, fields: Column) -> Column:
         return F.slice(fields, 1, F.size(fields) - 1).cast("array<int>")

@@ -23,6 +23,7 @@ VALUES = {
     "secret": [hashlib.sha1(b"made up").hexdigest()],
 }
 HARMLESS = "On 2023-02-29 or 31.04.2020, v1.2.3.4.5 at 300.1.1.1 cost 1,250.75; DE00370400440532013000 666-12-3456 @ 9"
+HARMLESS += " ISBN 9780000000019"
 EVERY_VALUE = [value for values in VALUES.values() for value in values]
 ROWS = [
     *enumerate(EVERY_VALUE),

@@ -18,16 +18,15 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ridelake.sources.objects import file_system_of
 from ridelake.sources.storage import Folder
 from ridelake.sources.workspace import checkpoint
 
@@ -74,7 +73,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = 1 << 30,
     root, run = target.root, uuid4().hex[:12]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, home = _locate(root)
+        files, home = file_system_of(root)
         rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
         records = (record for _, record in groupby(rows, itemgetter(0)))
         for number, first in enumerate(records):
@@ -108,10 +107,6 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     return listing.load(folder).select("path").mapInArrow(read, from_arrow_schema(_CHUNKS_READ))
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
-
-
 def _fields(header: bytes) -> dict[bytes, bytes]:
     return {name.lower(): value.rstrip() for name, value in _FIELD.findall(header)}
 
@@ -137,7 +132,7 @@ def _write_record(archive: pa.NativeFile, chunks: Iterable[tuple[str, int, bytes
 
 
 def _read_archive(path: str, chunk_bytes: int) -> Iterator[tuple]:
-    files, name = _locate(path)
+    files, name = file_system_of(path)
     with files.open_input_stream(name, compression=None) as stored:
         stream = io.BufferedReader(_GzipMembers(stored) if name.endswith(".gz") else stored)
         while line := stream.readline(_MAX_HEAD_BYTES):

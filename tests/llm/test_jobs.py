@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ridelake.llm import duckdb_sql, jobs
+from ridelake.llm.__main__ import main
 from ridelake.llm.corpus import SCHEMAS
 from tests.support import assert_same_rows, run_sql
 
@@ -131,3 +132,8 @@ def test_page_texts_are_the_blocks_of_their_articles(result, given):
         blocks = (html.unescape(re.sub("<.*?>", "", block)).split() for block in re.split("<p>", article))
         assert row["text"] == "\n\n".join(" ".join(words) for words in blocks if words)
         assert row["n_chars"] == len(row["text"])
+
+
+def test_the_command_line_writes_the_whole_result_of_a_job(spark, result, sample_dir, tmp_path):
+    main(["page_texts", sample_dir, "--output", str(tmp_path / "texts")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "texts")).toArrow(), result(jobs.page_texts))

@@ -60,13 +60,13 @@ def learn_languages(
     excerpts = lots.select("lang", "draw", F.substring("text", start.cast("int") + 1, excerpt_chars).alias("text"))
     samples = first_per_key(excerpts, ["lang"], ["draw"], sample_documents)
 
-    schema = "lang STRING, sample_bytes BIGINT, columns BINARY, moves BINARY"
+    schema = "lang STRING, sample_bytes BIGINT, table BINARY"
     automata = checkpoint(samples.groupBy("lang").applyInArrow(_automaton, schema))
-    size = automata.agg(F.sum(F.octet_length("moves"))).first()[0] or 0
+    size = automata.agg(F.sum(F.octet_length("table"))).first()[0] or 0
     if size > max_model_bytes:
         raise ValueError(f"the automata take {size} bytes; sample less or raise max_model_bytes")
     built = sorted(automata.toArrow().to_pylist(), key=lambda automaton: automaton["lang"])
-    tables = [tuple(np.frombuffer(automaton[part], np.int32) for part in ("columns", "moves")) for automaton in built]
+    tables = [np.frombuffer(automaton["table"], np.int64) for automaton in built]
     return LanguageModel(
         [automaton["lang"] for automaton in built],
         [automaton["sample_bytes"] for automaton in built],
@@ -97,10 +97,9 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
 
 def _automaton(excerpts: pa.Table) -> pa.Table:
-    sample = "".join(fold(excerpts.sort_by("rank")["text"], LETTERS).strings()).encode()
-    columns, moves = phrase_table(b" " + sample)
-    built = {"sample_bytes": [len(sample) + 1], "columns": [columns.tobytes()], "moves": [moves.tobytes()]}
-    return pa.table({"lang": excerpts["lang"][:1], **built})
+    sample = "".join([" ", *fold(excerpts.sort_by("rank")["text"], LETTERS).strings()]).encode()
+    table = phrase_table(sample).tobytes()
+    return pa.table({"lang": excerpts["lang"][:1], "sample_bytes": [len(sample)], "table": [table]})
 
 
 def _judge(texts: pa.Array, model: LanguageModel) -> pa.Array:

@@ -11,46 +11,51 @@ from ridelake.llm.text import owners
 # Texts are parsed in windows of this many bytes, all side by side. A phrase ends with its window at the latest.
 WINDOW_BYTES = 512
 
-_PADDING, _UNKNOWN = 0, 1
+# The first two states. The first has no transitions, so their numbers are also their offsets.
 _BETWEEN_PHRASES, _ROOT = 0, 1
+# No UTF-8 text has this byte.
+_NO_BYTE = 0xFF
 
 
-def phrase_table(sample: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The automaton of ``sample``, which holds no zero byte, as the column of each byte and a flat table of moves.
+def phrase_table(sample: bytes) -> np.ndarray:
+    """The automaton of a UTF-8 ``sample`` without zero bytes, as a table of a few entries per byte of the sample.
 
-    A move is twice the offset of the next state's row, plus one if the byte begins a new phrase.
+    The sparse rows of the states are shifted into each other's gaps (Tarjan and Yao, 1979), and a state is known by the
+    offset of its row. The entry at ``state + byte`` holds the next state above the byte for which it stands.
     """
-    alphabet = sorted(set(sample))
-    columns = np.full(256, _UNKNOWN, np.int32)
-    columns[[0, *alphabet]] = [_PADDING, *range(2, len(alphabet) + 2)]
-
-    transitions = _transitions(sample)
-    edges = np.array([(state, *edge) for state, row in enumerate(transitions) for edge in row.items()], np.int32)
-    sources, labels, targets = edges.reshape(-1, 3).T
-    following = np.full((len(transitions), len(alphabet) + 2), _BETWEEN_PHRASES, np.int32)
-    following[sources, columns[labels]] = targets
-
-    breaks = following == _BETWEEN_PHRASES
-    following = np.where(breaks, following[_ROOT], following)
-    breaks[:, _PADDING] = False
-    return columns, (2 * following.shape[1] * following + breaks).ravel()
-
-
-def count_phrases(texts: Sequence[bytes], tables: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    transitions, taken, offsets, offset = _transitions(sample), set(), [], 0
+    for row in transitions:
+        while any(offset + byte in taken for byte in row):
+            offset += 1
+        taken.update(offset + byte for byte in row)
+        offsets.append(offset)
+        offset += 1
+
+    table = np.full(offset + 256, _NO_BYTE, np.int64)
+    for offset, row in zip(offsets, transitions):
+        for byte, target in row.items():
+            table[offset + byte] = offsets[target] << 8 | byte
+    return table
+
+
+def count_phrases(texts: Sequence[bytes], tables: Sequence[np.ndarray]) -> np.ndarray:
     """How many phrases each text (row) needs from each sample (column). A byte that the sample lacks is a phrase."""
     windows = [-(-len(text) // WINDOW_BYTES) for text in texts]
     padded = b"".join(text.ljust(count * WINDOW_BYTES, b"\0") for text, count in zip(texts, windows))
-    steps = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES).T.copy()
+    steps = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES).T.astype(np.int64, order="C")
 
-    totals = np.zeros((len(texts), len(tables)), np.int64)
-    for number, (columns, moves) in enumerate(tables):
-        states, phrases = np.zeros((2, sum(windows)), np.int32)
+    prolonging = np.zeros((len(texts), len(tables)), np.int64)
+    for number, table in enumerate(tables):
+        from_root = table[_ROOT : _ROOT + 256]
+        first_states = np.where(from_root & 0xFF == np.arange(256), from_root >> 8, _BETWEEN_PHRASES)
+        states, matched = np.zeros((2, sum(windows)), np.int64)
         for step in steps:
-            move = moves.take(states + columns.take(step))
-            phrases += move & 1
-            states = move >> 1
-        totals[:, number] = np.bincount(owners(windows), phrases, len(texts))
-    return totals
+            entries = table.take(states + step)
+            goes_on = entries & 0xFF == step
+            matched += goes_on
+            states = np.where(goes_on, entries >> 8, first_states.take(step))
+        prolonging[:, number] = np.bincount(owners(windows), matched, len(texts))
+    return np.array([len(text) for text in texts], np.int64)[:, None] - prolonging
 
 
 def _transitions(sample: bytes) -> list[dict[int, int]]:

@@ -41,6 +41,7 @@ def model(spark):
 def test_samples_are_bounded_and_need_letters(model):
     assert model.languages == ["aa", "bb", "cc", "tiny"]
     assert 60_000 < model.sample_bytes[0] <= 256 * 257 + 1
+    assert model.tables.value[0].nbytes < 50 * model.sample_bytes[0]
 
 
 def test_unseen_texts_get_their_language_whatever_the_size_of_its_sample(spark, model):

@@ -17,7 +17,7 @@ from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.ingest.collector import poll
 from ridelake.plans.ingest.landing import holders_table
 from ridelake.plans.ingest.run import ingest
-from ridelake.plans.silver.lake_loads import bad_lines, catch_up, load_changes, rebuild
+from ridelake.plans.silver.lake_loads import bad_lines, catch_up, load_changed_files, rebuild
 from ridelake.plans.silver.merge import DEFAULT_LOOKBACK
 from ridelake.plans.silver.quarantine import KNOWN_SPELLINGS, release_quarantined
 from ridelake.plans.silver.upkeep import compact_table
@@ -82,8 +82,10 @@ def _follow(options: Namespace) -> None:
     """Load every file that is new or has been replaced, however old its folder."""
     lake, warehouse = _lake(options), _warehouse(options)
     for step in warehouse.steps(lake.spark):
-        follow_lake(lake, step, f"{warehouse.folder}/_checkpoints/{step.name}", options.files_per_batch)
-    load_changes(lake, warehouse)
+        follow_lake(lake, step, f"{warehouse.folder}/_checkpoints/{step.name}")
+        if not options.landed_only:
+            load_changed_files(lake, step)
+        warehouse.expose(step)
 
 
 def _release(options: Namespace) -> None:
@@ -171,7 +173,7 @@ def _parser() -> ArgumentParser:
     own = command("update", _update, lake, warehouse, strict)
     own.add_argument("--lookback", type=_minutes, default=DEFAULT_LOOKBACK, help="minutes that snapshots may be late")
     own = command("follow", _follow, lake, warehouse)
-    own.add_argument("--files-per-batch", type=int, help="commit after so many new files")
+    own.add_argument("--landed-only", action="store_true", help="skip the search for files of other collectors")
     own = command("release", _release, lake, warehouse)
     own.add_argument("--corrections", type=json.loads, default=KNOWN_SPELLINGS, help='as {"is_open": {"yes": true}}')
     own = command("compact", _compact, lake, warehouse)

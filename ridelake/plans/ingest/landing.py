@@ -72,13 +72,13 @@ def _object_line() -> str:
 
 
 def to_files(slots: DataFrame) -> DataFrame:
-    """Put the ``path`` and ``content`` of each slot's file in the place of its body. Arrays get no stamp."""
+    """Add the ``path`` and ``content`` of each slot's file. The elements of an array are stored as they are."""
     elements = f"transform({json_sql.parse_array('body')}, node -> coalesce({json_sql.json_text('node')}, 'null'))"
     content = F.expr(rf"concat(IF({IS_OBJECT}, {_object_line()}, array_join({elements}, '\n')), '\n')")
     stamp = F.concat(F.lit('"park_id":'), F.when(F.col("source") == QUEUE_SOURCE, F.col("park_id")))
     folder_values = (F.date_part(F.lit(column), wall_clock("folder_time")) for column in FOLDER_COLUMNS)
     path = F.format_string(_PATH, "source", *folder_values, "file_name")
-    return slots.withColumn("stamp", stamp).withColumns({"path": path, "content": content}).drop("stamp", "body")
+    return slots.withColumn("stamp", stamp).withColumns({"path": path, "content": content})
 
 
 def land(responses: DataFrame, lake: Lake) -> None:
@@ -98,7 +98,7 @@ def land_offers(
     latest = greatest_per_key(slotted, SLOT, ["fetched_at", "response_id", "park_id", "body"])
     held = slot_holders(holders.read_near(slotted.select("folder_time"))).select(*SLOT, rank.alias("holder"))
     newer = join_on(latest, held, SLOT, "left").where(F.col("holder").isNull() | (rank > F.col("holder")))
-    holders.append(lake.storing(to_files(newer.drop("holder"))), progress)
+    holders.append(lake.store(to_files(newer), *HOLDERS_LAYOUT.columns), progress)
 
 
 def _land_and_read(spark: SparkSession, data_dir: str, source: str, shape: Shape) -> DataFrame:

@@ -26,7 +26,7 @@ from ridelake.registry import job
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import HIDDEN_FIELDS, RAW_VALUES, SOURCE_FILE, DayTable, Progress, Removal, Written
 from ridelake.sources.lake import FOLDER_COLUMNS, Lake, split_lines
-from ridelake.sources.workspace import cached, checkpoint, new_workspace
+from ridelake.sources.workspace import checkpoint, new_workspace
 
 log = logging.getLogger(__name__)
 
@@ -125,21 +125,23 @@ def _load(
     """Each file is read and each line judged once, for the table and the ledger together."""
     bad_line = F.when(F.expr(IS_BAD_LINE), F.struct("line_no", "line", "problem")).alias("bad_line")
     judged = step.bronze.judged(split_lines(files))
-    with cached(judged.select(*_VERSION, *FOLDER_COLUMNS, *step.bronze.shape, "line_no", "problem", bad_line)) as lines:
-        if strict and (found := lines.where(IS_BAD_LINE).first()):
-            raise DataQualityError(f"line {found.line_no} of {found.path} is bad: {found.problem}")
-        rows = step.transform.apply(lines.where("problem IS NULL"), "path", "line_no")
-        written = step.table.write(rows.withColumnRenamed("path", SOURCE_FILE), extra_columns=["line_no"])
-        if strict:
-            refuse_quarantined(written, step.table)
-        entries = step.ledger.write(_ledger_entries(lines, step.table, written))
+    lines = checkpoint(judged.select(*_VERSION, *FOLDER_COLUMNS, *step.bronze.shape, "line_no", "problem", bad_line))
+    set_aside = lines.where(IS_BAD_LINE).count()
+    if strict and set_aside:
+        found = lines.where(IS_BAD_LINE).first()
+        raise DataQualityError(f"line {found.line_no} of {found.path} is bad: {found.problem}")
+
+    rows = step.transform.apply(lines.where("problem IS NULL"), "path", "line_no")
+    written = step.table.write(rows.withColumnRenamed("path", SOURCE_FILE), extra_columns=["line_no"])
+    if strict:
+        refuse_quarantined(written, step.table)
+    entries = step.ledger.write(_ledger_entries(lines, step.table, written))
 
     stored = step.ledger.scan(entries.folders)
     for table, added, reached in ((step.table, written, None), (step.ledger, entries, progress)):
         removal = outdated(table, stored.select("folder_time", "path"))
         table.commit(added.folders + removal.remainder, removal.replaced, reached)
 
-    set_aside = stored.agg(F.zeroifnull(F.sum(F.size("bad_lines.line_no")))).first()[0]
     report = StepReport(step.source, step.name, written.rows, written.quarantined, len(written.days), set_aside)
     log.info("%s: loaded %d rows, quarantined %d rows and %d lines", step.name, *report[2:4], report.bad_lines)
     return report
@@ -149,24 +151,21 @@ def _ledger_entries(lines: DataFrame, table: DayTable, written: Written) -> Data
     """One entry per file. Rows are counted as they were written, from three of their columns."""
     delivered = (
         table.scan(written.folders, f"{HIDDEN_FIELDS}, line_no BIGINT")
-        .groupBy(F.col(SOURCE_FILE).alias("path"))
+        .groupBy(F.col(SOURCE_FILE).alias("path"), "line_no")
+        .agg(F.count_if(F.isnull(RAW_VALUES)).alias("loaded"), F.count(RAW_VALUES).alias("quarantined"))
+    )
+    read = lines.select(*_VERSION, folder_time().alias("folder_time"), F.isnull("problem").alias("is_good"), "bad_line")
+    return (
+        read.unionByName(delivered, allowMissingColumns=True)
+        .groupBy("path")
         .agg(
-            F.size(F.collect_set("line_no")).alias("lines_with_rows"),
-            F.count_if(F.isnull(RAW_VALUES)).alias("rows_loaded"),
-            F.count(RAW_VALUES).alias("rows_quarantined"),
+            *(F.max(column).alias(column) for column in ("size", "modified", "folder_time")),
+            (F.count_if("is_good") + F.count("bad_line")).alias("line_count"),
+            (F.count_if("is_good") - F.count("loaded")).alias("lines_without_rows"),
+            *(F.zeroifnull(F.sum(fate)).alias(f"rows_{fate}") for fate in ("loaded", "quarantined")),
+            F.sort_array(F.collect_list("bad_line")).alias("bad_lines"),
         )
     )
-    files = lines.groupBy("path").agg(
-        *(F.first(column).alias(column) for column in _VERSION[1:]),
-        F.first(folder_time()).alias("folder_time"),
-        F.count_if(F.isnull("problem")).alias("good_lines"),
-        F.sort_array(F.collect_list("bad_line")).alias("bad_lines"),
-    )
-    entries = files.join(delivered, "path", "left").fillna(0, delivered.columns[1:])
-    good = F.col("good_lines")
-    return entries.withColumns(
-        {"line_count": good + F.size("bad_lines"), "lines_without_rows": good - F.col("lines_with_rows")}
-    )
 
 
 @job

@@ -4,6 +4,8 @@
     A *loose* file. Any collector may put one there, and a later one of the same name replaces it.
 ``packed/layer=bronze/source=/year=/month=/day=/<n>-of-<count>.json.gz``
     A *pack*, which holds many files of a compacted day, one per line. A file's path decides in which.
+``arrivals/``
+    A log of the paths that this library has stored, for streams to follow.
 
 Every change to the lake replaces one file in one step, and a loose file counts before its copy in a pack. So there is
 no commit to finish or undo: wherever a job stops, readers see each file once and whole.
@@ -22,12 +24,20 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import Period
+from ridelake.functions.clock import Period, time_span
 from ridelake.functions.convert import folder_time
 from ridelake.functions.sql_text import identifier, literal, query_over
-from ridelake.sources.objects import ObjectStore, list_files, read_files, stored_name, subfolders, write_files
+from ridelake.sources.objects import (
+    ObjectStore,
+    find_files,
+    list_files,
+    read_files,
+    stored_name,
+    subfolders,
+    write_files,
+)
 from ridelake.sources.storage import Folder
-from ridelake.sources.workspace import checkpoint
+from ridelake.sources.workspace import checkpoint, new_name
 
 LAYER = "layer=bronze"
 PACKED = "packed"
@@ -35,9 +45,11 @@ FOLDER_COLUMNS = ("year", "month", "day", "hour", "minute")
 MINUTE_FOLDER = "/".join(f"{column}=([^/]+)" for column in FOLDER_COLUMNS)
 IS_NOT_BLANK = r"line RLIKE '\\S'"
 
+_ARRIVALS = "arrivals"
 _IS_DATA_FILE = "path RLIKE " + literal(rf"^{LAYER}/source=[^/]+/{MINUTE_FOLDER}/[^/]+\.json\z")
 _PACKED_FILE = "from_json(value, 'path STRING, size BIGINT, modified BIGINT, content STRING', map('mode', 'FAILFAST'))"
 _BROADCAST_PATHS = 200_000
+_DAYS_PER_TASK = 8
 
 
 class Lake:
@@ -52,13 +64,15 @@ class Lake:
         self.home = Folder(spark, root)
         self.objects = ObjectStore(self.home.root)
 
-    def store(self, files: DataFrame) -> None:
-        """Put each ``content`` at its ``path``, in place of what was there."""
-        self.storing(files.select("path", "content")).count()
+    def store(self, files: DataFrame, *noted: str) -> DataFrame:
+        """Put each ``content`` at its ``path``, in place of what was there.
 
-    def storing(self, files: DataFrame) -> DataFrame:
-        """``store`` as part of a query, which gets the other columns of each file once it is in place."""
-        return write_files(files, self.objects)
+        The paths are then added to the log of arrivals, with the columns ``noted``, and returned from it.
+        """
+        stored = write_files(files.select("path", "content", *noted), self.objects)
+        entry = self.home.path(f"{_ARRIVALS}/{new_name('stored')}")
+        stored.write.parquet(entry)
+        return files.sparkSession.read.schema(stored.schema).parquet(entry)
 
     def day_folders(self, source: str, period: Period | None = None, packed: bool = False) -> dict[str, date | None]:
         """The source's folders of loose files or of packs, each with the date that it names, if that is a real one."""
@@ -74,10 +88,10 @@ class Lake:
     def listing(self, source: str, period: Period | None = None) -> DataFrame:
         """The loose data files without their content. Minute folders outside ``period`` are not listed."""
         days = [unquote(name) for name in self.day_folders(source, period)]
-        tasks = max(len(days), self.spark.sparkContext.defaultParallelism)
-        numbers = self.spark.range(len(days), numPartitions=max(min(len(days), tasks // 4), 1))
-        named = numbers.select(F.split(F.lit("\0".join(days)), "\0")[F.col("id").cast("int")].alias("path"))
+        numbers = self.spark.range(len(days), numPartitions=len(days) // _DAYS_PER_TASK + 1)
+        named = numbers.select(F.lit(days).cast("array<string>")[F.col("id").cast("int")].alias("path"))
         minutes = _during(_with_place(subfolders(named, self.objects, depth=2)), period)
+        tasks = max(len(days), self.spark.sparkContext.defaultParallelism)
         return _with_place(list_files(minutes.repartition(tasks), self.objects).where(_IS_DATA_FILE))
 
     def read(self, listing: DataFrame) -> DataFrame:
@@ -111,20 +125,24 @@ class Lake:
         """The non-blank lines of ``files``."""
         return split_lines(self.files(source, period)).where(IS_NOT_BLANK)
 
-    def stream_files(self, source: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The loose files as a stream. It shows each path once, so neither what replaces a file nor what is packed."""
-        self.home.make(_folder_of(source))
-        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-        files = reader.load(self.home.path(_folder_of(source)), "binaryFile", schema).selectExpr(
-            f"{self._relative_path()} AS path",
-            "length AS size",
-            "unix_millis(modificationTime) AS modified",
-            "make_valid_utf8(string(content)) AS content",
-        )
-        return _with_place(files.where(_IS_DATA_FILE))
+    def stream_arrivals(self, source: str) -> DataFrame:
+        """The ``path`` of every data file that ``store`` puts in place, as a stream that lists only the log."""
+        self.home.make(_ARRIVALS)
+        reader = self.spark.readStream.schema("path STRING").option("recursiveFileLookup", True)
+        paths = reader.parquet(self.home.path(_ARRIVALS)).where(_IS_DATA_FILE)
+        return paths.where(F.col("path").startswith(f"{_folder_of(source)}/"))
+
+    def files_at(self, source: str, paths: DataFrame) -> DataFrame:
+        """The source's files at ``paths``, each once and as it is now. Packs are opened only for those not loose."""
+        wanted = paths.select("path").repartition(self.spark.sparkContext.defaultParallelism, "path").distinct()
+        loose = _with_place(find_files(wanted, self.objects))
+        if not self.home.exists(f"{PACKED}/{_folder_of(source)}"):
+            return self.read(loose)
+        loose = checkpoint(loose)
+        gone = wanted.join(loose, "path", "left_anti")
+        period = time_span(_with_place(gone), F.expr(folder_time()))
+        packed = self.unpack(self.packs(source, period) if period else [], loose).join(gone, "path", "left_semi")
+        return self.read(loose).unionByName(packed.drop("pack"))
 
     def files_query(self, prefix: str) -> str:
         """SQL for a view of the ``.json`` files below a folder, which lists them anew whenever it is queried.

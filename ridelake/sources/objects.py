@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from itertools import batched, chain
 from posixpath import dirname
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -17,6 +18,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridelake.session import ship_with_tasks
@@ -64,6 +66,9 @@ class ObjectStore:
             if not child.base_name.startswith((".", "_")):
                 yield f"{folder}/{unquote(child.base_name)}", child
 
+    def status(self, path: str) -> FileInfo:
+        return self._files.get_file_info(self._full(path))
+
     def read(self, path: str) -> bytes | None:
         """The file's content, or None if there is no such file."""
         return self._read(self._full(path))
@@ -141,17 +146,27 @@ def subfolders(folders: DataFrame, store: ObjectStore, depth: int) -> DataFrame:
 def list_files(folders: DataFrame, store: ObjectStore) -> DataFrame:
     """The files directly in ``folders``, empty ones too: ``path``, ``size`` and ``modified``, in epoch milliseconds."""
 
-    def files_in(folder: str) -> list[dict]:
-        files = ((path, child) for path, child in store.children(folder) if child.is_file)
-        return [{"path": path, "size": file.size, "modified": file.mtime_ns // 1_000_000} for path, file in files]
-
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 4 * _PARALLEL_REQUESTS):
-                listings = store.each(files_in, batch["path"].slice(start, 4 * _PARALLEL_REQUESTS).to_pylist())
-                yield pa.RecordBatch.from_pylist([file for listing in listings for file in listing], _LISTING)
+            for some in batched(batch["path"].to_pylist(), 4 * _PARALLEL_REQUESTS):
+                yield _listing(chain.from_iterable(store.each(lambda folder: list(store.children(folder)), some)))
+
+    return folders.select("path").mapInArrow(list_all, from_arrow_schema(_LISTING))
+
+
+def find_files(paths: DataFrame, store: ObjectStore) -> DataFrame:
+    """What ``list_files`` would say about each ``path`` at which there is a file."""
+
+    def find_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names in (batch["path"].to_pylist() for batch in batches):
+            yield _listing(zip(names, store.each(store.status, names), strict=True))
+
+    return paths.select("path").mapInArrow(find_all, from_arrow_schema(_LISTING))
+
 
-    return folders.select("path").mapInArrow(list_all, "path STRING, size BIGINT, modified BIGINT")
+def _listing(found: Iterable[tuple[str, FileInfo]]) -> pa.RecordBatch:
+    files = [{"path": path, "size": it.size, "modified": it.mtime_ns // 1_000_000} for path, it in found if it.is_file]
+    return pa.RecordBatch.from_pylist(files, _LISTING)
 
 
 def read_files(listing: DataFrame, store: ObjectStore) -> DataFrame:

@@ -26,22 +26,18 @@ from ridelake.streaming.runner import run_available
 # The uploads seen so far. The queue table cannot tell, since an upload without rides leaves no row in it.
 UPLOADS_LAYOUT = Layout("timestamp TIMESTAMP, park_id BIGINT, uploaded_at TIMESTAMP", partition_by="timestamp")
 
-_SCANS_PER_TASK = 64
 
+def follow_lake(lake: Lake, step: Step, checkpoint: str) -> None:
+    """Load the files that were stored or replaced since the last run with this ``checkpoint``; keep their bad lines.
 
-def follow_lake(lake: Lake, step: Step, checkpoint: str, max_files_per_batch: int | None = None) -> None:
-    """Load the files that have appeared since the last run with this ``checkpoint``, and set their bad lines aside.
-
-    A file that another kind of load has brought in already takes the place of its own rows, so nothing is doubled. A
-    file stream does not see files that were replaced or packed; ``load_changed_files`` finds those.
+    A file takes the place of the rows that its path gave before, by whatever load, so nothing is doubled. The stream
+    does not see what other collectors upload; ``load_changed_files`` finds that.
     """
 
-    def load_batch(files: DataFrame, ledger: DayTable, progress: Progress) -> None:
-        # Spark reckons megabytes for opening a file, and so would make a task of every few.
-        tasks = max(files.rdd.getNumPartitions() // _SCANS_PER_TASK, lake.spark.sparkContext.defaultParallelism)
-        load_files(files.coalesce(tasks), step._replace(ledger=ledger), progress=progress)
+    def load_batch(arrivals: DataFrame, ledger: DayTable, progress: Progress) -> None:
+        load_files(lake.files_at(step.bronze.source, arrivals), step._replace(ledger=ledger), progress=progress)
 
-    run_available(lake.stream_files(step.bronze.source, max_files_per_batch), checkpoint, (step.ledger, load_batch))
+    run_available(lake.stream_arrivals(step.bronze.source), checkpoint, (step.ledger, load_batch))
 
 
 def merge_snapshots(bronze: DataFrame, table: DayTable, uploads: DayTable, checkpoint: str) -> None:

@@ -64,12 +64,23 @@ def reading(time, ride_id=1, wait=5, **fields):
     return {"timestamp": time, "park_id": 1, "ride_id": ride_id, "is_open": True, "wait_time": wait} | fields
 
 
+def _lake_file(time, name, lines, source):
+    path = "/".join(["layer=bronze", f"source={source}", *map("=".join, folder_of(time).items()), name])
+    return path, "\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines)
+
+
 def upload(lake_root, time, name, *lines, source="queue_times"):
-    """Put a file in the lake as a collector of one file per fetch would."""
-    folder = Path(lake_root, "layer=bronze", f"source={source}", *map("=".join, folder_of(time).items()))
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_text("\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines))
-    return folder / name
+    """Put a file in the lake as another collector would."""
+    path, content = _lake_file(time, name, lines, source)
+    file = Path(lake_root, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text(content)
+    return file
+
+
+def store(lake, time, name, *lines, source="queue_times"):
+    """Put a file in the lake through the library."""
+    lake.store(lake.spark.createDataFrame([_lake_file(time, name, lines, source)], ["path", "content"]).coalesce(1))
 
 
 def write_feed(folder, groups, snapshots):

@@ -4,6 +4,7 @@ import pytest
 
 from ridelake.errors import DataQualityError
 from ridelake.plans.bronze.compaction import compact_lake
+from ridelake.plans.ingest.landing import land
 from ridelake.plans.ingest.run import ingest
 from ridelake.plans.silver.lake_loads import bad_lines, catch_up, load_changed_files, load_changes, rebuild
 from ridelake.plans.silver.quarantine import KNOWN_SPELLINGS, release_quarantined
@@ -74,6 +75,23 @@ def test_following_finds_what_was_packed_before_it_was_loaded(lake, queue, arriv
     assert follow() == [(1, 10), (2, 20), (3, 31)]
 
 
+def test_the_stream_alone_follows_landings_and_compaction_without_listing(spark, lake, warehouse, queue, tmp_path):
+    def land_and_follow(*responses, between=lambda: None):
+        land(frame(spark, "api_responses", responses), lake)
+        between()
+        requests = count_requests(lake)
+        follow_lake(lake, queue, str(tmp_path / "checkpoint"))
+        assert requests()["children"] == 0
+        return values(queue.table.read(), "park_id", "wait_time")
+
+    first, second, again, third = (
+        response(wait, {"rides": [ride(1, wait)]}, park_id) for park_id, wait in [(1, 10), (2, 20), (1, 11), (3, 30)]
+    )
+    assert land_and_follow(first, second, between=lambda: rebuild(lake, warehouse)) == [(1, 10), (2, 20)]
+    assert land_and_follow(again) == [(1, 11), (2, 20)]
+    assert land_and_follow(third, between=lambda: compact_lake(lake, at(days=1).date())) == [(1, 11), (2, 20), (3, 30)]
+
+
 def test_a_stop_between_table_and_ledger_is_made_up_for(lake, lake_root, queue, arrive):
     arrive(1, 10)
     impossible = arrive(2, 20, time=at(1)).parent

@@ -24,7 +24,7 @@ from tests.support import (
     ride,
     run_sql,
     snapshot,
-    upload,
+    store,
     values,
     write_datasets,
 )
@@ -90,11 +90,11 @@ def test_a_replay_comes_in_the_same_waves_from_any_number_of_files_and_leaves_no
     assert (waves, files_below(copies)) == (3, earlier)
 
 
-def test_late_files_are_loaded_once_and_bad_lines_set_aside(spark, lake, lake_root, warehouse, tmp_path):
+def test_late_files_are_loaded_once_and_bad_lines_set_aside(spark, lake, warehouse, tmp_path):
     queue, _ = warehouse.steps(spark)
     for day in (1, 0):
         # The second line is cut off on purpose, and the second ride's wait is made up not to convert.
-        upload(lake_root, at(days=day), "park_1.json", {"park_id": 1, "rides": [ride(1), ride(2, "n/a")]}, '{"park_')
+        store(lake, at(days=day), "park_1.json", {"park_id": 1, "rides": [ride(1), ride(2, "n/a")]}, '{"park_')
         silver.follow_lake(lake, queue, str(tmp_path / "checkpoint"))
     assert values(queue.table.read(), "timestamp") == [(at(),), (at(days=1),)]
     assert (queue.table.quarantine().count(), bad_lines(queue.ledger).count()) == (2, 2)

@@ -28,6 +28,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a five-minute load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # So does describing each plan in full whenever adaptive execution changes it.
+    "spark.sql.ui.explainMode": "simple",
+    # Loads and batches repeat the same plans. These let them share compiled code and Python workers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

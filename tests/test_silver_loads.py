@@ -107,7 +107,10 @@ def test_both_tables_are_published_in_order_until_one_fails(spark, lake, lake_ro
     set_up_bronze(lake, warehouse.raw_namespace)
     poll(0, ride(1), {"id": 1})
     reports = refresh_all(spark, warehouse, strict=True)
-    assert [report[1:] for report in reports] == [("queue_times_cleaned", 1, 0, 1), ("parks_metadata_cleaned", 1, 0, 1)]
+    assert [report[1:] for report in reports] == [
+        ("queue_times_cleaned", 1, 0, 1, 0),
+        ("parks_metadata_cleaned", 1, 0, 1, 0),
+    ]
 
     for one_ride, one_park, counts in ((BAD_RIDE, {"id": 1}, [1, 1]), (ride(1), {"id": "n/a"}, [2, 1])):
         poll(5, one_ride, one_park)

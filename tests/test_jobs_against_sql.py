@@ -14,11 +14,10 @@ JOBS = all_jobs()
 
 @pytest.fixture(scope="module")
 def foreign_session(spark):
-    """A session as a platform might hand it over, without the library's settings."""
+    """A session as a platform might hand it over, without those of the library's settings that a session can change."""
     session = spark.newSession()
-    for name in SETTINGS:
-        if name.startswith("spark.sql."):
-            session.conf.unset(name)
+    for name in filter(session.conf.isModifiable, SETTINGS):
+        session.conf.unset(name)
     return session
 
 

@@ -23,6 +23,8 @@ from ridelake.operators.keyed import join_on
 from ridelake.sources.workspace import checkpoint
 
 _HITS = "doc_id BIGINT, checksum BIGINT, item_id BIGINT, edits BIGINT, start BIGINT, end BIGINT"
+# Identities are two numbers each, so this many make a hash table of under 100 MB.
+_BROADCAST_IDENTITIES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,13 @@ class BenchmarkSearch:
         )
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows that ``report`` calls clean, unchanged."""
+        """The rows that ``report`` calls clean, unchanged.
+
+        The list of the others is sent to the texts if it is short enough. Only a longer one has the texts shuffled.
+        """
         quoting = checkpoint(self.hits(docs, benchmark).select("doc_id", "checksum").distinct())
+        if quoting.count() <= _BROADCAST_IDENTITIES:
+            quoting = F.broadcast(quoting)
         return join_on(packed(docs), quoting, ["doc_id", "checksum"], "left_anti").select("row.*")
 
     def _cut(self, items: pa.Array) -> pa.Array:

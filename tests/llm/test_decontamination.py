@@ -5,9 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridelake.llm import qgram_filter
+from ridelake.llm import decontamination, qgram_filter
 from ridelake.llm.decontamination import BenchmarkSearch
 from ridelake.llm.qgram_filter import PassageIndex
+from ridelake.session import default_setting
+from ridelake.sources.workspace import checkpoint
 from tests.llm.made_up import bag, documents, prose, table, with_clashing_columns
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -96,6 +98,17 @@ def test_dropping_leaves_clean_rows_as_they_are(quoting):
     assert BenchmarkSearch().drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize(("limit", "shuffled"), [(5, False), (4, True)])
+def test_texts_are_shuffled_only_beyond_the_broadcast_limit(spark, quoting, monkeypatch, capsys, limit, shuffled):
+    monkeypatch.setattr(decontamination, "_BROADCAST_IDENTITIES", limit)
+    docs, items, _ = quoting
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = BenchmarkSearch().drop_contaminated(checkpoint(docs), items)
+        kept.explain()
+        assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffled
+        assert bag(kept.select("doc_id")) == [(13,), (20,), (21,), (22,), (23,), (23,)]
+
+
 def test_a_budget_that_the_lemma_cannot_filter_is_refused():
     with pytest.raises(ValueError):
         BenchmarkSearch(error_rate=0.2, q=8)

@@ -14,8 +14,9 @@ tiles of that product in which a pair can reach the threshold, and multiplies on
 5. **Products.** A tile accumulates overlap counts and discards the pairs below the bound that their sizes give. It
    returns a link count and one edge per row, never its pairs. Connected components join the edges up.
 
-Shingles are compared by 64-bit hashes. Nothing is sampled or capped. A group of near copies that all differ from each
-other in shared shingles costs the square of its size, because its links are counted, but in tiles of bounded size.
+Shingles are compared by 64-bit hashes. Nothing is sampled or capped. Counting the links among near copies that all
+differ in shared shingles takes the square of their number, in tiles of bounded size. Grouping them does not: tiles
+whose rows are known to be connected can add nothing to a component, and are left out.
 """
 
 from __future__ import annotations
@@ -68,13 +69,16 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
 
-    def components(self, docs: DataFrame) -> DataFrame:
+    def components(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``kept`` and ``checksum``.
 
         ``component_id`` is the smallest id that links lead to, the row's own included, and ``kept`` marks one row with
         that id per component. A similarity exactly at the threshold links. A null or blank text has no shingles and
         links with nothing. Repeated rows link with each other like any copies. A null id names a component only if it
         has no other. No rows give no rows.
+
+        Without ``count_links`` there is no ``n_links``. The components are the same, and a large group of near copies
+        costs in proportion to its size.
         """
         rows = checkpoint(self._reduced_rows(docs).withColumn("row", F.monotonically_increasing_id()))
         seniority = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "checksum", "row")
@@ -83,14 +87,15 @@ class JaccardJoin:
             .groupBy("signature", "size", "shared")
             .agg(F.min("row").alias("node"), F.count("*").alias("members"), F.min(seniority).alias("senior"))
         )
-        tiles = self._tiles(rows, classes).groupBy("anchor", "low", "high")
-        links = checkpoint(tiles.applyInArrow(lambda tile: self._link(tile), _LINKS))
+        carriers = rows.where("columns IS NOT NULL").select(F.col("row").alias("node"), "columns", "prefix")
+        find_links = self._all_links if count_links else self._spanning_links
+        links = find_links(self._places(carriers, classes), carriers)
 
         # Rows that link with nothing get a key of their own, or they would all meet under the null signature.
         key = F.coalesce("signature", F.col("row").cast("string").cast("binary")).alias("signature")
         members = rows.select("doc_id", "checksum", "size", "row", key)
         alone = F.isnull("first")
-        return salted_join(members, self._linked_classes(classes, links), ["signature"], ["row"]).select(
+        grouped = salted_join(members, self._linked_classes(classes, links), ["signature"], ["row"]).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
@@ -98,10 +103,12 @@ class JaccardJoin:
             (alone | (F.col("row") == F.col("first.row"))).alias("kept"),
             "checksum",
         )
+        return grouped if count_links else grouped.drop("n_links")
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """One row of each component, that of the smallest id, with all its columns. A repeated row stays only once."""
-        return one_row_each(docs, self.components(docs).where("kept").select("doc_id", "checksum").distinct())
+        kept = self.components(docs, count_links=False).where("kept")
+        return one_row_each(docs, kept.select("doc_id", "checksum").distinct())
 
     @property
     def _ratio(self) -> Fraction:
@@ -164,9 +171,8 @@ class JaccardJoin:
         table = pa.Table.from_pylist(reduced, pa.schema({**types, "prefix": pa.list_(pa.int64())}))
         return table.add_column(0, "doc_id", block["doc_id"]).add_column(1, "checksum", block["checksum"])
 
-    def _tiles(self, rows: DataFrame, classes: DataFrame) -> DataFrame:
-        """Step 4: each class's row, once for every tile (``anchor``, ``low``, ``high``) that it takes part in."""
-        carriers = rows.where("columns IS NOT NULL").select(F.col("row").alias("node"), "columns", "prefix")
+    def _places(self, carriers: DataFrame, classes: DataFrame) -> DataFrame:
+        """Step 4: each class, once for every ``anchor`` whose group it is in, with its ``block`` of the ``blocks``."""
         prefixes = carriers.join(classes.select("node"), "node").select("node", F.explode("prefix").alias("column"))
         holders = prefixes.groupBy("column").agg(F.min("node").alias("anchor"), F.count("*").alias("holders"))
         anchored = join_on(prefixes, holders.where("holders > 1"), ["column"])
@@ -174,19 +180,62 @@ class JaccardJoin:
         nodes = checkpoint(anchored.join(classes.select("node", "size", "shared", "members"), "node"))
 
         places = nodes.select("*", F.posexplode("anchors").alias("rank", "anchor"))
-        blocks = F.ceil(F.greatest(F.count("*") / self.tile_rows, F.sum("shared") / self.tile_entries))
-        places = join_on(places, places.groupBy("anchor").agg(blocks.alias("blocks")), ["anchor"])
-        filled = places.join(carriers.drop("prefix"), "node").select(
+        blocks = self._blocks_for(F.count("*"), F.sum("shared")).alias("blocks")
+        return join_on(places, places.groupBy("anchor").agg(blocks), ["anchor"]).select(
             "anchor",
             "node",
             "size",
             "members",
-            "columns",
             F.slice("anchors", 1, F.col("rank")).alias("earlier_anchors"),
-            F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+            _block_among("blocks").alias("block"),
+            "blocks",
         )
-        return filled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+    def _blocks_for(self, rows: Column, entries: Column) -> Column:
+        return F.ceil(F.greatest(rows / self.tile_rows, entries / self.tile_entries))
+
+    def _all_links(self, places: DataFrame, carriers: DataFrame) -> DataFrame:
+        """Every link, each counted once: all blocks of a group meet."""
+        return self._multiply(places, F.sequence(F.lit(0), F.col("blocks") - 1), carriers)
+
+    def _spanning_links(self, places: DataFrame, carriers: DataFrame) -> DataFrame:
+        """Enough links to connect all that ``_all_links`` would.
+
+        A block first meets only itself and its neighbours in a binary tree of the group's blocks. In a group of near
+        copies that connects nearly all rows, and only the others have to meet the whole group.
+        """
+        places = places.withColumn("earlier_anchors", F.array().cast("array<bigint>"))
+        block = F.col("block")
+        relatives = F.array(block, F.floor((block - 1) / 2), 2 * block + 1, 2 * block + 2)
+        links = self._multiply(places, F.filter(relatives, lambda b: b.between(0, F.col("blocks") - 1)), carriers)
+        # In a tree of one or two blocks, all have met.
+        unfinished = places.where("blocks > 2")
+        if unfinished.isEmpty():
+            return links
+
+        linked = links.groupBy("node").agg(F.sum("links").alias("links"))
+        stars = checkpoint(with_component(linked, _edges(links), "node", "root"))
+        rooted = unfinished.join(stars.drop("links"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        return stars.unionByName(self._outsiders_links(checkpoint(rooted), carriers))
+
+    def _outsiders_links(self, places: DataFrame, carriers: DataFrame) -> DataFrame:
+        """The links of the classes whose ``root`` is not the commonest of their group. They get blocks below zero."""
+        parts = places.groupBy("anchor", "root").agg(F.count("*").alias("rows"), F.sum("size").alias("entries"))
+        core = F.max(F.struct("rows", "entries", "root"))
+        outer_blocks = self._blocks_for(F.sum("rows") - core["rows"], F.sum("entries") - core["entries"])
+        groups = parts.groupBy("anchor").agg(core["root"].alias("core"), outer_blocks.alias("outer_blocks"))
+        divided = join_on(places, groups.where("outer_blocks > 0"), ["anchor"])
+
+        inside = F.col("root") == F.col("core")
+        block = F.when(inside, F.col("block")).otherwise(-1 - _block_among("outer_blocks"))
+        partners = F.sequence(-F.col("outer_blocks"), F.when(inside, -1).otherwise(F.col("blocks") - 1))
+        return self._multiply(divided.withColumn("block", block), partners, carriers)
+
+    def _multiply(self, places: DataFrame, partners: Column, carriers: DataFrame) -> DataFrame:
+        """The links in the tiles that each class's ``block`` forms with the blocks ``partners`` of its group."""
+        filled = places.join(carriers.drop("prefix"), "node").withColumn("other", F.explode(partners))
+        tiles = filled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        return checkpoint(tiles.groupBy("anchor", "low", "high").applyInArrow(lambda tile: self._link(tile), _LINKS))
 
     def _link(self, tile: pa.Table) -> pa.Table:
         """Step 5: for each class with a link in this tile, the least class it reaches here and its linked documents."""
@@ -213,12 +262,19 @@ class JaccardJoin:
         n_links = (F.coalesce("outward", F.lit(0)) + inward).alias("n_links")
         linked = classes.join(outward, "node", "left").select("signature", "node", "senior", n_links)
 
-        edges = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        placed = checkpoint(with_component(linked.where("n_links > 0"), edges, "node", "component"))
+        placed = checkpoint(with_component(linked.where("n_links > 0"), _edges(links), "node", "component"))
         firsts = placed.groupBy("component").agg(F.min("senior").alias("first"))
         return salted_join(placed, firsts, ["component"], ["node"]).select("signature", "n_links", "first")
 
 
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
 def _slots(sets: list[np.ndarray], column_blocks: int) -> np.ndarray:
     """Where the shingles are counted: their column block above a 32-bit tag.
 

@@ -1,6 +1,7 @@
 import random
 import re
 from fractions import Fraction
+from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
@@ -65,6 +66,35 @@ def test_components_and_links_equal_brute_force(spark, join):
     assert {row.component_id for row in found} == {row.doc_id for row in found if row.kept}
 
 
+def test_grouping_without_counts_finds_the_links_between_far_blocks(spark):
+    # Each text is two of a few passages, so all shingles are common and a group holds many separate pairs of copies.
+    rng = random.Random(6)
+    passages = [prose(rng, 60) for _ in range(14)]
+    texts = [f"{one} {other}" for one, other in permutations(passages, 2)]
+    rows = [*corpus(), *enumerate(texts, 1000)]
+    found = JaccardJoin(tile_rows=4).components(documents(spark, rows), count_links=False)
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "kept", "checksum"]
+    assert bag(row[:3] for row in found.collect()) == bag(row[:3] for row in brute_force(rows, 0.8, 5))
+
+
+def test_grouping_near_copies_takes_tiles_in_proportion_to_their_number(spark):
+    tiles = spark.sparkContext.accumulator(0)
+
+    class CountingJoin(JaccardJoin):
+        def _link(self, tile):
+            tiles.add(1)
+            return JaccardJoin._link(self, tile)
+
+    # Each copy shares a phrase with the next, so no two fall into one class.
+    rng = random.Random(7)
+    base, phrases = prose(rng, 200), [prose(rng, 5) for _ in range(801)]
+    rows = [(n, f"{base} {one} {other}") for n, (one, other) in enumerate(pairwise(phrases))]
+    kept = CountingJoin(tile_rows=8).drop_near_copies(documents(spark, rows))
+    assert bag(kept.select("doc_id")) == [(0,)]
+    # All pairs of the hundred blocks would be 5,050 tiles.
+    assert 0 < tiles.value < 2 * len(rows)
+
+
 def test_dropping_keeps_the_smallest_id_and_reads_texts_to_their_end(spark):
     rng = random.Random(4)
     start, end, other_end = prose(rng, 150_000), prose(rng, 50_000), prose(rng, 50_000)

@@ -1,8 +1,8 @@
 """Benchmark decontamination: finding the documents that quote an evaluation item, even with small changes.
 
-Items are cut into overlapping passages, so that quoting a part of an item is found as well. Passages and documents are
+A passage starts at every character of an item, so that quoting any part of it is found as well. Items and documents are
 compared without case, punctuation and layout, by ``qgram_filter``. The corpus is searched where it lies, without a
-shuffle. The passages come to it in blocks of bounded size, with one pass over the corpus per block.
+shuffle. The items come to it whole, in blocks of bounded size, with one pass over the corpus per block.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ridelake.llm.text import fold, per_text, readable, slices
 from ridelake.operators.keyed import join_on
 from ridelake.sources.workspace import checkpoint
 
-_HITS = "doc_id BIGINT, checksum BIGINT, item_id BIGINT, edits BIGINT, start BIGINT, end BIGINT"
+_HITS = "doc_id BIGINT, checksum BIGINT, item_id BIGINT, passages BIGINT, edits BIGINT, start BIGINT, end BIGINT"
 # Identities are two numbers each, so this many make a hash table of under 100 MB.
 _BROADCAST_IDENTITIES = 1 << 20
 
@@ -31,9 +31,9 @@ _BROADCAST_IDENTITIES = 1 << 20
 class BenchmarkSearch:
     """A document quotes an item if it holds one of its passages with at most ``error_rate`` edits per character.
 
-    Passages have ``passage_chars`` characters, about thirteen words, and overlap by half. A shorter item is one
-    passage. An item that is null or has under ``min_item_chars`` is ignored, as any text might hold it by chance. A
-    passage of several items is credited to the smallest id. ``block_passages`` bounds the index that a task holds.
+    A passage is any stretch of ``passage_chars`` folded characters, wherever in the item it starts. A shorter item is
+    one passage. An item that is null or has under ``min_item_chars`` is ignored, as any text might hold it by chance.
+    Equal items are credited to the smallest id. A task indexes about as much text as ``block_passages`` passages have.
     """
 
     passage_chars: int = 80
@@ -46,23 +46,24 @@ class BenchmarkSearch:
         if not 2 <= self.q <= self.min_item_chars <= self.passage_chars or not 0 <= self.error_rate < 1 / self.q:
             raise ValueError("2 <= q <= min_item_chars <= passage_chars and 0 <= error_rate < 1 / q must hold")
 
-    def passages(self, benchmark: DataFrame) -> DataFrame:
-        """The distinct folded passages of the items (``item_id``, ``text``)."""
-        cut = benchmark.select("item_id", per_text(self._cut, "ARRAY<STRING>").alias("passages"))
-        pieces = cut.select("item_id", F.explode("passages").alias("passage"))
-        return pieces.groupBy("passage").agg(F.min("item_id").cast("bigint").alias("item_id"))
+    def items(self, benchmark: DataFrame) -> DataFrame:
+        """Each distinct folded ``item`` of the benchmark (``item_id``, ``text``), with its smallest ``item_id``."""
+        folded = benchmark.select("item_id", per_text(_folded, "STRING").alias("item"))
+        searched = folded.where(F.length("item") >= self.min_item_chars)
+        return searched.groupBy("item").agg(F.min("item_id").cast("bigint").alias("item_id"))
 
     def hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Each passage's best occurrence in each row: ``doc_id``, ``checksum``, ``item_id``, ``edits`` and its span.
+        """The items that each row quotes: ``doc_id``, ``checksum``, ``item_id``, ``passages``, ``edits`` and a span.
 
-        ``start`` and ``end`` count code points of the text as given, from 0 and with the end left out. Of equally good
-        occurrences the first counts.
+        The span covers each passage's best occurrence; of equally good ones the first counts. ``start`` and ``end``
+        count code points of the text as given, from 0 and with the end left out.
         """
-        passages = checkpoint(self.passages(benchmark))
-        blocks = max(math.ceil(passages.count() / self.block_passages), 1)
-        block_of = F.pmod(F.xxhash64("passage"), F.lit(blocks))
+        items = checkpoint(self.items(benchmark))
+        chars = items.agg(F.sum(F.length("item"))).first()[0] or 0
+        blocks = max(math.ceil(chars / (self.block_passages * self.passage_chars)), 1)
+        block_of = F.pmod(F.xxhash64("item"), F.lit(blocks))
         texts = docs.select(*identity(), readable().alias("text"))
-        passes = (self._search(texts, passages.where(block_of == block)) for block in range(blocks))
+        passes = (self._search(texts, items.where(block_of == block)) for block in range(blocks))
         return reduce(DataFrame.unionByName, passes)
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ class BenchmarkSearch:
             .distinct()
             .groupBy("doc_id", "checksum", "item_id")
             .agg(
-                F.count("*").alias("passages"),
+                F.sum("passages").alias("passages"),
                 F.min("edits").alias("edits"),
                 F.min("start").alias("start"),
                 F.max("end").alias("end"),
@@ -99,27 +100,23 @@ class BenchmarkSearch:
             quoting = F.broadcast(quoting)
         return join_on(packed(docs), quoting, ["doc_id", "checksum"], "left_anti").select("row.*")
 
-    def _cut(self, items: pa.Array) -> pa.Array:
-        def pieces(item: str) -> list[str]:
-            last = max(len(item) - self.passage_chars, 0)
-            starts = [*range(0, last, self.passage_chars // 2), last] if len(item) >= self.min_item_chars else []
-            return [item[start : start + self.passage_chars] for start in starts]
-
-        return pa.array([pieces(item.rstrip()) for item in fold(items).strings()], pa.list_(pa.string()))
-
-    def _search(self, texts: DataFrame, passages: DataFrame) -> DataFrame:
-        block = texts.sparkSession.sparkContext.broadcast(passages.toArrow().to_pydict())
+    def _search(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+        block = texts.sparkSession.sparkContext.broadcast(items.toArrow().to_pydict())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not block.value["passage"]:
+            if not block.value["item"]:
                 return
-            index = PassageIndex(block.value["passage"], self.q, self.error_rate)
+            index = PassageIndex(block.value["item"], self.q, self.error_rate, self.passage_chars)
             item_ids = pa.array(block.value["item_id"], pa.int64())
             for batch in batches:
                 for first, part in slices(batch["text"]):
-                    found = index.search(part)
+                    found = index.quotes(part)
                     rows = first + found.pop("row")
                     quoting = {name: batch[name].take(rows) for name in ("doc_id", "checksum")}
-                    yield pa.record_batch({**quoting, "item_id": item_ids.take(found.pop("passage")), **found})
+                    yield pa.record_batch({**quoting, "item_id": item_ids.take(found.pop("item")), **found})
 
         return texts.mapInArrow(search, _HITS)
+
+
+def _folded(items: pa.Array) -> pa.Array:
+    return pa.array([item.rstrip() for item in fold(items).strings()], pa.string())

@@ -2,12 +2,12 @@
 
 After Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All epsilon-Matches over a Given Length" (2006).
 An edit destroys at most q of a passage's q-grams. So a passage of n characters that occurs with k edits shares at least
-n + 1 - q(k + 1) q-grams with the text, and they lie on at most k + 1 neighbouring diagonals.
+n + 1 - q(k + 1) q-grams with the text, and its alignment lies on at most k + 1 neighbouring diagonals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,83 +18,158 @@ from ridelake.llm.text import code_points, fold, gram_hashes, offsets, owners, r
 
 _HITS_AT_ONCE = 1 << 18
 _ALIGNMENTS_AT_ONCE = 1 << 12
+# A key holds a band of diagonals in its high half and a place in the joined items in its low half.
+_PLACE = (1 << 32) - 1
 
 
 class PassageIndex:
-    """The q-grams of some folded passages, each at least ``q`` characters long.
+    """The q-grams of some folded items, each at least ``q`` characters long.
 
-    A passage's edit budget is ``error_rate`` times its length, but never so much that the lemma promises no q-gram.
+    Every stretch of ``passage_chars`` characters of an item is a passage, wherever it starts, and so is a shorter item.
+    Passages are numbered through all items. A passage's edit budget is ``error_rate`` times its length, but never so
+    much that the lemma promises no q-gram.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, error_rate: float) -> None:
+    def __init__(self, items: Sequence[str], q: int, error_rate: float, passage_chars: int = 80) -> None:
         self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
+        sizes = np.array([len(item) for item in items])
+        self._codes, self._bounds, self._item_at = code_points("".join(items)), offsets(sizes), owners(sizes)
+        self._lengths = np.minimum(sizes, passage_chars)
+        self._first_passages = offsets(sizes - self._lengths + 1)
         self._budgets = np.minimum((self._lengths * error_rate + 1e-9).astype(int), self._lengths // q - 1)
         self._needed = self._lengths + 1 - q * (self._budgets + 1)
-        longest = self._lengths.max()
-        codes = code_points("".join(passage.ljust(longest) for passage in passages))
-        self._patterns = codes.reshape(len(passages), longest)
 
-        # Hits are binned by diagonal. Every two neighbouring bins are a band, so bands overlap by half.
-        self._slack = self._budgets.max()
-        self._bin_bits = int(max(self._slack - 1, 0)).bit_length()
-        self._window = longest + (1 << self._bin_bits) + 2 * self._slack
+        # Hits are binned by diagonal. Every two neighbouring bins are a band, so each alignment lies within a band.
+        self._bin_bits = int(max(self._budgets.max() - 1, 0)).bit_length()
+        self._window = self._lengths.max() + (2 << self._bin_bits)
 
         # Hash collisions only add hits, so the table holds no q-grams.
-        grams = self._lengths - q + 1
-        table_bits = min(int(grams.sum()).bit_length() + 5, 24)
+        places = ranges(self._bounds[:-1], sizes - q + 1)
+        table_bits = min(len(places).bit_length() + 5, 24)
         self._shift = np.uint32(32 - table_bits)
-        positions = ranges(np.arange(len(passages)) * longest, grams)
-        slots = gram_hashes(codes, q)[positions] >> self._shift
+        slots = gram_hashes(self._codes, q)[places] >> self._shift
         self._firsts = offsets(np.bincount(slots, minlength=1 << table_bits)).astype(np.int32)
         self._occupied = self._firsts[1:] > self._firsts[:-1]
-        # Adding a text position to a posting gives the passage in the high half and the diagonal in the low half.
-        self._postings = ((owners(grams) << 32) - positions % longest)[np.argsort(slots)]
+        self._postings = places[np.argsort(slots)]
+
+    def quotes(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """Per ``row`` and ``item``: how many ``passages`` occur, their fewest ``edits``, ``start`` and ``end``."""
+        found = self.search(texts)
+        firsts = run_starts(found["row"] * len(self._lengths) + found["item"])
+        return {
+            "row": found["row"][firsts],
+            "item": found["item"][firsts],
+            "passages": np.diff(firsts, append=len(found["row"])),
+            "edits": np.minimum.reduceat(found["edits"], firsts),
+            "start": np.minimum.reduceat(found["start"], firsts),
+            "end": np.maximum.reduceat(found["end"], firsts),
+        }
 
     def search(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The best occurrence of each passage in each text: ``row``, ``passage``, ``edits``, ``start`` and ``end``."""
+        """Each ``passage``'s best occurrence in each ``row``, with its ``item``, ``edits``, ``start`` and ``end``."""
         folded = fold(texts)
         gap = np.zeros(self._window, np.uint32)
         pieces = [folded.codes[start:end] for start, end in pairwise(folded.bounds)]
         codes = np.concatenate([gap, *(part for piece in pieces for part in (piece, gap))])
         text_starts = folded.bounds[:-1] + len(gap) * np.arange(1, len(pieces) + 1)
 
+        found, waiting = [np.zeros((5, 0), np.int64)], 0
+        for places, edits, starts, ends in self._occurrences(codes):
+            rows = np.searchsorted(text_starts, (starts + ends) // 2, side="right") - 1
+            found.append(np.array([rows, places, edits, starts, ends]))
+            waiting += len(rows)
+            if waiting > max(found[0].shape[1], _HITS_AT_ONCE):
+                found, waiting = [_best(found)], 0
+        rows, places, edits, starts, ends = _best(found)
+
+        first = np.maximum(starts - text_starts[rows], 0)
+        last = np.minimum(ends - text_starts[rows], np.diff(folded.bounds)[rows] - 1) - 1
+        span = {"start": folded.original_position(rows, first), "end": folded.original_position(rows, last) + 1}
+        items = self._item_at[places]
+        passages = self._first_passages[items] + places - self._bounds[items]
+        return {"row": rows, "item": items, "passage": passages, "edits": edits, **span}
+
+    def _occurrences(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of the passages that occur within their budgets: their places, edits, starts and ends."""
         slots = gram_hashes(codes, self._q) >> self._shift
         positions = np.flatnonzero(self._occupied.take(slots) & (codes[: len(slots)] != 0))
         slots = slots[positions]
         firsts = self._firsts[slots]
-        regions = np.unique(self._regions(positions, firsts, self._firsts[slots + 1] - firsts))
-        batches = np.array_split(regions, len(regions) // _ALIGNMENTS_AT_ONCE + 1)
-        passages, edits, starts, ends = np.concatenate([self._verify(codes, batch) for batch in batches], axis=1)
-
-        rows = np.searchsorted(text_starts, (starts + ends) // 2, side="right") - 1
-        order = np.lexsort((ends, starts, edits, passages, rows))
-        best = order[run_starts((rows * len(self._lengths) + passages)[order])]
-        rows = rows[best]
-        first = np.maximum(starts[best] - text_starts[rows], 0)
-        last = np.minimum(ends[best] - text_starts[rows], np.diff(folded.bounds)[rows] - 1) - 1
-        span = {"start": folded.original_position(rows, first), "end": folded.original_position(rows, last) + 1}
-        return {"row": rows, "passage": passages[best], "edits": edits[best], **span}
-
-    def _regions(self, positions: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The bands, named by passage and first bin, that hold as many hits as the lemma demands.
+        pending, waiting = [], 0
+        for runs in self._candidates(positions, firsts, self._firsts[slots + 1] - firsts):
+            pending.append(runs)
+            waiting += runs.shape[1]
+            if waiting >= _ALIGNMENTS_AT_ONCE:
+                yield from self._verify(codes, *np.concatenate(pending, axis=1))
+                pending, waiting = [], 0
+        if waiting:
+            yield from self._verify(codes, *np.concatenate(pending, axis=1))
+
+    def _candidates(self, positions: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of the ``_runs`` in all bands, of which the even ones and the odd ones each hold every hit once.
 
         Many hits are taken in halves that overlap by a window, which bounds memory even for repetitive texts.
         """
         if counts.sum() > _HITS_AT_ONCE and len(positions) > 4 * self._window:
-            halves = slice(len(positions) // 2 + self._window), slice(len(positions) // 2, None)
-            return np.concatenate([self._regions(positions[half], firsts[half], counts[half]) for half in halves])
-
-        bins = np.sort((self._postings[ranges(firsts, counts)] + np.repeat(positions, counts)) >> self._bin_bits)
-        ahead = bins[self._needed.min() - 1 :]
-        bands = np.unique(bins[np.flatnonzero(ahead - bins[: len(ahead)] <= 1)])
-        hits = np.searchsorted(bins, bands + 2) - np.searchsorted(bins, bands)
-        return bands[hits >= self._needed[bands >> (32 - self._bin_bits)]]
-
-    def _verify(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Align within the first bin of each band and as far to either side as the edit budget can lead."""
-        passages, diagonals = np.divmod(bands << self._bin_bits, 1 << 32)
-        origins = diagonals - self._slack
-        windows = codes.take(origins + np.arange(self._window)[:, None], mode="clip")
-        edits, starts, ends = banded_edit_distances(self._patterns[passages].T, self._lengths[passages], windows)
-        return np.array([passages, edits, origins + starts, origins + ends])[:, edits <= self._budgets[passages]]
+            for half in slice(len(positions) // 2 + self._window), slice(len(positions) // 2, None):
+                yield from self._candidates(positions[half], firsts[half], counts[half])
+            return
+
+        places = self._postings[ranges(firsts, counts)]
+        bins = (np.repeat(positions, counts) - places) >> self._bin_bits
+        for bands in bins & ~1, (bins - 1) | 1:
+            yield self._runs(np.sort(bands << 32 | places))
+
+    def _runs(self, keys: np.ndarray) -> np.ndarray:
+        """The runs of neighbouring passages that have as many hits in a band as the lemma demands: first key, count."""
+        ahead = keys[self._needed.min() - 1 :]
+        hits = np.flatnonzero(ahead - keys[: len(ahead)] <= self._lengths.max() - self._q)
+        places = keys[hits] & _PLACE
+        items, bands = self._item_at[places], keys[hits] - places
+        lengths, last_hits = self._lengths[items], hits + self._needed[items] - 1
+
+        # The passages that start at or before a hit and reach over the last one that they need.
+        lows = np.maximum(keys.take(last_hits, mode="clip") + self._q - lengths, bands + self._bounds[items])
+        highs = np.minimum(keys[hits], bands + self._bounds[items + 1] - lengths)
+        real = (last_hits < len(keys)) & (lows <= highs)
+        lows, highs = lows[real], highs[real]
+        is_new = np.ones(len(lows), bool)
+        is_new[1:] = lows[1:] > highs[:-1] + 1
+        firsts = np.flatnonzero(is_new)
+        return np.array([lows[firsts], np.maximum.reduceat(highs, firsts) - lows[firsts] + 1])
+
+    def _verify(self, codes: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """Align the passages of some runs, each within its band.
+
+        A passage needs at least as many edits as any part of it. So runs are cut into groups that share half a passage
+        or more, and where that part alone exceeds the budget, one alignment rules out the group.
+        """
+        step = self._lengths.max() // 2
+        groups = -(-counts // step)
+        before = ranges(np.zeros_like(groups), groups) * step
+        firsts, counts = np.repeat(firsts, groups) + before, np.minimum(np.repeat(counts, groups) - before, step)
+        for some in _batches(np.arange(len(firsts))):
+            fits, _ = self._align(codes, firsts[some], counts[some] - 1)
+            for keys in _batches(ranges(firsts[some[fits]], counts[some[fits]])):
+                within_budget, aligned = self._align(codes, keys)
+                yield aligned[:, within_budget]
+
+    def _align(self, codes: np.ndarray, keys: np.ndarray, skip: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each passage, less its first ``skip`` characters, keeps its budget; its place, edits, start, end."""
+        items, places = self._item_at[keys & _PLACE], (keys & _PLACE) + skip
+        lengths, origins = self._lengths[items] - skip, places + (keys >> 32 << self._bin_bits)
+        patterns = self._codes.take(places + np.arange(lengths.max())[:, None], mode="clip")
+        windows = codes.take(origins + np.arange(len(patterns) + (2 << self._bin_bits) - 1)[:, None], mode="clip")
+        edits, starts, ends = banded_edit_distances(patterns, lengths, windows)
+        return edits <= self._budgets[items], np.array([places, edits, origins + starts, origins + ends])
+
+
+def _batches(values: np.ndarray) -> Iterator[np.ndarray]:
+    return (values[start : start + _ALIGNMENTS_AT_ONCE] for start in range(0, len(values), _ALIGNMENTS_AT_ONCE))
+
+
+def _best(batches: list[np.ndarray]) -> np.ndarray:
+    """Of columns of row, place, edits, start and end, the least for each row and place, in that order."""
+    found = np.concatenate(batches, axis=1)
+    found = found[:, np.lexsort(found[::-1])]
+    return found[:, run_starts(found[0] << 32 | found[1])]

@@ -59,6 +59,40 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
     assert list(zip(found["row"], found["passage"], found["edits"])) == expected
 
 
+@pytest.mark.parametrize("at_once", [1 << 12, 50])
+def test_every_passage_of_a_long_item_is_found_as_by_full_alignment(monkeypatch, at_once):
+    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(qgram_filter, "_ALIGNMENTS_AT_ONCE", at_once)
+    rng = random.Random(31)
+    items = [prose(rng, 60)[:length] for length in (170, 40, 125)] + ["abc" * 32]
+    passages = [item[start : start + 80] for item in items for start in range(max(len(item) - 79, 1))]
+    texts = []
+    for item in items * 12:
+        part = item[rng.randint(0, max(len(item) - 80, 0)) :][: rng.randint(75, 130)]
+        kinds = rng.choice([["swap"], ["drop"], ["add"], ["swap", "drop", "add"]])
+        quote = corrupted(rng, part, rng.randint(0, 11), kinds)
+        texts.append(prose(rng, rng.choice([0, 9])) + quote + prose(rng, rng.choice([0, 9])))
+
+    found = PassageIndex(items, q=8, error_rate=0.1).search(pa.array(texts))
+    expected = [
+        (row, number, edits)
+        for row, text in enumerate(texts)
+        for number, passage in enumerate(passages)
+        if (edits := fewest_edits(passage, folded(text))) <= len(passage) // 10
+    ]
+    assert len(expected) > 300
+    assert list(zip(found["row"], found["passage"], found["edits"])) == expected
+
+
+def test_a_quote_of_the_least_length_is_found_at_every_offset(spark):
+    item = prose(random.Random(32), 60).replace(" ", "")
+    # A passage of 80 characters may lack 8 of them, but not 9.
+    quotes = [(start, item[start : start + 72]) for start in range(len(item) - 71)]
+    too_short = [(-1 - start, quote[:-1]) for start, quote in quotes]
+    docs, items = documents(spark, quotes + too_short), table(spark, [(1, item)], ITEMS)
+    assert bag(BenchmarkSearch().drop_contaminated(docs, items).select("doc_id", "text")) == bag(too_short)
+
+
 @pytest.fixture(scope="module")
 def quoting(spark):
     rng = random.Random(7)

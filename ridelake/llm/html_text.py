@@ -5,15 +5,15 @@ surrounds them has little. The ratios of a page's lines are smoothed with a Gaus
 the upper one is content. Two things are added to that method:
 
 - Link text, and text that the page itself marks as a menu, advert or the like, counts as markup.
-- The content lines select the element that holds them, and its short lines stay too. So no heading, list item or
-  one-word paragraph is lost at the edge of an article.
+- Every region of content lines is widened to the element that holds it, whose short lines stay too. So no heading, list
+  item or one-word paragraph is lost at its edge. Only threads of replies and labels of the layout are left out.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,10 @@ _TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure ol p p
 _CELLS = frozenset(["li", "td", "th"])
 _WHOLE_PAGE = frozenset(["", "html", "body"])
 _MENU_LINK_SHARE = 0.7
+# A name and a date have fewer characters per tag than this.
+_BYLINE_RATIO = 5
+# Less than a sentence.
+_LABEL_CHARS = 60
 
 
 def with_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -59,15 +63,15 @@ def main_text(html: str, sigma: float = 1.0) -> str:
 
     smoothed = smooth(np.log1p(ratios), sigma)
     content = np.flatnonzero((ratios > 0) & (smoothed >= min(cluster_threshold(smoothed), smoothed[ratios > 0].max())))
-    frame = _frame([lines[number] for number in content])
-    first, end = _flat_region(lines, ratios, content) if frame.tag in _WHOLE_PAGE else (frame.first, frame.end)
-    if first and lines[first - 1].block.tag == "h1" and not marks[lines[first - 1].block]:
-        first -= 1
+    kept = np.zeros(len(lines), bool)
+    for first, end in _regions(lines, blocks, ratios, content):
+        has_title = first and lines[first - 1].block.tag == "h1" and not marks[lines[first - 1].block]
+        kept[first - 1 if has_title else first : end] = True
 
     def belongs(line: Line) -> bool:
         return not marks[line.block] or (marks[line.block] == {"header"} and line.block.tag in HEADINGS)
 
-    return "\n\n".join(line.text for line in _without_menus([line for line in lines[first:end] if belongs(line)]))
+    return "\n\n".join(line.text for line in _without_menus([line for line in compress(lines, kept) if belongs(line)]))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -122,22 +126,69 @@ def _lines_within(blocks: list[Block], count: int) -> np.ndarray:
     return within
 
 
-def _frame(content: list[Line]) -> Block:
-    """The element that directly holds the most content, widened to its article or to the sections beside it."""
-    weights: Counter[Block] = Counter()
+def _regions(lines: list[Line], blocks: list[Block], ratios: np.ndarray, content: np.ndarray) -> set[tuple[int, int]]:
+    """The lines, as first and end, of each element that holds content, or of its article or the sections beside it."""
+    held: dict[Block, list[int]] = {}
     holders: dict[Block, Block] = {}
-    for line in content:
-        weights[_holder(line.block, holders)] += line.plain_chars
-    best = max(weights, key=weights.get)
-    if article := next((block for block in _outwards(best) if block.tag == "article"), None):
-        return article
-
-    def is_sibling_section(other: Block) -> bool:
-        alike = other is not best and (other.parent, other.tag, other.classes) == (best.parent, best.tag, best.classes)
-        return alike and (bool(best.classes) or best.tag == "section" or best.end - best.first == 1)
-
-    beside_prose = best.parent in weights and best.parent.tag not in _WHOLE_PAGE
-    return best.parent if beside_prose or any(map(is_sibling_section, weights)) else best
+    for number in content:
+        held.setdefault(_holder(lines[number].block, holders), []).append(number)
+    best = max(held, key=lambda holder: sum(lines[number].plain_chars for number in held[holder]))
+    replies = _replies(lines, blocks, held[best][-1]) if len(held) > 1 else set()
+    labels = {holder for holder in held if holder is not best and _is_label(lines, holder, held[holder])}
+    kinds = Counter(map(_kind, held))
+    articles: dict[Block | None, Block | None] = {None: None}
+    for block in blocks:
+        articles[block] = block if block.tag == "article" else articles[block.parent]
+
+    def frame_of(holder: Block) -> Block:
+        is_section = bool(holder.classes) or holder.tag == "section" or holder.end - holder.first == 1
+        beside_prose = holder.parent in held and holder.parent.tag not in _WHOLE_PAGE
+        has_siblings = is_section and kinds[_kind(holder)] > 1
+        return articles[holder] or (holder.parent if beside_prose or has_siblings else holder)
+
+    regions, unframed = set(), []
+    for holder in held.keys() - replies - labels:
+        frame = frame_of(holder)
+        if frame.tag not in _WHOLE_PAGE:
+            regions.add((frame.first, frame.end))
+        if frame.tag in _WHOLE_PAGE or frame_of(best).tag in _WHOLE_PAGE:
+            unframed += held[holder]
+    return regions | {_flat_region(lines, ratios, np.sort(unframed))} if unframed else regions
+
+
+def _kind(block: Block) -> tuple[Block | None, str, str]:
+    return block.parent, block.tag, block.classes
+
+
+def _is_label(lines: list[Line], holder: Block, content: list[int]) -> bool:
+    """Whether the ``content`` of an element is just a few words, in cells of a layout table or boxed with a menu."""
+    if sum(lines[number].plain_chars for number in content) >= _LABEL_CHARS:
+        return False
+    if all(lines[number].block.tag == "td" for number in content):
+        return True
+    around = lines[max(content[0] - 3, holder.first) : min(content[-1] + 4, holder.end)]
+    return holder.tag not in _WHOLE_PAGE and len(list(_without_menus(around))) < len(around)
+
+
+def _replies(lines: list[Line], blocks: list[Block], after: int) -> set[Block]:
+    """The blocks in unmarked threads that start ``after`` a line: alike elements that each begin with a byline.
+
+    A byline has little text per tag and is no heading, paragraph or cell. Articles are never replies.
+    """
+
+    def is_signed(block: Block) -> bool:
+        if block.end - block.first < 2 or block.tag == "article":
+            return False
+        opening = lines[block.first]
+        return opening.block.tag not in _TEXT_PARTS | _CELLS and opening.plain_chars < _BYLINE_RATIO * opening.tags
+
+    later = [block for block in blocks[1:] if block.parent.first > after]
+    signed = {block for block in later if is_signed(block)}
+    kinds, replies = Counter(map(_kind, signed)), set()
+    for block in later:
+        if block.tag != "article" and (block.parent in replies or (block in signed and kinds[_kind(block)] > 1)):
+            replies.add(block)
+    return replies
 
 
 def _holder(block: Block, known: dict[Block, Block]) -> Block:

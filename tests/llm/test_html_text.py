@@ -47,6 +47,24 @@ def test_an_article_in_sections_stays_together():
     assert main_text(f"<div>{MENU}</div><div>{sections}</div><div>{MENU}</div>") == expected
 
 
+SPLITS = {
+    "lead and body": '<div><div class="lead">{}</div><div class="body">{}</div></div>',
+    "nested parts": '<div class="lead"><div>{}</div></div><div class="body"><div><div>{}</div></div></div>',
+    "advert between": f'<div class="lead">{{}}</div><div class="ad"><p>{FILLER}</p></div><div class="body">{{}}</div>',
+    "sibling articles": "<article>{}</article><article>{}</article>",
+    "one part without a frame": '{}<div class="body">{}</div>',
+}
+
+
+@pytest.mark.parametrize("split", SPLITS)
+@pytest.mark.parametrize("order", [1, -1])
+def test_every_part_of_a_split_text_stays(split, order):
+    parts = [["Opening.", ONE, TWO], [THREE, TWO, ONE, "End."]][::order]
+    text = SPLITS[split].format(*("".join(f"<p>{paragraph}</p>" for paragraph in part) for part in parts))
+    page = f"<body><div>{MENU}</div>{text}<div>{REPLIES}</div><footer>{FILLER}</footer></body>"
+    assert main_text(page) == "\n\n".join(parts[0] + parts[1])
+
+
 def test_the_heading_of_an_article_is_no_page_header():
     page = f"<article><header><h1>Title</h1><p>Share this</p></header><p>{ONE}</p></article>"
     assert main_text(page) == f"Title\n\n{ONE}"

@@ -11,12 +11,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.corpus import identity, packed
+from ridelake.llm.phrases import PhraseIndex
 from ridelake.llm.qgram_filter import PassageIndex
 from ridelake.llm.text import fold, per_text, readable, slices
 from ridelake.operators.keyed import join_on
@@ -32,8 +34,9 @@ class BenchmarkSearch:
     """A document quotes an item if it holds one of its passages with at most ``error_rate`` edits per character.
 
     A passage is any stretch of ``passage_chars`` folded characters, wherever in the item it starts. A shorter item is
-    one passage. An item that is null or has under ``min_item_chars`` is ignored, as any text might hold it by chance.
-    Equal items are credited to the smallest id. A task indexes about as much text as ``block_passages`` passages have.
+    one passage. An item of under ``min_item_chars`` must occur without edits and as whole words, as any text might
+    resemble it by chance. One that is null or has no word cannot be quoted. Equal items are credited to the smallest
+    id. A task indexes about as much text as ``block_passages`` passages have.
     """
 
     passage_chars: int = 80
@@ -49,7 +52,7 @@ class BenchmarkSearch:
     def items(self, benchmark: DataFrame) -> DataFrame:
         """Each distinct folded ``item`` of the benchmark (``item_id``, ``text``), with its smallest ``item_id``."""
         folded = benchmark.select("item_id", per_text(_folded, "STRING").alias("item"))
-        searched = folded.where(F.length("item") >= self.min_item_chars)
+        searched = folded.where(F.col("item") != "")
         return searched.groupBy("item").agg(F.min("item_id").cast("bigint").alias("item_id"))
 
     def hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -104,12 +107,11 @@ class BenchmarkSearch:
         block = texts.sparkSession.sparkContext.broadcast(items.toArrow().to_pydict())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not block.value["item"]:
+            indexes = list(self._indexes(block.value["item"], block.value["item_id"]))
+            if not indexes:
                 return
-            index = PassageIndex(block.value["item"], self.q, self.error_rate, self.passage_chars)
-            item_ids = pa.array(block.value["item_id"], pa.int64())
             for batch in batches:
-                for first, part in slices(batch["text"]):
+                for (first, part), (index, item_ids) in product(slices(batch["text"]), indexes):
                     found = index.quotes(part)
                     rows = first + found.pop("row")
                     quoting = {name: batch[name].take(rows) for name in ("doc_id", "checksum")}
@@ -117,6 +119,16 @@ class BenchmarkSearch:
 
         return texts.mapInArrow(search, _HITS)
 
+    def _indexes(self, items: list[str], ids: list[int]) -> Iterator[tuple[PassageIndex | PhraseIndex, pa.Array]]:
+        """An index of the long items and one of the short ones, if there are any, each with the ids of its items."""
+        long = {item: item_id for item, item_id in zip(items, ids) if len(item) >= self.min_item_chars}
+        short = {item: item_id for item, item_id in zip(items, ids) if item not in long}
+        if long:
+            index = PassageIndex(list(long), self.q, self.error_rate, self.passage_chars)
+            yield index, pa.array(long.values(), pa.int64())
+        if short:
+            yield PhraseIndex(list(short)), pa.array(short.values(), pa.int64())
+
 
 def _folded(items: pa.Array) -> pa.Array:
     return pa.array([item.rstrip() for item in fold(items).strings()], pa.string())

@@ -93,6 +93,14 @@ def test_a_quote_of_the_least_length_is_found_at_every_offset(spark):
     assert bag(BenchmarkSearch().drop_contaminated(docs, items).select("doc_id", "text")) == bag(too_short)
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    items = table(spark, [(1, "Ka lo?"), (2, "ö"), (3, "?!"), (4, "ka lo mi"), (5, "KA LO")], ITEMS)
+    texts = ["ka lo", "😀 KA,  lo mi ka lo", "ka lomi", "peka lo", "ka lu", "pe ka", "lo pe", "", None, "öö Ö"]
+    report = BenchmarkSearch().report(documents(spark, list(enumerate(texts)), 1), items)
+    quotes = report.selectExpr("doc_id", "inline(quotes)").select("doc_id", "item_id", "start", "end")
+    assert bag(quotes) == [(0, 1, 0, 5), (1, 1, 2, 9), (1, 4, 2, 12), (9, 2, 3, 4)]
+
+
 @pytest.fixture(scope="module")
 def quoting(spark):
     rng = random.Random(7)
@@ -109,6 +117,7 @@ def quoting(spark):
         (21, None),
         (22, ""),
         *[(23, "ka lo")] * 2,
+        *[(24, "ka lomi")] * 2,
     ]
     return with_clashing_columns(documents(spark, rows)), table(spark, items, ITEMS), item
 
@@ -118,8 +127,8 @@ def test_whole_partial_and_altered_quotes_are_reported(quoting, block_passages):
     docs, items, item = quoting
     report = BenchmarkSearch(block_passages=block_passages).report(docs, items).collect()
     quoted = [(row.doc_id, [quote.item_id for quote in row.quotes]) for row in report if row.contaminated]
-    assert bag(quoted) == bag([(10, [1]), (11, [1]), (12, [1]), (13, [1, 2]), (None, [1]), (None, [1])])
-    assert sorted(row.doc_id for row in report if row.quotes == []) == [13, 20, 21, 22, 23, 23]
+    assert bag(quoted) == bag([(10, [1]), (11, [1]), (12, [1, 5]), (13, [1, 2]), *[(None, [1]), (23, [5])] * 2])
+    assert sorted(row.doc_id for row in report if row.quotes == []) == [13, 20, 21, 22, 24, 24]
     (quote,) = next(row.quotes for row in report if row.doc_id == 10)
     assert (quote.edits, quote.start, quote.end) == (0, 8, 8 + len(item))
 
@@ -128,11 +137,11 @@ def test_dropping_leaves_clean_rows_as_they_are(quoting):
     docs, items, _ = quoting
     kept = BenchmarkSearch().drop_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id")) == [(13,), (20,), (21,), (22,), (23,), (23,)]
+    assert bag(kept.select("doc_id")) == [(13,), (20,), (21,), (22,), (24,), (24,)]
     assert BenchmarkSearch().drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
-@pytest.mark.parametrize(("limit", "shuffled"), [(5, False), (4, True)])
+@pytest.mark.parametrize(("limit", "shuffled"), [(6, False), (5, True)])
 def test_texts_are_shuffled_only_beyond_the_broadcast_limit(spark, quoting, monkeypatch, capsys, limit, shuffled):
     monkeypatch.setattr(decontamination, "_BROADCAST_IDENTITIES", limit)
     docs, items, _ = quoting
@@ -140,7 +149,7 @@ def test_texts_are_shuffled_only_beyond_the_broadcast_limit(spark, quoting, monk
         kept = BenchmarkSearch().drop_contaminated(checkpoint(docs), items)
         kept.explain()
         assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffled
-        assert bag(kept.select("doc_id")) == [(13,), (20,), (21,), (22,), (23,), (23,)]
+        assert bag(kept.select("doc_id")) == [(13,), (20,), (21,), (22,), (24,), (24,)]
 
 
 def test_a_budget_that_the_lemma_cannot_filter_is_refused():

@@ -86,14 +86,14 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose language is identified with ``min_score``, unchanged.
+    """The rows that fit some learned language with ``min_score``, unchanged.
 
-    A model without languages has no grounds to reject prose, so it drops only the texts without a letter.
+    The fit is the share of bytes that prolong a phrase, so a text that suits several languages stays. A model without
+    languages has no grounds to reject prose, so it drops only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    verdict = per_text(lambda texts: _judge(texts, model), _VERDICT)
-    return docs.where(verdict["bits_per_byte"].isNotNull() & (verdict["score"] >= min_score))
+    return docs.where(per_text(lambda texts: _fits(texts, model, min_score), "BOOLEAN"))
 
 
 def _automaton(excerpts: pa.Table) -> pa.Table:
@@ -102,6 +102,14 @@ def _automaton(excerpts: pa.Table) -> pa.Table:
     return pa.table({"lang": excerpts["lang"][:1], "sample_bytes": [len(sample)], "table": [table]})
 
 
+def _fits(texts: pa.Array, model: LanguageModel, min_score: float) -> pa.Array:
+    strings = fold(texts, LETTERS).strings()
+    encoded = [f" {string}".encode() for string in strings]
+    shares = 1 - count_phrases(encoded, model.tables.value).min(axis=1) / [len(text) for text in encoded]
+    has_letter = np.array([any(map(str.isalpha, string)) for string in strings], bool)
+    return pa.array(has_letter & (shares >= min_score))
+
+
 def _judge(texts: pa.Array, model: LanguageModel) -> pa.Array:
     strings = fold(texts, LETTERS).strings()
     winners, scores, entropies = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))

@@ -73,6 +73,12 @@ def test_ties_go_to_the_first_language_at_half_the_score(spark):
         learn_languages(docs, max_model_bytes=10)
 
 
+def test_a_text_that_suits_two_languages_stays_and_one_that_suits_none_goes(spark):
+    rows = [(1, "same words", "y"), (2, "same words", "x"), (3, "Words.", None), (4, "これは日本語の文です", None)]
+    docs = documents(spark, rows)
+    assert bag(drop_unidentified(docs, learn_languages(docs)).select("doc_id")) == [(1,), (2,), (3,)]
+
+
 def test_without_labels_only_texts_without_letters_are_dropped(spark):
     docs = documents(spark, [(1, "words", None), (2, "123", None)])
     nothing = learn_languages(docs)

@@ -37,6 +37,7 @@ def define_external_table(
     are skipped. A line that is no JSON object, or has a declared field that does not convert, is listed in the view
     ``<name>_bad_lines`` instead. With ``strict`` it fails the query that meets it. No file is copied or changed.
     """
+    ensure_namespace(lake.spark, namespace, lake.home.root)
     folders = "".join(f"{re.escape(column)}=([^/]+)/" for column in folder_columns)
     pattern = literal(rf"^{re.escape(prefix.strip('/'))}/{folders}[^/]+\.json\z")
     values = {
@@ -45,11 +46,10 @@ def define_external_table(
     }
     files = f"""(
         SELECT {", ".join(["path", "content", *(f"{value} AS {column}" for column, value in values.items())])}
-        FROM ({lake.files_query(prefix)})
+        FROM ({lake.files_query(prefix, len(folder_columns), namespace)})
         WHERE {" AND ".join([f"path RLIKE {pattern}", *(f"{value} IS NOT NULL" for value in values.values())])})"""
     judged = f"({judged_query(f'({split_lines_query(files)})', data_columns)})"
 
-    ensure_namespace(lake.spark, namespace, lake.home.root)
     columns = [*values, *map(identifier, data_columns)]
     define_view(lake.spark, namespace, name, good_lines_query(judged, columns, strict))
     bad_lines = f"SELECT {', '.join(BAD_LINE_COLUMNS)} FROM {judged} WHERE {IS_BAD_LINE}"

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import Period, time_span
 from ridelake.functions.convert import folder_time
 from ridelake.functions.sql_text import identifier, literal, query_over
+from ridelake.sources.file_source import define_file_tables
 from ridelake.sources.objects import (
     ObjectStore,
     find_files,
@@ -144,33 +145,32 @@ class Lake:
         packed = self.unpack(self.packs(source, period) if period else [], loose).join(gone, "path", "left_semi")
         return self.read(loose).unionByName(packed.drop("pack"))
 
-    def files_query(self, prefix: str) -> str:
-        """SQL for a view of the ``.json`` files below a folder, which lists them anew whenever it is queried.
+    def files_query(self, prefix: str, depth: int, namespace: str = "default") -> str:
+        """SQL for a view of the ``.json`` files ``depth`` levels below a folder, listed anew whenever it is queried.
 
-        Beside ``path`` and ``content`` it gives ``stored``, where the file or its pack lies. A filter on that skips
-        files without opening them. It agrees with the path down to the day folder.
+        Tasks list and read the loose files, through two tables that are defined in ``namespace``. Beside ``path`` and
+        ``content`` the view gives ``stored``, where the file or its pack lies. A filter on that skips packs without
+        opening them. It agrees with the path down to the day folder.
         """
         folder = stored_name(prefix.strip("/"))
         pack_folder = "/".join([PACKED, *folder.split("/")[:2]])
         self.home.make(folder)
         self.home.make(pack_folder)
+        loose, loose_paths = define_file_tables(self.spark, namespace, self.home.root, folder, depth, pack_folder)
         return f"""
-            WITH loose AS (
-                SELECT {self._relative_path()} AS stored, stored AS path, make_valid_utf8(string(content)) AS content
-                FROM binaryFile.{identifier(self.home.path(folder))}
-                WITH (recursiveFileLookup = true, pathGlobFilter = '*.json')
-            ), packed AS (
+            WITH packed AS (
                 SELECT substr({self._relative_path()}, {len(PACKED) + 2}) AS stored, inline(array({_PACKED_FILE}))
                 FROM text.{identifier(self.home.path(pack_folder))} WITH (recursiveFileLookup = true)
             )
-            SELECT * FROM loose
+            SELECT path AS stored, path, content FROM {loose}
             UNION ALL
-            SELECT stored, path, content FROM packed LEFT ANTI JOIN loose USING (path)
+            SELECT stored, path, content FROM packed LEFT ANTI JOIN {loose_paths} USING (path)
             WHERE startswith(path, {literal(prefix.strip("/") + "/")})"""
 
-    def lines_query(self, source: str) -> str:
-        """``lines`` as SQL for a view. Filters on ``year``, ``month`` and ``day`` skip files."""
-        files = f"(SELECT *, {', '.join(_place('stored'))} FROM ({self.files_query(_folder_of(source))}))"
+    def lines_query(self, source: str, namespace: str = "default") -> str:
+        """``lines`` as SQL for a view. Filters on ``year``, ``month`` and ``day`` skip packs and precede parsing."""
+        stored = self.files_query(_folder_of(source), len(FOLDER_COLUMNS), namespace)
+        files = f"(SELECT *, {', '.join(_place('stored'))} FROM ({stored}))"
         return f"SELECT * FROM ({split_lines_query(files)}) WHERE {_IS_DATA_FILE} AND {IS_NOT_BLANK}"
 
     def _relative_path(self) -> str:

@@ -171,19 +171,22 @@ def _listing(found: Iterable[tuple[str, FileInfo]]) -> pa.RecordBatch:
 
 def read_files(listing: DataFrame, store: ObjectStore) -> DataFrame:
     """Add each listed file's ``content``. One that has gone since it was listed fails the query."""
+    schema = StructType([*listing.schema]).add("content", "string")
+    return listing.mapInArrow(lambda batches: with_contents(batches, store), schema)
+
+
+def with_contents(listings: Iterable[pa.RecordBatch], store: ObjectStore) -> Iterator[pa.RecordBatch]:
+    """What one task of ``read_files`` does."""
 
     def text_of(path: str) -> str:
         if (content := store.read(path)) is None:
             raise FileNotFoundError(f"{store.root}/{path}")
         return content.decode(errors="replace")
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(_BATCH_BYTES // max([1, *batch["size"].to_pylist()]), 1)
-            for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
-                yield part.append_column("content", pa.array(store.each(text_of, part["path"].to_pylist())))
-
-    return listing.mapInArrow(read_all, StructType([*listing.schema]).add("content", "string"))
+    for batch in listings:
+        step = max(_BATCH_BYTES // max([1, *batch["size"].to_pylist()]), 1)
+        for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+            yield part.append_column("content", pa.array(store.each(text_of, part["path"].to_pylist())))
 
 
 def write_files(files: DataFrame, store: ObjectStore) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ridelake.session import shuffle_partitions
 
+_BROADCAST_ROWS = 200_000
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *more: Column) -> DataFrame:
     """Per key, the greatest values of the columns ``order``, all from one row, and ``more`` aggregates.
@@ -40,6 +42,14 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.join(lookup.withColumnsRenamed(renamed), [*same_key, *more], how).drop(*renamed.values())
 
 
+def sized(lookup: DataFrame, rows: int) -> DataFrame:
+    """A ``lookup`` of short rows, to be broadcast if it has few ``rows`` and to be shuffled otherwise.
+
+    Spark would go by the size of the files behind it, and keys compress so well that millions pass for a small table.
+    """
+    return lookup.hint("broadcast" if rows <= _BROADCAST_ROWS else "merge")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "left"
 ) -> DataFrame:

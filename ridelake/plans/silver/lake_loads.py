@@ -80,7 +80,7 @@ def load_changed_files(lake: Lake, step: Step, period: Period | None = None, str
 
     def unknown(files: DataFrame) -> DataFrame:
         known = step.ledger.read_near(files.select(folder_time()))
-        return files.join(known.select(*_VERSION), _VERSION, "left_anti")
+        return files.join(known.select(*_VERSION).hint("merge"), _VERSION, "left_anti")
 
     tasks = lake.spark.sparkContext.defaultParallelism
     changed = lake.read(checkpoint(unknown(loose).repartition(tasks, "path")))

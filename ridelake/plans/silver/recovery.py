@@ -114,7 +114,8 @@ def lake_replace_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     at_stop = contents("content_at_stop")
     lake.store(replacements)
 
+    # Spark sizes what is read from the lake by its few day folders, and would broadcast the text of every file.
     report = paths.select("path", "uploads")
     for facts in (at_stop, contents("content"), before, load("rows_after")):
-        report = report.join(facts, "path", "left")
+        report = report.join(facts.hint("merge"), "path", "left")
     return report.fillna(0)

@@ -30,7 +30,7 @@ from pyspark.sql.types import DateType, StructType
 from ridelake.errors import CommitConflict
 from ridelake.functions.clock import DAY, Period, in_utc, latest_time, utc_day
 from ridelake.functions.sql_text import identifier
-from ridelake.operators.keyed import join_on
+from ridelake.operators.keyed import join_on, sized
 from ridelake.session import timestamps_with_statistics
 from ridelake.sources.storage import Folder
 
@@ -172,7 +172,7 @@ class DayTable:
 
         Of each day, only the stretch that its times span is read.
         """
-        folders, in_span = self._near(times, ROWS, after)
+        folders, in_span, _ = self._near(times, ROWS, after)
         return self.scan(folders).where(in_span)
 
     def previous_folders(self) -> list[DayFolder]:
@@ -235,7 +235,8 @@ class DayTable:
 
     def without_keys(self, keys: DataFrame) -> Removal:
         """Prepare to drop the rows and the quarantine that equal one of ``keys``, which include the time column."""
-        folders, in_span = self._near(keys.select(self.layout.partition_by))
+        folders, in_span, count = self._near(keys.select(self.layout.partition_by))
+        keys = sized(keys, count)
         return self.without(
             folders,
             lambda stored: join_on(stored.where(in_span), keys, keys.columns, "left_semi"),
@@ -255,21 +256,22 @@ class DayTable:
         affected = self.scan(replaced, HIDDEN_FIELDS)
         return Removal(replaced, self.write(rest(affected)).folders if replaced else [], lambda: unwanted(affected))
 
-    def _near(self, times: DataFrame, part: str | None = None, after: int = 0) -> tuple[list[DayFolder], str]:
-        """The folders that each day's span of ``times`` reaches, and a filter by which Parquet skips the rest."""
+    def _near(self, times: DataFrame, part: str | None = None, after: int = 0) -> tuple[list[DayFolder], str, int]:
+        """The folders that each day's span of ``times`` reaches, a filter for those spans, and the number of times."""
         folders, column = self.folders(part=part), identifier(self.layout.partition_by)
         if not folders:
-            return [], "false"
-        days, spans = set(), []
+            return [], "false", 0
+        days, spans, total = set(), [], 0
         bounds = (F.unix_micros(bound("time")) for bound in (F.min, F.max))
-        for day, first, last in times.toDF("time").groupBy(utc_day("time")).agg(*bounds).collect():
+        for day, first, last, count in times.toDF("time").groupBy(utc_day("time")).agg(*bounds, F.count("*")).collect():
+            total += count
             if day is None:
                 days.add(None)
                 spans.append(f"{column} IS NULL")
             else:
                 days.update(day + timedelta(later) for later in range((last + after) // DAY - first // DAY + 1))
                 spans.append(f"{column} >= timestamp_micros({first}) AND {column} <= timestamp_micros({last + after})")
-        return [folder for folder in folders if folder.day in days], " OR ".join(spans) or "false"
+        return [folder for folder in folders if folder.day in days], " OR ".join(spans) or "false", total
 
     def commit(
         self, added: Sequence[DayFolder], replaced: Sequence[DayFolder] = (), progress: Progress | None = None

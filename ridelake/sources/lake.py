@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import Period, time_span
 from ridelake.functions.convert import folder_time
 from ridelake.functions.sql_text import identifier, literal, query_over
+from ridelake.operators.keyed import sized
 from ridelake.sources.file_source import define_file_tables
 from ridelake.sources.objects import (
     ObjectStore,
@@ -49,7 +50,6 @@ IS_NOT_BLANK = r"line RLIKE '\\S'"
 _ARRIVALS = "arrivals"
 _IS_DATA_FILE = "path RLIKE " + literal(rf"^{LAYER}/source=[^/]+/{MINUTE_FOLDER}/[^/]+\.json\z")
 _PACKED_FILE = "from_json(value, 'path STRING, size BIGINT, modified BIGINT, content STRING', map('mode', 'FAILFAST'))"
-_BROADCAST_PATHS = 200_000
 _DAYS_PER_TASK = 8
 
 
@@ -114,7 +114,7 @@ class Lake:
             return files
         days = {name.removeprefix(f"{PACKED}/").rpartition("/")[0] for name in packs}
         newer = checkpoint(loose.where(F.substring_index("path", "/hour=", 1).isin(days)).select("path"))
-        return files.join(F.broadcast(newer) if newer.count() <= _BROADCAST_PATHS else newer, "path", "left_anti")
+        return files.join(sized(newer, newer.count()), "path", "left_anti")
 
     def files(self, source: str, period: Period | None = None) -> DataFrame:
         """The source's data files, loose or packed, or those whose folder time lies in ``period``."""

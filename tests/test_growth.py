@@ -1,18 +1,25 @@
 """What must not grow with the data: the driver's share of the work, and what one task holds at a time."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ridelake.functions.records import INTEGER, TEXT
+from ridelake.operators import keyed
 from ridelake.plans.bronze.compaction import compact_lake
 from ridelake.plans.bronze.external import define_external_table
+from ridelake.plans.silver.recovery import lake_replace_and_reload
 from ridelake.sources.workspace import new_name
 from tests.support import (
     at,
+    frame,
     plan_of,
+    reading,
     upload,
     values,
+    write_datasets,
 )
 
 
@@ -20,6 +27,20 @@ def files_listed_by_the_driver(spark):
     return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that holds, after the block, the physical plans of the queries that ran in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(200)
+        return {it.executionId(): it for it in map(latest.apply, range(latest.size()))}
+
+    plans, last = [], max(executions(), default=-1)
+    yield plans
+    plans.extend(it.physicalPlanDescription() for number, it in executions().items() if number > last)
+
+
 def test_tasks_list_and_share_the_files_of_a_table_of_ones_own(spark, lake, lake_root):
     folder = lake_root / "other" / "site=New%20York"
     folder.mkdir(parents=True)
@@ -40,3 +61,21 @@ def test_a_query_that_compaction_overtakes_fails_instead_of_missing_files(spark,
     compact_lake(lake, at(days=1).date())
     with pytest.raises(PySparkException, match="compacted during the query"):
         lines.collect()
+
+
+def test_the_texts_of_replaced_files_are_not_broadcast(spark, tmp_path):
+    path = "layer=bronze/source=queue_times/year=2025/month=03/day=30/hour=12/minute=00/a.json"
+    uploads = [{"upload_id": it, "path": path, "content": f'{{"park_id": {it}}}', "uploaded_at": at()} for it in (1, 2)]
+    report = lake_replace_and_reload(spark, write_datasets(tmp_path, lake_files=uploads))
+    assert "Broadcast" not in plan_of(report)
+    assert values(report, "uploads", "content") == [(2, '{"park_id": 2}')]
+
+
+def test_many_keys_to_remove_are_not_broadcast_however_small_their_files(spark, queue_table, monkeypatch):
+    readings = frame(spark, "ride_history", [reading(at(), ride_id) for ride_id in range(5)])
+    queue_table.append(readings.withColumn("wait_time_category", F.lit("Short")))
+    monkeypatch.setattr(keyed, "_BROADCAST_ROWS", 2, raising=False)
+    for count in (2, 3):
+        keys = queue_table.read().where(f"ride_id < {count}").select("timestamp", "ride_id")
+        removed = queue_table.without_keys(keys)
+        assert (removed.rows().count(), "Broadcast" in plan_of(removed.rows())) == (count, count == 2)

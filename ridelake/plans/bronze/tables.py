@@ -117,7 +117,7 @@ def set_up_bronze(
     """Define both tables in ``namespace`` as views on the lake's files, those that arrive later included."""
     ensure_namespace(lake.spark, namespace, lake.home.root)
     for table, name in ((BRONZE_QUEUE, queue_name), (BRONZE_PARKS, parks_name)):
-        judged = judged_query(f"({lake.lines_query(table.source)})", table.shape)
+        judged = judged_query(f"({lake.lines_query(table.source, namespace)})", table.shape)
         define_view(lake.spark, namespace, name, table.rows_query(f"({judged})", strict))
 
 

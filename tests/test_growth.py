@@ -10,6 +10,7 @@ from ridelake.functions.records import INTEGER, TEXT
 from ridelake.operators import keyed
 from ridelake.plans.bronze.compaction import compact_lake
 from ridelake.plans.bronze.external import define_external_table
+from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.silver.recovery import lake_replace_and_reload
 from ridelake.sources.workspace import new_name
 from tests.support import (
@@ -79,3 +80,12 @@ def test_many_keys_to_remove_are_not_broadcast_however_small_their_files(spark,
         keys = queue_table.read().where(f"ride_id < {count}").select("timestamp", "ride_id")
         removed = queue_table.without_keys(keys)
         assert (removed.rows().count(), "Broadcast" in plan_of(removed.rows())) == (count, count == 2)
+
+
+def test_tasks_list_the_files_of_the_bronze_tables_within_their_namespace(spark, lake, lake_root):
+    for minute in range(3):
+        upload(lake_root, at(minute), "park.json", {"park_id": minute})
+    namespace, listed, others = new_name("raw"), files_listed_by_the_driver(spark), values(spark.sql("SHOW TABLES"))
+    set_up_bronze(lake, namespace)
+    assert values(spark.table(f"{namespace}.queue_times"), "park_id") == [(0,), (1,), (2,)]
+    assert (files_listed_by_the_driver(spark), values(spark.sql("SHOW TABLES"))) == (listed, others)

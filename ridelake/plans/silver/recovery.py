@@ -22,7 +22,7 @@ from ridelake.sources.datasets import read_dataset, read_documents
 from ridelake.sources.day_table import HIDDEN_FIELDS, ROWS, SOURCE_FILE, DayTable
 from ridelake.sources.feed import QUEUE_SOURCE
 from ridelake.sources.lake import Lake
-from ridelake.sources.objects import ObjectStore, write_files
+from ridelake.sources.objects import ObjectStore, small_batches, write_files
 from ridelake.sources.replay import wave_ends
 from ridelake.sources.workspace import checkpoint, new_workspace
 
@@ -110,7 +110,8 @@ def lake_replace_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.store(paths.withColumnRenamed("old", "content"))
     before = load("rows_before").drop("wait_sum")
     replacements = paths.where("uploads > 1").select("path", F.col("new").alias("content"))
-    write_files(replacements, _StopsMidway(lake.objects.root)).count()
+    with small_batches(spark):
+        write_files(replacements, _StopsMidway(lake.objects.root)).count()
     at_stop = contents("content_at_stop")
     lake.store(replacements)
 

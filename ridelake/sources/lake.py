@@ -34,6 +34,7 @@ from ridelake.sources.objects import (
     find_files,
     list_files,
     read_files,
+    small_batches,
     stored_name,
     subfolders,
     write_files,
@@ -72,7 +73,8 @@ class Lake:
         """
         stored = write_files(files.select("path", "content", *noted), self.objects)
         entry = self.home.path(f"{_ARRIVALS}/{new_name('stored')}")
-        stored.write.parquet(entry)
+        with small_batches(files.sparkSession):
+            stored.write.parquet(entry)
         return files.sparkSession.read.schema(stored.schema).parquet(entry)
 
     def day_folders(self, source: str, period: Period | None = None, packed: bool = False) -> dict[str, date | None]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import cached_property
 from itertools import batched, chain
 from posixpath import dirname
@@ -17,11 +18,11 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridelake.session import ship_with_tasks
+from ridelake.session import default_setting, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -189,10 +190,15 @@ def with_contents(listings: Iterable[pa.RecordBatch], store: ObjectStore) -> Ite
             yield part.append_column("content", pa.array(store.each(text_of, part["path"].to_pylist())))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python few bytes at a time for the length of a block. A task holds several copies of its batch."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
 def write_files(files: DataFrame, store: ObjectStore) -> DataFrame:
     """The rows without their ``content``; computing them stores it at their ``path``, which must be unique.
 
-    A task that runs again finds its files in place and changes nothing.
+    A task that runs again finds its files in place and changes nothing. Compute the rows within ``small_batches``.
     """
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from ridelake.plans.bronze.compaction import compact_lake
 from ridelake.plans.bronze.external import define_external_table
 from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.silver.recovery import lake_replace_and_reload
+from ridelake.sources.objects import ObjectStore
 from ridelake.sources.workspace import new_name
 from tests.support import (
     at,
@@ -89,3 +90,15 @@ def test_tasks_list_the_files_of_the_bronze_tables_within_their_namespace(spark,
     set_up_bronze(lake, namespace)
     assert values(spark.table(f"{namespace}.queue_times"), "park_id") == [(0,), (1,), (2,)]
     assert (files_listed_by_the_driver(spark), values(spark.sql("SHOW TABLES"))) == (listed, others)
+
+
+def test_a_task_stores_large_files_a_few_at_a_time(spark, lake):
+    class Frugal(ObjectStore):
+        def replace_all(self, files):
+            if sum(len(content) for _, content in files) > 4_000_000:
+                raise MemoryError
+            super().replace_all(files)
+
+    lake.objects = Frugal(lake.objects.root)
+    files = spark.range(40, numPartitions=1).selectExpr("concat('a/', id) AS path", "repeat('x', 500000) AS content")
+    assert lake.store(files).count() == 40

@@ -33,7 +33,7 @@ _UNSAFE = re.compile(r"(?<![^/])[._]|[%:\\\x00-\x1f]")
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _PARALLEL_REQUESTS = 16
-_BATCH_BYTES = 1 << 24
+_BATCH_BYTES = 1 << 21
 
 
 def file_system_of(path: str) -> tuple[FileSystem, str]:
@@ -179,20 +179,28 @@ def read_files(listing: DataFrame, store: ObjectStore) -> DataFrame:
 def with_contents(listings: Iterable[pa.RecordBatch], store: ObjectStore) -> Iterator[pa.RecordBatch]:
     """What one task of ``read_files`` does."""
 
-    def text_of(path: str) -> str:
+    def content_of(path: str) -> bytes:
         if (content := store.read(path)) is None:
             raise FileNotFoundError(f"{store.root}/{path}")
-        return content.decode(errors="replace")
+        return content
 
     for batch in listings:
         step = max(_BATCH_BYTES // max([1, *batch["size"].to_pylist()]), 1)
         for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
-            yield part.append_column("content", pa.array(store.each(text_of, part["path"].to_pylist())))
+            yield part.append_column("content", _as_text(store.each(content_of, part["path"].to_pylist())))
+
+
+def _as_text(contents: list[bytes]) -> pa.Array:
+    """Valid UTF-8 is passed on as it is, since a Python string takes up to four bytes for every character."""
+    try:
+        return pa.array(contents, pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([content.decode(errors="replace") for content in contents])
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Hand Python few bytes at a time for the length of a block. A task holds several copies of its batch."""
-    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
 def write_files(files: DataFrame, store: ObjectStore) -> DataFrame:

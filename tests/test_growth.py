@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ridelake.plans.bronze.compaction import compact_lake
 from ridelake.plans.bronze.external import define_external_table
 from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.silver.recovery import lake_replace_and_reload
-from ridelake.sources.objects import ObjectStore
+from ridelake.sources.objects import ObjectStore, with_contents
 from ridelake.sources.workspace import new_name
 from tests.support import (
     at,
@@ -102,3 +103,14 @@ def test_a_task_stores_large_files_a_few_at_a_time(spark, lake):
     lake.objects = Frugal(lake.objects.root)
     files = spark.range(40, numPartitions=1).selectExpr("concat('a/', id) AS path", "repeat('x', 500000) AS content")
     assert lake.store(files).count() == 40
+
+
+def test_a_task_reads_large_files_a_few_at_a_time(tmp_path):
+    # The broken byte in the last file is made up for the test.
+    contents = ["é".encode() * 250_000] * 19 + [b"a\xffb"]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    listing = pa.record_batch({"path": list(map(str, range(20))), "size": list(map(len, contents))})
+    batches = list(with_contents([listing], ObjectStore(str(tmp_path))))
+    assert max(batch.nbytes for batch in batches) < 4_000_000
+    assert pa.Table.from_batches(batches)["content"].to_pylist() == ["é" * 250_000] * 19 + ["a\ufffdb"]

@@ -12,6 +12,7 @@ from ridelake.operators import keyed
 from ridelake.plans.bronze.compaction import compact_lake
 from ridelake.plans.bronze.external import define_external_table
 from ridelake.plans.bronze.tables import set_up_bronze
+from ridelake.plans.ingest.run import land_runs
 from ridelake.plans.silver.recovery import lake_replace_and_reload
 from ridelake.sources.objects import ObjectStore, with_contents
 from ridelake.sources.workspace import new_name
@@ -20,6 +21,8 @@ from tests.support import (
     frame,
     plan_of,
     reading,
+    response,
+    settings,
     upload,
     values,
     write_datasets,
@@ -93,7 +96,10 @@ def test_tasks_list_the_files_of_the_bronze_tables_within_their_namespace(spark,
     assert (files_listed_by_the_driver(spark), values(spark.sql("SHOW TABLES"))) == (listed, others)
 
 
-def test_a_task_stores_large_files_a_few_at_a_time(spark, lake):
+@pytest.fixture
+def frugal_lake(lake):
+    """A lake whose tasks fail when they are given more than a few megabytes to store at once."""
+
     class Frugal(ObjectStore):
         def replace_all(self, files):
             if sum(len(content) for _, content in files) > 4_000_000:
@@ -101,8 +107,12 @@ def test_a_task_stores_large_files_a_few_at_a_time(spark, lake):
             super().replace_all(files)
 
     lake.objects = Frugal(lake.objects.root)
+    return lake
+
+
+def test_a_task_stores_large_files_a_few_at_a_time(spark, frugal_lake):
     files = spark.range(40, numPartitions=1).selectExpr("concat('a/', id) AS path", "repeat('x', 500000) AS content")
-    assert lake.store(files).count() == 40
+    assert frugal_lake.store(files).count() == 40
 
 
 def test_a_task_reads_large_files_a_few_at_a_time(tmp_path):
@@ -114,3 +124,10 @@ def test_a_task_reads_large_files_a_few_at_a_time(tmp_path):
     batches = list(with_contents([listing], ObjectStore(str(tmp_path))))
     assert max(batch.nbytes for batch in batches) < 4_000_000
     assert pa.Table.from_batches(batches)["content"].to_pylist() == ["é" * 250_000] * 19 + ["a\ufffdb"]
+
+
+def test_runs_with_long_park_lists_are_landed_a_few_files_at_a_time(spark, frugal_lake):
+    lists = [response(run, [{"id": 1, "name": "x" * 500_000}], time=at(run), run_id=run) for run in range(12)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert land_runs(frame(spark, "api_responses", lists), frugal_lake).parks_found == 12
+    assert frugal_lake.lines("parks_metadata").count() == 12

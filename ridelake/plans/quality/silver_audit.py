@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import utc_day
@@ -72,9 +72,17 @@ def reconcile(bronze: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def repeated_keys(readings: DataFrame) -> DataFrame:
-    """The row keys that several readings share, and whether those readings disagree."""
+    """The row keys that several readings share, and whether those readings disagree.
+
+    Nearly all keys are unique, so grouping ahead of the shuffle would save nothing. The readings are shuffled once, by
+    snapshot, whose rows compress well together, and only those with a shared key are grouped.
+    """
+    holders = F.count("*").over(Window.partitionBy(*ROW_KEY))
     return (
-        readings.groupBy(*readings.columns)
+        readings.repartition(*SNAPSHOT_KEY)
+        .withColumn("holders", holders)
+        .where("holders > 1")
+        .groupBy(*readings.columns)
         .count()
         .groupBy(*ROW_KEY)
         .agg(
@@ -84,7 +92,6 @@ def repeated_keys(readings: DataFrame) -> DataFrame:
             F.min("wait_time").alias("min_wait"),
             F.max("wait_time").alias("max_wait"),
         )
-        .where("row_count > 1")
     )
 
 

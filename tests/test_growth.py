@@ -13,6 +13,7 @@ from ridelake.plans.bronze.compaction import compact_lake
 from ridelake.plans.bronze.external import define_external_table
 from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.ingest.run import land_runs
+from ridelake.plans.quality.silver_audit import repeated_keys
 from ridelake.plans.silver.recovery import lake_replace_and_reload
 from ridelake.sources.objects import ObjectStore, with_contents
 from ridelake.sources.workspace import new_name
@@ -131,3 +132,10 @@ def test_runs_with_long_park_lists_are_landed_a_few_files_at_a_time(spark, fruga
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         assert land_runs(frame(spark, "api_responses", lists), frugal_lake).parks_found == 12
     assert frugal_lake.lines("parks_metadata").count() == 12
+
+
+def test_repeated_keys_are_found_with_one_shuffle(spark):
+    rows = [reading(at(), 1), reading(at(), None), reading(at(), None), reading(at(), None, 9)]
+    found = repeated_keys(frame(spark, "ride_history", rows))
+    assert plan_of(found).count(") Exchange") == 1
+    assert values(found) == [(at(), 1, None, None, 3, 2, True, 5, 9)]

@@ -83,10 +83,12 @@ def load_changed_files(lake: Lake, step: Step, period: Period | None = None, str
         return files.join(known.select(*_VERSION).hint("merge"), _VERSION, "left_anti")
 
     tasks = lake.spark.sparkContext.defaultParallelism
-    changed = lake.read(checkpoint(unknown(loose).repartition(tasks, "path")))
+    listed = checkpoint(unknown(loose).repartition(tasks, "path"))
+    changed, is_current = lake.read(listed), listed.isEmpty()
     if packs:
-        changed = changed.unionByName(checkpoint(unknown(lake.unpack(packs, loose, period).drop("pack"))))
-    report = StepReport(step.source, step.name) if changed.isEmpty() else load_files(changed, step, strict)
+        packed = checkpoint(unknown(lake.unpack(packs, loose, period).drop("pack")))
+        changed, is_current = changed.unionByName(packed), is_current and packed.isEmpty()
+    report = StepReport(step.source, step.name) if is_current else load_files(changed, step, strict)
     if packs and period is None:
         step.ledger.commit([], progress=Progress(_PACKS_JOB, max(packs.values()) + 1))
     return report

@@ -13,6 +13,7 @@ from contextlib import AbstractContextManager
 from functools import cached_property
 from itertools import batched, chain
 from posixpath import dirname
+from secrets import token_hex
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -29,7 +30,7 @@ ship_with_tasks(__name__)
 RETIRED = "_retired"
 
 # What would hide a name from Spark's readers, trip them, or lead out of the root. It is stored percent-encoded.
-_UNSAFE = re.compile(r"(?<![^/])[._]|[%:\\\x00-\x1f]")
+_UNSAFE = re.compile(r"[._%:\\\x00-\x1f](?<![^/][._])")
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _PARALLEL_REQUESTS = 16
@@ -50,6 +51,7 @@ class ObjectStore:
 
     def __init__(self, root: str) -> None:
         self.root = root
+        self._last_folder: str | None = None
 
     @cached_property
     def _connection(self) -> tuple[FileSystem, str]:
@@ -79,7 +81,8 @@ class ObjectStore:
 
         An object store does that by itself. Elsewhere a hidden draft is renamed over the file; no folder ever is.
         """
-        earlier, name = self.read(path), self._full(path)
+        name = self._full(path)
+        earlier = self.read(path) if self._files.get_file_info(name).type != FileType.NotFound else None
         if earlier == content:
             return
         if self._files.type_name in _OBJECT_STORES:
@@ -97,8 +100,10 @@ class ObjectStore:
     def draft(self, path: str, content: bytes) -> str:
         """Write ``content`` beside ``path``, under a name that readers skip."""
         folder = dirname(self._full(path))
-        self._files.create_dir(folder)
-        return self._write(f"{folder}/.{uuid4().hex}.draft", content)
+        if folder != self._last_folder:
+            self._files.create_dir(folder)
+            self._last_folder = folder
+        return self._write(f"{folder}/.{token_hex(16)}.draft", content)
 
     def retire(self, path: str, content: bytes) -> None:
         """Move a file below ``RETIRED``, provided that it still has ``content``. Nothing is deleted."""

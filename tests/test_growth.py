@@ -1,6 +1,7 @@
 """What must not grow with the data: the driver's share of the work, and what one task holds at a time."""
 
 from contextlib import contextmanager
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from ridelake.plans.bronze.external import define_external_table
 from ridelake.plans.bronze.tables import set_up_bronze
 from ridelake.plans.ingest.run import land_runs
 from ridelake.plans.quality.silver_audit import repeated_keys
+from ridelake.plans.silver.lake_loads import load_changed_files
 from ridelake.plans.silver.recovery import lake_replace_and_reload
 from ridelake.sources.objects import ObjectStore, with_contents
 from ridelake.sources.workspace import new_name
@@ -23,6 +25,7 @@ from tests.support import (
     plan_of,
     reading,
     response,
+    ride,
     settings,
     upload,
     values,
@@ -139,3 +142,27 @@ def test_repeated_keys_are_found_with_one_shuffle(spark):
     found = repeated_keys(frame(spark, "ride_history", rows))
     assert plan_of(found).count(") Exchange") == 1
     assert values(found) == [(at(), 1, None, None, 3, 2, True, 5, 9)]
+
+
+def test_new_files_of_one_folder_make_it_once_and_are_not_opened_first(tmp_path):
+    store = ObjectStore(str(tmp_path))
+    files = Mock(wraps=store._files, type_name="local")
+    store._connection = files, str(tmp_path)
+    store.replace_all([(f"a/{number}", b"{}") for number in range(5)])
+    assert (files.create_dir.call_count, files.open_input_file.call_count) == (1, 0)
+    assert [file.read_text() for file in (tmp_path / "a").iterdir()] == ["{}"] * 5
+
+
+def test_a_load_opens_each_changed_file_once(spark, lake, lake_root, warehouse, tmp_path):
+    opened = tmp_path / "opened"
+
+    class Recording(ObjectStore):
+        def read(self, path):
+            with opened.open("a") as log:
+                print(path, file=log)
+            return super().read(path)
+
+    upload(lake_root, at(), "park_1.json", {"park_id": 1, "rides": [ride(1)]})
+    lake.objects = Recording(lake.objects.root)
+    assert load_changed_files(lake, warehouse.steps(spark)[0]).rows_loaded == 1
+    assert len(opened.read_text().splitlines()) == 1

@@ -70,7 +70,8 @@ def upsert_rows(bronze: DataFrame, table: DayTable, strict: bool = False) -> Ups
 
     With ``strict``, a stored key that several source rows claim is an error and the table stays as it was.
     """
-    source = QUEUE_TRANSFORM.good_rows(bronze, "uploaded_at")
+    # Few keys repeat, so choosing winners ahead of the shuffle too would sort and spill all rows for nothing.
+    source = QUEUE_TRANSFORM.good_rows(bronze, "uploaded_at").repartition(*SNAPSHOT_KEY)
     winners = greatest_per_key(source, ROW_KEY, [*_PRECEDENCE, "wait_time_category"], F.count("*").alias("claims"))
     new = table.write(_doing(winners, "inserted"), extra_columns=["action", "claims"])
 

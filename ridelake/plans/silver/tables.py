@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import waits
 from ridelake.registry import job
+from ridelake.session import folders_side_by_side
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import DayTable, Layout
 from ridelake.sources.workspace import new_workspace
@@ -39,9 +40,14 @@ def new_parks_table(spark: SparkSession) -> DayTable:
 
 
 def queue_table_from_history(spark: SparkSession, data_dir: str) -> DayTable:
-    """A new queue table that holds ``ride_history``, each wait with its category."""
+    """A new queue table that holds ``ride_history``, each wait with its category.
+
+    A stored table is cut into even parts already, so each task writes the rows that it reads and none is shuffled.
+    """
     table = new_queue_table(spark)
-    table.replace(read_dataset(spark, data_dir, "ride_history").withColumn("wait_time_category", waits.category()))
+    history = read_dataset(spark, data_dir, "ride_history").withColumn("wait_time_category", waits.category())
+    with folders_side_by_side(spark):
+        table.commit(table.write(history, rebalance=False).folders)
     return table
 
 

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # All of these only affect speed and display: results are the same in any session.
 SETTINGS = {
@@ -18,7 +19,7 @@ SETTINGS = {
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     _TIMESTAMP_ENCODING: "TIMESTAMP_MICROS",
     # A task that holds a few days writes them side by side instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_FILES: "16",
     # Hot join keys and oversized days are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -71,3 +72,8 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 def timestamps_with_statistics(spark: SparkSession) -> AbstractContextManager[None]:
     """Write Parquet timestamps as ``SETTINGS`` say for the length of a block; readers take either encoding."""
     return default_setting(spark, _TIMESTAMP_ENCODING, SETTINGS[_TIMESTAMP_ENCODING])
+
+
+def folders_side_by_side(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tasks write to a few partition folders without sorting their rows, for the length of a block."""
+    return default_setting(spark, _OPEN_FILES, SETTINGS[_OPEN_FILES])

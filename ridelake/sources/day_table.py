@@ -198,20 +198,21 @@ class DayTable:
         used = {folder.name for folder in self.folders()}
         return [self._home.path(name) for name in self._home.glob("write=*/dt=*/part=*") if name not in used]
 
-    def write(self, rows: DataFrame, extra_columns: Sequence[str] = ()) -> Written:
+    def write(self, rows: DataFrame, extra_columns: Sequence[str] = (), rebalance: bool = True) -> Written:
         """Write the table's columns of ``rows`` beside it; readers do not see them before ``commit``.
 
         Rebalancing gives each small day one file and spreads a large day over as many tasks as it needs.
-        Rows are counted after that shuffle, in the final stage, where a repeated task counts once.
+        Without ``rebalance`` nothing is shuffled, and each task writes a file for every day that it holds.
+        Rows are counted in the final stage, where a repeated task counts once.
         """
         name = f"write=w{uuid4().hex}"
         hidden = [column for column in (RAW_VALUES, SOURCE_FILE) if column in rows.columns]
         is_bad = F.col(RAW_VALUES).isNotNull() if RAW_VALUES in hidden else F.lit(False)
         by_day = (_DAY_BUCKETS, "dt") if self.layout.partition_by else ()
         counts = Observation()
+        dated = rows.select(*self.layout.columns, *extra_columns, *hidden, self._day().alias("dt"))
         placed = (
-            rows.select(*self.layout.columns, *extra_columns, *hidden, self._day().alias("dt"))
-            .hint("rebalance", *by_day)
+            (dated.hint("rebalance", *by_day) if rebalance else dated)
             .observe(counts, F.count_if(~is_bad).alias("rows"), F.count_if(is_bad).alias("quarantined"))
             .withColumn("part", F.when(is_bad, QUARANTINE).otherwise(ROWS))
         )

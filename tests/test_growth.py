@@ -17,6 +17,7 @@ from ridelake.plans.ingest.run import land_runs
 from ridelake.plans.quality.silver_audit import repeated_keys
 from ridelake.plans.silver.lake_loads import load_changed_files
 from ridelake.plans.silver.recovery import lake_replace_and_reload
+from ridelake.plans.silver.tables import queue_table_from_history
 from ridelake.sources.objects import ObjectStore, with_contents
 from ridelake.sources.workspace import new_name
 from tests.support import (
@@ -166,3 +167,12 @@ def test_a_load_opens_each_changed_file_once(spark, lake, lake_root, warehouse,
     lake.objects = Recording(lake.objects.root)
     assert load_changed_files(lake, warehouse.steps(spark)[0]).rows_loaded == 1
     assert len(opened.read_text().splitlines()) == 1
+
+
+def test_history_in_any_order_is_stored_by_day_without_a_shuffle(spark, tmp_path):
+    rows = [reading(at(days=number * 7 % 20), number) for number in range(60)]
+    with executed_plans(spark) as plans:
+        table = queue_table_from_history(spark, write_datasets(tmp_path, ride_history=rows))
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert (len(table.folders()), table.read().count()) == (20, 60)
+    assert values(table.read({at().date()}), "ride_id") == [(0,), (20,), (40,)]

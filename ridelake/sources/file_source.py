@@ -22,14 +22,13 @@ from pyspark.sql.types import StructType
 
 from ridelake.functions.sql_text import identifier, literal
 from ridelake.session import ship_with_tasks
-from ridelake.sources.objects import ObjectStore, with_contents
+from ridelake.sources.objects import BATCH_FILES, ObjectStore, with_contents
 
 ship_with_tasks(__name__)
 
 # Once the driver knows this many folders, it leaves the levels below them to the tasks.
 _ENOUGH_FOLDERS = 4096
 _FOLDERS_PER_TASK = 32
-_FILES_PER_BATCH = 2048
 
 
 class _AsStored(ObjectStore):
@@ -94,7 +93,7 @@ class _Reader(DataSourceReader):
         store = _AsStored(self.options["root"])
         files = (file for folder in share.folders for file in store.json_files(folder, share.depth))
         own = (file for file in files if crc32(file["path"].encode()) % share.count == share.number)
-        batches = (pa.RecordBatch.from_pylist(some) for some in batched(own, _FILES_PER_BATCH))
+        batches = (pa.RecordBatch.from_pylist(some) for some in batched(own, BATCH_FILES))
         for batch in with_contents(batches, store) if "content" in self.columns else batches:
             paths = pa.array(map(unquote, batch["path"].to_pylist()), pa.string())
             yield batch.set_column(0, "path", paths).select(self.columns)

@@ -28,6 +28,7 @@ from ridelake.session import default_setting, ship_with_tasks
 ship_with_tasks(__name__)
 
 RETIRED = "_retired"
+BATCH_FILES = 2048
 
 # What would hide a name from Spark's readers, trip them, or lead out of the root. It is stored percent-encoded.
 _UNSAFE = re.compile(r"[._%:\\\x00-\x1f](?<![^/][._])")
@@ -69,6 +70,11 @@ class ObjectStore:
             if not child.base_name.startswith((".", "_")):
                 yield f"{folder}/{unquote(child.base_name)}", child
 
+    def children_of_all(self, folders: Iterable[str]) -> Iterator[tuple[str, FileInfo]]:
+        """Holds no more listings than it requests at a time."""
+        for some in batched(folders, 1 if self._files.type_name == "local" else _PARALLEL_REQUESTS):
+            yield from chain.from_iterable(self.each(lambda folder: list(self.children(folder)), some))
+
     def status(self, path: str) -> FileInfo:
         return self._files.get_file_info(self._full(path))
 
@@ -153,9 +159,8 @@ def list_files(folders: DataFrame, store: ObjectStore) -> DataFrame:
     """The files directly in ``folders``, empty ones too: ``path``, ``size`` and ``modified``, in epoch milliseconds."""
 
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in batched(batch["path"].to_pylist(), 4 * _PARALLEL_REQUESTS):
-                yield _listing(chain.from_iterable(store.each(lambda folder: list(store.children(folder)), some)))
+        found = store.children_of_all(folder for batch in batches for folder in batch["path"].to_pylist())
+        return map(_listing, batched(found, BATCH_FILES))
 
     return folders.select("path").mapInArrow(list_all, from_arrow_schema(_LISTING))
 

@@ -18,7 +18,7 @@ from ridelake.plans.quality.silver_audit import repeated_keys
 from ridelake.plans.silver.lake_loads import load_changed_files
 from ridelake.plans.silver.recovery import lake_replace_and_reload
 from ridelake.plans.silver.tables import queue_table_from_history
-from ridelake.sources.objects import ObjectStore, with_contents
+from ridelake.sources.objects import ObjectStore, list_files, with_contents
 from ridelake.sources.workspace import new_name
 from tests.support import (
     at,
@@ -176,3 +176,18 @@ def test_history_in_any_order_is_stored_by_day_without_a_shuffle(spark, tmp_path
     assert plans and not any("Exchange" in plan for plan in plans)
     assert (len(table.folders()), table.read().count()) == (20, 60)
     assert values(table.read({at().date()}), "ride_id") == [(0,), (20,), (40,)]
+
+
+def test_a_task_hands_on_a_listing_before_it_has_seen_all_its_folders(tmp_path):
+    for folder in "abc":
+        (tmp_path / folder).mkdir()
+        for number in range(1500):
+            (tmp_path / folder / str(number)).touch()
+    store, folders = ObjectStore(str(tmp_path)), Mock()
+    store.children = Mock(wraps=store.children)
+    list_files(folders, store)
+    task, _ = folders.select().mapInArrow.call_args.args
+    batches = task([pa.record_batch({"path": list("abc")})])
+    first = next(batches)
+    assert store.children.call_count == 2
+    assert len(first) + sum(map(len, batches)) == 4500

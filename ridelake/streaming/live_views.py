@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import waits
 from ridelake.functions.clock import MINUTE, period_start
 from ridelake.functions.waits import RIDE_KEY, having, posted_waits
-from ridelake.operators.keyed import greatest_per_key, join_on
+from ridelake.operators.keyed import greatest_per_key, join_on, sized
 from ridelake.plans.gold.parks import ATTRIBUTES, latest_values
 from ridelake.plans.silver.tables import PARK_FIELDS
 from ridelake.plans.silver.transform import PARKS_TRANSFORM
@@ -71,8 +71,11 @@ def keep_ride_board(readings: DataFrame, table: DayTable, checkpoint: str) -> No
 
 
 def _upsert_rides(batch: DataFrame, table: DayTable, progress: Progress) -> None:
-    board = _latest_with_stored(batch, table, RIDE_KEY, _RIDE_PRECEDENCE)
-    table.replace(board.withColumn("wait_time_category", waits.category()), progress=progress)
+    """Comparing whole rows takes a sort, so the batch is first cut down to each ride's latest time without one."""
+    with cached(batch.groupBy(*RIDE_KEY).agg(F.max("timestamp").alias("timestamp"))) as times:
+        latest = join_on(batch, sized(times, times.count()), times.columns, "left_semi")
+        board = _latest_with_stored(latest, table, RIDE_KEY, _RIDE_PRECEDENCE)
+        table.replace(board.withColumn("wait_time_category", waits.category()), progress=progress)
 
 
 def keep_distinct_updates(readings: DataFrame, table: DayTable, checkpoint: str) -> None:

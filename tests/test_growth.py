@@ -19,7 +19,9 @@ from ridelake.plans.silver.lake_loads import load_changed_files
 from ridelake.plans.silver.recovery import lake_replace_and_reload
 from ridelake.plans.silver.tables import queue_table_from_history
 from ridelake.sources.objects import ObjectStore, list_files, with_contents
+from ridelake.sources.replay import replay
 from ridelake.sources.workspace import new_name
+from ridelake.streaming import live_views
 from tests.support import (
     at,
     frame,
@@ -191,3 +193,26 @@ def test_a_task_hands_on_a_listing_before_it_has_seen_all_its_folders(tmp_path):
     first = next(batches)
     assert store.children.call_count == 2
     assert len(first) + sum(map(len, batches)) == 4500
+
+
+def test_a_replay_sorts_nothing_even_in_a_session_that_the_library_did_not_build(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    data_dir = write_datasets(tmp_path, ride_history=[reading(at(minute)) for minute in range(9)])
+    with executed_plans(session) as plans:
+        assert len(list(replay(session, data_dir, "ride_history"))) == 3
+    assert plans and not any("Sort " in plan for plan in plans)
+
+
+def test_only_the_latest_readings_of_each_ride_compete_for_the_board(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return keyed.greatest_per_key(rows, *arguments)
+
+    monkeypatch.setattr(live_views, "greatest_per_key", counting)
+    rows = [reading(at(minute), wait=wait) for minute in range(30) for wait in (minute, None)]
+    board = live_views.stream_current_ride_status(spark, write_datasets(tmp_path, ride_history=rows))
+    assert values(board, "timestamp", "wait_time") == [(at(29), 29)]
+    assert compared == [2, 3, 3]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import waits
 from ridelake.registry import job
-from ridelake.session import folders_side_by_side
+from ridelake.session import write_folders_side_by_side
 from ridelake.sources.datasets import read_dataset
 from ridelake.sources.day_table import DayTable, Layout
 from ridelake.sources.workspace import new_workspace
@@ -46,8 +46,8 @@ def queue_table_from_history(spark: SparkSession, data_dir: str) -> DayTable:
     """
     table = new_queue_table(spark)
     history = read_dataset(spark, data_dir, "ride_history").withColumn("wait_time_category", waits.category())
-    with folders_side_by_side(spark):
-        table.commit(table.write(history, rebalance=False).folders)
+    write_folders_side_by_side(spark)
+    table.commit(table.write(history, rebalance=False).folders)
     return table
 
 

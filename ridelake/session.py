@@ -74,6 +74,10 @@ def timestamps_with_statistics(spark: SparkSession) -> AbstractContextManager[No
     return default_setting(spark, _TIMESTAMP_ENCODING, SETTINGS[_TIMESTAMP_ENCODING])
 
 
-def folders_side_by_side(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let tasks write to a few partition folders without sorting their rows, for the length of a block."""
-    return default_setting(spark, _OPEN_FILES, SETTINGS[_OPEN_FILES])
+def write_folders_side_by_side(spark: SparkSession) -> None:
+    """Let tasks write to a few partition folders without sorting their rows, unless the session's owner has chosen.
+
+    The setting stays: taking it back would fail a write that another thread has just planned without a sort.
+    """
+    if not spark.conf.get(_OPEN_FILES, None):
+        spark.conf.set(_OPEN_FILES, SETTINGS[_OPEN_FILES])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import time_span
-from ridelake.session import folders_side_by_side, timestamps_with_statistics
+from ridelake.session import timestamps_with_statistics, write_folders_side_by_side
 from ridelake.sources.datasets import ARRIVAL_COLUMNS, JSON_DATASETS, read_dataset, read_documents
 from ridelake.sources.storage import Folder
 from ridelake.sources.workspace import shared_folder
@@ -41,9 +41,10 @@ def replay(
     numbered = spread.select(*columns, wave_number(arrival, wave_ends(rows, arrival, waves)).alias("wave"))
     reader = spark.readStream.schema(numbered.drop("wave").schema).option("recursiveFileLookup", True)
 
+    write_folders_side_by_side(spark)
     shared = Folder(spark, shared_folder(spark))
     with shared.scratch("replays") as home:
-        with timestamps_with_statistics(spark), folders_side_by_side(spark):
+        with timestamps_with_statistics(spark):
             numbered.write.partitionBy("wave").parquet(shared.path(f"{home}/pending"))
         for number, wave in enumerate(shared.glob(f"{home}/pending/wave=*")):
             shared.move(wave, f"{home}/inbox/{number}")

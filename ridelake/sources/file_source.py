@@ -56,7 +56,7 @@ class _AsStored(ObjectStore):
 
     def last_change(self, folder: str) -> int:
         below = self._files.get_file_info(FileSelector(self._full(folder), allow_not_found=True, recursive=True))
-        return max((it.mtime_ns for it in below if it.is_file and not it.base_name.startswith(".")), default=0)
+        return max((it.mtime_ns for it in below if it.is_file and it.base_name.endswith(".json.gz")), default=0)
 
 
 @dataclass
@@ -78,6 +78,8 @@ class _Reader(DataSourceReader):
         """Each task gets some folders. If there are too few, tasks share them by the names of the files."""
         store, folders, depth = _AsStored(self.options["root"]), [self.options["folder"]], int(self.options["depth"])
         last_packed = store.last_change(self.options["packs"])
+        if self.columns == ["last_packed"]:
+            return [_Share([], 0, 0, 1, last_packed)]
         while depth and len(folders) < _ENOUGH_FOLDERS:
             folders = sorted(path for found in store.each(store.folders_in, folders) for path in found)
             depth -= 1
@@ -91,6 +93,8 @@ class _Reader(DataSourceReader):
 
     def read(self, share: _Share) -> Iterator[pa.RecordBatch]:
         store = _AsStored(self.options["root"])
+        if self.columns == ["last_packed"]:
+            yield pa.record_batch({"last_packed": [share.last_packed // 1_000_000]})
         files = (file for folder in share.folders for file in store.json_files(folder, share.depth))
         own = (file for file in files if crc32(file["path"].encode()) % share.count == share.number)
         batches = (pa.RecordBatch.from_pylist(some) for some in batched(own, BATCH_FILES))
@@ -102,7 +106,7 @@ class _Reader(DataSourceReader):
 
 
 class LooseFiles(DataSource):
-    """The ``path`` of each file, and its ``content`` if the table declares that column."""
+    """The ``path`` of each file, and its ``content`` if declared; or only ``last_packed``, in epoch milliseconds."""
 
     @classmethod
     def name(cls) -> str:
@@ -119,8 +123,8 @@ def register_file_source(spark: SparkSession) -> None:
 
 def define_file_tables(
     spark: SparkSession, namespace: str, root: str, folder: str, depth: int, packs: str
-) -> tuple[str, str]:
-    """Two tables of the ``.json`` files that lie ``depth`` levels below ``folder``: with their content and without.
+) -> list[str]:
+    """Tables of the ``.json`` files ``depth`` levels below ``folder``, of their paths and of the last pack's time.
 
     They are returned for a ``FROM`` clause, with their options. Their names follow from the arguments, so defining them
     again changes nothing. A query fails if files move to the folder ``packs`` while it runs, as it might miss them.
@@ -130,7 +134,8 @@ def define_file_tables(
     digest = sha256(repr(options).encode()).hexdigest()[:16]
     options["tasks"] = spark.sparkContext.defaultParallelism
     settings = ", ".join(f"{key} = {literal(str(value))}" for key, value in options.items())
-    files, paths = (identifier(namespace, f"lake_{kind}_{digest}") for kind in ("files", "paths"))
-    for table, columns in ((files, "path STRING, content STRING"), (paths, "path STRING")):
+    kinds = {"files": "path STRING, content STRING", "paths": "path STRING", "packing": "last_packed BIGINT"}
+    tables = {identifier(namespace, f"lake_{kind}_{digest}"): columns for kind, columns in kinds.items()}
+    for table, columns in tables.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {LooseFiles.name()}")
-    return f"{files} WITH ({settings})", f"{paths} WITH ({settings})"
+    return [f"{table} WITH ({settings})" for table in tables]

@@ -150,7 +150,7 @@ class Lake:
     def files_query(self, prefix: str, depth: int, namespace: str = "default") -> str:
         """SQL for a view of the ``.json`` files ``depth`` levels below a folder, listed anew whenever it is queried.
 
-        Tasks list and read the loose files, through two tables that are defined in ``namespace``. Beside ``path`` and
+        Tasks list and read the loose files, through tables that are defined in ``namespace``. Beside ``path`` and
         ``content`` the view gives ``stored``, where the file or its pack lies. A filter on that skips packs without
         opening them. It agrees with the path down to the day folder.
         """
@@ -158,12 +158,22 @@ class Lake:
         pack_folder = "/".join([PACKED, *folder.split("/")[:2]])
         self.home.make(folder)
         self.home.make(pack_folder)
-        loose, loose_paths = define_file_tables(self.spark, namespace, self.home.root, folder, depth, pack_folder)
+        tables = define_file_tables(self.spark, namespace, self.home.root, folder, depth, pack_folder)
+        loose, loose_paths, packing = tables
+        # Spark lists the packs before tasks list the loose files, so what is packed in between would be missed.
         return f"""
             WITH packed AS (
                 SELECT substr({self._relative_path()}, {len(PACKED) + 2}) AS stored, inline(array({_PACKED_FILE}))
                 FROM text.{identifier(self.home.path(pack_folder))} WITH (recursiveFileLookup = true)
+            ), listed AS (
+                SELECT zeroifnull(unix_millis(max(modificationTime))) AS last_seen
+                FROM binaryFile.{identifier(self.home.path(pack_folder))} WITH (recursiveFileLookup = true)
+            ), missed AS (
+                SELECT IF(last_packed > last_seen, raise_error('the lake was compacted during the query'), '') AS path
+                FROM {packing} CROSS JOIN listed
             )
+            SELECT path AS stored, path, path AS content FROM missed WHERE length(path) > 0
+            UNION ALL
             SELECT path AS stored, path, content FROM {loose}
             UNION ALL
             SELECT stored, path, content FROM packed LEFT ANTI JOIN {loose_paths} USING (path)

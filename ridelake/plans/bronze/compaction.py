@@ -85,9 +85,7 @@ def inventory(lake: Lake) -> DataFrame:
     """Per source and day of real folder time: its files, their lines and minutes, and what holds them now."""
 
     def held_files(source: str) -> DataFrame:
-        loose = lake.listing(source)
-        packed = lake.unpack(lake.packs(source), loose).withColumnRenamed("pack", "holder")
-        return lake.read(loose).withColumn("holder", F.col("path")).unionByName(packed)
+        return lake.files_with_packs(source).withColumn("holder", F.coalesce("pack", "path"))
 
     lines = F.expr(rf"size(filter(split(content, '\n'), line -> {IS_NOT_BLANK}))")
     files = with_real_folder_time(reduce(DataFrame.unionByName, map(held_files, SOURCES))).withColumn("lines", lines)

@@ -34,6 +34,7 @@ from ridelake.sources.objects import (
     find_files,
     list_files,
     read_files,
+    read_folders,
     small_batches,
     stored_name,
     subfolders,
@@ -49,7 +50,8 @@ MINUTE_FOLDER = "/".join(f"{column}=([^/]+)" for column in FOLDER_COLUMNS)
 IS_NOT_BLANK = r"line RLIKE '\\S'"
 
 _ARRIVALS = "arrivals"
-_IS_DATA_FILE = "path RLIKE " + literal(rf"^{LAYER}/source=[^/]+/{MINUTE_FOLDER}/[^/]+\.json\z")
+_DATA_FILE = rf"{LAYER}/source=[^/]+/{MINUTE_FOLDER}/[^/]+\.json"
+_IS_DATA_FILE = "path RLIKE " + literal(rf"^{_DATA_FILE}\z")
 _PACKED_FILE = "from_json(value, 'path STRING, size BIGINT, modified BIGINT, content STRING', map('mode', 'FAILFAST'))"
 _DAYS_PER_TASK = 8
 
@@ -90,12 +92,18 @@ class Lake:
 
     def listing(self, source: str, period: Period | None = None) -> DataFrame:
         """The loose data files without their content. Minute folders outside ``period`` are not listed."""
+        return self._listing_of(self._minute_folders(source, period))
+
+    def _minute_folders(self, source: str, period: Period | None) -> DataFrame:
         days = [unquote(name) for name in self.day_folders(source, period)]
         numbers = self.spark.range(len(days), numPartitions=len(days) // _DAYS_PER_TASK + 1)
         named = numbers.select(F.lit(days).cast("array<string>")[F.col("id").cast("int")].alias("path"))
         minutes = _during(_with_place(subfolders(named, self.objects, depth=2)), period)
         tasks = max(len(days), self.spark.sparkContext.defaultParallelism)
-        return _with_place(list_files(minutes.repartition(tasks), self.objects).where(_IS_DATA_FILE))
+        return minutes.repartition(tasks)
+
+    def _listing_of(self, minutes: DataFrame) -> DataFrame:
+        return _with_place(list_files(minutes, self.objects).where(_IS_DATA_FILE))
 
     def read(self, listing: DataFrame) -> DataFrame:
         """Add the ``content`` to rows of ``listing``."""
@@ -120,9 +128,14 @@ class Lake:
 
     def files(self, source: str, period: Period | None = None) -> DataFrame:
         """The source's data files, loose or packed, or those whose folder time lies in ``period``."""
-        loose, packs = self.listing(source, period), self.packs(source, period)
-        files = self.read(loose)
-        return files.unionByName(self.unpack(packs, loose, period).drop("pack")) if packs else files
+        return self.files_with_packs(source, period).drop("pack")
+
+    def files_with_packs(self, source: str, period: Period | None = None) -> DataFrame:
+        """``files``, each with the ``pack`` that holds it, which is null for a loose one."""
+        minutes, packs = self._minute_folders(source, period), self.packs(source, period)
+        loose = read_folders(minutes, self.objects, _DATA_FILE)
+        files = loose.selectExpr("* EXCEPT (content)", *_place(), "content", "string(NULL) AS pack")
+        return files.unionByName(self.unpack(packs, self._listing_of(minutes), period)) if packs else files
 
     def lines(self, source: str, period: Period | None = None) -> DataFrame:
         """The non-blank lines of ``files``."""

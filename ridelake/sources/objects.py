@@ -186,6 +186,21 @@ def read_files(listing: DataFrame, store: ObjectStore) -> DataFrame:
     return listing.mapInArrow(lambda batches: with_contents(batches, store), schema)
 
 
+def read_folders(folders: DataFrame, store: ObjectStore, pattern: str) -> DataFrame:
+    """``list_files`` and ``read_files`` in one step, for the files whose whole path matches ``pattern``.
+
+    Spark gives every Python step of a task a worker of its own, so two steps would take twice the memory.
+    """
+    is_wanted = re.compile(pattern).fullmatch
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = store.children_of_all(folder for batch in batches for folder in batch["path"].to_pylist())
+        wanted = ((path, status) for path, status in found if is_wanted(path))
+        return with_contents(map(_listing, batched(wanted, BATCH_FILES)), store)
+
+    return folders.select("path").mapInArrow(read_all, from_arrow_schema(_LISTING).add("content", "string"))
+
+
 def with_contents(listings: Iterable[pa.RecordBatch], store: ObjectStore) -> Iterator[pa.RecordBatch]:
     """What one task of ``read_files`` does."""
 

@@ -1,6 +1,7 @@
 """What must not grow with the data: the driver's share of the work, and what one task holds at a time."""
 
 from contextlib import contextmanager
+from posixpath import dirname
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from ridelake.operators import keyed
 from ridelake.plans.bronze.compaction import compact_lake
 from ridelake.plans.bronze.external import define_external_table
 from ridelake.plans.bronze.tables import set_up_bronze
-from ridelake.plans.ingest.run import land_runs
+from ridelake.plans.ingest.run import ingest, land_runs
 from ridelake.plans.quality.silver_audit import repeated_keys
 from ridelake.plans.silver.lake_loads import load_changed_files
 from ridelake.plans.silver.recovery import lake_replace_and_reload
@@ -140,6 +141,26 @@ def test_runs_with_long_park_lists_are_landed_a_few_files_at_a_time(spark, fruga
     assert frugal_lake.lines("parks_metadata").count() == 12
 
 
+def test_a_run_lists_and_reads_a_folder_in_one_python_worker(spark, lake, lake_root, warehouse):
+    class OneWorker(ObjectStore):
+        listed = ()
+
+        def children(self, folder):
+            self.listed += (folder,)
+            return super().children(folder)
+
+        def read(self, path):
+            if dirname(path) not in self.listed or not path.endswith(".json"):
+                raise PermissionError(path)
+            return super().read(path)
+
+    upload(lake_root, at(), "park_1.json.bak", {"park_id": 1, "rides": [ride(9)]})
+    lake.objects = OneWorker(lake.objects.root)
+    responses = [response(1, [{"id": 1}]), response(2, {"rides": [ride(5)]}, park_id=1)]
+    ingest(frame(spark, "api_responses", responses), lake, warehouse)
+    assert values(warehouse.queue_table(spark).read(), "park_id", "ride_id") == [(1, 5)]
+
+
 def test_repeated_keys_are_found_with_one_shuffle(spark):
     rows = [reading(at(), 1), reading(at(), None), reading(at(), None), reading(at(), None, 9)]
     found = repeated_keys(frame(spark, "ride_history", rows))
